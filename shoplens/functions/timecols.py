@@ -13,7 +13,7 @@ MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 # Log dates: 'yyyy-MM-dd HH:mm:ss' with an optional '.' and 1 to 6 fraction digits.
-LOG_TIMESTAMP_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2}(?:\.\d{1,6})?)$"
+LOG_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
 
 
 def _col(c: Column | str) -> Column:
@@ -55,24 +55,11 @@ def timestamp_to_epoch_decimal(ts: Column | str) -> Column:
 
 
 def parse_log_timestamp(text: Column | str) -> Column:
-    """Strict parse of a log date, read as UTC; null unless well-formed and valid."""
+    """Strict parse of a log date, read as UTC; null unless well-formed and a
+    real calendar instant.  The pattern fixes the shape; the cast (with an
+    explicit 'Z' zone) checks the calendar and ignores the session zone."""
     s = _col(text)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(s, LOG_TIMESTAMP_PATTERN, i)
-
-    shaped = s.rlike(LOG_TIMESTAMP_PATTERN)
-    seconds = part(6).cast("decimal(8,6)")
-    ts = F.try_make_timestamp(
-        part(1).cast("int"),
-        part(2).cast("int"),
-        part(3).cast("int"),
-        part(4).cast("int"),
-        part(5).cast("int"),
-        seconds,
-        F.lit("UTC"),
-    )
-    return F.when(shaped & (seconds < 60), ts)
+    return F.when(s.rlike(LOG_TIMESTAMP_PATTERN), F.concat(s, F.lit("Z")).try_cast("timestamp"))
 
 
 def as_utc(moment: datetime) -> datetime:

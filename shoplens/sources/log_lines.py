@@ -39,37 +39,51 @@ def _first_failure(checks: list[tuple[Column, str]]) -> Column:
     return reason
 
 
+def one_pass(rows: DataFrame, keep: list[str], fields: list[Column]) -> DataFrame:
+    """``keep`` columns plus ``fields``, evaluated once per row.
+
+    The fields are built inside a one-element ``inline`` generator, so a later
+    filter on any of them (``reason IS NULL``) stays above the generator instead
+    of being pushed below it with the parsing expressions copied into it.
+    """
+    return rows.select(*keep, F.inline(F.array(F.struct(*fields))))
+
+
 def classify_behavior_lines(lines: DataFrame) -> DataFrame:
     """UI-action lines in the 7-field layout (user_author_id, action,
     button_product_id, stimulus, component, text_content, date) or the legacy
     4-field one (user_author_id, action, button_product_id, date).
 
-    Returns the input columns plus the typed fields and ``reason`` (null when
-    the line parsed).
+    Returns file_name, line_no, line, the typed fields and ``reason`` (null
+    when the line parsed).
     """
-    fields = split_fields("line")
-    n = F.size(fields)
-    date_text = F.when(n == 7, F.get(fields, 6)).when(n == 4, F.get(fields, 3))
-    typed = lines.select(
-        "file_name",
-        "line_no",
-        "line",
-        (n.isin(4, 7)).alias("_shaped"),
-        strict_bigint(F.get(fields, 0)).alias("user_author_id"),
-        F.get(fields, 1).alias("action"),
-        strict_bigint(F.get(fields, 2)).alias("button_product_id"),
-        parse_log_timestamp(date_text).alias("date"),
-    )
+    split = lines.select("file_name", "line_no", "line", split_fields("line").alias("_f"))
+    f = F.col("_f")
+    n = F.size(f)
+    date_text = F.when(n == 7, F.get(f, 6)).when(n == 4, F.get(f, 3))
+    user = strict_bigint(F.get(f, 0))
+    product = strict_bigint(F.get(f, 2))
+    date = parse_log_timestamp(date_text)
     reason = _first_failure(
         [
             (F.col("line") == "", "empty line"),
-            (~F.col("_shaped"), "field count is not 7 or 4"),
-            (F.col("user_author_id").isNull(), "user_author_id is not an integer"),
-            (F.col("button_product_id").isNull(), "button_product_id is not an integer"),
-            (F.col("date").isNull(), "unreadable date"),
+            (~n.isin(4, 7), "field count is not 7 or 4"),
+            (user.isNull(), "user_author_id is not an integer"),
+            (product.isNull(), "button_product_id is not an integer"),
+            (date.isNull(), "unreadable date"),
         ]
     )
-    return typed.withColumn("reason", reason).drop("_shaped")
+    return one_pass(
+        split,
+        ["file_name", "line_no", "line"],
+        [
+            user.alias("user_author_id"),
+            F.get(f, 1).alias("action"),
+            product.alias("button_product_id"),
+            date.alias("date"),
+            reason.alias("reason"),
+        ],
+    )
 
 
 def parsed_behavior_lines(classified: DataFrame) -> DataFrame:
@@ -84,63 +98,39 @@ def app_log_kind(kind: str) -> Column:
     return F.col("file_name").startswith(f"{kind}/")
 
 
+#: Field layout of each application log kind.
+APP_LOG_LAYOUTS = {
+    "audit": ["user_author_id", "action", "action_description", "text_content", "date"],
+    "failure": ["component", "severity", "message", "text_content", "date"],
+    "debug": ["message", "text_content", "date"],
+}
+
+
 def classify_app_log_lines(lines: DataFrame, kind: str) -> DataFrame:
     """Application log lines of one kind (``audit``, ``failure`` or ``debug``);
     lines of other kinds are dropped.  Adds the typed fields and ``reason``."""
-    fields = split_fields("line")
-    n = F.size(fields)
-    rows = lines.where(app_log_kind(kind))
-    if kind == "audit":
-        expected = 5
-        typed = rows.select(
-            "file_name",
-            "line_no",
-            "line",
-            (n == expected).alias("_shaped"),
-            strict_bigint(F.get(fields, 0)).alias("user_author_id"),
-            F.get(fields, 1).alias("action"),
-            F.get(fields, 2).alias("action_description"),
-            F.get(fields, 3).alias("text_content"),
-            parse_log_timestamp(F.get(fields, 4)).alias("date"),
-        )
-        extra = [(F.col("user_author_id").isNull(), "user_author_id is not an integer")]
-    elif kind == "failure":
-        expected = 5
-        typed = rows.select(
-            "file_name",
-            "line_no",
-            "line",
-            (n == expected).alias("_shaped"),
-            F.get(fields, 0).alias("component"),
-            F.get(fields, 1).alias("severity"),
-            F.get(fields, 2).alias("message"),
-            F.get(fields, 3).alias("text_content"),
-            parse_log_timestamp(F.get(fields, 4)).alias("date"),
-        )
-        extra = []
-    elif kind == "debug":
-        expected = 3
-        typed = rows.select(
-            "file_name",
-            "line_no",
-            "line",
-            (n == expected).alias("_shaped"),
-            F.get(fields, 0).alias("message"),
-            F.get(fields, 1).alias("text_content"),
-            parse_log_timestamp(F.get(fields, 2)).alias("date"),
-        )
-        extra = []
-    else:
+    if kind not in APP_LOG_LAYOUTS:
         raise ValueError(f"unknown log kind {kind!r}")
-    reason = _first_failure(
-        [
-            (F.col("line") == "", "empty line"),
-            (~F.col("_shaped"), f"field count is not {expected}"),
-            *extra,
-            (F.col("date").isNull(), "unreadable date"),
-        ]
+    layout = APP_LOG_LAYOUTS[kind]
+    split = lines.where(app_log_kind(kind)).select(
+        "file_name", "line_no", "line", split_fields("line").alias("_f")
+    )
+    f = F.col("_f")
+    n = F.size(f)
+    values = {name: F.get(f, i) for i, name in enumerate(layout)}
+    values["date"] = parse_log_timestamp(values["date"])
+    checks = [
+        (F.col("line") == "", "empty line"),
+        (n != len(layout), f"field count is not {len(layout)}"),
+    ]
+    if "user_author_id" in values:
+        values["user_author_id"] = strict_bigint(values["user_author_id"])
+        checks.append((values["user_author_id"].isNull(), "user_author_id is not an integer"))
+    checks.append((values["date"].isNull(), "unreadable date"))
+    fields = [values[name].alias(name) for name in layout]
+    return one_pass(
+        split, ["file_name", "line_no", "line"], [*fields, _first_failure(checks).alias("reason")]
     )
-    return typed.withColumn("reason", reason).drop("_shaped")
 
 
 APP_LOG_COLUMNS = {"audit": AUDIT_COLUMNS, "failure": FAILURE_COLUMNS, "debug": DEBUG_COLUMNS}

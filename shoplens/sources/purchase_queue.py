@@ -20,7 +20,7 @@ from shoplens.functions import (
     is_json_number,
     is_json_object,
 )
-from shoplens.sources.log_lines import _first_failure
+from shoplens.sources.log_lines import _first_failure, one_pass
 
 PURCHASE_COLUMNS = [
     "queue",
@@ -38,7 +38,7 @@ FOREIGN_KEYS = ("value", "timestamp", "store_id")
 
 def classify_purchase_messages(messages: DataFrame) -> DataFrame:
     """Adds the typed purchase fields and ``reason`` (null when valid)."""
-    staged = messages.select("queue", "published_at", "body", F.try_parse_json("body").alias("_doc"))
+    parsed = messages.select("queue", "published_at", "body", F.try_parse_json("body").alias("_doc"))
     d = F.col("_doc")
 
     def integer(key: str):
@@ -62,17 +62,18 @@ def classify_purchase_messages(messages: DataFrame) -> DataFrame:
             (date.isNull(), "purchase_date out of range"),
         ]
     )
-    return staged.select(
-        "queue",
-        "published_at",
-        "body",
-        integer("user_id").alias("user_id"),
-        integer("product_id").alias("product_id"),
-        integer("quantity").alias("quantity"),
-        integer("shop_id").alias("shop_id"),
-        integer("price").alias("price"),
-        date.alias("purchase_date"),
-        reason.alias("reason"),
+    return one_pass(
+        parsed,
+        ["queue", "published_at", "body"],
+        [
+            integer("user_id").alias("user_id"),
+            integer("product_id").alias("product_id"),
+            integer("quantity").alias("quantity"),
+            integer("shop_id").alias("shop_id"),
+            integer("price").alias("price"),
+            date.alias("purchase_date"),
+            reason.alias("reason"),
+        ],
     )
 
 

@@ -21,7 +21,7 @@ from shoplens.functions import (
     is_json_object,
     json_type,
 )
-from shoplens.sources.log_lines import _first_failure
+from shoplens.sources.log_lines import _first_failure, one_pass
 
 WEBHOOK_COLUMNS = ["received_at", "user_author_id", "action", "button_product_id", "date"]
 WEBHOOK_REJECT_COLUMNS = ["received_at", "body", "reason"]
@@ -42,9 +42,9 @@ def _flexible_id(doc: Column, key: str) -> tuple[Column, Column]:
 
 
 def classify_behavior_messages(messages: DataFrame) -> DataFrame:
-    """Adds the typed behaviour fields and ``reason`` (null when valid)."""
-    doc = F.try_parse_json(F.col("body"))
-    staged = messages.select("received_at", "body", doc.alias("_doc"))
+    """received_at, body, the typed behaviour fields and ``reason`` (null when
+    valid).  Each body is parsed once into a VARIANT."""
+    parsed = messages.select("received_at", "body", F.try_parse_json(F.col("body")).alias("_doc"))
     d = F.col("_doc")
     uid, uid_ok = _flexible_id(d, "user_author_id")
     pid, pid_ok = _flexible_id(d, "button_product_id")
@@ -67,14 +67,16 @@ def classify_behavior_messages(messages: DataFrame) -> DataFrame:
             (~action_type.isin("STRING", "VOID"), "action is not a string"),
         ]
     )
-    return staged.select(
-        "received_at",
-        "body",
-        uid.alias("user_author_id"),
-        F.try_variant_get(d, "$.action", "string").alias("action"),
-        pid.alias("button_product_id"),
-        date.alias("date"),
-        reason.alias("reason"),
+    return one_pass(
+        parsed,
+        ["received_at", "body"],
+        [
+            uid.alias("user_author_id"),
+            F.try_variant_get(d, "$.action", "string").alias("action"),
+            pid.alias("button_product_id"),
+            date.alias("date"),
+            reason.alias("reason"),
+        ],
     )
 
 
