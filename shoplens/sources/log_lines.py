@@ -151,7 +151,7 @@ def read_log_files(spark: SparkSession, folder: str, stream: bool = False, **opt
     reader = spark.readStream if stream else spark.read
     for key, value in options.items():
         reader = reader.option(key, value)
-    files = reader.option("wholetext", True).text(folder)
+    files = reader.text(folder, wholetext=True)
     name = F.regexp_extract(F.input_file_name(), r"([^/]+/[^/]+)$", 1)
     body = F.regexp_replace(F.col("value"), r"\r?\n$", "")
     return files.select(

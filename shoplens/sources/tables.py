@@ -1,8 +1,10 @@
 """The marketplace's input tables and how to read them.
 
-A table folder holds one Parquet dataset per table, named ``<table>.parquet``
-(a file or a folder of part files).  Readers cast to the declared schema, so a
-job sees the same types whatever wrote the files.
+A table folder holds each table as ``<table>.parquet`` (a file or a folder of
+part files) and/or as extracts named ``<table>_<part>.parquet`` that land over
+time.  Batch readers read them all; streaming readers pick up each new one as
+it lands.  Readers cast to the declared schema, so a job sees the same types
+whatever wrote the files.
 """
 
 from __future__ import annotations
@@ -64,8 +66,13 @@ def table_schema(name: str) -> str:
     return ", ".join(f"{c} {t}" for c, t in TABLE_COLUMNS[name])
 
 
+def table_files(name: str) -> str:
+    """Glob of the files of table ``name`` inside a table folder."""
+    return f"{name}{{,_*}}.parquet"
+
+
 def table_path(tables_dir: str, name: str) -> str:
-    return f"{tables_dir.rstrip('/')}/{name}.parquet"
+    return f"{tables_dir.rstrip('/')}/{table_files(name)}"
 
 
 def conform(df: DataFrame, name: str) -> DataFrame:
@@ -85,7 +92,7 @@ def read_table_stream(
     that lands in ``tables_dir`` becomes part of a micro-batch."""
     reader = (
         spark.readStream.schema(table_schema(name))
-        .option("pathGlobFilter", f"{name}*.parquet")
+        .option("pathGlobFilter", table_files(name))
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
