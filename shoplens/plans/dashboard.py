@@ -185,3 +185,39 @@ def report_csv_export(spark: SparkSession, tables_dir: str, lake: Lake | None =
         back = spark.read.option("header", True).csv(path)
         parts.append(row_count(back).select(F.lit(name).alias("report"), F.col("row_count").alias("rows")))
     return reduce(DataFrame.unionByName, parts)
+
+
+# DuckDB statement used to check the summary job.
+def _summary_sql() -> str:
+    from shoplens.operators.conversion import MEDIAN_VIEWS_BY_SHOP_SQL
+    from shoplens.operators.dimensions import CURRENT_SHOPS_SQL
+    from shoplens.operators.sales import SALES_MART_SQL
+    from shoplens.operators.stock import OVERSOLD_UNITS_BY_SHOP_SQL
+
+    return f"""
+WITH sales AS ({SALES_MART_SQL}),
+totals AS (
+  SELECT shop_id, count(*) AS order_lines, CAST(sum(quantity) AS BIGINT) AS units,
+         CAST(sum(quantity * price) AS BIGINT) AS revenue
+  FROM sales GROUP BY 1),
+minutes AS (
+  SELECT shop_id, date_trunc('minute', purchase_date) AS m, sum(quantity) AS q, sum(quantity * price) AS r
+  FROM sales WHERE purchase_date IS NOT NULL GROUP BY 1, 2),
+averages AS (
+  SELECT shop_id, CAST(avg(q) AS DOUBLE) AS avg_units_per_minute,
+         CAST(avg(r) AS DOUBLE) AS avg_revenue_per_minute
+  FROM minutes GROUP BY 1),
+oversold AS ({OVERSOLD_UNITS_BY_SHOP_SQL}),
+medians AS ({MEDIAN_VIEWS_BY_SHOP_SQL})
+SELECT s.shop_id, s.shop_name, coalesce(t.order_lines, 0) AS order_lines, t.units, t.revenue,
+       a.avg_units_per_minute, a.avg_revenue_per_minute, o.total_excess_sales AS oversold_units,
+       coalesce(m.median_views, 0.0) AS median_views
+FROM ({CURRENT_SHOPS_SQL}) s
+LEFT JOIN totals t ON s.shop_id = t.shop_id
+LEFT JOIN averages a ON s.shop_id = a.shop_id
+LEFT JOIN oversold o ON s.shop_id = o.shop_id
+LEFT JOIN medians m ON s.shop_id = m.shop_id
+"""
+
+
+SHOP_DASHBOARD_SUMMARY_SQL = _summary_sql()

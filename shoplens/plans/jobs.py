@@ -467,3 +467,12 @@ def purchase_queue_rejects(spark: SparkSession, tables_dir: str, lake: Lake | No
     return intake.read_partition(spark, path, outcome=intake.REJECTED).select(
         purchase_queue.PURCHASE_REJECT_COLUMNS
     )
+
+
+def app_log_rejects(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Audit, failure and debug lines that did not parse: kind, file_name,
+    line_no, the line as stored and the reason."""
+    lake = lake or Lake.fresh(spark, "app_log_files")
+    path = _app_log_intake(spark, tables_dir, lake)
+    rows = intake.read_partition(spark, path, outcome=intake.REJECTED)
+    return rows.select("kind", "file_name", "line_no", "line", "reason")
