@@ -61,7 +61,9 @@ def _with_halo(rows: DataFrame, horizon: int, bucket: int, forward: bool) -> Dat
     """Each row in its own time bucket plus, when it lies within ``horizon`` of
     a bucket edge, a context copy in the neighbouring bucket (the previous one
     for forward-looking frames, the next one for trailing frames)."""
-    own = F.floor(F.col("_t") / F.lit(bucket)).cast("bigint")
+    t = F.col("_t")
+    own = (t - F.pmod(t, F.lit(bucket))) / F.lit(bucket)
+    own = own.cast("bigint")
     if forward:
         near = F.col("_t") < own * F.lit(bucket) + F.lit(horizon)
         other = own - 1

@@ -1,7 +1,8 @@
 """Units and revenue per minute, per shop and on average.
 
 Series are sparse: a minute appears only when it holds an order, and averages
-run over those minutes only.  Sums are partial-aggregated map-side, so a
+run over those minutes only.  Series are returned unordered; charts order
+them with :func:`sort_by_minute`.  Sums are partial-aggregated map-side, so a
 shuffle carries one row per (partition, minute) whatever the order volume.
 """
 
@@ -32,19 +33,17 @@ def _per_minute(sales: DataFrame, keys: list[str], value: Column, name: str) ->
 
 def units_per_minute(sales: DataFrame, shop_id: int | None = None) -> DataFrame:
     """minute, quantity: units bought in each UTC minute with orders."""
-    return _per_minute(for_shop(sales, shop_id), [], F.col("quantity"), "quantity").orderBy("minute")
+    return _per_minute(for_shop(sales, shop_id), [], F.col("quantity"), "quantity")
 
 
 def revenue_per_minute(sales: DataFrame, shop_id: int | None = None) -> DataFrame:
     """minute, revenue_per_minute: quantity times price summed per minute."""
-    return _per_minute(
-        for_shop(sales, shop_id), [], line_revenue(), "revenue_per_minute"
-    ).orderBy("minute")
+    return _per_minute(for_shop(sales, shop_id), [], line_revenue(), "revenue_per_minute")
 
 
 def revenue_price_as_total(sales: DataFrame, shop_id: int | None = None) -> DataFrame:
     """minute, revenue: the line price taken as the line total."""
-    return _per_minute(for_shop(sales, shop_id), [], F.col("price"), "revenue").orderBy("minute")
+    return _per_minute(for_shop(sales, shop_id), [], F.col("price"), "revenue")
 
 
 def units_per_minute_by_shop(sales: DataFrame) -> DataFrame:
@@ -55,6 +54,12 @@ def revenue_per_minute_by_shop(sales: DataFrame) -> DataFrame:
     return _per_minute(sales, ["shop_id"], line_revenue(), "revenue_per_minute")
 
 
+def sort_by_minute(series: DataFrame) -> DataFrame:
+    """A series in time order, for charts.  Series functions leave rows
+    unordered, so a job that only aggregates them never pays for a sort."""
+    return series.orderBy("minute")
+
+
 def series_average(series: DataFrame, column: str) -> DataFrame:
     """One row: the mean of ``column`` over the series' rows (null if none)."""
     return series.agg(F.avg(F.col(column)).cast("double").alias(column))

@@ -28,7 +28,6 @@ def unique_viewers_per_minute(views: DataFrame, shop_id: int | None = None) -> D
     return (
         rows.groupBy("button_product_id", minute_floor("date").alias("minute"))
         .agg(F.count_distinct("user_author_id").alias("unique_users"))
-        .orderBy("minute", "button_product_id")
     )
 
 

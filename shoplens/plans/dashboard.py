@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.functions import minute_floor
 from shoplens.lake import Lake, materialize
 from shoplens.operators import conversion, dimensions, marts, pricing, sales, stock, viewing
 from shoplens.operators.staging import row_count
@@ -23,17 +24,23 @@ def shop_dashboard_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     per report, not one per shop."""
     t = Tables(spark, tables_dir)
     shops = dimensions.current_shops(t("shop_data")).select("shop_id", "shop_name")
-    sold = jobs.sales_rows(t)
-    totals = sold.groupBy("shop_id").agg(
-        F.count(F.lit(1)).alias("order_lines"),
+    # One pass over the orders: per (shop, minute) sums, with undated orders in
+    # a null minute that counts toward the totals but not the averages.
+    minutes = jobs.sales_rows(t).groupBy(
+        "shop_id",
+        F.when(F.col("purchase_date").isNotNull(), minute_floor("purchase_date")).alias("minute"),
+    ).agg(
+        F.count(F.lit(1)).alias("lines"),
         F.sum("quantity").alias("units"),
         F.sum(sales.line_revenue()).alias("revenue"),
     )
-    units_avg = sales.units_per_minute_by_shop(sold).groupBy("shop_id").agg(
-        F.avg("quantity").cast("double").alias("avg_units_per_minute")
-    )
-    revenue_avg = sales.revenue_per_minute_by_shop(sold).groupBy("shop_id").agg(
-        F.avg("revenue_per_minute").cast("double").alias("avg_revenue_per_minute")
+    dated = F.col("minute").isNotNull()
+    totals = minutes.groupBy("shop_id").agg(
+        F.sum("lines").alias("order_lines"),
+        F.sum("units").alias("units"),
+        F.sum("revenue").alias("revenue"),
+        F.avg(F.when(dated, F.col("units"))).cast("double").alias("avg_units_per_minute"),
+        F.avg(F.when(dated, F.col("revenue"))).cast("double").alias("avg_revenue_per_minute"),
     )
     oversold = stock.oversold_units_by_shop(jobs.order_stock_rows(t)).withColumnRenamed(
         "total_excess_sales", "oversold_units"
@@ -41,8 +48,6 @@ def shop_dashboard_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     medians = conversion.median_views_by_shop(jobs.staged_behavior(t), t("order_data"))
     summary = (
         shops.join(totals, "shop_id", "left")
-        .join(units_avg, "shop_id", "left")
-        .join(revenue_avg, "shop_id", "left")
         .join(oversold, "shop_id", "left")
         .join(medians, "shop_id", "left")
     )
@@ -85,9 +90,9 @@ def dashboard_refresh(
     seen = jobs.views_rows(t)
     behavior = jobs.staged_behavior(t)
     results = [
-        ("units_per_minute", sales.units_per_minute(sold, shop_id)),
+        ("units_per_minute", sales.sort_by_minute(sales.units_per_minute(sold, shop_id))),
         ("units_per_minute_average", sales.units_per_minute_average(sold, shop_id)),
-        ("revenue_per_minute", sales.revenue_per_minute(sold, shop_id)),
+        ("revenue_per_minute", sales.sort_by_minute(sales.revenue_per_minute(sold, shop_id))),
         ("revenue_per_minute_average", sales.revenue_per_minute_average(sold, shop_id)),
         ("unique_viewers_per_minute", viewing.unique_viewers_per_minute(seen, shop_id)),
         ("unique_viewers_average", viewing.unique_viewers_average(seen, shop_id)),

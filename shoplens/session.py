@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 #: Settings every shoplens job relies on.  Times are stored and bucketed in UTC;
-#: AQE re-plans joins and coalesces shuffle partitions at runtime.
+#: AQE re-plans joins and coalesces shuffle partitions at runtime.  A join side
+#: is broadcast only when its estimated (and, under AQE, measured) size is
+#: under the threshold; anything larger is shuffle-joined, with AQE splitting
+#: skewed partitions.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

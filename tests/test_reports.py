@@ -58,21 +58,21 @@ def rows(df):
 
 
 def test_units_per_minute_drops_unknown_shop(market):
-    assert rows(sales.units_per_minute(market["sales"])) == [(at(10, 0), 5), (at(10, 5), 9)]
+    assert rows(sales.sort_by_minute(sales.units_per_minute(market["sales"]))) == [(at(10, 0), 5), (at(10, 5), 9)]
     assert rows(sales.units_per_minute_average(market["sales"])) == [(7.0,)]
 
 
 def test_revenue_multiplies_quantity_and_price(market):
-    assert rows(sales.revenue_per_minute(market["sales"])) == [(at(10, 0), 380), (at(10, 5), 520)]
+    assert sorted(rows(sales.revenue_per_minute(market["sales"]))) == [(at(10, 0), 380), (at(10, 5), 520)]
     assert rows(sales.revenue_per_minute_average(market["sales"])) == [(450.0,)]
-    assert rows(sales.revenue_price_as_total(market["sales"])) == [(at(10, 0), 160), (at(10, 5), 120)]
+    assert sorted(rows(sales.revenue_price_as_total(market["sales"]))) == [(at(10, 0), 160), (at(10, 5), 120)]
 
 
 def test_shop_filter_and_by_shop_agree(market):
     by_shop = rows(sales.units_per_minute_by_shop(market["sales"]))
     for shop_id in (1, 2):
         mine = sorted((m, q) for s, m, q in by_shop if s == shop_id)
-        assert mine == rows(sales.units_per_minute(market["sales"], shop_id))
+        assert mine == sorted(rows(sales.units_per_minute(market["sales"], shop_id)))
     assert rows(sales.units_per_minute(market["sales"], 0)) == []
 
 
