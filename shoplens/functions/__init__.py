@@ -21,12 +21,13 @@ from shoplens.functions.timecols import (
 )
 from shoplens.functions.parsing import split_fields, strict_bigint
 from shoplens.functions.jsonfields import (
-    json_type,
-    is_json_integer,
-    is_json_number,
+    as_type,
     has_json_key,
+    is_json_integer,
     is_json_null,
-    is_json_object,
+    is_json_number,
+    json_fields,
+    json_type,
 )
 
 __all__ = [
@@ -45,10 +46,11 @@ __all__ = [
     "utc_hour",
     "split_fields",
     "strict_bigint",
-    "json_type",
-    "is_json_integer",
-    "is_json_number",
+    "as_type",
     "has_json_key",
+    "is_json_integer",
     "is_json_null",
-    "is_json_object",
+    "is_json_number",
+    "json_fields",
+    "json_type",
 ]

@@ -1,49 +1,67 @@
 """Typed access to JSON message fields through Spark's VARIANT type.
 
 ``try_parse_json`` turns a body into a VARIANT (null when the text is not
-JSON); ``schema_of_variant`` of a field then tells a JSON integer from a
-fractional number, a string or a JSON null, which ``get_json_object`` cannot.
+JSON).  Each field a job needs is extracted once (:func:`json_fields`) and its
+type name taken once (``schema_of_variant``): BIGINT and smaller for JSON
+integers, DECIMAL(p,s) or DOUBLE for other numbers, STRING, VOID for a JSON
+null; SQL null when the key is absent.  ``get_json_object`` cannot make these
+distinctions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
-def _field(doc: Column, key: str) -> Column:
-    return F.variant_get(doc, f"$.{key}", "variant")
+def json_fields(df: DataFrame, body: str, keys: list[str], keep: list[str]) -> DataFrame:
+    """``keep`` columns plus, per key, ``_v_<key>`` (the field as a VARIANT) and
+    ``_t_<key>`` (its type name).  The body is parsed once per row."""
+    parsed = df.select(*keep, F.try_parse_json(F.col(body)).alias("_doc"))
+    fields = parsed.select(
+        *keep,
+        "_doc",
+        *[F.variant_get(F.col("_doc"), f"$.{k}", "variant").alias(f"_v_{k}") for k in keys],
+    )
+    return fields.select(
+        *keep,
+        "_doc",
+        *[F.col(f"_v_{k}") for k in keys],
+        *[F.schema_of_variant(F.col(f"_v_{k}")).alias(f"_t_{k}") for k in keys],
+    )
+
+
+def value(key: str) -> Column:
+    return F.col(f"_v_{key}")
 
 
-def json_type(doc: Column, key: str) -> Column:
-    """Variant type name of ``key``: BIGINT, DECIMAL(p,s), DOUBLE, STRING, VOID
-    (a JSON null), OBJECT<...>, ARRAY<...>; SQL null when the key is absent."""
-    return F.schema_of_variant(_field(doc, key))
+def json_type(key: str) -> Column:
+    return F.col(f"_t_{key}")
 
 
-def has_json_key(doc: Column, key: str) -> Column:
-    return _field(doc, key).isNotNull()
+def has_json_key(key: str) -> Column:
+    return value(key).isNotNull()
 
 
-def is_json_null(doc: Column, key: str) -> Column:
-    return F.coalesce(F.is_variant_null(_field(doc, key)), F.lit(False))
+def is_json_null(key: str) -> Column:
+    return F.coalesce(json_type(key) == "VOID", F.lit(False))
 
 
-def is_json_integer(doc: Column, key: str) -> Column:
-    """True when ``key`` holds a JSON integer that fits in 64 bits."""
-    return F.coalesce(json_type(doc, key).isin(*INTEGER_TYPES), F.lit(False))
+def is_json_integer(key: str) -> Column:
+    """True when the field holds a JSON integer that fits in 64 bits."""
+    return F.coalesce(json_type(key).isin(*INTEGER_TYPES), F.lit(False))
 
 
-def is_json_number(doc: Column, key: str) -> Column:
-    """True when ``key`` holds any JSON number."""
-    t = json_type(doc, key)
+def is_json_number(key: str) -> Column:
+    """True when the field holds any JSON number."""
+    t = json_type(key)
     return F.coalesce(
-        t.isin(*INTEGER_TYPES) | t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"),
-        F.lit(False),
+        t.isin(*INTEGER_TYPES) | t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"), F.lit(False)
     )
 
 
-def is_json_object(doc: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False))
+def as_type(key: str, sql_type: str) -> Column:
+    """The field cast to ``sql_type``, null when it cannot be."""
+    return F.try_variant_get(value(key), "$", sql_type)

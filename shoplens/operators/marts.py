@@ -40,7 +40,9 @@ PRICE_HISTORY_COLUMNS = ["id", "product_id", "price", "purchase_date", "shop_id"
 
 
 def registered_shop_ids(shop_data: DataFrame) -> DataFrame:
-    return shop_data.where(F.col("shop_id").isNotNull()).select("shop_id").distinct()
+    """Shop ids of the shop table, repeats included: they are only used as the
+    right side of semi and anti joins, which never repeat a left row."""
+    return shop_data.where(F.col("shop_id").isNotNull()).select("shop_id")
 
 
 def sales_mart(orders: DataFrame, shop_data: DataFrame) -> DataFrame:

@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions import (
+    as_type,
     epoch_decimal_to_timestamp,
     has_json_key,
     is_json_integer,
     is_json_number,
-    is_json_object,
+    json_fields,
 )
 from shoplens.sources.log_lines import _first_failure, one_pass
 
@@ -33,44 +34,39 @@ PURCHASE_COLUMNS = [
     "purchase_date",
 ]
 PURCHASE_REJECT_COLUMNS = ["queue", "published_at", "body", "reason"]
-FOREIGN_KEYS = ("value", "timestamp", "store_id")
+FOREIGN_KEYS = ["value", "timestamp", "store_id"]
+INTEGER_KEYS = ["user_id", "product_id", "quantity", "shop_id", "price"]
 
 
 def classify_purchase_messages(messages: DataFrame) -> DataFrame:
-    """Adds the typed purchase fields and ``reason`` (null when valid)."""
-    parsed = messages.select("queue", "published_at", "body", F.try_parse_json("body").alias("_doc"))
-    d = F.col("_doc")
+    """queue, published_at, body, the typed purchase fields and ``reason``
+    (null when valid).  Each body is parsed once and each field extracted once."""
+    keep = ["queue", "published_at", "body"]
+    fields = json_fields(messages, "body", INTEGER_KEYS + ["purchase_date"] + FOREIGN_KEYS, keep)
 
     def integer(key: str):
-        return F.when(is_json_integer(d, key), F.try_variant_get(d, f"$.{key}", "bigint"))
-
-    epoch = F.try_variant_get(d, "$.purchase_date", "decimal(38,9)")
-    date = epoch_decimal_to_timestamp(epoch)
-    foreign = None
-    for key in FOREIGN_KEYS:
-        seen = has_json_key(d, key)
-        foreign = seen if foreign is None else foreign & seen
+        return F.when(is_json_integer(key), as_type(key, "bigint"))
+
+    date = epoch_decimal_to_timestamp(as_type("purchase_date", "decimal(38,9)"))
+    foreign = has_json_key(FOREIGN_KEYS[0])
+    for key in FOREIGN_KEYS[1:]:
+        foreign = foreign & has_json_key(key)
     reason = _first_failure(
         [
-            (d.isNull(), "not JSON"),
-            (~is_json_object(d), "not a JSON object"),
+            (F.col("_doc").isNull(), "not JSON"),
             (foreign, "other producer's keys"),
-            (~is_json_integer(d, "user_id"), "user_id is not an integer"),
-            (~is_json_integer(d, "shop_id"), "shop_id is not an integer"),
-            (~is_json_integer(d, "price"), "price is not an integer"),
-            (~is_json_number(d, "purchase_date"), "purchase_date is not a number"),
+            (~is_json_integer("user_id"), "user_id is not an integer"),
+            (~is_json_integer("shop_id"), "shop_id is not an integer"),
+            (~is_json_integer("price"), "price is not an integer"),
+            (~is_json_number("purchase_date"), "purchase_date is not a number"),
             (date.isNull(), "purchase_date out of range"),
         ]
     )
     return one_pass(
-        parsed,
-        ["queue", "published_at", "body"],
+        fields,
+        keep,
         [
-            integer("user_id").alias("user_id"),
-            integer("product_id").alias("product_id"),
-            integer("quantity").alias("quantity"),
-            integer("shop_id").alias("shop_id"),
-            integer("price").alias("price"),
+            *[integer(k).alias(k) for k in ["user_id", "product_id", "quantity", "shop_id", "price"]],
             date.alias("purchase_date"),
             reason.alias("reason"),
         ],

@@ -57,6 +57,10 @@ TABLE_COLUMNS: dict[str, list[tuple[str, str]]] = {
     "app_log_lines": [("file_name", "string"), ("line_no", "bigint"), ("line", "string")],
 }
 
+#: Raw-text tables whose rows are parsed (log lines, JSON bodies): parsing is
+#: the costly part of reading them.
+TEXT_TABLES = ("behavior_lines", "behavior_messages", "purchase_messages", "app_log_lines")
+
 #: The five operational tables; each row carries a serial ``id``.
 OPERATIONAL_TABLES = ("order_data", "product_data", "stock_data", "shop_data", "consumer_data")
 
@@ -80,9 +84,22 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     return df.select([F.col(c).cast(t).alias(c) for c, t in TABLE_COLUMNS[name]])
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over the cluster when it yields fewer partitions than
+    there are cores (a small table stored as one Parquet row group is read by a
+    single task).  Large inputs are already split by row group and are returned
+    as they are, so no shuffle is added at scale."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Batch read of one input table, typed to its declared schema."""
-    return conform(spark.read.parquet(table_path(tables_dir, name)), name)
+    """Batch read of one input table, typed to its declared schema.  Raw-text
+    tables are spread over the cores before parsing when the scan is small."""
+    df = conform(spark.read.parquet(table_path(tables_dir, name)), name)
+    return spread_small_scan(df) if name in TEXT_TABLES else df
 
 
 def read_table_stream(

@@ -13,66 +13,61 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions import (
+    as_type,
     epoch_decimal_to_timestamp,
     has_json_key,
     is_json_integer,
     is_json_null,
     is_json_number,
-    is_json_object,
+    json_fields,
     json_type,
 )
 from shoplens.sources.log_lines import _first_failure, one_pass
 
 WEBHOOK_COLUMNS = ["received_at", "user_author_id", "action", "button_product_id", "date"]
 WEBHOOK_REJECT_COLUMNS = ["received_at", "body", "reason"]
-REQUIRED_KEYS = ("user_author_id", "action", "button_product_id", "date")
+REQUIRED_KEYS = ["user_author_id", "action", "button_product_id", "date"]
 
 
-def _flexible_id(doc: Column, key: str) -> tuple[Column, Column]:
+def _flexible_id(key: str) -> tuple[Column, Column]:
     """(value, ok) of an id that may be a JSON integer, a digit string or null."""
-    as_int = F.try_variant_get(doc, f"$.{key}", "bigint")
-    as_text = F.try_variant_get(doc, f"$.{key}", "string")
-    digits = as_text.rlike(r"^[0-9]+$")
-    value = (
-        F.when(is_json_integer(doc, key), as_int)
-        .when((json_type(doc, key) == "STRING") & digits, as_text.try_cast("bigint"))
+    text = as_type(key, "string")
+    number = F.when(is_json_integer(key), as_type(key, "bigint"))
+    value = number.when(
+        (json_type(key) == "STRING") & text.rlike(r"^[0-9]+$"), text.try_cast("bigint")
     )
-    ok = is_json_null(doc, key) | value.isNotNull()
-    return value, ok
+    return value, is_json_null(key) | value.isNotNull()
 
 
 def classify_behavior_messages(messages: DataFrame) -> DataFrame:
     """received_at, body, the typed behaviour fields and ``reason`` (null when
-    valid).  Each body is parsed once into a VARIANT."""
-    parsed = messages.select("received_at", "body", F.try_parse_json(F.col("body")).alias("_doc"))
-    d = F.col("_doc")
-    uid, uid_ok = _flexible_id(d, "user_author_id")
-    pid, pid_ok = _flexible_id(d, "button_product_id")
-    action_type = json_type(d, "action")
-    epoch = F.try_variant_get(d, "$.date", "decimal(38,9)")
-    date = epoch_decimal_to_timestamp(epoch)
+    valid).  Each body is parsed once and each field extracted once."""
+    keep = ["received_at", "body"]
+    fields = json_fields(messages, "body", REQUIRED_KEYS, keep)
+    uid, uid_ok = _flexible_id("user_author_id")
+    pid, pid_ok = _flexible_id("button_product_id")
+    date = epoch_decimal_to_timestamp(as_type("date", "decimal(38,9)"))
     missing = None
     for key in REQUIRED_KEYS:
-        gap = ~has_json_key(d, key)
+        gap = ~has_json_key(key)
         missing = gap if missing is None else missing | gap
     reason = _first_failure(
         [
-            (d.isNull(), "not JSON"),
-            (~is_json_object(d), "not a JSON object"),
-            (missing, "missing a required key"),
-            (~is_json_number(d, "date"), "date is not a number"),
+            (F.col("_doc").isNull(), "not JSON"),
+            (missing, "not an object with the required keys"),
+            (~is_json_number("date"), "date is not a number"),
             (date.isNull(), "date out of range"),
             (~uid_ok, "user_author_id is not an integer"),
             (~pid_ok, "button_product_id is not an integer"),
-            (~action_type.isin("STRING", "VOID"), "action is not a string"),
+            (~json_type("action").isin("STRING", "VOID"), "action is not a string"),
         ]
     )
     return one_pass(
-        parsed,
-        ["received_at", "body"],
+        fields,
+        keep,
         [
             uid.alias("user_author_id"),
-            F.try_variant_get(d, "$.action", "string").alias("action"),
+            as_type("action", "string").alias("action"),
             pid.alias("button_product_id"),
             date.alias("date"),
             reason.alias("reason"),
