@@ -14,6 +14,7 @@ from shoplens.functions.timecols import (
     instant,
     minute_floor,
     parse_log_timestamp,
+    time_labels,
     timestamp_to_epoch_decimal,
     utc_date,
     utc_hour,
@@ -41,6 +42,7 @@ __all__ = [
     "utc_midnight",
     "minute_floor",
     "parse_log_timestamp",
+    "time_labels",
     "timestamp_to_epoch_decimal",
     "utc_date",
     "utc_hour",

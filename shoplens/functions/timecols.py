@@ -82,3 +82,20 @@ def instant(moment: datetime) -> Column:
 def utc_midnight(day: date) -> Column:
     """Midnight UTC at the start of ``day``."""
     return instant(datetime(day.year, day.month, day.day))
+
+
+def utc_wall_clock(ts: Column | str) -> Column:
+    """The instant as a zone-less UTC wall-clock time, for formatting."""
+    local = _col(ts).cast("timestamp_ntz")
+    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), local)
+
+
+def time_labels(ts: Column | str) -> list[Column]:
+    """Minute, month and year labels of an instant, as the dashboard prints
+    them: ``yyyy-MM-dd HH:mm:00``, ``yyyy-MM`` and ``yyyy`` (UTC)."""
+    wall = utc_wall_clock(ts)
+    return [
+        F.date_format(wall, "yyyy-MM-dd HH:mm:00").alias("minute_label"),
+        F.date_format(wall, "yyyy-MM").alias("month_label"),
+        F.date_format(wall, "yyyy").alias("year_label"),
+    ]

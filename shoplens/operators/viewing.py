@@ -1,7 +1,12 @@
 """Reports over product views: distinct viewers, rankings, click roll-ups.
 
-The input is the views mart; a view is an event whose action is exactly
-'click'.  Shop filters apply to the product's shop.
+A view is a behaviour event whose action is exactly 'click' on a catalogued
+product; shop filters apply to the product's shop.  Each report aggregates the
+clicks first and joins the catalog afterwards: an event matches at most one
+catalog row, so the result equals aggregating the views mart, but only the
+per-product (or per product and minute) aggregates meet the catalog.  When the
+catalog is too large to broadcast, the shuffle then moves those aggregates
+instead of every click.
 """
 
 from __future__ import annotations
@@ -18,91 +23,103 @@ from shoplens.operators.staging import clicks
 RANKING_COLUMNS = ["product_id", "name", "shop_id", "shop_name", "view_count"]
 
 
-def dated_clicks(views: DataFrame) -> DataFrame:
-    return clicks(views).where(F.col("date").isNotNull())
+def _catalog(catalog: DataFrame, shop_id: int | None) -> DataFrame:
+    labels = catalog.select(F.col("product_id").alias("button_product_id"), "name", "shop_id", "shop_name")
+    return for_shop(labels, shop_id)
 
 
-def unique_viewers_per_minute(views: DataFrame, shop_id: int | None = None) -> DataFrame:
+def dated_clicks(behavior: DataFrame) -> DataFrame:
+    return clicks(behavior).where(F.col("date").isNotNull())
+
+
+def unique_viewers_per_minute(
+    behavior: DataFrame, catalog: DataFrame, shop_id: int | None = None
+) -> DataFrame:
     """button_product_id, minute, unique_users: exact distinct viewers."""
-    rows = for_shop(dated_clicks(views), shop_id)
-    return (
-        rows.groupBy("button_product_id", minute_floor("date").alias("minute"))
-        .agg(F.count_distinct("user_author_id").alias("unique_users"))
+    per_minute = dated_clicks(behavior).groupBy(
+        "button_product_id", minute_floor("date").alias("minute")
+    ).agg(F.count_distinct("user_author_id").alias("unique_users"))
+    products = _catalog(catalog, shop_id).select("button_product_id")
+    return per_minute.join(products, "button_product_id").select(
+        "button_product_id", "minute", "unique_users"
     )
 
 
-def unique_viewers_by_shop(views: DataFrame) -> DataFrame:
-    return dated_clicks(views).groupBy(
-        "shop_id", "button_product_id", minute_floor("date").alias("minute")
+def unique_viewers_by_shop(behavior: DataFrame, catalog: DataFrame) -> DataFrame:
+    per_minute = dated_clicks(behavior).groupBy(
+        "button_product_id", minute_floor("date").alias("minute")
     ).agg(F.count_distinct("user_author_id").alias("unique_users"))
+    shops = _catalog(catalog, None).select("button_product_id", "shop_id")
+    return per_minute.join(shops, "button_product_id").select(
+        "shop_id", "button_product_id", "minute", "unique_users"
+    )
 
 
-def unique_viewers_average(views: DataFrame, shop_id: int | None = None) -> DataFrame:
-    per_minute = unique_viewers_per_minute(views, shop_id)
+def unique_viewers_average(behavior: DataFrame, catalog: DataFrame, shop_id: int | None = None) -> DataFrame:
+    per_minute = unique_viewers_per_minute(behavior, catalog, shop_id)
     return per_minute.agg(F.avg("unique_users").cast("double").alias("unique_users"))
 
 
-def _ranking(rows: DataFrame) -> DataFrame:
-    counted = rows.groupBy(
-        F.col("button_product_id").alias("product_id"), "name", "shop_id", "shop_name"
-    ).agg(F.count(F.lit(1)).alias("view_count"))
-    return counted.select(RANKING_COLUMNS)
+def _ranking(click_rows: DataFrame, catalog: DataFrame, shop_id: int | None) -> DataFrame:
+    counted = click_rows.groupBy("button_product_id").agg(F.count(F.lit(1)).alias("view_count"))
+    labelled = counted.join(_catalog(catalog, shop_id), "button_product_id")
+    return labelled.select(F.col("button_product_id").alias("product_id"), *RANKING_COLUMNS[1:])
 
 
 def most_viewed_hour_of_day(
-    views: DataFrame, as_of: datetime, shop_id: int | None = None
+    behavior: DataFrame, catalog: DataFrame, as_of: datetime, shop_id: int | None = None
 ) -> DataFrame:
     """The dashboard's 'last hour': clicks in the same UTC clock hour as
     ``as_of`` on any date, counted per product, most viewed first."""
-    rows = for_shop(dated_clicks(views), shop_id).where(utc_hour("date") == F.lit(_utc_hour(as_of)))
-    return _ranking(rows).orderBy(F.desc("view_count"), "product_id")
+    rows = dated_clicks(behavior).where(utc_hour("date") == F.lit(as_utc(as_of).hour))
+    return _ranking(rows, catalog, shop_id).orderBy(F.desc("view_count"), "product_id")
 
 
 def most_viewed_trailing_hour(
-    views: DataFrame, as_of: datetime, shop_id: int | None = None
+    behavior: DataFrame, catalog: DataFrame, as_of: datetime, shop_id: int | None = None
 ) -> DataFrame:
     """Clicks with ``as_of - 1 hour < date <= as_of``, counted per product.
     The bounds are plain comparisons, so they reach the scan as a range."""
     end = instant(as_of)
     start = F.timestamp_micros(F.unix_micros(end) - F.lit(MICROS_PER_HOUR))
-    rows = for_shop(clicks(views), shop_id).where((F.col("date") > start) & (F.col("date") <= end))
-    return _ranking(rows).orderBy(F.desc("view_count"), "product_id")
+    rows = clicks(behavior).where((F.col("date") > start) & (F.col("date") <= end))
+    return _ranking(rows, catalog, shop_id).orderBy(F.desc("view_count"), "product_id")
 
 
-def most_viewed_by_shop(views: DataFrame, as_of: datetime, k: int | None = None) -> DataFrame:
+def most_viewed_by_shop(
+    behavior: DataFrame, catalog: DataFrame, as_of: datetime, k: int | None = None
+) -> DataFrame:
     """Each shop's hour-of-day ranking, ranks 1, 2, 3 ... without ties."""
-    rows = dated_clicks(views).where(utc_hour("date") == F.lit(_utc_hour(as_of)))
+    rows = dated_clicks(behavior).where(utc_hour("date") == F.lit(as_utc(as_of).hour))
     order = Window.partitionBy("shop_id").orderBy(F.desc("view_count"), F.col("product_id"))
-    ranked = _ranking(rows).withColumn("rank", F.row_number().over(order).cast("bigint"))
+    ranked = _ranking(rows, catalog, None).withColumn("rank", F.row_number().over(order).cast("bigint"))
     if k is not None:
         ranked = ranked.where(F.col("rank") <= F.lit(k))
     return ranked.select("shop_id", "rank", "product_id", "name", "shop_name", "view_count")
 
 
-def most_viewed_all_time(views: DataFrame, shop_id: int | None = None) -> DataFrame:
+def most_viewed_all_time(behavior: DataFrame, catalog: DataFrame, shop_id: int | None = None) -> DataFrame:
     """Ranking over every click, null dates included."""
-    rows = for_shop(clicks(views), shop_id)
     return (
-        _ranking(rows)
+        _ranking(clicks(behavior), catalog, shop_id)
         .select("product_id", "name", "shop_name", "view_count")
         .orderBy(F.desc("view_count"), "product_id")
     )
 
 
-def view_count_rollup(views: DataFrame) -> DataFrame:
+def view_count_rollup(behavior: DataFrame, catalog: DataFrame) -> DataFrame:
     """Click counts per (product, minute) and per product (minute null), in one
     aggregation over a ``rollup``; the grand total is dropped."""
-    rows = dated_clicks(views).select("button_product_id", minute_floor("date").alias("minute"))
+    rows = dated_clicks(behavior).select("button_product_id", minute_floor("date").alias("minute"))
     rolled = rows.rollup("button_product_id", "minute").agg(
         F.count(F.lit(1)).alias("view_count"), F.grouping_id().alias("_level")
     )
-    return rolled.where(F.col("_level") < 3).select("button_product_id", "minute", "view_count")
-
-
-def _utc_hour(as_of: datetime) -> int:
-    return as_utc(as_of).hour
-
-
+    products = _catalog(catalog, None).select("button_product_id")
+    return (
+        rolled.where(F.col("_level") < 3)
+        .join(products, "button_product_id")
+        .select("button_product_id", "minute", "view_count")
+    )
 # DuckDB statements used to check the Spark jobs (default parameters).
 def _sql():
     from shoplens.operators.marts import VIEWS_MART_SQL

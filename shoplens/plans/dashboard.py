@@ -87,16 +87,16 @@ def dashboard_refresh(
     """
     t = Tables(spark, tables_dir)
     sold = jobs.sales_rows(t)
-    seen = jobs.views_rows(t)
     behavior = jobs.staged_behavior(t)
+    catalog = jobs.catalog_rows(t)
     results = [
         ("units_per_minute", sales.sort_by_minute(sales.units_per_minute(sold, shop_id))),
         ("units_per_minute_average", sales.units_per_minute_average(sold, shop_id)),
         ("revenue_per_minute", sales.sort_by_minute(sales.revenue_per_minute(sold, shop_id))),
         ("revenue_per_minute_average", sales.revenue_per_minute_average(sold, shop_id)),
-        ("unique_viewers_per_minute", viewing.unique_viewers_per_minute(seen, shop_id)),
-        ("unique_viewers_average", viewing.unique_viewers_average(seen, shop_id)),
-        ("most_viewed", viewing.most_viewed_hour_of_day(seen, as_of, shop_id)),
+        ("unique_viewers_per_minute", viewing.unique_viewers_per_minute(behavior, catalog, shop_id)),
+        ("unique_viewers_average", viewing.unique_viewers_average(behavior, catalog, shop_id)),
+        ("most_viewed", viewing.most_viewed_hour_of_day(behavior, catalog, as_of, shop_id)),
         (
             "median_views_before_purchase",
             conversion.median_views_before_purchase(behavior, t("order_data"), shop_id),
@@ -169,15 +169,14 @@ def report_csv_export(spark: SparkSession, tables_dir: str, lake: Lake | None =
     lake = lake or Lake.fresh(spark, "report_export")
     t = Tables(spark, tables_dir)
     sold = jobs.sales_rows(t)
-    seen = jobs.views_rows(t)
+    behavior = jobs.staged_behavior(t)
+    catalog = jobs.catalog_rows(t)
     reports = {
         "units_per_minute": sales.units_per_minute(sold),
         "revenue_per_minute": sales.revenue_per_minute(sold),
-        "unique_viewers_per_minute": viewing.unique_viewers_per_minute(seen),
-        "view_count_rollup": viewing.view_count_rollup(seen),
-        "median_views_before_purchase": conversion.median_views_before_purchase(
-            jobs.staged_behavior(t), t("order_data")
-        ),
+        "unique_viewers_per_minute": viewing.unique_viewers_per_minute(behavior, catalog),
+        "view_count_rollup": viewing.view_count_rollup(behavior, catalog),
+        "median_views_before_purchase": conversion.median_views_before_purchase(behavior, t("order_data")),
         "total_excess_sales": stock.oversold_units(jobs.order_stock_rows(t)),
         "sales_with_stock": stock.sales_with_stock(
             t("order_data"), dimensions.current_stock(t("stock_data"))

@@ -180,17 +180,20 @@ def revenue_per_minute_by_shop(spark: SparkSession, tables_dir: str) -> DataFram
 def unique_viewers_per_minute(
     spark: SparkSession, tables_dir: str, shop_id: int | None = None
 ) -> DataFrame:
-    return viewing.unique_viewers_per_minute(views_rows(Tables(spark, tables_dir)), shop_id)
+    t = Tables(spark, tables_dir)
+    return viewing.unique_viewers_per_minute(staged_behavior(t), catalog_rows(t), shop_id)
 
 
 def unique_viewers_average(
     spark: SparkSession, tables_dir: str, shop_id: int | None = None
 ) -> DataFrame:
-    return viewing.unique_viewers_average(views_rows(Tables(spark, tables_dir)), shop_id)
+    t = Tables(spark, tables_dir)
+    return viewing.unique_viewers_average(staged_behavior(t), catalog_rows(t), shop_id)
 
 
 def unique_viewers_by_shop(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return viewing.unique_viewers_by_shop(views_rows(Tables(spark, tables_dir)))
+    t = Tables(spark, tables_dir)
+    return viewing.unique_viewers_by_shop(staged_behavior(t), catalog_rows(t))
 
 
 def most_viewed_hour_of_day(
@@ -199,7 +202,8 @@ def most_viewed_hour_of_day(
     as_of: datetime = DEFAULT_VIEW_AS_OF,
     shop_id: int | None = None,
 ) -> DataFrame:
-    return viewing.most_viewed_hour_of_day(views_rows(Tables(spark, tables_dir)), as_of, shop_id)
+    t = Tables(spark, tables_dir)
+    return viewing.most_viewed_hour_of_day(staged_behavior(t), catalog_rows(t), as_of, shop_id)
 
 
 def most_viewed_trailing_hour(
@@ -208,21 +212,25 @@ def most_viewed_trailing_hour(
     as_of: datetime = DEFAULT_VIEW_AS_OF,
     shop_id: int | None = None,
 ) -> DataFrame:
-    return viewing.most_viewed_trailing_hour(views_rows(Tables(spark, tables_dir)), as_of, shop_id)
+    t = Tables(spark, tables_dir)
+    return viewing.most_viewed_trailing_hour(staged_behavior(t), catalog_rows(t), as_of, shop_id)
 
 
 def most_viewed_by_shop(
     spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_VIEW_AS_OF, k: int | None = None
 ) -> DataFrame:
-    return viewing.most_viewed_by_shop(views_rows(Tables(spark, tables_dir)), as_of, k)
+    t = Tables(spark, tables_dir)
+    return viewing.most_viewed_by_shop(staged_behavior(t), catalog_rows(t), as_of, k)
 
 
 def most_viewed_all_time(spark: SparkSession, tables_dir: str, shop_id: int | None = None) -> DataFrame:
-    return viewing.most_viewed_all_time(views_rows(Tables(spark, tables_dir)), shop_id)
+    t = Tables(spark, tables_dir)
+    return viewing.most_viewed_all_time(staged_behavior(t), catalog_rows(t), shop_id)
 
 
 def view_count_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return viewing.view_count_rollup(views_rows(Tables(spark, tables_dir)))
+    t = Tables(spark, tables_dir)
+    return viewing.view_count_rollup(staged_behavior(t), catalog_rows(t))
 
 
 # ---------------------------------------------------------------- views before purchase

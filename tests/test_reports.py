@@ -46,6 +46,7 @@ def market(spark):
         "behavior": events,
         "sales": marts.sales_mart(order_df, shop_df),
         "views": marts.views_mart(events, catalog),
+        "catalog": catalog,
         "order_stock": marts.order_stock_mart(order_df, dimensions.current_stock(stock_df)),
         "history": marts.price_history_mart(
             order_df, dimensions.current_shops(shop_df), dimensions.current_products(product_df)
@@ -77,29 +78,29 @@ def test_shop_filter_and_by_shop_agree(market):
 
 
 def test_unique_viewers_count_repeat_clicks_once(market):
-    got = sorted(rows(viewing.unique_viewers_per_minute(market["views"])))
+    got = sorted(rows(viewing.unique_viewers_per_minute(market["behavior"], market["catalog"])))
     assert got == [(10, at(9, 58), 2), (10, at(10, 0), 1), (20, at(10, 15, day=9), 1)]
-    (avg,) = rows(viewing.unique_viewers_average(market["views"]))[0]
+    (avg,) = rows(viewing.unique_viewers_average(market["behavior"], market["catalog"]))[0]
     assert avg == pytest.approx(4 / 3)
 
 
 def test_most_viewed_hour_of_day_counts_any_date(market):
-    got = rows(viewing.most_viewed_hour_of_day(market["views"], AS_OF))
+    got = rows(viewing.most_viewed_hour_of_day(market["behavior"], market["catalog"], AS_OF))
     assert got == [(10, "Lamp", 1, "North", 1), (20, "Desk", 2, "South", 1)]
 
 
 def test_most_viewed_trailing_hour_crosses_clock_hour(market):
-    got = rows(viewing.most_viewed_trailing_hour(market["views"], AS_OF))
+    got = rows(viewing.most_viewed_trailing_hour(market["behavior"], market["catalog"], AS_OF))
     assert got == [(10, "Lamp", 1, "North", 4)]
 
 
 def test_most_viewed_by_shop_ranks_without_ties(market):
-    got = rows(viewing.most_viewed_by_shop(market["views"], AS_OF))
+    got = rows(viewing.most_viewed_by_shop(market["behavior"], market["catalog"], AS_OF))
     assert sorted(got) == [(1, 1, 10, "Lamp", "North", 1), (2, 1, 20, "Desk", "South", 1)]
 
 
 def test_view_count_rollup_levels_add_up(market):
-    got = rows(viewing.view_count_rollup(market["views"]))
+    got = rows(viewing.view_count_rollup(market["behavior"], market["catalog"]))
     totals = {p: c for p, m, c in got if m is None}
     for product, total in totals.items():
         assert sum(c for p, m, c in got if p == product and m is not None) == total
@@ -200,3 +201,15 @@ def test_sales_mart_does_not_repeat_orders_of_renamed_shops(spark):
     shop_df = shops(spark, [(1, 1, "Old"), (2, 1, "New")])
     order_df = orders(spark, [order(1, 1, 1, 1, at(9, 0), 1, 5), order(2, 1, 1, 1, at(9, 0), None, 5)])
     assert rows(marts.sales_mart(order_df, shop_df).select("id")) == [(1,)]
+
+
+def test_time_labels_are_utc(spark):
+    from shoplens.functions import instant, time_labels
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        row = spark.range(1).select(*time_labels(instant(datetime(2024, 3, 31, 23, 59, 59)))).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert tuple(row) == ("2024-03-31 23:59:00", "2024-03", "2024")
