@@ -17,10 +17,15 @@ How it runs on Spark:
    spend meets a rule can yield a coupon.  Purchases that lie within the
    longest rule interval before such a candidate are the only ones that can
    matter; a forward-looking window (same halo trick) marks them.
-3. The sequential walk runs on those rows only: ``mapInPandas`` over
-   partitions hashed by key and sorted by time, carrying at most one rule
-   interval of history across Arrow batches, so no key is ever gathered whole
-   in memory.
+3. Relevant rows of a key fall into segments separated by gaps longer than
+   the longest rule interval; no history crosses such a gap, so segments are
+   independent.  Segment starts are found with the same bucketed windows, and
+   the segment of each row from a running maximum within its bucket plus a
+   per-bucket carry, so a hot key's segments spread over many tasks.
+4. The sequential walk runs on those rows only: ``mapInPandas`` over
+   partitions hashed by (key, segment) and sorted by time, carrying at most one
+   rule interval of history across Arrow batches, so no key is ever gathered
+   whole in memory.
 """
 
 from __future__ import annotations
@@ -135,6 +140,26 @@ def _relevant_rows(
     return flagged.where(~F.col("_ctx") & (F.col("_near") == 1)).select(*KEY, "id", "price", "_t", "_cand")
 
 
+def _segments(relevant: DataFrame, horizon: int, bucket: int) -> DataFrame:
+    """Adds ``_seg``: the start time of the row's independent segment."""
+    halo = _with_halo(relevant, horizon, bucket, forward=False)
+    earlier = Window.partitionBy(*KEY, "_bucket").orderBy("_t").rangeBetween(-horizon, -1)
+    starts = (
+        halo.select("*", F.count(F.lit(1)).over(earlier).alias("_before"))
+        .where(~F.col("_ctx"))
+        .withColumn("_start", F.when(F.col("_before") == 0, F.col("_t")))
+        .drop("_before", "_ctx")
+    )
+    so_far = Window.partitionBy(*KEY, "_bucket").orderBy("_t").rowsBetween(Window.unboundedPreceding, 0)
+    local = starts.withColumn("_local", F.max("_start").over(so_far))
+    per_bucket = local.groupBy(*KEY, "_bucket").agg(F.max("_start").alias("_latest"))
+    before = Window.partitionBy(*KEY).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_bucket.select(*KEY, "_bucket", F.max("_latest").over(before).alias("_carry"))
+    return local.join(carried, [*KEY, "_bucket"]).select(
+        *KEY, "id", "price", "_t", "_cand", F.coalesce("_local", "_carry").alias("_seg")
+    )
+
+
 def _walker(rules: Mapping[str, tuple[int, int]]):
     thresholds = np.array([t for t, _ in rules.values()], dtype=np.int64)
     windows = np.array([s * MICROS_PER_SECOND for _, s in rules.values()], dtype=np.int64)
@@ -198,8 +223,8 @@ def coupons(
     horizon = max(seconds for _, seconds in rules.values()) * MICROS_PER_SECOND
     bucket = _bucket_micros(horizon, bucket_seconds)
     spend = trailing_spend(orders, rules, bucket_seconds)
-    relevant = _relevant_rows(spend, horizon, bucket)
-    ordered = relevant.repartition(*KEY).sortWithinPartitions(*KEY, "_t", "id")
+    relevant = _segments(_relevant_rows(spend, horizon, bucket), horizon, bucket)
+    ordered = relevant.repartition(*KEY, "_seg").sortWithinPartitions(*KEY, "_seg", "_t", "id")
     return ordered.mapInPandas(_walker(rules), COUPON_SCHEMA)
 
 
