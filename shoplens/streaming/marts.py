@@ -3,11 +3,10 @@
 Two patterns:
 
 * ``sales_mart_stream`` appends each micro-batch's orders of registered shops
-  to the mart and parks the others in a pending set that every later batch
-  retries against the shop table as it is then, so an order whose shop is
-  registered late is repaired.  Both the mart slice and the new pending set
-  are written to folders named by the batch id, so a replayed batch rewrites
-  exactly its own output.
+  to the mart and parks the others, partitioned by shop; when a shop registers
+  later, the next batch moves that shop's parked orders into the mart.  Every
+  output is written to a folder named by the batch id, so a replayed batch
+  rewrites exactly its own output.
 * The views, order-stock and price-history marts are labelled with dimension
   values that may change after the fact (a product listed again, stock
   recounted).  Their streams append the fact side only, exactly once through
@@ -36,21 +35,41 @@ def sales_mart_stream(
     orders: DataFrame, shop_table: Callable[[], DataFrame], lake: Lake
 ) -> DataStreamWriter:
     """``orders`` is a streaming order table; ``shop_table`` returns the shop
-    table as it is at the time of each micro-batch."""
+    table as it is at the time of each micro-batch.
+
+    Each batch writes, to folders named by its batch id:
+
+    * the mart slice: new orders of registered shops, plus earlier unmatched
+      orders of shops that registered since the previous batch;
+    * the new unmatched orders, partitioned by shop_id, so a repair reads only
+      the partitions of the shops that just arrived;
+    * the set of registered shop ids, the baseline for the next batch.
+
+    Work per batch grows with the batch and the newly registered shops, not
+    with the backlog of orders whose shop has not registered yet.
+    """
     mart_root = lake.processed("sales_mart")
-    pending_root = lake.staging("sales_mart_pending")
+    waiting_root = lake.staging("sales_mart_unmatched")
+    shops_root = lake.staging("sales_mart_shops")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        facts = batch.select(ORDER_FACT_COLUMNS).where(F.col("shop_id").isNotNull())
-        earlier = read_or_none(spark, batch_folder(pending_root, batch_id - 1)) if batch_id else None
-        if earlier is not None:
-            facts = facts.unionByName(earlier.select(ORDER_FACT_COLUMNS))
-        facts = facts.persist()
-        shops = marts.registered_shop_ids(shop_table())
-        overwrite_batch(facts.join(shops, "shop_id", "left_semi").select(ORDER_FACT_COLUMNS), mart_root, batch_id)
-        overwrite_batch(facts.join(shops, "shop_id", "left_anti").select(ORDER_FACT_COLUMNS), pending_root, batch_id)
+        shops = marts.registered_shop_ids(shop_table()).distinct().persist()
+        facts = batch.select(ORDER_FACT_COLUMNS).where(F.col("shop_id").isNotNull()).persist()
+        matched = facts.join(shops, "shop_id", "left_semi")
+        known = read_or_none(spark, batch_folder(shops_root, batch_id - 1)) if batch_id else None
+        arrived = shops if known is None else shops.join(known, "shop_id", "left_anti")
+        waiting = read_or_none(spark, waiting_root)
+        if waiting is not None:
+            earlier = waiting.where(F.col("batch") < F.lit(batch_id))
+            repaired = earlier.join(arrived, "shop_id", "left_semi")
+            matched = matched.unionByName(repaired.select(ORDER_FACT_COLUMNS))
+        overwrite_batch(matched.select(ORDER_FACT_COLUMNS), mart_root, batch_id)
+        unmatched = facts.join(shops, "shop_id", "left_anti").select(ORDER_FACT_COLUMNS)
+        overwrite_batch(unmatched, waiting_root, batch_id, ("shop_id",))
+        overwrite_batch(shops, shops_root, batch_id)
         facts.unpersist()
+        shops.unpersist()
 
     return (
         orders.writeStream.foreachBatch(write)
