@@ -12,7 +12,6 @@ from __future__ import annotations
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shoplens.lake import Lake, materialize
 from shoplens.operators import (
@@ -32,7 +31,7 @@ from shoplens.plans import intake
 from shoplens.sources import log_lines, purchase_queue, webhook
 from shoplens.sources.tables import Tables
 
-#: Reference instants of the dashboard when no clock is passed in.
+#: Default instants of the dashboard when no clock is passed in.
 DEFAULT_VIEW_AS_OF = datetime(2024, 3, 31, 23, 59, 59)
 DEFAULT_MONITOR_AS_OF = date(2024, 4, 1)
 DEFAULT_CONSUMER_AS_OF = date(2024, 4, 1)
