@@ -41,6 +41,7 @@ DEFAULT_CONSUMER_AS_OF = date(2024, 4, 1)
 
 
 def staged_behavior(t: Tables) -> DataFrame:
+    """File-borne and webhook-borne behaviour events, parsed from the raw tables."""
     files = log_lines.parsed_behavior_lines(log_lines.classify_behavior_lines(t("behavior_lines")))
     hooks = webhook.parsed_behavior_messages(
         webhook.classify_behavior_messages(t("behavior_messages"))
@@ -49,24 +50,29 @@ def staged_behavior(t: Tables) -> DataFrame:
 
 
 def sales_rows(t: Tables) -> DataFrame:
+    """The sales mart as a plan: orders of registered shops."""
     return marts.sales_mart(t("order_data"), t("shop_data"))
 
 
 def catalog_rows(t: Tables) -> DataFrame:
+    """The catalog mart as a plan: current listings of registered shops."""
     return marts.catalog_mart(
         dimensions.current_products(t("product_data")), dimensions.current_shops(t("shop_data"))
     )
 
 
 def views_rows(t: Tables) -> DataFrame:
+    """The views mart as a plan: behaviour events on catalogued products."""
     return marts.views_mart(staged_behavior(t), catalog_rows(t))
 
 
 def order_stock_rows(t: Tables) -> DataFrame:
+    """The order-stock mart as a plan: orders beside their product's current stock."""
     return marts.order_stock_mart(t("order_data"), dimensions.current_stock(t("stock_data")))
 
 
 def price_history_rows(t: Tables) -> DataFrame:
+    """The price-history mart as a plan: orders with listing and shop names."""
     return marts.price_history_mart(
         t("order_data"),
         dimensions.current_shops(t("shop_data")),
@@ -78,24 +84,28 @@ def price_history_rows(t: Tables) -> DataFrame:
 
 
 def current_shops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current row per shop: shop_id, id, shop_name."""
     return dimensions.current_shops(Tables(spark, tables_dir)("shop_data")).select(
         "shop_id", "id", "shop_name"
     )
 
 
 def current_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current listing per product: product_id, id, name, price, shop_id."""
     return dimensions.current_products(Tables(spark, tables_dir)("product_data")).select(
         "product_id", "id", "name", "price", "shop_id"
     )
 
 
 def current_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current stock row per product: product_id, id, quantity, shop_id."""
     return dimensions.current_stock(Tables(spark, tables_dir)("stock_data")).select(
         "product_id", "id", "quantity", "shop_id"
     )
 
 
 def shop_lookup(spark: SparkSession, tables_dir: str, shop_name: str = "All") -> DataFrame:
+    """Shops for the picker; a name other than 'All' resolves to its shop ids."""
     shops = dimensions.current_shops(Tables(spark, tables_dir)("shop_data"))
     return dimensions.shop_lookup(shops, shop_name)
 
@@ -114,24 +124,29 @@ def sales_mart(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -
 
 
 def catalog_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current listings of registered shops with the shop name."""
     return catalog_rows(Tables(spark, tables_dir))
 
 
 def views_mart(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Behaviour events on catalogued products, written as a processed table."""
     return _stored_mart(spark, "views_mart", views_rows(Tables(spark, tables_dir)), lake)
 
 
 def view_purchase_mart(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
+    """View and later-minute purchase pairs, written as a processed table."""
     t = Tables(spark, tables_dir)
     rows = marts.view_purchase_mart(staged_behavior(t), t("order_data"))
     return _stored_mart(spark, "view_purchase_mart", rows, lake)
 
 
 def order_stock_mart(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Orders beside their product's current stock, written as a processed table."""
     return _stored_mart(spark, "order_stock_mart", order_stock_rows(Tables(spark, tables_dir)), lake)
 
 
 def price_history_mart(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Orders with listing and shop names, written as a processed table."""
     rows = price_history_rows(Tables(spark, tables_dir))
     return _stored_mart(spark, "price_history_mart", rows, lake)
 
@@ -140,36 +155,43 @@ def price_history_mart(spark: SparkSession, tables_dir: str, lake: Lake | None =
 
 
 def units_per_minute(spark: SparkSession, tables_dir: str, shop_id: int | None = None) -> DataFrame:
+    """Units bought per UTC minute, optionally for one shop."""
     return sales.units_per_minute(sales_rows(Tables(spark, tables_dir)), shop_id)
 
 
 def units_per_minute_average(
     spark: SparkSession, tables_dir: str, shop_id: int | None = None
 ) -> DataFrame:
+    """Mean units per minute over minutes with orders."""
     return sales.units_per_minute_average(sales_rows(Tables(spark, tables_dir)), shop_id)
 
 
 def revenue_per_minute(spark: SparkSession, tables_dir: str, shop_id: int | None = None) -> DataFrame:
+    """Quantity times price summed per UTC minute, optionally for one shop."""
     return sales.revenue_per_minute(sales_rows(Tables(spark, tables_dir)), shop_id)
 
 
 def revenue_per_minute_average(
     spark: SparkSession, tables_dir: str, shop_id: int | None = None
 ) -> DataFrame:
+    """Mean revenue per minute over minutes with orders."""
     return sales.revenue_per_minute_average(sales_rows(Tables(spark, tables_dir)), shop_id)
 
 
 def revenue_per_minute_price_as_total(
     spark: SparkSession, tables_dir: str, shop_id: int | None = None
 ) -> DataFrame:
+    """Line prices summed per minute (price taken as the line total)."""
     return sales.revenue_price_as_total(sales_rows(Tables(spark, tables_dir)), shop_id)
 
 
 def units_per_minute_by_shop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units per (shop, minute) for every shop at once."""
     return sales.units_per_minute_by_shop(sales_rows(Tables(spark, tables_dir)))
 
 
 def revenue_per_minute_by_shop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per (shop, minute) for every shop at once."""
     return sales.revenue_per_minute_by_shop(sales_rows(Tables(spark, tables_dir)))
 
 
@@ -179,6 +201,7 @@ def revenue_per_minute_by_shop(spark: SparkSession, tables_dir: str) -> DataFram
 def unique_viewers_per_minute(
     spark: SparkSession, tables_dir: str, shop_id: int | None = None
 ) -> DataFrame:
+    """Distinct viewers per product and minute, optionally for one shop."""
     t = Tables(spark, tables_dir)
     return viewing.unique_viewers_per_minute(staged_behavior(t), catalog_rows(t), shop_id)
 
@@ -186,11 +209,13 @@ def unique_viewers_per_minute(
 def unique_viewers_average(
     spark: SparkSession, tables_dir: str, shop_id: int | None = None
 ) -> DataFrame:
+    """Mean distinct viewers over (product, minute) pairs with views."""
     t = Tables(spark, tables_dir)
     return viewing.unique_viewers_average(staged_behavior(t), catalog_rows(t), shop_id)
 
 
 def unique_viewers_by_shop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct viewers per (shop, product, minute) for every shop."""
     t = Tables(spark, tables_dir)
     return viewing.unique_viewers_by_shop(staged_behavior(t), catalog_rows(t))
 
@@ -201,6 +226,7 @@ def most_viewed_hour_of_day(
     as_of: datetime = DEFAULT_VIEW_AS_OF,
     shop_id: int | None = None,
 ) -> DataFrame:
+    """Products ranked by clicks in the clock hour of ``as_of`` on any date."""
     t = Tables(spark, tables_dir)
     return viewing.most_viewed_hour_of_day(staged_behavior(t), catalog_rows(t), as_of, shop_id)
 
@@ -211,6 +237,7 @@ def most_viewed_trailing_hour(
     as_of: datetime = DEFAULT_VIEW_AS_OF,
     shop_id: int | None = None,
 ) -> DataFrame:
+    """Products ranked by clicks in the hour before ``as_of``."""
     t = Tables(spark, tables_dir)
     return viewing.most_viewed_trailing_hour(staged_behavior(t), catalog_rows(t), as_of, shop_id)
 
@@ -218,16 +245,19 @@ def most_viewed_trailing_hour(
 def most_viewed_by_shop(
     spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_VIEW_AS_OF, k: int | None = None
 ) -> DataFrame:
+    """Each shop's hour-of-day ranking, ranks 1..k without ties."""
     t = Tables(spark, tables_dir)
     return viewing.most_viewed_by_shop(staged_behavior(t), catalog_rows(t), as_of, k)
 
 
 def most_viewed_all_time(spark: SparkSession, tables_dir: str, shop_id: int | None = None) -> DataFrame:
+    """Products ranked by all their clicks."""
     t = Tables(spark, tables_dir)
     return viewing.most_viewed_all_time(staged_behavior(t), catalog_rows(t), shop_id)
 
 
 def view_count_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clicks per (product, minute) and per product."""
     t = Tables(spark, tables_dir)
     return viewing.view_count_rollup(staged_behavior(t), catalog_rows(t))
 
@@ -238,6 +268,7 @@ def view_count_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def views_before_purchase_counts(
     spark: SparkSession, tables_dir: str, shop_id: int | None = None
 ) -> DataFrame:
+    """Views before each purchase minute per user and product."""
     t = Tables(spark, tables_dir)
     return conversion.views_before_purchase_counts(staged_behavior(t), t("order_data"), shop_id)
 
@@ -245,6 +276,7 @@ def views_before_purchase_counts(
 def median_views_before_purchase(
     spark: SparkSession, tables_dir: str, shop_id: int | None = None
 ) -> DataFrame:
+    """Observed lower median of views before a purchase (0.0 if none)."""
     t = Tables(spark, tables_dir)
     return conversion.median_views_before_purchase(staged_behavior(t), t("order_data"), shop_id)
 
@@ -252,11 +284,13 @@ def median_views_before_purchase(
 def approx_median_views_before_purchase(
     spark: SparkSession, tables_dir: str, shop_id: int | None = None
 ) -> DataFrame:
+    """Median of views before a purchase within 1 % rank error."""
     t = Tables(spark, tables_dir)
     return conversion.approx_median_views_before_purchase(staged_behavior(t), t("order_data"), shop_id)
 
 
 def median_views_by_shop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lower median of views before a purchase per order shop."""
     t = Tables(spark, tables_dir)
     return conversion.median_views_by_shop(staged_behavior(t), t("order_data"))
 
@@ -265,27 +299,33 @@ def median_views_by_shop(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def oversold_units(spark: SparkSession, tables_dir: str, shop_id: int | None = None) -> DataFrame:
+    """Units sold beyond current stock, order by order, optionally for one shop."""
     return stock.oversold_units(order_stock_rows(Tables(spark, tables_dir)), shop_id)
 
 
 def oversold_orders(spark: SparkSession, tables_dir: str, shop_id: int | None = None) -> DataFrame:
+    """Orders exceeding their product's current stock, with the shortfall."""
     return stock.oversold_orders(order_stock_rows(Tables(spark, tables_dir)), shop_id)
 
 
 def oversold_units_by_shop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units sold beyond stock per order shop."""
     return stock.oversold_units_by_shop(order_stock_rows(Tables(spark, tables_dir)))
 
 
 def oversold_cumulative(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products sold and units sold beyond stock, product totals against stock."""
     t = Tables(spark, tables_dir)
     return stock.oversold_cumulative(t("order_data"), dimensions.current_stock(t("stock_data")))
 
 
 def units_per_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units sold per product over all orders."""
     return stock.units_per_product(Tables(spark, tables_dir)("order_data"))
 
 
 def sales_with_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product: units sold, current stock and units beyond it."""
     t = Tables(spark, tables_dir)
     return stock.sales_with_stock(t("order_data"), dimensions.current_stock(t("stock_data")))
 
@@ -300,6 +340,7 @@ def price_monitor(
     months: int = 24,
     pct: float = 0,
 ) -> DataFrame:
+    """Sales more than ``pct`` percent below their product's recent mean price."""
     return pricing.price_monitor(price_history_rows(Tables(spark, tables_dir)), as_of, months, pct)
 
 
@@ -311,6 +352,7 @@ def price_monitor_top_deals(
     pct: float = 0,
     k: int = 10,
 ) -> DataFrame:
+    """The ``k`` deepest discounts of the price monitor, ranked."""
     rows = price_history_rows(Tables(spark, tables_dir))
     return pricing.price_monitor_top_deals(rows, as_of, months, pct, k)
 
@@ -335,6 +377,7 @@ def consumers_over_age(
 
 
 def trailing_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each purchase's trailing spend per reward rule, without resets."""
     return rewards.trailing_spend_report(Tables(spark, tables_dir)("order_data"))
 
 
@@ -401,18 +444,21 @@ def ingest_behavior_log_files(spark: SparkSession, tables_dir: str, lake: Lake |
 
 
 def behavior_log_rejects(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
+    """UI-action log lines that did not parse, with the reason."""
     lake = lake or Lake.fresh(spark, "behavior_log_files")
     path = _behavior_file_intake(spark, tables_dir, lake)
     return intake.read_partition(spark, path, outcome=intake.REJECTED).select(log_lines.REJECT_COLUMNS)
 
 
 def ingest_behavior_webhook(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Typed behaviour rows from valid webhook posts."""
     lake = lake or Lake.fresh(spark, "behavior_webhook")
     path = _behavior_webhook_intake(spark, tables_dir, lake)
     return intake.read_partition(spark, path, outcome=intake.PARSED).select(webhook.WEBHOOK_COLUMNS)
 
 
 def behavior_webhook_rejects(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Webhook posts that cannot become behaviour rows, with the reason."""
     lake = lake or Lake.fresh(spark, "behavior_webhook")
     path = _behavior_webhook_intake(spark, tables_dir, lake)
     return intake.read_partition(spark, path, outcome=intake.REJECTED).select(
@@ -443,14 +489,17 @@ def _ingest_app_log(spark: SparkSession, tables_dir: str, kind: str, lake: Lake
 
 
 def ingest_audit_log_files(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Typed audit rows from audit log lines."""
     return _ingest_app_log(spark, tables_dir, "audit", lake)
 
 
 def ingest_failure_log_files(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Typed failure rows from failure log lines."""
     return _ingest_app_log(spark, tables_dir, "failure", lake)
 
 
 def ingest_debug_log_files(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Typed debug rows from debug log lines."""
     return _ingest_app_log(spark, tables_dir, "debug", lake)
 
 
@@ -461,6 +510,7 @@ def _purchase_intake(spark: SparkSession, tables_dir: str, lake: Lake) -> str:
 
 
 def ingest_purchase_queue(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Typed purchases from valid purchase-queue messages."""
     lake = lake or Lake.fresh(spark, "purchase_queue")
     path = _purchase_intake(spark, tables_dir, lake)
     return intake.read_partition(spark, path, outcome=intake.PARSED).select(
@@ -469,6 +519,7 @@ def ingest_purchase_queue(spark: SparkSession, tables_dir: str, lake: Lake | Non
 
 
 def purchase_queue_rejects(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Purchase messages the reward rule cannot use, with the reason."""
     lake = lake or Lake.fresh(spark, "purchase_queue")
     path = _purchase_intake(spark, tables_dir, lake)
     return intake.read_partition(spark, path, outcome=intake.REJECTED).select(

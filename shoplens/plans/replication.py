@@ -72,22 +72,27 @@ def replicate_table(
 
 
 def replicate_order_data(spark: SparkSession, tables_dir: str, cursor: int = 0) -> DataFrame:
+    """Stage order rows above the cursor (analytic columns only)."""
     return replicate_table(spark, tables_dir, "order_data", cursor)
 
 
 def replicate_product_data(spark: SparkSession, tables_dir: str, cursor: int = 0) -> DataFrame:
+    """Stage listing rows above the cursor (no image or description)."""
     return replicate_table(spark, tables_dir, "product_data", cursor)
 
 
 def replicate_stock_data(spark: SparkSession, tables_dir: str, cursor: int = 0) -> DataFrame:
+    """Stage stock rows above the cursor."""
     return replicate_table(spark, tables_dir, "stock_data", cursor)
 
 
 def replicate_shop_data(spark: SparkSession, tables_dir: str, cursor: int = 0) -> DataFrame:
+    """Stage shop rows above the cursor."""
     return replicate_table(spark, tables_dir, "shop_data", cursor)
 
 
 def replicate_consumer_data(spark: SparkSession, tables_dir: str, cursor: int = 0) -> DataFrame:
+    """Stage consumer keys above the cursor (no personal data)."""
     return replicate_table(spark, tables_dir, "consumer_data", cursor)
 
 

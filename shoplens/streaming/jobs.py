@@ -30,6 +30,7 @@ def _run_twice(make_writer) -> None:
 
 
 def staged_behavior_stream(t: Tables, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming behaviour events from both sources, parsed as in batch."""
     files = log_lines.parsed_behavior_lines(
         log_lines.classify_behavior_lines(t.stream("behavior_lines", max_files_per_trigger))
     )
@@ -50,6 +51,7 @@ def sales_stream(t: Tables, max_files_per_trigger: int | None = None) -> DataFra
 def behavior_log_file_stream(
     spark: SparkSession, tables_dir: str, max_files_per_trigger: int = 1
 ) -> DataFrame:
+    """Load UI-action log lines as they land, a bounded number of files per batch."""
     lake = Lake.fresh(spark, "behavior_file_stream")
     t = Tables(spark, tables_dir)
     _run_twice(
@@ -69,6 +71,7 @@ def app_log_file_stream(spark: SparkSession, tables_dir: str, max_files_per_trig
 
 
 def behavior_webhook_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest webhook posts continuously into the staged behaviour table."""
     lake = Lake.fresh(spark, "webhook_stream")
     t = Tables(spark, tables_dir)
     _run_twice(lambda: ingest.behavior_webhook_intake_stream(t.stream("behavior_messages"), lake))
@@ -87,6 +90,7 @@ def behavior_union_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def purchase_queue_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decode the purchase queues continuously into typed purchases."""
     lake = Lake.fresh(spark, "purchase_stream")
     t = Tables(spark, tables_dir)
     _run_twice(lambda: ingest.purchase_intake_stream(t.stream("purchase_messages"), lake))
@@ -98,6 +102,7 @@ def purchase_queue_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sales_mart_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep the sales mart current as orders arrive, repairing late shops."""
     lake = Lake.fresh(spark, "sales_mart_stream")
     t = Tables(spark, tables_dir)
     _run_twice(lambda: mart_streams.sales_mart_stream(t.stream("order_data"), lambda: t("shop_data"), lake))
@@ -105,6 +110,7 @@ def sales_mart_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def views_mart_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep behaviour facts current; the mart joins current listings and shops."""
     lake = Lake.fresh(spark, "views_mart_stream")
     t = Tables(spark, tables_dir)
     _run_twice(lambda: mart_streams.behavior_facts_stream(staged_behavior_stream(t), lake))
@@ -114,6 +120,7 @@ def views_mart_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def order_stock_mart_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep order facts current; the mart joins the current stock."""
     lake = Lake.fresh(spark, "order_stock_mart_stream")
     t = Tables(spark, tables_dir)
     _run_twice(lambda: mart_streams.order_facts_stream(t.stream("order_data"), lake))
@@ -123,6 +130,7 @@ def order_stock_mart_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def price_history_mart_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep order facts current; the mart joins current listings and shops."""
     lake = Lake.fresh(spark, "price_history_mart_stream")
     t = Tables(spark, tables_dir)
     _run_twice(lambda: mart_streams.order_facts_stream(t.stream("order_data"), lake))
@@ -132,6 +140,7 @@ def price_history_mart_stream(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def view_purchase_stream(spark: SparkSession, tables_dir: str, lookback_seconds: int = 86_400) -> DataFrame:
+    """Keep view-purchase pairs current within a bounded look-back."""
     lake = Lake.fresh(spark, "view_purchase_stream")
     t = Tables(spark, tables_dir)
 
@@ -147,6 +156,7 @@ def view_purchase_stream(spark: SparkSession, tables_dir: str, lookback_seconds:
 
 
 def units_per_minute_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep units per one-minute window fresh; late orders still count."""
     lake = Lake.fresh(spark, "units_stream")
     t = Tables(spark, tables_dir)
     _run_twice(lambda: metrics.units_per_minute_stream(sales_stream(t), lake))
@@ -154,6 +164,7 @@ def units_per_minute_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def revenue_per_minute_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep revenue per one-minute window fresh; late orders still count."""
     lake = Lake.fresh(spark, "revenue_stream")
     t = Tables(spark, tables_dir)
     _run_twice(lambda: metrics.revenue_per_minute_stream(sales_stream(t), lake))
@@ -170,6 +181,7 @@ def _views_stream(t: Tables) -> DataFrame:
 
 
 def unique_viewers_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep exact distinct viewers per product and minute window fresh."""
     lake = Lake.fresh(spark, "viewers_stream")
     t = Tables(spark, tables_dir)
     _run_twice(lambda: metrics.unique_viewers_stream(_views_stream(t), lake))
@@ -180,6 +192,7 @@ def unique_viewers_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trending_products_stream(spark: SparkSession, tables_dir: str, slide: str = "5 minutes") -> DataFrame:
+    """Keep clicks per product over sliding one-hour windows fresh."""
     lake = Lake.fresh(spark, "trending_stream")
     t = Tables(spark, tables_dir)
     _run_twice(lambda: metrics.trending_stream(_views_stream(t), lake, slide))
