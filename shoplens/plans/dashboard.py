@@ -160,32 +160,38 @@ def refresh_all_marts(spark: SparkSession, tables_dir: str, lake: Lake | None =
 
 
 def report_csv_export(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Each report as one CSV file with a header under ``exports/<report>``.
+    """Each report as CSV with a header under ``exports/<report>``.
 
-    Reports are aggregates (bounded by minutes or products), so each is
-    coalesced into a single file.  Returns report, rows as read back from the
-    exported files.
+    Reports of bounded size (one row, or one row per shop) are written as a
+    single file.  Series and per-product tables grow with the data, so they are
+    written by all tasks in parallel, one part file (with its own header) per
+    task, rather than funnelled through one task.  Returns report, rows as read
+    back from the exported files.
     """
     lake = lake or Lake.fresh(spark, "report_export")
     t = Tables(spark, tables_dir)
     sold = jobs.sales_rows(t)
     behavior = jobs.staged_behavior(t)
     catalog = jobs.catalog_rows(t)
-    reports = {
+    current = dimensions.current_stock(t("stock_data"))
+    bounded = {
+        "median_views_before_purchase": conversion.median_views_before_purchase(behavior, t("order_data")),
+        "total_excess_sales": stock.oversold_units(jobs.order_stock_rows(t)),
+        "oversold_cumulative": stock.oversold_cumulative(t("order_data"), current),
+        "shop_dashboard_summary": shop_dashboard_summary(spark, tables_dir),
+    }
+    growing = {
         "units_per_minute": sales.units_per_minute(sold),
         "revenue_per_minute": sales.revenue_per_minute(sold),
         "unique_viewers_per_minute": viewing.unique_viewers_per_minute(behavior, catalog),
         "view_count_rollup": viewing.view_count_rollup(behavior, catalog),
-        "median_views_before_purchase": conversion.median_views_before_purchase(behavior, t("order_data")),
-        "total_excess_sales": stock.oversold_units(jobs.order_stock_rows(t)),
-        "sales_with_stock": stock.sales_with_stock(
-            t("order_data"), dimensions.current_stock(t("stock_data"))
-        ),
+        "sales_with_stock": stock.sales_with_stock(t("order_data"), current),
     }
     parts = []
-    for name, df in reports.items():
+    for name, df in [*bounded.items(), *growing.items()]:
         path = lake.export(name)
-        df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+        out = df.coalesce(1) if name in bounded else df
+        out.write.mode("overwrite").option("header", True).csv(path)
         back = spark.read.option("header", True).csv(path)
         parts.append(row_count(back).select(F.lit(name).alias("report"), F.col("row_count").alias("rows")))
     return reduce(DataFrame.unionByName, parts)

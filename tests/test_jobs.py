@@ -38,7 +38,8 @@ def test_csv_export_round_trips(spark, tables_dir, tmp_path):
     units = spark.read.option("header", True).csv(lake.export("units_per_minute"))
     assert units.columns == ["minute", "quantity"]
     assert summary["units_per_minute"] == units.count() == jobs.units_per_minute(spark, tables_dir).count()
-    assert len(list((tmp_path / "lake" / "exports" / "units_per_minute").glob("part-*.csv"))) == 1
+    assert len(list((tmp_path / "lake" / "exports" / "total_excess_sales").glob("part-*.csv"))) == 1
+    assert summary["shop_dashboard_summary"] == dashboard.shop_dashboard_summary(spark, tables_dir).count()
 
 
 def test_page_refresh_hands_over_every_report(spark, tables_dir):
