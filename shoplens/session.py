@@ -15,6 +15,10 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
+    # Input splits and post-shuffle partitions of ~256 MB keep task counts
+    # manageable on very large inputs; AQE merges smaller ones.
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Streaming state (open windows, join buffers, coupon histories) lives in
     # RocksDB on local disk and in checkpoints, not on the JVM heap.
