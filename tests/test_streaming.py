@@ -12,8 +12,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplens.operators import marts, rewards, sales
+from shoplens.operators.staging import stage_behavior_log
 from shoplens.plans import intake
-from shoplens.sources import log_lines, purchase_queue
+from shoplens.sources import log_lines, purchase_queue, webhook
 from shoplens.sources.tables import TABLE_COLUMNS, Tables
 from shoplens.streaming import coupons as coupon_streams
 from shoplens.streaming import ingest, metrics, pairs
@@ -175,3 +176,31 @@ def test_coupon_stream_equals_backfill_in_event_order(spark, tmp_path, lake, bat
     want = collect(rewards.coupons(purchases), "user_id", "coupon_time")
     assert got == want
     assert len(got) >= 2
+
+
+def test_views_mart_stream_reflects_late_and_changed_listings(spark, tmp_path, lake):
+    tables = tmp_path / "tables"
+    tables.mkdir()
+    land(tables, "shop_data", 1, [(1, 1, "North"), (2, 2, "South")])
+    land(tables, "product_data", 1, [(1, 5, "Lamp", None, 10, None, 1)])
+    land(tables, "behavior_lines", 1, [("behavior/log_0.txt", 1, "7,click,5,P,form,T,2024-03-20 10:00:00")])
+    land(tables, "behavior_messages", 1, [])
+    tb = Tables(spark, str(tables))
+
+    def behavior():
+        files = log_lines.parsed_behavior_lines(log_lines.classify_behavior_lines(tb.stream("behavior_lines", 1)))
+        hooks = webhook.parsed_behavior_messages(webhook.classify_behavior_messages(tb.stream("behavior_messages", 1)))
+        return stage_behavior_log(files, hooks)
+
+    run_available(mart_streams.behavior_facts_stream(behavior(), lake))
+    land(tables, "behavior_lines", 2, [("behavior/log_1.txt", 1, "8,click,6,P,form,T,2024-03-20 10:01:00")])
+    run_available(mart_streams.behavior_facts_stream(behavior(), lake))
+    # Product 6 is listed only now, and product 5 moves to shop 2 under a new name.
+    land(tables, "product_data", 2, [(2, 6, "Desk", None, 20, None, 1), (3, 5, "Lamp XL", None, 12, None, 2)])
+    run_available(mart_streams.behavior_facts_stream(behavior(), lake))
+    facts = spark.read.parquet(lake.staging("behavior_facts"))
+    got = collect(
+        mart_streams.views_mart_current(facts, tb("product_data"), tb("shop_data")),
+        "button_product_id", "name", "shop_name",
+    )
+    assert got == [(5, "Lamp XL", "South"), (6, "Desk", "North")]
