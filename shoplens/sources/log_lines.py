@@ -31,7 +31,7 @@ REJECT_COLUMNS = ["file_name", "line_no", "line", "reason"]
 APP_LOG_KINDS = ("audit", "failure", "debug")
 
 
-def _first_failure(checks: list[tuple[Column, str]]) -> Column:
+def first_failure(checks: list[tuple[Column, str]]) -> Column:
     """Name of the first failed check, or null when every check passes."""
     reason = None
     for failed, text in checks:
@@ -64,7 +64,7 @@ def classify_behavior_lines(lines: DataFrame) -> DataFrame:
     user = strict_bigint(F.get(f, 0))
     product = strict_bigint(F.get(f, 2))
     date = parse_log_timestamp(date_text)
-    reason = _first_failure(
+    reason = first_failure(
         [
             (F.col("line") == "", "empty line"),
             (~n.isin(4, 7), "field count is not 7 or 4"),
@@ -129,7 +129,7 @@ def classify_app_log_lines(lines: DataFrame, kind: str) -> DataFrame:
     checks.append((values["date"].isNull(), "unreadable date"))
     fields = [values[name].alias(name) for name in layout]
     return one_pass(
-        split, ["file_name", "line_no", "line"], [*fields, _first_failure(checks).alias("reason")]
+        split, ["file_name", "line_no", "line"], [*fields, first_failure(checks).alias("reason")]
     )
 
 

@@ -21,7 +21,7 @@ from shoplens.functions import (
     is_json_number,
     json_fields,
 )
-from shoplens.sources.log_lines import _first_failure, one_pass
+from shoplens.sources.log_lines import first_failure, one_pass
 
 PURCHASE_COLUMNS = [
     "queue",
@@ -51,7 +51,7 @@ def classify_purchase_messages(messages: DataFrame) -> DataFrame:
     foreign = has_json_key(FOREIGN_KEYS[0])
     for key in FOREIGN_KEYS[1:]:
         foreign = foreign & has_json_key(key)
-    reason = _first_failure(
+    reason = first_failure(
         [
             (F.col("_doc").isNull(), "not JSON"),
             (foreign, "other producer's keys"),

@@ -22,7 +22,7 @@ from shoplens.functions import (
     json_fields,
     json_type,
 )
-from shoplens.sources.log_lines import _first_failure, one_pass
+from shoplens.sources.log_lines import first_failure, one_pass
 
 WEBHOOK_COLUMNS = ["received_at", "user_author_id", "action", "button_product_id", "date"]
 WEBHOOK_REJECT_COLUMNS = ["received_at", "body", "reason"]
@@ -51,7 +51,7 @@ def classify_behavior_messages(messages: DataFrame) -> DataFrame:
     for key in REQUIRED_KEYS:
         gap = ~has_json_key(key)
         missing = gap if missing is None else missing | gap
-    reason = _first_failure(
+    reason = first_failure(
         [
             (F.col("_doc").isNull(), "not JSON"),
             (missing, "not an object with the required keys"),
