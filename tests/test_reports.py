@@ -1,4 +1,7 @@
-"""Reports on a hand-sized marketplace whose answers are worked out by hand."""
+"""Reports on a hand-sized marketplace whose answers are worked out by hand.
+
+The shops, products, orders and clicks are made up for the tests.
+"""
 
 from datetime import date, datetime
 

@@ -1,4 +1,7 @@
-"""The coupon rule: worked cases, and agreement with a plain sequential loop."""
+"""The coupon rule: worked cases, and agreement with a plain sequential loop.
+
+All purchases are made up for the tests (fixed cases and seeded random ones).
+"""
 
 import random
 from datetime import datetime, timedelta
