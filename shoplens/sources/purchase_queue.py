@@ -115,3 +115,22 @@ FROM ({PURCHASE_MESSAGES_CLASSIFIED_SQL}) WHERE valid
 PURCHASE_QUEUE_REJECTS_KEYS_SQL = f"""
 SELECT queue, published_at, body FROM ({PURCHASE_MESSAGES_CLASSIFIED_SQL}) WHERE NOT valid
 """
+
+
+def read_purchase_feed(spark, folder: str, stream: bool = False) -> DataFrame:
+    """Purchase messages stored as text, one folder per queue
+    (``queue=<name>/part-*.txt``), as ``(queue, published_at, body)``.
+
+    All queues are read as one input; ``published_at`` is the time the file
+    holding the message was written.  With ``stream=True`` new files are picked
+    up as they land.
+    """
+    reader = spark.readStream if stream else spark.read
+    if stream:
+        reader = reader.schema("value string, queue string")
+    files = reader.text(folder)
+    return files.select(
+        F.col("queue").cast("string").alias("queue"),
+        F.col("_metadata.file_modification_time").alias("published_at"),
+        F.col("value").alias("body"),
+    )

@@ -7,6 +7,7 @@ import random
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoplens.operators import feeds, rewards
 from tests.builders import order, orders
@@ -127,3 +128,27 @@ def test_coupon_messages_round_down_to_whole_seconds(spark):
     (row,) = feeds.coupon_messages(coupons).collect()
     assert (row.user_id, row.store_id, row.timestamp) == (7, 3, 1710028805)
     assert row.message == '{"user_id":7,"store_id":3,"timestamp":1710028805}'
+
+
+def test_feed_round_trip_drives_the_same_coupons(spark, tmp_path):
+    from shoplens.lake import Lake
+    from shoplens.plans import jobs
+    from shoplens.sources import purchase_queue
+
+    rows = [order(i, 1 + i % 2, 5, 1, sec(100 * i), 1 + i % 3, 25_000) for i in range(1, 40)]
+    tables = tmp_path / "tables"
+    orders(spark, rows).write.parquet(str(tables / "order_data.parquet"))
+    lake = Lake(str(tmp_path / "lake"))
+    jobs.order_feed_export(spark, str(tables), lake)
+    feed = purchase_queue.read_purchase_feed(spark, lake.outbox("purchase_feed"))
+    assert sorted(r.queue for r in feed.select("queue").distinct().collect()) == [
+        "compras_loja1", "compras_loja2", "compras_loja3",
+    ]
+    decoded = purchase_queue.parsed_purchase_messages(purchase_queue.classify_purchase_messages(feed))
+    assert decoded.count() == len(rows)
+    from_feed = sorted(
+        (r.shop_id, r.user_id, r.coupon_time)
+        for r in rewards.coupons(decoded.withColumn("id", F.unix_micros("purchase_date"))).collect()
+    )
+    direct = sorted((r.shop_id, r.user_id, r.coupon_time) for r in rewards.coupons(orders(spark, rows)).collect())
+    assert from_feed == direct and direct

@@ -204,3 +204,25 @@ def test_views_mart_stream_reflects_late_and_changed_listings(spark, tmp_path, l
         "button_product_id", "name", "shop_name",
     )
     assert got == [(5, "Lamp XL", "South"), (6, "Desk", "North")]
+
+
+def test_coupon_service_reads_the_feed_folders_as_one_stream(spark, tmp_path, lake):
+    feed_root = tmp_path / "feed"
+    for shop, bodies in {1: ["a", "b"], 2: ["c"]}.items():
+        folder = feed_root / f"queue=compras_loja{shop}"
+        folder.mkdir(parents=True)
+        lines = [
+            f'{{"user_id": 9, "shop_id": {shop}, "price": 60000, "purchase_date": {1710000000 + i}}}'
+            for i, _ in enumerate(bodies)
+        ]
+        (folder / "part-0.txt").write_text("\n".join(lines) + "\n")
+
+    def writer():
+        feed = purchase_queue.read_purchase_feed(spark, str(feed_root), stream=True)
+        decoded = purchase_queue.parsed_purchase_messages(purchase_queue.classify_purchase_messages(feed))
+        return coupon_streams.coupon_stream(decoded, lake)
+
+    run_available(writer())
+    run_available(writer())
+    got = collect(spark.read.parquet(lake.processed("coupon_stream")), "shop_id", "price")
+    assert got == [(1, 60000), (1, 60000), (2, 60000)]
