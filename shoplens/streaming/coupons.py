@@ -1,15 +1,23 @@
 """The reward service as a stateful stream.
 
 Purchases from every shop queue are grouped by (shop_id, user_id) with
-``applyInPandasWithState``.  The state of a key is its history since the last
-coupon, trimmed to the longest rule interval, so it stays small however long
-the key lives.  Within a micro-batch a key's purchases are walked in event
-order (purchase_date, then price).  No timeout and no watermark are used, so no
-purchase is ever dropped for arriving late; a purchase older than the key's
-newest evaluated one is evaluated when it arrives, against the history it
-finds (``coupon_backfill`` over the stored orders is the exact replay).
-Coupons are written per batch id, with their reward messages, so a replayed
-batch rewrites its own output and a restart neither loses nor repeats coupons.
+``applyInPandasWithState``.  The state of a key is its recent purchases in
+event order (purchase_date, then price) with the decision taken for each, kept
+for ``lateness`` plus the longest rule interval behind the newest purchase, so
+it stays small however long the key lives.
+
+When a micro-batch brings purchases for a key, the key is walked again from the
+earliest new purchase: decisions before that instant cannot change, the reset
+point is the last coupon before it, and the history the rules need (one rule
+interval) is in the state.  Decisions that change are emitted as corrections:
+``+1`` for a coupon that is now due, ``-1`` for one that a late purchase
+withdrew.  Reading the sink nets the corrections, so the coupon table equals
+the rule applied in event order for any purchase no later than ``lateness``;
+an older one is walked against the history still kept.  Reward messages are
+sent for ``+1`` rows only.  No watermark is used, so no purchase is dropped.
+
+Every output lands in folders named by batch id, so a replayed batch rewrites
+its own output and a restart neither loses nor repeats coupons.
 """
 
 from __future__ import annotations
@@ -18,7 +26,7 @@ from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -27,44 +35,70 @@ from shoplens.functions import MICROS_PER_SECOND
 from shoplens.lake import Lake
 from shoplens.operators.feeds import coupon_messages
 from shoplens.operators.rewards import DEFAULT_RULES
-from shoplens.streaming.runner import overwrite_batch
+from shoplens.streaming.runner import overwrite_batch, read_or_none
 
 STREAM_COUPON_SCHEMA = "shop_id bigint, user_id bigint, coupon_time timestamp, price bigint"
-STATE_SCHEMA = "times array<bigint>, prices array<bigint>"
+CHANGE_SCHEMA = STREAM_COUPON_SCHEMA + ", change int"
+STATE_SCHEMA = "times array<bigint>, prices array<bigint>, fired array<boolean>"
+
+#: How far behind a key's newest purchase a purchase may arrive and still be
+#: placed exactly in event order.
+DEFAULT_LATENESS_SECONDS = 86_400
+
 
+def walk_from(
+    times: np.ndarray, prices: np.ndarray, fired: np.ndarray, start: int,
+    thresholds: list[int], windows: list[int],
+) -> np.ndarray:
+    """Decisions for rows ``start..`` of one key sorted in event order, given
+    the decisions before ``start``."""
+    decided = fired.copy()
+    earlier = np.flatnonzero(decided[:start])
+    reset = int(earlier[-1]) + 1 if len(earlier) else 0
+    prefix = np.concatenate(([0], np.cumsum(prices)))
+    lows = [np.searchsorted(times, times - w, side="left") for w in windows]
+    for i in range(start, len(times)):
+        total = prefix[i + 1]
+        hit = any(total - prefix[max(int(lo[i]), reset)] >= thr for lo, thr in zip(lows, thresholds))
+        decided[i] = hit
+        if hit:
+            reset = i + 1
+    return decided
 
-def _rule_state_fn(rules: Mapping[str, tuple[int, int]]):
+
+def _rule_state_fn(rules: Mapping[str, tuple[int, int]], lateness_seconds: int):
     thresholds = [t for t, _ in rules.values()]
     windows = [s * MICROS_PER_SECOND for _, s in rules.values()]
-    horizon = max(windows)
+    keep_for = max(windows) + lateness_seconds * MICROS_PER_SECOND
 
     def apply(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         shop_id, user_id = (int(k) for k in key)
-        times, prices = (list(state.get[0]), list(state.get[1])) if state.exists else ([], [])
-        new = pd.concat(list(batches), ignore_index=True).sort_values(["_t", "price"], kind="stable")
-        fired_t, fired_p = [], []
-        for t, p in zip(new["_t"].to_numpy(np.int64), new["price"].to_numpy(np.int64)):
-            times.append(int(t))
-            prices.append(int(p))
-            ht = np.asarray(times, dtype=np.int64)
-            hp = np.asarray(prices, dtype=np.int64)
-            upto = ht <= t
-            if any(hp[upto & (ht >= t - w)].sum() >= thr for thr, w in zip(thresholds, windows)):
-                fired_t.append(int(t))
-                fired_p.append(int(p))
-                times, prices = [], []
-        if times:
-            newest = max(times)
-            kept = [(a, b) for a, b in zip(times, prices) if a >= newest - horizon]
-            times, prices = [a for a, _ in kept], [b for _, b in kept]
-        state.update((times, prices))
-        if fired_t:
+        if state.exists:
+            old_t, old_p, old_f = (np.asarray(v) for v in state.get)
+        else:
+            old_t, old_p, old_f = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, bool))
+        new = pd.concat(list(batches), ignore_index=True)
+        t = np.concatenate([old_t.astype(np.int64), new["_t"].to_numpy(np.int64)])
+        p = np.concatenate([old_p.astype(np.int64), new["price"].to_numpy(np.int64)])
+        f = np.concatenate([old_f.astype(bool), np.zeros(len(new), bool)])
+        is_new = np.concatenate([np.zeros(len(old_t), bool), np.ones(len(new), bool)])
+        order = np.lexsort((p, t))
+        t, p, f, is_new = t[order], p[order], f[order], is_new[order]
+        start = int(np.flatnonzero(is_new)[0])
+        decided = walk_from(t, p, f, start, thresholds, windows)
+        issued = decided & ~f
+        withdrawn = f & ~decided
+        keep = t >= t.max() - keep_for
+        state.update((t[keep].tolist(), p[keep].tolist(), decided[keep].tolist()))
+        changed = issued | withdrawn
+        if changed.any():
             yield pd.DataFrame(
                 {
-                    "shop_id": np.full(len(fired_t), shop_id, dtype=np.int64),
-                    "user_id": np.full(len(fired_t), user_id, dtype=np.int64),
-                    "coupon_time": pd.to_datetime(np.asarray(fired_t, dtype=np.int64), unit="us", utc=True),
-                    "price": np.asarray(fired_p, dtype=np.int64),
+                    "shop_id": np.full(int(changed.sum()), shop_id, dtype=np.int64),
+                    "user_id": np.full(int(changed.sum()), user_id, dtype=np.int64),
+                    "coupon_time": pd.to_datetime(t[changed], unit="us", utc=True),
+                    "price": p[changed],
+                    "change": np.where(issued[changed], 1, -1).astype(np.int32),
                 }
             )
 
@@ -72,7 +106,10 @@ def _rule_state_fn(rules: Mapping[str, tuple[int, int]]):
 
 
 def coupon_stream(
-    purchases: DataFrame, lake: Lake, rules: Mapping[str, tuple[int, int]] = DEFAULT_RULES
+    purchases: DataFrame,
+    lake: Lake,
+    rules: Mapping[str, tuple[int, int]] = DEFAULT_RULES,
+    lateness_seconds: int = DEFAULT_LATENESS_SECONDS,
 ) -> DataStreamWriter:
     """``purchases``: streaming typed purchases (the valid purchase messages)."""
     rows = purchases.where(
@@ -81,25 +118,40 @@ def coupon_stream(
         & F.col("purchase_date").isNotNull()
         & F.col("price").isNotNull()
     ).select("shop_id", "user_id", "price", F.unix_micros("purchase_date").alias("_t"))
-    found = rows.groupBy("shop_id", "user_id").applyInPandasWithState(
-        _rule_state_fn(rules),
-        STREAM_COUPON_SCHEMA,
+    changes = rows.groupBy("shop_id", "user_id").applyInPandasWithState(
+        _rule_state_fn(rules, lateness_seconds),
+        CHANGE_SCHEMA,
         STATE_SCHEMA,
         "append",
         GroupStateTimeout.NoTimeout,
     )
-    coupons_root = lake.processed("coupon_stream")
+    changes_root = lake.processed("coupon_changes")
     outbox_root = lake.outbox("coupon_stream")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        overwrite_batch(batch, coupons_root, batch_id)
-        messages = coupon_messages(batch)
-        messages.select("message").write.mode("overwrite").text(f"{outbox_root}/batch={batch_id:012d}")
+        overwrite_batch(batch, changes_root, batch_id)
+        issued = batch.where(F.col("change") > 0)
+        coupon_messages(issued).select("message").write.mode("overwrite").text(
+            f"{outbox_root}/batch={batch_id:012d}"
+        )
         batch.unpersist()
 
     return (
-        found.writeStream.outputMode("append")
+        changes.writeStream.outputMode("append")
         .foreachBatch(write)
         .option("checkpointLocation", lake.checkpoint("coupon_stream"))
     )
+
+
+def read_coupons(spark: SparkSession, lake: Lake) -> DataFrame:
+    """The coupon table: issued minus withdrawn decisions, one row per coupon."""
+    changes = read_or_none(spark, lake.processed("coupon_changes"))
+    if changes is None:
+        return spark.createDataFrame([], STREAM_COUPON_SCHEMA)
+    net = changes.groupBy("shop_id", "user_id", "coupon_time", "price").agg(
+        F.sum("change").alias("_n")
+    )
+    return net.where(F.col("_n") > 0).select(
+        "shop_id", "user_id", "coupon_time", "price", F.explode(F.array_repeat(F.lit(1), F.col("_n").cast("int"))).alias("_one")
+    ).drop("_one")

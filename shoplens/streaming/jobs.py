@@ -20,7 +20,7 @@ from shoplens.sources.tables import Tables
 from shoplens.streaming import coupons as coupon_streams
 from shoplens.streaming import ingest, metrics, pairs
 from shoplens.streaming import marts as mart_streams
-from shoplens.streaming.runner import read_or_none, run_available
+from shoplens.streaming.runner import run_available
 
 
 def _run_twice(make_writer) -> None:
@@ -220,10 +220,7 @@ def coupon_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     _run_twice(lambda: ingest.purchase_intake_stream(t.stream("purchase_messages"), lake))
     _run_twice(lambda: coupon_streams.coupon_stream(purchases(), lake))
-    found = read_or_none(spark, lake.processed("coupon_stream"))
-    if found is None:
-        return spark.createDataFrame([], coupon_streams.STREAM_COUPON_SCHEMA)
-    return found.select("shop_id", "user_id", "coupon_time", "price")
+    return coupon_streams.read_coupons(spark, lake)
 
 
 # DuckDB statements of what each stream's final content must equal, used to

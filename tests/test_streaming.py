@@ -169,7 +169,7 @@ def test_coupon_stream_equals_backfill_in_event_order(spark, tmp_path, lake, bat
 
     run_available(writer())
     run_available(writer())
-    got = collect(spark.read.parquet(lake.processed("coupon_stream")), "user_id", "coupon_time")
+    got = collect(coupon_streams.read_coupons(spark, lake), "user_id", "coupon_time")
     purchases = purchase_queue.parsed_purchase_messages(
         purchase_queue.classify_purchase_messages(tb("purchase_messages"))
     ).withColumn("id", F.monotonically_increasing_id())
@@ -224,5 +224,33 @@ def test_coupon_service_reads_the_feed_folders_as_one_stream(spark, tmp_path, la
 
     run_available(writer())
     run_available(writer())
-    got = collect(spark.read.parquet(lake.processed("coupon_stream")), "shop_id", "price")
+    got = collect(coupon_streams.read_coupons(spark, lake), "shop_id", "price")
     assert got == [(1, 60000), (1, 60000), (2, 60000)]
+
+
+def test_late_purchases_are_placed_in_event_order(spark, tmp_path, lake):
+    tables = tmp_path / "tables"
+    tables.mkdir()
+    base = datetime(2024, 3, 20)
+
+    def message(user, second, price):
+        when = base + timedelta(seconds=second)
+        body = f'{{"user_id": {user}, "shop_id": 1, "price": {price}, "purchase_date": {(when - EPOCH).total_seconds()}}}'
+        return ("compras_loja1", when, body)
+
+    # User 1: the coupon due at 600 s only appears once the purchase at 0 s arrives.
+    # User 2: the late purchase at 300 s moves the coupon from 600 s to 300 s.
+    land(tables, "purchase_messages", 1, [message(1, 600, 20_000), message(2, 0, 30_000), message(2, 600, 20_000)])
+    land(tables, "purchase_messages", 2, [message(1, 0, 30_000), message(2, 300, 25_000)])
+    tb = Tables(spark, str(tables))
+
+    def writer():
+        classified = purchase_queue.classify_purchase_messages(tb.stream("purchase_messages", 1))
+        return coupon_streams.coupon_stream(purchase_queue.parsed_purchase_messages(classified), lake)
+
+    run_available(writer())
+    run_available(writer())
+    got = collect(coupon_streams.read_coupons(spark, lake), "user_id", "coupon_time")
+    assert got == [(1, base + timedelta(seconds=600)), (2, base + timedelta(seconds=300))]
+    changes = collect(spark.read.parquet(lake.processed("coupon_changes")), "user_id", "change")
+    assert (2, -1) in changes
