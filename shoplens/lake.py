@@ -3,9 +3,9 @@
 A :class:`Lake` is a root folder on shared storage holding every table the
 jobs write:
 
-* ``staging/<table>``     replicated operational tables and parsed logs
+* ``staging/<table>``     replicated operational tables and intake tables
+  (parsed rows, and the quarantine as the ``outcome=rejected`` partition)
 * ``processed/<mart>``    pre-joined marts, the inputs of the reports
-* ``quarantine/<name>``   rows that failed parsing or validation
 * ``outbox/<name>``       encoded messages (coupons, purchase feed)
 * ``exports/<name>``      CSV report exports
 * ``checkpoints/<name>``  Structured Streaming checkpoints
@@ -57,9 +57,6 @@ class Lake:
     def processed(self, name: str) -> str:
         return self.path("processed", name)
 
-    def quarantine(self, name: str) -> str:
-        return self.path("quarantine", name)
-
     def outbox(self, name: str) -> str:
         return self.path("outbox", name)
 
