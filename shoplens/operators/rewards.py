@@ -168,6 +168,8 @@ def _walker(rules: Mapping[str, tuple[int, int]]):
     def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         carry = None
         for batch in batches:
+            if batch.empty:
+                continue
             batch = batch.assign(_done=False)
             if carry is not None and len(carry):
                 batch = pd.concat([carry, batch], ignore_index=True)
@@ -199,7 +201,7 @@ def _walker(rules: Mapping[str, tuple[int, int]]):
             a, b = starts[-1], ends[-1]
             seg_t = t[a:b]
             keep_from = max(reset, int(np.searchsorted(seg_t, seg_t[-1] - horizon, side="left")))
-            carry = batch.iloc[a + keep_from : b].assign(_done=True) if n else None
+            carry = batch.iloc[a + keep_from : b].assign(_done=True)
             if fired:
                 hits = batch.iloc[fired]
                 yield pd.DataFrame(
