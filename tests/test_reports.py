@@ -216,3 +216,24 @@ def test_time_labels_are_utc(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert tuple(row) == ("2024-03-31 23:59:00", "2024-03", "2024")
+
+
+def test_empty_inputs(spark):
+    from shoplens.operators import rewards
+    from tests.builders import BEHAVIOR_DDL, ORDER_DDL, SHOP_DDL, STOCK_DDL
+
+    no_orders = spark.createDataFrame([], ORDER_DDL)
+    no_shops = spark.createDataFrame([], SHOP_DDL)
+    no_events = spark.createDataFrame([], BEHAVIOR_DDL)
+    no_stock = spark.createDataFrame([], STOCK_DDL)
+    sold = marts.sales_mart(no_orders, no_shops)
+    assert rows(sales.units_per_minute(sold)) == []
+    assert rows(sales.units_per_minute_average(sold)) == [(None,)]
+    assert rows(sales.revenue_per_minute_average(sold)) == [(None,)]
+    assert rows(conversion.median_views_before_purchase(no_events, no_orders)) == [(0.0,)]
+    assert rows(conversion.approx_median_views_before_purchase(no_events, no_orders)) == [(0.0,)]
+    order_stock = marts.order_stock_mart(no_orders, dimensions.current_stock(no_stock))
+    assert rows(stock.oversold_units(order_stock)) == [(None,)]
+    assert rows(stock.oversold_cumulative(no_orders, dimensions.current_stock(no_stock))) == [(0, None)]
+    assert rows(rewards.coupons(no_orders)) == []
+    assert rows(rewards.trailing_spend_report(no_orders)) == []
