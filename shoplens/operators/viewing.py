@@ -13,10 +13,11 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions import MICROS_PER_HOUR, as_utc, instant, minute_floor, utc_hour
+from shoplens.operators.ranking import rank_within
 from shoplens.operators.sales import for_shop
 from shoplens.operators.staging import clicks
 
@@ -89,10 +90,10 @@ def most_viewed_trailing_hour(
 def most_viewed_by_shop(
     behavior: DataFrame, catalog: DataFrame, as_of: datetime, k: int | None = None
 ) -> DataFrame:
-    """Each shop's hour-of-day ranking, ranks 1, 2, 3 ... without ties."""
+    """Each shop's hour-of-day ranking, ranks 1, 2, 3 ... without ties; a shop
+    with many products is ranked by many tasks (:func:`rank_within`)."""
     rows = dated_clicks(behavior).where(utc_hour("date") == F.lit(as_utc(as_of).hour))
-    order = Window.partitionBy("shop_id").orderBy(F.desc("view_count"), F.col("product_id"))
-    ranked = _ranking(rows, catalog, None).withColumn("rank", F.row_number().over(order).cast("bigint"))
+    ranked = rank_within(_ranking(rows, catalog, None), "shop_id", [F.desc("view_count"), F.col("product_id")])
     if k is not None:
         ranked = ranked.where(F.col("rank") <= F.lit(k))
     return ranked.select("shop_id", "rank", "product_id", "name", "shop_name", "view_count")
