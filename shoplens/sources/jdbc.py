@@ -37,8 +37,11 @@ def read_jdbc_table(
     lo, hi = id_bounds(spark, url, table, props, id_column)
     if lo is None:
         return spark.read.jdbc(url, table, properties=props)
-    lo = max(lo, (after or lo - 1) + 1)
-    hi = min(hi, upto if upto is not None else hi)
+    lo = max(lo, after + 1) if after is not None else lo
+    hi = min(hi, upto) if upto is not None else hi
+    if lo > hi:
+        df = spark.read.jdbc(url, table, properties=props)
+        return df.where(F.lit(False))
     df = spark.read.jdbc(
         url,
         table,

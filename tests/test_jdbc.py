@@ -18,6 +18,7 @@ def test_partitioned_and_incremental_reads(spark, tmp_path, lake):
     assert sorted(r.id for r in whole.collect()) == list(range(1, 41))
     tail = jdbc.read_jdbc_table(spark, url, "shop_data", DRIVER, after=30, upto=35)
     assert sorted(r.id for r in tail.collect()) == [31, 32, 33, 34, 35]
+    assert jdbc.read_jdbc_table(spark, url, "shop_data", DRIVER, after=40).count() == 0
     staged_source = whole.toDF("id", "shop_id", "shop_name")
     appended, cursor = replication.replicate(spark, staged_source, "shop_data", lake)
     assert appended.count() == 40 and cursor == 40
