@@ -21,8 +21,13 @@ _POSITION_BITS = 33  # monotonically_increasing_id keeps the partition index abo
 def rank_within(df: DataFrame, group: str, order: list[Column], name: str = "rank") -> DataFrame:
     """``df`` plus ``name``: 1, 2, 3 ... within ``group`` by ``order`` (ties
     must already be broken by ``order``)."""
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
+    try:
+        checkpoint_dir = df.sparkSession.sparkContext.getCheckpointDir()
+    except Exception:
+        checkpoint_dir = None
+    if not checkpoint_dir:
+        # Without a reliable checkpoint folder the tagged table cannot be
+        # pinned, so fall back to one window partition per group.
         window = Window.partitionBy(group).orderBy(*order)
         return df.withColumn(name, F.row_number().over(window).cast("bigint"))
     sorted_rows = df.repartitionByRange(F.col(group), *order).sortWithinPartitions(F.col(group), *order)
