@@ -128,3 +128,18 @@ def published_column():
     from pyspark.sql import functions as F
 
     return F.lit(datetime(2024, 3, 18)).cast("timestamp").alias("published_at")
+
+
+def test_log_files_keep_exact_line_numbers(spark, tmp_path):
+    folder = tmp_path / "audit"
+    folder.mkdir()
+    # Made-up log files: Windows line ends, an empty line, no final newline.
+    (folder / "log_3.txt").write_bytes(b"5,read,Viewed,Text,2024-01-01 00:00:00\r\n\r\n6,read,Viewed,Text,2024-01-01 00:00:01")
+    (folder / "log_7.txt").write_text("7,update,Edited,Text,2024-01-01 00:00:02\n")
+    lines = sorted(tuple(r) for r in log_lines.read_log_files(spark, str(folder)).collect())
+    assert lines == [
+        ("audit/log_3.txt", 1, "5,read,Viewed,Text,2024-01-01 00:00:00"),
+        ("audit/log_3.txt", 2, ""),
+        ("audit/log_3.txt", 3, "6,read,Viewed,Text,2024-01-01 00:00:01"),
+        ("audit/log_7.txt", 1, "7,update,Edited,Text,2024-01-01 00:00:02"),
+    ]
