@@ -174,10 +174,13 @@ def revenue_per_minute_stream(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def _views_stream(t: Tables) -> DataFrame:
+    """Streaming events on catalogued products.  The metrics need no labels,
+    so each micro-batch only semi-joins the catalog's product ids."""
     catalog = marts.catalog_mart(
         dimensions.current_products(t("product_data")), dimensions.current_shops(t("shop_data"))
     )
-    return marts.views_mart(staged_behavior_stream(t), catalog)
+    products = catalog.select(F.col("product_id").alias("button_product_id"))
+    return staged_behavior_stream(t).join(products, "button_product_id", "left_semi")
 
 
 def unique_viewers_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
