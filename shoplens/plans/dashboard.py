@@ -78,17 +78,28 @@ def dashboard_refresh(
     monitor_as_of: date = DEFAULT_MONITOR_AS_OF,
     months: int = 24,
     pct: float = 0,
+    shop_name: str | None = None,
 ) -> DataFrame:
     """One page load: the six reports and the price monitor for one shop (or
     all shops), handed over as ``(report, row)`` with each result row as JSON.
 
-    Inputs are read once and shared: the sales, views and order-stock marts
-    feed several reports each.
+    The shop is chosen by id, or by name as the page's picker does
+    (``shop_name``; 'All' means every shop).  A name is resolved through the
+    shop lookup and applied as semi-joins on the marts, so nothing goes through
+    the driver.  Inputs are read once and shared: the sales, views and
+    order-stock marts feed several reports each.
     """
     t = Tables(spark, tables_dir)
     sold = jobs.sales_rows(t)
     behavior = jobs.staged_behavior(t)
     catalog = jobs.catalog_rows(t)
+    orders = t("order_data")
+    order_stock = jobs.order_stock_rows(t)
+    if shop_name is not None and shop_name != "All":
+        chosen = dimensions.shop_lookup(dimensions.current_shops(t("shop_data")), shop_name).select("shop_id")
+        sold, catalog, orders, order_stock = (
+            df.join(chosen, "shop_id", "left_semi") for df in (sold, catalog, orders, order_stock)
+        )
     results = [
         ("units_per_minute", sales.sort_by_minute(sales.units_per_minute(sold, shop_id))),
         ("units_per_minute_average", sales.units_per_minute_average(sold, shop_id)),
@@ -99,9 +110,9 @@ def dashboard_refresh(
         ("most_viewed", viewing.most_viewed_hour_of_day(behavior, catalog, as_of, shop_id)),
         (
             "median_views_before_purchase",
-            conversion.median_views_before_purchase(behavior, t("order_data"), shop_id),
+            conversion.median_views_before_purchase(behavior, orders, shop_id),
         ),
-        ("oversold_units", stock.oversold_units(jobs.order_stock_rows(t), shop_id)),
+        ("oversold_units", stock.oversold_units(order_stock, shop_id)),
         (
             "price_monitor",
             pricing.price_monitor(jobs.price_history_rows(t), monitor_as_of, months, pct),

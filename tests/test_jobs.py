@@ -91,3 +91,16 @@ def test_app_log_stream_equals_batch_intake(spark, tables_dir):
         assert streamed.get((kind, "rejected"), 0) == classified.where(F.col("reason").isNotNull()).count()
     rejects = jobs.app_log_rejects(spark, tables_dir)
     assert rejects.count() == sum(v for (k, o), v in streamed.items() if o == "rejected")
+
+
+def test_page_refresh_by_name_equals_by_id(spark, tables_dir):
+    from collections import Counter
+
+    shops = {r.shop_id: r.shop_name for r in jobs.current_shops(spark, tables_dir).collect()}
+    names = Counter(shops.values())
+    shop_id = next(i for i, n in shops.items() if n is not None and names[n] == 1 and i != 0)
+    by_id = Counter(tuple(r) for r in dashboard.dashboard_refresh(spark, tables_dir, shop_id=shop_id).collect())
+    by_name = Counter(
+        tuple(r) for r in dashboard.dashboard_refresh(spark, tables_dir, shop_name=shops[shop_id]).collect()
+    )
+    assert by_id == by_name
