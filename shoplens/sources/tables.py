@@ -84,18 +84,25 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     return df.select([F.col(c).cast(t).alias(c) for c, t in TABLE_COLUMNS[name]])
 
 
+#: A raw-text scan with fewer splits than this is spread over the cores before
+#: parsing; with the default 256 MB splits that is at most about 2 GB of input.
+SMALL_SCAN_PARTITIONS = 8
+
+
 def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Round-robin a scan over the cluster when it yields fewer partitions than
-    there are cores (a small table stored as one Parquet row group is read by a
-    single task).  Large inputs are already split by row group and are returned
-    as they are, so no shuffle is added at scale."""
+    """Round-robin a small scan over the cores (a small table stored as one
+    Parquet row group is otherwise parsed by a single task).  Scans with
+    ``SMALL_SCAN_PARTITIONS`` splits or more are returned as they are, so a
+    large input is never shuffled before parsing."""
     try:
         cores = df.sparkSession.sparkContext.defaultParallelism
         partitions = df.rdd.getNumPartitions()
     except Exception:
         # Sessions without RDD access (Spark Connect) read the scan as it is.
         return df
-    return df.repartition(cores) if partitions < cores else df
+    if partitions < min(cores, SMALL_SCAN_PARTITIONS):
+        return df.repartition(cores)
+    return df
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
