@@ -28,25 +28,35 @@ def packed_schema(columns: Iterable[str]) -> str:
     return "bucket int, " + ", ".join(f"{c} binary" for c in columns)
 
 
-def pack(chunks: Iterable[dict[str, np.ndarray]], buckets: int) -> Iterator[pa.RecordBatch]:
+def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket of well mixed 64-bit hashes, from their upper half."""
+    return ((hashes >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
+
+
+def pack(
+    chunks: Iterable[dict[str, np.ndarray]], buckets: int, keep_hash: bool = True
+) -> Iterator[pa.RecordBatch]:
     """Pack records into rows of packed_schema.  The first array of each chunk
-    holds well mixed 64-bit hashes; equal ones meet in one bucket."""
+    holds the hashes that buckets are chosen by; equal ones meet in one bucket.
+    Without ``keep_hash`` that array itself isn't sent."""
     held: list[dict[str, np.ndarray]] = []
     n = 0
     for chunk in chunks:
         held.append(chunk)
         n += len(next(iter(chunk.values())))
         if n >= FLUSH_RECORDS:
-            yield _packed(held, buckets)
+            yield _packed(held, buckets, keep_hash)
             held, n = [], 0
     if n:
-        yield _packed(held, buckets)
+        yield _packed(held, buckets, keep_hash)
 
 
-def _packed(held: list[dict[str, np.ndarray]], buckets: int) -> pa.RecordBatch:
+def _packed(held: list[dict[str, np.ndarray]], buckets: int, keep_hash: bool) -> pa.RecordBatch:
     columns = {c: np.concatenate([h[c] for h in held]) for c in held[0]}
-    key = next(iter(columns.values())).view(np.uint64)
-    bucket = ((key >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
+    key = next(iter(columns))
+    bucket = bucket_of(columns[key].view(np.uint64), buckets)
+    if not keep_hash:
+        del columns[key]
     order = np.argsort(bucket.astype(np.uint16 if buckets <= 1 << 16 else np.uint32), kind="stable")
     number, first = np.unique(bucket[order], return_index=True)
     cuts = np.append(first, len(order))
@@ -61,10 +71,10 @@ def _packed(held: list[dict[str, np.ndarray]], buckets: int) -> pa.RecordBatch:
 def map_buckets(
     packed: DataFrame,
     types: dict[str, type],
-    work: Callable[[dict[str, np.ndarray]], Iterable[pa.RecordBatch]],
+    work: Callable[[int, dict[str, np.ndarray]], Iterable[pa.RecordBatch]],
     schema: str,
 ) -> DataFrame:
-    """Call ``work`` with all records of each bucket."""
+    """Call ``work`` with each bucket's number and all its records."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, held = None, []
@@ -76,11 +86,11 @@ def map_buckets(
             columns = [batch.column(c) for c in types]
             for i, bucket in enumerate(batch.column("bucket").to_pylist()):
                 if bucket != now and held:
-                    yield from work(whole())
+                    yield from work(now, whole())
                     held = []
                 now = bucket
                 held.append([c[i].as_buffer() for c in columns])
         if held:
-            yield from work(whole())
+            yield from work(now, whole())
 
     return packed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(run, schema)

@@ -156,7 +156,7 @@ def _set_keys(sets: list[np.ndarray]) -> np.ndarray:
     return signed(mix(np.array([s.sum(dtype=np.uint64) + np.uint64(len(s)) for s in sets], np.uint64)))
 
 
-def _meet(records: dict[str, np.ndarray]) -> Iterable[pa.RecordBatch]:
+def _meet(_: int, records: dict[str, np.ndarray]) -> Iterable[pa.RecordBatch]:
     """Pairs of sets that share shingles of one bucket.  In a crowd (more than
     PAIRED sets with one shingle) every set is paired with the first only."""
     order = np.lexsort((records["set_key"], records["shingle"]))
