@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +24,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm.buckets import bucket_count, bucket_of, map_buckets, pack, packed_schema
-from shoplens.llm.storage import saved
+from shoplens.llm.storage import corpus_table, saved
 from shoplens.llm.words import mix, pieces, signed, split_words
 
 COMMON_WORDS = 1 << 20
-FILTER_BYTES = 192 << 20
+FILTER_BYTES = 128 << 20
 BITS_PER_LEVEL = 12
 PROBES = 6
 #: Each level stands for counts so many times greater.
@@ -70,12 +70,11 @@ def levels(counts: np.ndarray) -> np.ndarray:
     return 1 + np.floor(np.log(counts) / math.log(LEVEL_BASE) + 1e-9).astype(np.int64)
 
 
-def _probes(low: np.ndarray, level: int, bits: np.ndarray) -> Iterator[np.ndarray]:
-    """Places of a bigram's level among so many bits."""
+def _walk(low: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the probes for a bigram's level begin, and the step between them;
+    both are taken modulo the size of the slice."""
     h = mix(low + (np.uint64(level) << np.uint64(40)))
-    step = (h >> np.uint64(32)) | np.uint64(1)
-    for i in range(PROBES):
-        yield ((h & np.uint64(0xFFFFFFFF)) + np.uint64(i) * step) % bits
+    return h & np.uint64(0xFFFFFFFF), (h >> np.uint64(32)) | np.uint64(1)
 
 
 @dataclass(frozen=True)
@@ -97,12 +96,12 @@ class CountFilter:
         level = 0
         while len(left):
             level += 1
-            low_left = low[left]
-            held = np.ones(len(left), bool)
-            for i, place in enumerate(_probes(low_left, level, bits[left])):
+            first, step = _walk(low[left], level)
+            for i in range(PROBES):  # most of what isn't held is gone after a probe or two
+                place = (first + np.uint64(i) * step) % bits[left]
                 byte = self.data[start[left] + (place >> np.uint64(3)).astype(np.int64)]
-                held &= (byte >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
-            left = left[held]
+                held = np.flatnonzero((byte >> (place & np.uint64(7)).astype(np.uint8)) & np.uint8(1))
+                left, first, step = left[held], first[held], step[held]
             found[left] = level
         # A level stands for the middle of its counts.
         middle = np.where(found > 3, np.round((1 + LEVEL_BASE) / 2 * LEVEL_BASE ** (found - 1.0)), found)
@@ -111,19 +110,33 @@ class CountFilter:
 
 @dataclass(frozen=True)
 class WordCounts:
-    """Exact counts of common words (sorted by hash), and totals of all."""
+    """Exact counts of common words (sorted by hash), and totals of all.
+    ``first`` is where the hashes with each value of their upper bits begin."""
 
     words: np.ndarray
     counts: np.ndarray
     total: int
     distinct: int
+    first: np.ndarray = field(init=False)
+
+    def __post_init__(self) -> None:
+        bits = max(1, len(self.words).bit_length())
+        upper = (self.words >> np.uint64(64 - bits)).astype(np.int64)
+        object.__setattr__(self, "first", np.append(0, np.cumsum(np.bincount(upper, minlength=1 << bits))))
 
     def of(self, token: np.ndarray) -> np.ndarray:
         """Counts of common words, 0 for others."""
-        if not len(self.words):
-            return np.zeros(len(token), np.int64)
-        at = np.minimum(np.searchsorted(self.words, token), len(self.words) - 1)
-        return np.where(self.words[at] == token, self.counts[at], 0)
+        out = np.zeros(len(token), np.int64)
+        upper = (token >> np.uint64(64 - (len(self.first) - 1).bit_length() + 1)).astype(np.int64)
+        at, end = self.first[upper], self.first[upper + 1]
+        left = np.flatnonzero(at < end)
+        while len(left):  # few hashes share their upper bits
+            here = at[left]
+            same = self.words[here] == token[left]
+            out[left[same]] = self.counts[here[same]]
+            at[left] += 1
+            left = left[~same & (here + 1 < end[left])]
+        return out
 
     def shares(self, counts: np.ndarray) -> np.ndarray:
         """Each token's own probability; all words that aren't common, unknown
@@ -208,8 +221,9 @@ def build_filter(documents: DataFrame) -> DataFrame:
         size = 8 * -(-int(level.sum()) * BITS_PER_LEVEL // 8)
         bits = np.zeros(size, np.uint8)
         for at in range(1, int(level.max()) + 1):
-            for place in _probes(gram[level >= at], at, np.uint64(size)):
-                bits[place] = 1
+            first, step = _walk(gram[level >= at], at)
+            for i in range(PROBES):
+                bits[(first + np.uint64(i) * step) % np.uint64(size)] = 1
         yield pa.RecordBatch.from_pydict(
             {"bucket": pa.array([bucket], pa.int32()), "size": pa.array([size], pa.int64()), "bits": [np.packbits(bits, bitorder="little").tobytes()]}
         )
@@ -235,13 +249,14 @@ def filter_parts(slices: DataFrame, buckets: int) -> Iterator[CountFilter]:
         start, bits = np.full(buckets, -1, np.int64), np.zeros(buckets, np.int64)
         if not i:
             start[[b for b in range(buckets) if b not in known]] = 0  # empty slices: nothing seen
-        data, at = [], 0
+        inside = set(group)
+        data, at = np.zeros(max(1, sum(size // 8 for b, size in sizes if b in inside)), np.uint8), 0
         if group:
             for r in slices.where(F.col("bucket").between(group[0], group[-1])).toLocalIterator():
-                data.append(np.frombuffer(r["bits"], np.uint8))
                 start[r["bucket"]], bits[r["bucket"]] = at, r["size"]
-                at += len(data[-1])
-        yield CountFilter(np.concatenate(data) if data else np.zeros(1, np.uint8), start, bits)
+                data[at : at + len(r["bits"])] = np.frombuffer(r["bits"], np.uint8)
+                at += len(r["bits"])
+        yield CountFilter(data, start, bits)
 
 
 def _class(context: np.ndarray) -> np.ndarray:
@@ -364,7 +379,7 @@ def in_fold(column: str, folds: int, fold: int) -> Column:
 
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score all documents by the six sevenths that aren't held out."""
-    documents = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    documents = corpus_table(spark, tables_dir, "documents")
     held_out = in_fold("doc_id", 7, 2)
     found = score_texts(documents, documents.where(~held_out))
     return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
