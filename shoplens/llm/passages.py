@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm.buckets import bucket_count, map_buckets, pack, packed_schema
-from shoplens.llm.storage import saved
+from shoplens.llm.storage import corpus_table, saved
 from shoplens.llm.words import PIECE_BYTES, Words, pieces, signed, split_words
 
 REPEAT_WORDS = 50
@@ -208,18 +208,24 @@ def _build_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _whole_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The hash at full depth of each suffix with a crowded prefix."""
+    """The hash at full depth of each suffix with a crowded prefix, and where in
+    its text such suffixes start."""
     for b in pieces(batches):
         words, hashes, start, _, text = _suspect_windows(b, "crowded")
         if len(start):
             at, window = words.windows(hashes, REPEAT_WORDS)
-            row = pa.array(text)
+            window = window[np.searchsorted(at, start)]
+            order = np.lexsort((start, window, text))
+            start, window, text = start[order], window[order], text[order]
+            new = np.append(True, (window[1:] != window[:-1]) | (text[1:] != text[:-1]))
+            offsets = pa.array(np.append(np.flatnonzero(new), len(new)).astype(np.int32))
+            row = pa.array(text[new])
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(signed(window[np.searchsorted(at, start)])), b.column("doc_id").take(row),
-                    b.column("text_key").take(row), pa.array(start - words.first[text]),
+                    pa.array(signed(window[new])), b.column("doc_id").take(row), b.column("text_key").take(row),
+                    pa.ListArray.from_arrays(offsets, pa.array(start - words.first[text])),
                 ],
-                names=["window", "doc_id", "text_key", "start"],
+                names=["window", "doc_id", "text_key", "starts"],
             )
 
 
@@ -266,11 +272,12 @@ def cut_repeats(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     spans = grouped.mapInArrow(_build_trees, "text_key long, start long, stop long")
 
     windows = saved(
-        suspects.where("size(crowded) > 0").mapInArrow(_whole_windows, "window long, doc_id long, text_key long, start long"), "crowds"
+        suspects.where("size(crowded) > 0").mapInArrow(_whole_windows, "window long, doc_id long, text_key long, starts array<long>"), "crowds"
     )
     smallest = windows.groupBy("window").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
     later = windows.join(smallest.where("least < most"), "window").where("least < doc_id")
-    later = later.select("text_key", "start", (F.col("start") + REPEAT_WORDS).alias("stop"))
+    later = later.select("text_key", F.explode("starts").alias("start"))
+    later = saved(later.withColumn("stop", F.col("start") + REPEAT_WORDS), "crowded-spans")
 
     spans = spans.union(later).groupBy("text_key").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
     texts = suspects.dropDuplicates(["text_key"]).select("text_key", "text").join(spans, "text_key")
@@ -280,7 +287,7 @@ def cut_repeats(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def passage_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of every document, how many go, and a digest of those that stay."""
-    described, cut = cut_repeats(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    described, cut = cut_repeats(corpus_table(spark, tables_dir, "documents"))
     cut = cut.select("text_key", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
     copy = (F.col("doc_id") > F.col("first_id")) & (F.col("n_words") >= REPEAT_WORDS)
     return described.join(cut, "text_key", "left").select(
