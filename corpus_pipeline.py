@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import jaccard, line_dedup, mixing, packing, quality
-from shoplens.llm.storage import saved
+from shoplens.llm.storage import corpus_table, saved
 
 
 def keep_good(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that fail the fixed limits or the trees fitted to ``labels``."""
-    labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
+    labels = corpus_table(spark, tables_dir, "labels")
     return quality.keep_good_documents(documents, quality.fit_quality_model(documents, labels))
 
 
@@ -52,7 +52,7 @@ STAGES = [
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply all stages to the documents of ``tables_dir``."""
-    documents = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    documents = corpus_table(spark, tables_dir, "documents")
     for name, stage in STAGES:
         documents = saved(stage(spark, documents, tables_dir), name.replace(" ", "-"))
     return documents

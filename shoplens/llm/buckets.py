@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 #: Records a task holds before it packs them.
-FLUSH_RECORDS = 2_000_000
+FLUSH_RECORDS = 1_000_000
 BUCKETS_PER_PARTITION = 8
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.components import connected_components
 from shoplens.llm.jaccard import local_roots
-from shoplens.llm.storage import saved
+from shoplens.llm.storage import corpus_table, saved
 
 SIMILAR = 0.98
 #: Share of links at exactly SIMILAR that no table finds; closer ones are safer.
@@ -166,4 +166,4 @@ def near_vectors(embeddings: DataFrame) -> DataFrame:
 
 def embedding_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links and groups of all embeddings."""
-    return near_vectors(spark.read.parquet(f"{tables_dir}/embeddings.parquet"))
+    return near_vectors(corpus_table(spark, tables_dir, "embeddings"))

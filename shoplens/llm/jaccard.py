@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.buckets import bucket_count, map_buckets, pack, packed_schema
 from shoplens.llm.components import connected_components
-from shoplens.llm.storage import saved
+from shoplens.llm.storage import corpus_table, saved
 from shoplens.llm.words import mix, pieces, signed, split_words
 
 SHINGLE_WORDS = 5
@@ -351,5 +351,5 @@ def drop_similar_documents(documents: DataFrame) -> DataFrame:
 
 def jaccard_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of similar documents that each document belongs to."""
-    found = similar_documents(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    found = similar_documents(corpus_table(spark, tables_dir, "documents"))
     return found.select("doc_id", "n_shingles", "component_id")

@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.llm.storage import corpus_table
 from shoplens.llm.words import mix, pieces, text_bytes
 
 #: An n-gram belongs to a language if at least one in so many of its n-grams is
@@ -142,7 +143,7 @@ def predict_languages(documents: DataFrame, model: LanguageFilter) -> DataFrame:
 def language_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every document, learned from four fifths of the labelled
     ones; ``held_out`` marks the other fifth."""
-    documents = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    documents = corpus_table(spark, tables_dir, "documents")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
     model = fit_languages(documents.where(F.crc32(F.col("doc_id").cast("string")) % 5 != 0))
     return predict_languages(documents, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

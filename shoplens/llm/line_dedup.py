@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.storage import saved
+from shoplens.llm.storage import corpus_table, saved
 from shoplens.llm.words import Words, pieces, signed, split_lines, split_words
 
 WINDOW_LINES = 3
@@ -103,5 +103,5 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
 
 def line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its lines counted and its remaining text."""
-    documents = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
+    documents = corpus_table(spark, tables_dir, "documents").select("doc_id", "text")
     return remove_repeated_lines(documents).select("row.doc_id", "result.n_lines", "result.n_removed", "result.text")

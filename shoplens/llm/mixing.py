@@ -15,7 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplens.llm.storage import saved
+from shoplens.llm.storage import corpus_table, saved
 
 #: How often a document may appear in the mix.
 MAX_REPEATS = 3
@@ -142,7 +142,7 @@ def mix_documents(documents: DataFrame, weights: list[int] = WEIGHTS, seed: int
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document the mix takes."""
-    timed, end = plan_mix(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    timed, end = plan_mix(corpus_table(spark, tables_dir, "documents"))
     taken = (F.col("size") * taken_copies(end)).cast("long")
     rows = timed.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
     return rows.select("doc_id", "size", "source_size", "target", taken.alias("taken"))

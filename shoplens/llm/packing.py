@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.storage import saved
+from shoplens.llm.storage import corpus_table, saved
 from shoplens.llm.words import pieces, split_words
 
 SEQUENCE_TOKENS = 4096
@@ -31,7 +31,7 @@ WEIGHTS = (1.0, 1e-6, 1e-6)
 #: rule, so more tasks cost next to nothing.
 TASK_PIECES = 50_000
 #: Words whose ids a task remembers.
-CACHED_WORDS = 300_000
+CACHED_WORDS = 100_000
 
 PIECE = "doc_id long, text_key long, piece int, start long, length long, ids_crc32 long"
 
@@ -175,4 +175,4 @@ def default_tokenizer() -> str:
 
 def best_fit_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The place of every document's pieces in sequences of 4096 tokens."""
-    return pack_documents(spark.read.parquet(f"{tables_dir}/documents.parquet"), default_tokenizer())
+    return pack_documents(corpus_table(spark, tables_dir, "documents"), default_tokenizer())

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import boosting
+from shoplens.llm.storage import corpus_table
 from shoplens.llm.words import Words, pieces, split_lines, split_words
 
 MIN_WORDS = 20
@@ -198,6 +199,6 @@ def keep_good_documents(documents: DataFrame, model: boosting.BoostedTrees) -> D
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Judge every document, by trees fitted to the labelled ones."""
-    documents = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
+    documents = corpus_table(spark, tables_dir, "documents")
+    labels = corpus_table(spark, tables_dir, "labels")
     return judge_documents(documents, fit_quality_model(documents, labels))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.lake import Lake
-from shoplens.llm.storage import saved
+from shoplens.llm.storage import corpus_table, saved
 
 #: Shorter payloads are always stored, as a revisit record saves nothing there.
 REVISIT_BYTES = 1000
@@ -206,6 +206,6 @@ def capture_histories(spark: SparkSession, folder: str) -> DataFrame:
 def warc_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive all pages, and return what the archives hold of each."""
     folder = Lake.fresh(spark, "corpus").path("warc")
-    write_archives(spark.read.parquet(f"{tables_dir}/pages.parquet"), folder)
+    write_archives(corpus_table(spark, tables_dir, "pages"), folder)
     columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at"]
     return capture_histories(spark, folder).select(columns)
