@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -30,8 +31,8 @@ WEIGHTS = (1.0, 1e-6, 1e-6)
 #: Pieces packed together.  A task leaves one sequence part-filled at most, as a
 #: rule, so more tasks cost next to nothing.
 TASK_PIECES = 50_000
-#: Words whose ids a task remembers.
-CACHED_WORDS = 100_000
+#: Words whose ids a Python process remembers, at about 30 bytes each.
+CACHED_WORDS = 1_500_000
 
 PIECE = "doc_id long, text_key long, piece int, start long, length long, ids_crc32 long"
 
@@ -39,8 +40,9 @@ PIECE = "doc_id long, text_key long, piece int, start long, length long, ids_crc
 class WordTokenizer:
     """Token ids of whole texts, found word by word.
 
-    For tokenizers that never join characters across white space: each
-    distinct word is then encoded once.
+    For tokenizers that never join characters across white space: each distinct
+    word is then encoded once.  Known words are kept as sorted hashes, with the
+    place and number of their ids in one array.
     """
 
     def __init__(self, definition: str):
@@ -48,29 +50,45 @@ class WordTokenizer:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
-        self._known: dict[int, list[int]] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        self._known = np.zeros(0, np.uint64)
+        self._begin, self._size = np.zeros(0, np.int64), np.zeros(0, np.int32)
+        self._ids = np.zeros(0, np.uint32)
+
+    def _learn(self, words: list[str], hashes: np.ndarray) -> None:
+        """Encode new words; ``hashes`` are sorted."""
+        found = [e.ids for e in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        size = np.array([len(x) for x in found], np.int32)
+        begin = len(self._ids) + np.cumsum(size, dtype=np.int64) - size
+        at = np.searchsorted(self._known, hashes)
+        self._known = np.insert(self._known, at, hashes)
+        self._begin, self._size = np.insert(self._begin, at, begin), np.insert(self._size, at, size)
+        self._ids = np.concatenate([self._ids, np.fromiter((i for x in found for i in x), np.uint32, int(size.sum()))])
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and where each text's begin; a null text has none."""
         words = split_words(texts)
         distinct, one, which = np.unique(words.hashes(), return_index=True, return_inverse=True)
-        keys = distinct.tolist()
         if len(self._known) > CACHED_WORDS:
-            self._known.clear()
-        new = [i for i, k in enumerate(keys) if k not in self._known]
-        at = one[new]
-        spelled = [words.data[a:b].tobytes().decode() for a, b in zip(words.start[at], words.end[at])]
-        for i, e in zip(new, self._tokenizer.encode_batch_fast(spelled, add_special_tokens=False)):
-            self._known[keys[i]] = e.ids
-        lists = [self._known[k] for k in keys]
-        size = np.array([len(x) for x in lists], np.int64)
-        flat = np.fromiter((i for x in lists for i in x), np.uint32, int(size.sum()))
-        begin = np.cumsum(size) - size
-        # The ids of word w are flat[begin[w]:][:size[w]]; lay them out in the texts' order.
-        of_word = size[which]
-        end = np.cumsum(of_word)
-        take = np.arange(end[-1] if len(end) else 0) + np.repeat(begin[which] - end + of_word, of_word)
-        return flat[take], np.append(0, end)[words.first]
+            self._forget()
+        new = ~np.isin(distinct, self._known, assume_unique=True)
+        if new.any():
+            cut = zip(words.start[one[new]], words.end[one[new]])
+            self._learn([words.data[a:b].tobytes().decode() for a, b in cut], distinct[new])
+        at = np.searchsorted(self._known, distinct)[which]
+        # A word's ids are ids[begin:][:size]; lay them out in the texts' order.
+        size, begin = self._size[at], self._begin[at]
+        end = np.cumsum(size, dtype=np.int64)
+        take = np.arange(end[-1] if len(end) else 0) + np.repeat(begin - end + size, size)
+        return self._ids[take], np.append(0, end)[words.first]
+
+
+@lru_cache(maxsize=1)
+def _tokenizer(definition: str) -> WordTokenizer:
+    """The process's tokenizer, which keeps its words from task to task."""
+    return WordTokenizer(definition)
 
 
 def tokenized_pieces(documents: DataFrame, tokenizer: str, with_ids: bool = False) -> DataFrame:
@@ -84,7 +102,7 @@ def tokenized_pieces(documents: DataFrame, tokenizer: str, with_ids: bool = Fals
     definition = Path(tokenizer).read_text()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordTokenizer(definition)
+        encoder = _tokenizer(definition)
         for b in pieces(batches):
             ids, first = encoder.ids(b.column("text"))
             rows, found = [], []
