@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-UNSIGNED_DIGITS = r"^[0-9]+$"
-SIGNED_DIGITS = r"^-?[0-9]+$"
+UNSIGNED_DIGITS = r"^[0-9]+\z"
+SIGNED_DIGITS = r"^-?[0-9]+\z"
 
 
 def split_fields(line: Column | str) -> Column:

@@ -13,7 +13,7 @@ MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 # Log dates: 'yyyy-MM-dd HH:mm:ss' with an optional '.' and 1 to 6 fraction digits.
-LOG_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+LOG_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -39,9 +39,11 @@ def utc_date(ts: Column | str) -> Column:
 
 
 def epoch_decimal_to_timestamp(seconds: Column | str) -> Column:
-    """Epoch seconds (decimal, exact) to an instant rounded to the microsecond."""
-    micros = F.round(_col(seconds).cast("decimal(38,9)") * F.lit(MICROS_PER_SECOND), 0)
-    return F.timestamp_micros(micros.cast("bigint"))
+    """Epoch seconds (decimal, exact) to an instant rounded to the microsecond;
+    null when it is out of range."""
+    exact = _col(seconds).try_cast("decimal(38,9)")
+    micros = F.round(F.try_multiply(exact, F.lit(MICROS_PER_SECOND)), 0)
+    return F.timestamp_micros(micros.try_cast("bigint"))
 
 
 def timestamp_to_epoch_decimal(ts: Column | str) -> Column:

@@ -23,11 +23,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder: ``spark.checkpoint.dir``, else the
-    context's checkpoint folder, else the SQL warehouse folder."""
+    context's checkpoint folder.  A session on one machine may also use its SQL
+    warehouse folder; on a cluster that could be a folder others don't see."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 

@@ -77,12 +77,14 @@ def price_monitor_top_deals(
 ) -> DataFrame:
     """The ``k`` deepest discounts, ranked 1..k; equal discounts by id.
 
-    Ordering uses (s - price * n) / n, one correctly rounded division of exact
-    integers, so equal discounts compare equal.  ``limit`` after ``orderBy``
+    Discounts (s - price * n) / n are compared exactly: by their whole part, then
+    by the remainder over n as a decimal.  ``limit`` after ``orderBy``
     plans as a per-partition top-k merged once.
     """
     rows = _below_mean(history, as_of, months, pct)
-    exact = (F.col("_s") - F.col("price") * F.col("_n")).cast("double") / F.col("_n").cast("double")
+    over = F.col("_s") - F.col("price") * F.col("_n")
+    part = (over % F.col("_n")).cast("decimal(19,0)") / F.col("_n").cast("decimal(19,0)")
+    exact = F.struct(F.call_function("div", over, F.col("_n")).alias("whole"), part.alias("part"))
     mean = F.col("_s").cast("double") / F.col("_n").cast("double")
     top = (
         rows.select(

@@ -4,7 +4,7 @@
 task, so a group holding a third of all rows is ranked by one task.  Here the
 rows are range-partitioned on (group, order) so a large group spreads over many
 partitions; each row is tagged with its partition and its position inside it,
-the tagged table is checkpointed (so every later use sees the same
+the tagged table is written to the shared folder (so every later use sees the same
 partitioning), and a row's rank is its position plus the number of rows of its
 group in earlier partitions, taken from a small per-(partition, group) count
 table.
@@ -15,28 +15,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.lake import Lake, materialize
+
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
 def rank_within(df: DataFrame, group: str, order: list[Column], name: str = "rank") -> DataFrame:
     """``df`` plus ``name``: 1, 2, 3 ... within ``group`` by ``order`` (ties
     must already be broken by ``order``)."""
-    try:
-        checkpoint_dir = df.sparkSession.sparkContext.getCheckpointDir()
-    except Exception:
-        checkpoint_dir = None
-    if not checkpoint_dir:
-        # Without a reliable checkpoint folder the tagged table cannot be
-        # pinned, so fall back to one window partition per group.
-        window = Window.partitionBy(group).orderBy(*order)
-        return df.withColumn(name, F.row_number().over(window).cast("bigint"))
     sorted_rows = df.repartitionByRange(F.col(group), *order).sortWithinPartitions(F.col(group), *order)
     uid = F.monotonically_increasing_id()
     tagged = sorted_rows.select(
         "*",
         F.spark_partition_id().alias("_part"),
         (uid - F.shiftleft(F.spark_partition_id().cast("bigint"), _POSITION_BITS)).alias("_pos"),
-    ).checkpoint()
+    )
+    tagged = materialize(tagged, Lake.fresh(df.sparkSession, "ranking").path("rows"))
     counts = tagged.groupBy("_part", group).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first")
     )

@@ -8,6 +8,7 @@ the raw text; rejected rows keep it with their ``reason``.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,7 +56,16 @@ def app_log_intake(lines: DataFrame) -> DataFrame:
 
 
 def write_intake(df: DataFrame, path: str, partitions: tuple[str, ...] = ("outcome",)) -> None:
+    """Append ``df``.  Where nothing has been written yet, an empty file keeps
+    the columns, so that an empty intake reads as an empty table."""
     df.write.mode("append").partitionBy(*partitions).parquet(path)
+    try:
+        df.sparkSession.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        folder = "/".join([path, *(f"{p}=none" for p in partitions)])
+        df.drop(*partitions).limit(0).write.parquet(folder)
 
 
 def read_partition(spark: SparkSession, path: str, **partition: str) -> DataFrame:

@@ -124,7 +124,7 @@ def classify_app_log_lines(lines: DataFrame, kind: str) -> DataFrame:
         (n != len(layout), f"field count is not {len(layout)}"),
     ]
     if "user_author_id" in values:
-        values["user_author_id"] = strict_bigint(values["user_author_id"])
+        values["user_author_id"] = strict_bigint(values["user_author_id"], signed=True)
         checks.append((values["user_author_id"].isNull(), "user_author_id is not an integer"))
     checks.append((values["date"].isNull(), "unreadable date"))
     fields = [values[name].alias(name) for name in layout]

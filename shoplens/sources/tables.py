@@ -57,10 +57,6 @@ TABLE_COLUMNS: dict[str, list[tuple[str, str]]] = {
     "app_log_lines": [("file_name", "string"), ("line_no", "bigint"), ("line", "string")],
 }
 
-#: Raw-text tables whose rows are parsed (log lines, JSON bodies): parsing is
-#: the costly part of reading them.
-TEXT_TABLES = ("behavior_lines", "behavior_messages", "purchase_messages", "app_log_lines")
-
 #: The five operational tables; each row carries a serial ``id``.
 OPERATIONAL_TABLES = ("order_data", "product_data", "stock_data", "shop_data", "consumer_data")
 
@@ -84,46 +80,21 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     return df.select([F.col(c).cast(t).alias(c) for c, t in TABLE_COLUMNS[name]])
 
 
-#: A raw-text scan with fewer splits than this is spread over the cores before
-#: parsing; with the default 256 MB splits that is at most about 2 GB of input.
-SMALL_SCAN_PARTITIONS = 8
-
-
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Round-robin a small scan over the cores (a small table stored as one
-    Parquet row group is otherwise parsed by a single task).  Scans with
-    ``SMALL_SCAN_PARTITIONS`` splits or more are returned as they are, so a
-    large input is never shuffled before parsing."""
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) read the scan as it is.
-        return df
-    if partitions < min(cores, SMALL_SCAN_PARTITIONS):
-        return df.repartition(cores)
-    return df
-
-
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Batch read of one input table, typed to its declared schema.  Raw-text
-    tables are spread over the cores before parsing when the scan is small."""
-    df = conform(spark.read.parquet(table_path(tables_dir, name)), name)
-    return spread_small_scan(df) if name in TEXT_TABLES else df
+    """Batch read of one input table, typed to its declared schema."""
+    return conform(spark.read.parquet(table_path(tables_dir, name)), name)
 
 
 def read_table_stream(
     spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Streaming read of one input table: every new Parquet file of the table
-    that lands in ``tables_dir`` becomes part of a micro-batch."""
-    reader = (
-        spark.readStream.schema(table_schema(name))
-        .option("pathGlobFilter", table_files(name))
-    )
+    that lands in ``tables_dir``, or in a table's folder of part files there,
+    becomes part of a micro-batch."""
+    reader = spark.readStream.schema(table_schema(name))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return conform(reader.parquet(tables_dir), name)
+    return conform(reader.parquet(table_path(tables_dir, name)), name)
 
 
 class Tables:
