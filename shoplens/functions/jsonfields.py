@@ -1,7 +1,8 @@
 """Typed access to JSON message fields through Spark's VARIANT type.
 
 ``try_parse_json`` turns a body into a VARIANT (null when the text is not
-JSON).  Each field a job needs is extracted once (:func:`json_fields`) and its
+JSON).  It stops after the first value, so the body is parsed as the first item
+of a list that must end right after it; text behind the value makes it null.  Each field a job needs is extracted once (:func:`json_fields`) and its
 type name taken once (``schema_of_variant``): BIGINT and smaller for JSON
 integers, DECIMAL(p,s) or DOUBLE for other numbers, STRING, VOID for a JSON
 null; SQL null when the key is absent.  ``get_json_object`` cannot make these
@@ -19,11 +20,13 @@ INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 def json_fields(df: DataFrame, body: str, keys: list[str], keep: list[str]) -> DataFrame:
     """``keep`` columns plus, per key, ``_v_<key>`` (the field as a VARIANT) and
     ``_t_<key>`` (its type name).  The body is parsed once per row."""
-    parsed = df.select(*keep, F.try_parse_json(F.col(body)).alias("_doc"))
+    listed = df.select(*keep, F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit(",0]"))).alias("_list"))
+    alone = F.try_variant_get("_list", "$[1]", "int").eqNullSafe(0) & F.variant_get("_list", "$[2]", "variant").isNull()
+    parsed = listed.select(*keep, F.when(alone, F.col("_list")).alias("_doc"))
     fields = parsed.select(
         *keep,
         "_doc",
-        *[F.variant_get(F.col("_doc"), f"$.{k}", "variant").alias(f"_v_{k}") for k in keys],
+        *[F.variant_get(F.col("_doc"), f"$[0].{k}", "variant").alias(f"_v_{k}") for k in keys],
     )
     return fields.select(
         *keep,

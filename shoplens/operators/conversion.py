@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from shoplens.functions import minute_floor
 from shoplens.operators.sales import for_shop
-from shoplens.operators.staging import clicks
+from shoplens.operators.marts import VIEW_PURCHASE_MART_SQL
+from shoplens.operators.staging import STAGE_BEHAVIOR_LOG_SQL, clicks
 
 
 def _minute_counts(behavior: DataFrame, orders: DataFrame, by_shop: bool) -> DataFrame:
@@ -143,3 +144,55 @@ GROUP BY 1
 
 
 VIEWS_BEFORE_PURCHASE_COUNTS_SQL, MEDIAN_VIEWS_BEFORE_PURCHASE_SQL, MEDIAN_VIEWS_BY_SHOP_SQL = _sql()
+
+
+def product_conversion(behavior: DataFrame, orders: DataFrame) -> DataFrame:
+    """product_id, viewers, buyers, converted, conversion_rate: distinct users
+    who viewed, who bought, and who bought in a later minute than a view.
+
+    Each user's events on a product shrink to their first view and last
+    purchase before anything is joined, so no pairs are made."""
+    viewed = clicks(behavior).select(
+        F.col("button_product_id").alias("product_id"),
+        F.col("user_author_id").alias("user"),
+        minute_floor("date").alias("view"),
+        F.lit(None).cast("timestamp").alias("buy"),
+        F.lit(1).alias("saw"),
+        F.lit(0).alias("bought"),
+    )
+    sold = orders.select(
+        "product_id",
+        F.col("user_id").alias("user"),
+        F.lit(None).cast("timestamp").alias("view"),
+        minute_floor("purchase_date").alias("buy"),
+        F.lit(0).alias("saw"),
+        F.lit(1).alias("bought"),
+    )
+    users = (
+        viewed.unionByName(sold)
+        .where(F.col("product_id").isNotNull())
+        .groupBy("product_id", "user")
+        .agg(F.min("view").alias("view"), F.max("buy").alias("buy"), F.max("saw").alias("saw"), F.max("bought").alias("bought"))
+    )
+    known = F.col("user").isNotNull()
+    counted = users.groupBy("product_id").agg(
+        F.count_if(known & (F.col("saw") == 1)).alias("viewers"),
+        F.count_if(known & (F.col("bought") == 1)).alias("buyers"),
+        F.count_if(known & (F.col("view") < F.col("buy"))).alias("converted"),
+    )
+    rate = F.when(F.col("viewers") > 0, F.col("converted") / F.col("viewers"))
+    return counted.withColumn("conversion_rate", rate)
+
+
+PRODUCT_CONVERSION_SQL = f"""
+WITH views AS (
+  SELECT button_product_id AS product_id, user_author_id AS user_id FROM ({STAGE_BEHAVIOR_LOG_SQL})
+  WHERE action = 'click' AND button_product_id IS NOT NULL),
+pairs AS (SELECT product_id, count(DISTINCT user_author_id) AS converted FROM ({VIEW_PURCHASE_MART_SQL}) GROUP BY 1),
+v AS (SELECT product_id, count(DISTINCT user_id) AS viewers FROM views GROUP BY 1),
+b AS (SELECT product_id, count(DISTINCT user_id) AS buyers FROM order_data WHERE product_id IS NOT NULL GROUP BY 1)
+SELECT product_id, coalesce(viewers, 0) AS viewers, coalesce(buyers, 0) AS buyers,
+       coalesce(converted, 0) AS converted,
+       CASE WHEN viewers > 0 THEN coalesce(converted, 0) / viewers END AS conversion_rate
+FROM v FULL JOIN b USING (product_id) LEFT JOIN pairs USING (product_id)
+"""

@@ -8,15 +8,17 @@ yields a coupon and the key's whole history is cleared.
 
 How it runs on Spark:
 
-1. ``trailing_spend``: spend per rule without any reset, as range-frame window
-   sums.  The window is partitioned by key *and* a time bucket; every row near
-   a bucket's start is copied into the previous bucket as read-only context
-   (a halo as wide as the longest rule), so sums are exact and a hot key is
-   split across as many tasks as it has buckets.
+1. ``trailing_spend``: spend per rule without any reset.  A purchase adds its
+   price when it happens and takes it away when the rule's interval has passed,
+   so one running sum gives every interval's spend, however many purchases lie
+   in it.  The sum runs per key *and* time bucket; every row near a bucket's end
+   is copied into the next bucket as read-only context (a halo as wide as the
+   longest rule), so sums are exact and a hot key is split across as many tasks
+   as it has buckets.
 2. With a reset the history is a subset, so only purchases whose no-reset
    spend meets a rule can yield a coupon.  Purchases that lie within the
    longest rule interval before such a candidate are the only ones that can
-   matter; a forward-looking window (same halo trick) marks them.
+   matter; the time of the next candidate (same halo trick) marks them.
 3. Relevant rows of a key fall into segments separated by gaps longer than
    the longest rule interval; no history crosses such a gap, so segments are
    independent.  Segment starts are found with the same bucketed windows, and
@@ -26,6 +28,8 @@ How it runs on Spark:
    partitions hashed by (key, segment) and sorted by time, carrying at most one
    rule interval of history across Arrow batches, so no key is ever gathered
    whole in memory.
+
+Prices must be zero or more: step 2 relies on a reset never raising the spend.
 """
 
 from __future__ import annotations
@@ -42,7 +46,7 @@ from shoplens.functions import MICROS_PER_SECOND
 #: Default reward rules: name -> (threshold in currency units, interval in seconds).
 DEFAULT_RULES: dict[str, tuple[int, int]] = {"short": (50_000, 600), "long": (100_000, 21_600)}
 
-COUPON_SCHEMA = "shop_id bigint, user_id bigint, order_id bigint, coupon_time timestamp"
+COUPON_SCHEMA = "shop_id bigint, user_id bigint, order_id bigint, coupon_time timestamp, price bigint"
 KEY = ["shop_id", "user_id"]
 
 
@@ -106,16 +110,27 @@ def trailing_spend(
     with no reset."""
     horizon = max(seconds for _, seconds in rules.values()) * MICROS_PER_SECOND
     bucket = _bucket_micros(horizon, bucket_seconds)
-    halo = _with_halo(_eligible(orders), horizon, bucket, forward=False)
-    frame = Window.partitionBy(*KEY, "_bucket").orderBy("_t")
-    spends = {
-        name: F.sum("price").over(frame.rangeBetween(-seconds * MICROS_PER_SECOND, 0))
+    halo = _with_halo(_eligible(orders), horizon, bucket, forward=False).repartition(*KEY, "_bucket")
+    happens = F.struct(F.col("_t").alias("at"), F.lit(True).alias("real"), *[F.col("price").alias(n) for n in rules])
+    expiries = [
+        F.struct(
+            (F.col("_t") + F.lit(seconds * MICROS_PER_SECOND + 1)).alias("at"),
+            F.lit(False).alias("real"),
+            *[(-F.col("price") if n == name else F.lit(0).cast("bigint")).alias(n) for n in rules],
+        )
         for name, (_, seconds) in rules.items()
-    }
+    ]
+    events = halo.select("*", F.explode(F.array(happens, *expiries)).alias("_event")).select(
+        "*", F.col("_event.at").alias("_at")
+    )
+    until_now = (
+        Window.partitionBy(*KEY, "_bucket").orderBy("_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    spends = [F.sum(F.col("_event")[n]).over(until_now).cast("bigint").alias(f"spend_{n}") for n in rules]
     spend_cols = {name: F.col(f"spend_{name}") for name in rules}
     return (
-        halo.select("*", *[spends[n].cast("bigint").alias(f"spend_{n}") for n in rules])
-        .where(~F.col("_ctx"))
+        events.select("*", *spends)
+        .where(F.col("_event.real") & ~F.col("_ctx"))
         .select(
             "id",
             "shop_id",
@@ -135,22 +150,27 @@ def _relevant_rows(
     """Rows within ``horizon`` before some candidate of the same key."""
     marked = spend.select(*KEY, "id", "price", "_t", F.col("meets_rule").cast("int").alias("_cand"))
     halo = _with_halo(marked, horizon, bucket, forward=True)
-    ahead = Window.partitionBy(*KEY, "_bucket").orderBy("_t").rangeBetween(0, horizon)
-    flagged = halo.select("*", F.max("_cand").over(ahead).alias("_near"))
-    return flagged.where(~F.col("_ctx") & (F.col("_near") == 1)).select(*KEY, "id", "price", "_t", "_cand")
+    from_here = (
+        Window.partitionBy(*KEY, "_bucket")
+        .orderBy(F.desc("_t"))
+        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    upcoming = F.min(F.when(F.col("_cand") == 1, F.col("_t"))).over(from_here)
+    flagged = halo.select("*", upcoming.alias("_next"))
+    return flagged.where(~F.col("_ctx") & (F.col("_next") - F.col("_t") <= horizon)).select(*KEY, "id", "price", "_t", "_cand")
 
 
 def _segments(relevant: DataFrame, horizon: int, bucket: int) -> DataFrame:
     """Adds ``_seg``: the start time of the row's independent segment."""
     halo = _with_halo(relevant, horizon, bucket, forward=False)
-    earlier = Window.partitionBy(*KEY, "_bucket").orderBy("_t").rangeBetween(-horizon, -1)
+    previous = F.lag("_t").over(Window.partitionBy(*KEY, "_bucket").orderBy("_t"))
     starts = (
-        halo.select("*", F.count(F.lit(1)).over(earlier).alias("_before"))
+        halo.select("*", previous.alias("_before"))
         .where(~F.col("_ctx"))
-        .withColumn("_start", F.when(F.col("_before") == 0, F.col("_t")))
+        .withColumn("_start", F.when(F.col("_before").isNull() | (F.col("_t") - F.col("_before") > horizon), F.col("_t")))
         .drop("_before", "_ctx")
     )
-    so_far = Window.partitionBy(*KEY, "_bucket").orderBy("_t").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*KEY, "_bucket").orderBy("_t").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     local = starts.withColumn("_local", F.max("_start").over(so_far))
     per_bucket = local.groupBy(*KEY, "_bucket").agg(F.max("_start").alias("_latest"))
     before = Window.partitionBy(*KEY).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -210,6 +230,7 @@ def _walker(rules: Mapping[str, tuple[int, int]]):
                         "user_id": hits["user_id"].to_numpy(np.int64),
                         "order_id": hits["id"].to_numpy(np.int64),
                         "coupon_time": pd.to_datetime(hits["_t"].to_numpy(np.int64), unit="us", utc=True),
+                        "price": hits["price"].to_numpy(np.int64),
                     }
                 )
 
@@ -220,13 +241,16 @@ def coupons(
     orders: DataFrame,
     rules: Mapping[str, tuple[int, int]] = DEFAULT_RULES,
     bucket_seconds: int | None = None,
+    ties: tuple[str, ...] = ("id",),
 ) -> DataFrame:
-    """shop_id, user_id, order_id, coupon_time: one row per coupon."""
+    """shop_id, user_id, order_id, coupon_time, price: one row per coupon.
+    Purchases of one instant are walked in the order of the ``ties`` columns
+    (``id``, ``price``)."""
     horizon = max(seconds for _, seconds in rules.values()) * MICROS_PER_SECOND
     bucket = _bucket_micros(horizon, bucket_seconds)
     spend = trailing_spend(orders, rules, bucket_seconds)
     relevant = _segments(_relevant_rows(spend, horizon, bucket), horizon, bucket)
-    ordered = relevant.repartition(*KEY, "_seg").sortWithinPartitions(*KEY, "_seg", "_t", "id")
+    ordered = relevant.repartition(*KEY, "_seg").sortWithinPartitions(*KEY, "_seg", "_t", *ties)
     return ordered.mapInPandas(_walker(rules), COUPON_SCHEMA)
 
 
@@ -237,6 +261,24 @@ def trailing_spend_report(
     return trailing_spend(orders, rules).drop("_t")
 
 
+def coupon_reconciliation(
+    orders: DataFrame, purchases: DataFrame, rules: Mapping[str, tuple[int, int]] = DEFAULT_RULES
+) -> DataFrame:
+    """shop_id, user_id, coupon_time, due, given: coupons that ``orders`` earn
+    beside those that ``purchases`` (decoded messages, without ids) led to.
+    Both sides are walked by time, then price."""
+    messages = purchases.withColumn("id", F.lit(0).cast("bigint"))
+    sides = [
+        coupons(rows, rules, ties=("price",)).select(
+            *KEY, "coupon_time", F.lit(due).alias("_due"), F.lit(1 - due).alias("_given")
+        )
+        for rows, due in ((orders, 1), (messages, 0))
+    ]
+    return sides[0].unionByName(sides[1]).groupBy(*KEY, "coupon_time").agg(
+        F.sum("_due").alias("due"), F.sum("_given").alias("given")
+    )
+
+
 # DuckDB statements used to check the Spark jobs (default rules).
 TRAILING_SPEND_SQL = """
 SELECT id, shop_id, user_id, purchase_date, price, spend_short, spend_long,

@@ -15,6 +15,8 @@ from shoplens.operators.staging import row_count
 from shoplens.plans import intake, jobs, replication
 from shoplens.plans.jobs import DEFAULT_MONITOR_AS_OF, DEFAULT_VIEW_AS_OF
 from shoplens.sources.tables import OPERATIONAL_TABLES, Tables
+from shoplens.streaming import ingest
+from shoplens.streaming.runner import run_available
 
 
 def shop_dashboard_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,7 +68,7 @@ def shop_dashboard_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _as_rows(name: str, df: DataFrame) -> DataFrame:
     return df.select(
-        F.lit(name).alias("report"), F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("row")
+        F.lit(name).alias("report"), F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row")
     )
 
 
@@ -154,15 +156,16 @@ def build_marts(spark: SparkSession, lake: Lake) -> dict[str, DataFrame]:
 
 def refresh_all_marts(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
     """One refresh cycle: stage new operational rows and behaviour events, then
-    rewrite the seven processed tables from staging.  Returns mart, rows."""
+    rewrite the seven processed tables from staging.  Returns mart, rows.
+
+    Run it again on the same ``lake`` for the next cycle: orders are staged by
+    id, and each file of lines or posts is loaded once."""
     lake = lake or Lake.fresh(spark, "refresh")
     t = Tables(spark, tables_dir)
     for table in OPERATIONAL_TABLES:
         replication.replicate(spark, t(table), table, lake)
-    intake.write_intake(intake.behavior_file_intake(t("behavior_lines")), intake.behavior_file_path(lake))
-    intake.write_intake(
-        intake.behavior_webhook_intake(t("behavior_messages")), intake.behavior_webhook_path(lake)
-    )
+    run_available(ingest.behavior_file_intake_stream(t.stream("behavior_lines"), lake))
+    run_available(ingest.behavior_webhook_intake_stream(t.stream("behavior_messages"), lake))
     parts = []
     for name, rows in build_marts(spark, lake).items():
         stored = materialize(rows, lake.processed(name))

@@ -94,6 +94,11 @@ def app_log_path(lake: Lake) -> str:
 
 def staged_behavior_from_lake(spark: SparkSession, lake: Lake) -> DataFrame:
     """The staged behaviour table: parsed rows of both behaviour intakes."""
-    files = read_partition(spark, behavior_file_path(lake), outcome=PARSED)
-    hooks = read_partition(spark, behavior_webhook_path(lake), outcome=PARSED)
+    reader = spark.read.schema(
+        "user_author_id bigint, action string, button_product_id bigint, date timestamp, outcome string"
+    )
+    files, hooks = (
+        reader.parquet(path).where(F.col("outcome") == F.lit(PARSED))
+        for path in (behavior_file_path(lake), behavior_webhook_path(lake))
+    )
     return stage_behavior_log(files, hooks)

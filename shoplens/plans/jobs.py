@@ -295,6 +295,12 @@ def median_views_by_shop(spark: SparkSession, tables_dir: str) -> DataFrame:
     return conversion.median_views_by_shop(staged_behavior(t), t("order_data"))
 
 
+def product_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product: distinct viewers, buyers, and viewers who later bought."""
+    t = Tables(spark, tables_dir)
+    return conversion.product_conversion(staged_behavior(t), t("order_data"))
+
+
 # ---------------------------------------------------------------- stock
 
 
@@ -407,6 +413,15 @@ def coupon_messages(spark: SparkSession, tables_dir: str, lake: Lake | None = No
     return messages
 
 
+def coupon_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coupons the stored orders earn beside those the purchase messages led to."""
+    t = Tables(spark, tables_dir)
+    purchases = purchase_queue.parsed_purchase_messages(
+        purchase_queue.classify_purchase_messages(t("purchase_messages"))
+    )
+    return rewards.coupon_reconciliation(t("order_data"), purchases)
+
+
 # ---------------------------------------------------------------- exports
 
 
@@ -498,6 +513,12 @@ def ingest_failure_log_files(spark: SparkSession, tables_dir: str, lake: Lake |
     return _ingest_app_log(spark, tables_dir, "failure", lake)
 
 
+def failure_log_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failures per component, severity and UTC hour."""
+    lines = log_lines.classify_app_log_lines(Tables(spark, tables_dir)("app_log_lines"), "failure")
+    return log_lines.failures_per_hour(log_lines.parsed_app_log_lines(lines, "failure"))
+
+
 def ingest_debug_log_files(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
     """Typed debug rows from debug log lines."""
     return _ingest_app_log(spark, tables_dir, "debug", lake)

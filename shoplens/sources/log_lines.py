@@ -140,6 +140,13 @@ def parsed_app_log_lines(classified: DataFrame, kind: str) -> DataFrame:
     return classified.where(F.col("reason").isNull()).select(APP_LOG_COLUMNS[kind])
 
 
+def failures_per_hour(failures: DataFrame) -> DataFrame:
+    """component, severity, hour, failures: parsed failure lines counted by full UTC hour."""
+    micros = F.unix_micros("date")
+    hour = F.timestamp_micros(micros - F.pmod(micros, F.lit(3_600_000_000)))
+    return failures.groupBy("component", "severity", hour.alias("hour")).agg(F.count(F.lit(1)).alias("failures"))
+
+
 def read_log_files(spark: SparkSession, folder: str, stream: bool = False, **options) -> DataFrame:
     """Log files as ``(file_name, line_no, line)`` rows.
 
@@ -213,6 +220,11 @@ SELECT file_name, line_no, component, severity, message, text_content, date FROM
 WHERE n = 5 AND date IS NOT NULL
 """
 
+FAILURE_LOG_SUMMARY_SQL = f"""
+SELECT component, severity, date_trunc('hour', date) AS hour, count(*) AS failures
+FROM ({INGEST_FAILURE_LOG_FILES_SQL}) GROUP BY 1, 2, 3
+"""
+
 INGEST_DEBUG_LOG_FILES_SQL = f"""
 SELECT file_name, line_no, message, text_content, date FROM (
   SELECT file_name, line_no, len(p) AS n, p[1] AS message, p[2] AS text_content,

@@ -34,7 +34,7 @@ def _flexible_id(key: str) -> tuple[Column, Column]:
     text = as_type(key, "string")
     number = F.when(is_json_integer(key), as_type(key, "bigint"))
     value = number.when(
-        (json_type(key) == "STRING") & text.rlike(r"^[0-9]+$"), text.try_cast("bigint")
+        (json_type(key) == "STRING") & text.rlike(r"^[0-9]+\z"), text.try_cast("bigint")
     )
     return value, is_json_null(key) | value.isNotNull()
 

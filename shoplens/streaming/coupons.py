@@ -1,20 +1,18 @@
-"""The reward service as a stateful stream.
-
-Purchases from every shop queue are grouped by (shop_id, user_id) with
-``applyInPandasWithState``.  The state of a key is its recent purchases in
-event order (purchase_date, then price) with the decision taken for each, kept
-for ``lateness`` plus the longest rule interval behind the newest purchase, so
-it stays small however long the key lives.
-
-When a micro-batch brings purchases for a key, the key is walked again from the
-earliest new purchase: decisions before that instant cannot change, the reset
-point is the last coupon before it, and the history the rules need (one rule
-interval) is in the state.  Decisions that change are emitted as corrections:
-``+1`` for a coupon that is now due, ``-1`` for one that a late purchase
-withdrew.  Reading the sink nets the corrections, so the coupon table equals
-the rule applied in event order for any purchase no later than ``lateness``;
-an older one is walked against the history still kept.  Reward messages are
-sent for ``+1`` rows only.  No watermark is used, so no purchase is dropped.
+"""The reward service as a stream.
+
+Each micro-batch stores its purchases, then decides again only what they can
+change.  For a (shop_id, user_id) with new purchases, decisions before the
+earliest of them stand.  From there on the batch rule of
+:mod:`shoplens.operators.rewards` runs over the stored purchases, with the
+history it needs: one rule interval back, cut at the last coupon.  Decisions
+that differ from the stored ones are written as changes: ``+1`` for a coupon
+that is now due, ``-1`` for one that a late purchase withdrew.
+
+However late a purchase arrives, the coupon table (the net of all changes)
+equals the rule applied in event order: purchase_date, then price.  A batch of
+recent purchases reads only recent ones back, as the time bound reaches the
+Parquet scan; a late purchase makes its batch read further.  Reward messages are
+sent for ``+1`` rows only; a message that was sent cannot be recalled.
 
 Every output lands in folders named by batch id, so a replayed batch rewrites
 its own output and a restart neither loses nor repeats coupons.
@@ -22,136 +20,94 @@ its own output and a restart neither loses nor repeats coupons.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from shoplens.functions import MICROS_PER_SECOND
 from shoplens.lake import Lake
 from shoplens.operators.feeds import coupon_messages
-from shoplens.operators.rewards import DEFAULT_RULES
-from shoplens.streaming.runner import overwrite_batch, read_or_none
+from shoplens.operators.rewards import DEFAULT_RULES, KEY, coupons
+from shoplens.streaming.runner import batch_folder, overwrite_batch, read_or_none
 
 STREAM_COUPON_SCHEMA = "shop_id bigint, user_id bigint, coupon_time timestamp, price bigint"
-CHANGE_SCHEMA = STREAM_COUPON_SCHEMA + ", change int"
-STATE_SCHEMA = "times array<bigint>, prices array<bigint>, fired array<boolean>"
-
-#: How far behind a key's newest purchase a purchase may arrive and still be
-#: placed exactly in event order.
-DEFAULT_LATENESS_SECONDS = 86_400
-
-
-def walk_from(
-    times: np.ndarray, prices: np.ndarray, fired: np.ndarray, start: int,
-    thresholds: list[int], windows: list[int],
-) -> np.ndarray:
-    """Decisions for rows ``start..`` of one key sorted in event order, given
-    the decisions before ``start``."""
-    decided = fired.copy()
-    earlier = np.flatnonzero(decided[:start])
-    reset = int(earlier[-1]) + 1 if len(earlier) else 0
-    prefix = np.concatenate(([0], np.cumsum(prices)))
-    lows = [np.searchsorted(times, times - w, side="left") for w in windows]
-    for i in range(start, len(times)):
-        total = prefix[i + 1]
-        hit = any(total - prefix[max(int(lo[i]), reset)] >= thr for lo, thr in zip(lows, thresholds))
-        decided[i] = hit
-        if hit:
-            reset = i + 1
-    return decided
-
-
-def _rule_state_fn(rules: Mapping[str, tuple[int, int]], lateness_seconds: int):
-    thresholds = [t for t, _ in rules.values()]
-    windows = [s * MICROS_PER_SECOND for _, s in rules.values()]
-    keep_for = max(windows) + lateness_seconds * MICROS_PER_SECOND
-
-    def apply(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        shop_id, user_id = (int(k) for k in key)
-        if state.exists:
-            old_t, old_p, old_f = (np.asarray(v) for v in state.get)
-        else:
-            old_t, old_p, old_f = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, bool))
-        new = pd.concat(list(batches), ignore_index=True)
-        t = np.concatenate([old_t.astype(np.int64), new["_t"].to_numpy(np.int64)])
-        p = np.concatenate([old_p.astype(np.int64), new["price"].to_numpy(np.int64)])
-        f = np.concatenate([old_f.astype(bool), np.zeros(len(new), bool)])
-        is_new = np.concatenate([np.zeros(len(old_t), bool), np.ones(len(new), bool)])
-        order = np.lexsort((p, t))
-        t, p, f, is_new = t[order], p[order], f[order], is_new[order]
-        start = int(np.flatnonzero(is_new)[0])
-        decided = walk_from(t, p, f, start, thresholds, windows)
-        issued = decided & ~f
-        withdrawn = f & ~decided
-        keep = t >= t.max() - keep_for
-        state.update((t[keep].tolist(), p[keep].tolist(), decided[keep].tolist()))
-        changed = issued | withdrawn
-        if changed.any():
-            yield pd.DataFrame(
-                {
-                    "shop_id": np.full(int(changed.sum()), shop_id, dtype=np.int64),
-                    "user_id": np.full(int(changed.sum()), user_id, dtype=np.int64),
-                    "coupon_time": pd.to_datetime(t[changed], unit="us", utc=True),
-                    "price": p[changed],
-                    "change": np.where(issued[changed], 1, -1).astype(np.int32),
-                }
-            )
-
-    return apply
+
+#: A purchase's place in its key's walk: time in microseconds, price, and a
+#: number that tells equal purchases apart, later batches behind earlier ones.
+PLACE = ["micros", "price", "id"]
+
+
+def _numbered(purchases: DataFrame, batch_id: int) -> DataFrame:
+    """The batch's usable purchases, equal ones numbered."""
+    usable = purchases.select(*KEY, F.unix_micros("purchase_date").alias("micros"), "price").dropna()
+    equal = Window.partitionBy(*KEY, "micros", "price").orderBy(F.lit(0))
+    return usable.withColumn("id", F.lit(batch_id << 32).cast("bigint") + F.row_number().over(equal))
+
+
+def _standing(changes: DataFrame) -> DataFrame:
+    """Coupons that were issued and not withdrawn."""
+    net = changes.groupBy(*KEY, *PLACE).agg(F.sum("change").alias("net"))
+    return net.where(F.col("net") > 0).drop("net")
+
+
+def _changes(
+    stored: DataFrame, standing: DataFrame | None, new: DataFrame, rules: Mapping[str, tuple[int, int]], horizon: int
+) -> DataFrame:
+    """Decisions that ``new`` purchases change, given the ``stored`` purchases
+    (``new`` included) and the coupons ``standing`` before them."""
+    place = F.struct(*PLACE)
+    first = new.groupBy(*KEY).agg(F.min(place).alias("first"))
+    history = stored.join(first, KEY).where(F.col("micros") >= F.col("first.micros") - F.lit(horizon))
+    if standing is not None:
+        issued = standing.join(first, KEY)
+        resets = issued.where(place < F.col("first")).groupBy(*KEY).agg(F.max(place).alias("reset"))
+        history = history.join(resets, KEY, "left").where(F.col("reset").isNull() | (place > F.col("reset")))
+    rows = history.select(*KEY, *PLACE, F.timestamp_micros("micros").alias("purchase_date"))
+    due = coupons(rows, rules, ties=("price", "id")).select(
+        *KEY, F.unix_micros("coupon_time").alias("micros"), "price", F.col("order_id").alias("id"), F.lit(1).alias("change")
+    )
+    if standing is not None:
+        open_again = issued.where(place >= F.col("first")).select(*KEY, *PLACE, F.lit(-1).alias("change"))
+        due = due.unionByName(open_again)
+    return due.groupBy(*KEY, *PLACE).agg(F.sum("change").alias("change")).where(F.col("change") != 0)
 
 
 def coupon_stream(
-    purchases: DataFrame,
-    lake: Lake,
-    rules: Mapping[str, tuple[int, int]] = DEFAULT_RULES,
-    lateness_seconds: int = DEFAULT_LATENESS_SECONDS,
+    purchases: DataFrame, lake: Lake, rules: Mapping[str, tuple[int, int]] = DEFAULT_RULES
 ) -> DataStreamWriter:
     """``purchases``: streaming typed purchases (the valid purchase messages)."""
-    rows = purchases.where(
-        F.col("shop_id").isNotNull()
-        & F.col("user_id").isNotNull()
-        & F.col("purchase_date").isNotNull()
-        & F.col("price").isNotNull()
-    ).select("shop_id", "user_id", "price", F.unix_micros("purchase_date").alias("_t"))
-    changes = rows.groupBy("shop_id", "user_id").applyInPandasWithState(
-        _rule_state_fn(rules, lateness_seconds),
-        CHANGE_SCHEMA,
-        STATE_SCHEMA,
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
+    purchases_root = lake.staging("coupon_purchases")
     changes_root = lake.processed("coupon_changes")
     outbox_root = lake.outbox("coupon_stream")
+    horizon = max(seconds for _, seconds in rules.values()) * MICROS_PER_SECOND
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        overwrite_batch(batch, changes_root, batch_id)
-        issued = batch.where(F.col("change") > 0)
-        coupon_messages(issued).select("message").write.mode("overwrite").text(
-            f"{outbox_root}/batch={batch_id:012d}"
-        )
-        batch.unpersist()
+        spark = batch.sparkSession
+        overwrite_batch(_numbered(batch, batch_id), purchases_root, batch_id)
+        new = spark.read.parquet(batch_folder(purchases_root, batch_id))
+        earliest = new.agg(F.min("micros")).first()[0]
+        if earliest is None:
+            return
+        recent = F.col("micros") >= earliest - horizon
+        stored = spark.read.parquet(purchases_root).where(recent & (F.col("batch") <= batch_id))
+        written = read_or_none(spark, changes_root)
+        standing = None if written is None else _standing(written.where(recent & (F.col("batch") < batch_id)))
+        overwrite_batch(_changes(stored, standing, new, rules, horizon), changes_root, batch_id)
+        issued = spark.read.parquet(batch_folder(changes_root, batch_id)).where(F.col("change") > 0)
+        messages = coupon_messages(issued.withColumn("coupon_time", F.timestamp_micros("micros")))
+        messages.select("message").write.mode("overwrite").text(batch_folder(outbox_root, batch_id))
 
     return (
-        changes.writeStream.outputMode("append")
-        .foreachBatch(write)
+        purchases.writeStream.foreachBatch(write)
         .option("checkpointLocation", lake.checkpoint("coupon_stream"))
     )
 
 
 def read_coupons(spark: SparkSession, lake: Lake) -> DataFrame:
-    """The coupon table: issued minus withdrawn decisions, one row per coupon."""
+    """The coupon table: one row per coupon that stands."""
     changes = read_or_none(spark, lake.processed("coupon_changes"))
     if changes is None:
         return spark.createDataFrame([], STREAM_COUPON_SCHEMA)
-    net = changes.groupBy("shop_id", "user_id", "coupon_time", "price").agg(
-        F.sum("change").alias("_n")
-    )
-    return net.where(F.col("_n") > 0).select(
-        "shop_id", "user_id", "coupon_time", "price", F.explode(F.array_repeat(F.lit(1), F.col("_n").cast("int"))).alias("_one")
-    ).drop("_one")
+    return _standing(changes).select(*KEY, F.timestamp_micros("micros").alias("coupon_time"), "price")

@@ -40,11 +40,6 @@ def staged_behavior_stream(t: Tables, max_files_per_trigger: int | None = None)
     return stage_behavior_log(files, hooks)
 
 
-def sales_stream(t: Tables, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming sales-mart rows: each micro-batch joins the shop table as it is then."""
-    return marts.sales_mart(t.stream("order_data", max_files_per_trigger), t("shop_data"))
-
-
 # ---------------------------------------------------------------- intake
 
 
@@ -106,7 +101,7 @@ def sales_mart_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     lake = Lake.fresh(spark, "sales_mart_stream")
     t = Tables(spark, tables_dir)
     _run_twice(lambda: mart_streams.sales_mart_stream(t.stream("order_data"), lambda: t("shop_data"), lake))
-    return mart_streams.read_sales_mart(spark, lake)
+    return mart_streams.read_sales_mart(spark, lake, t("shop_data"))
 
 
 def views_mart_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -143,13 +138,10 @@ def view_purchase_stream(spark: SparkSession, tables_dir: str, lookback_seconds:
     """Keep view-purchase pairs current within a bounded look-back."""
     lake = Lake.fresh(spark, "view_purchase_stream")
     t = Tables(spark, tables_dir)
-
-    def writer():
-        found = pairs.view_purchase_pairs(staged_behavior_stream(t), t.stream("order_data"), lookback_seconds)
-        return pairs.view_purchase_stream(found, lake)
-
-    _run_twice(writer)
-    return spark.read.parquet(lake.processed("view_purchase_pairs"))
+    _run_twice(
+        lambda: pairs.view_purchase_stream(staged_behavior_stream(t), t.stream("order_data"), lake, lookback_seconds)
+    )
+    return spark.read.parquet(lake.processed("view_purchase_pairs")).select(marts.VIEW_PURCHASE_COLUMNS)
 
 
 # ---------------------------------------------------------------- metrics
@@ -159,53 +151,48 @@ def units_per_minute_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep units per one-minute window fresh; late orders still count."""
     lake = Lake.fresh(spark, "units_stream")
     t = Tables(spark, tables_dir)
-    _run_twice(lambda: metrics.units_per_minute_stream(sales_stream(t), lake))
-    return metrics.read_windows(spark, lake, "units_per_minute", ["window_start"], ["window_end", "quantity"])
+    _run_twice(lambda: metrics.units_per_minute_stream(t.stream("order_data"), lake))
+    return metrics.read_shop_sums(spark, lake, "units_per_minute", "quantity", t("shop_data"))
 
 
 def revenue_per_minute_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep revenue per one-minute window fresh; late orders still count."""
     lake = Lake.fresh(spark, "revenue_stream")
     t = Tables(spark, tables_dir)
-    _run_twice(lambda: metrics.revenue_per_minute_stream(sales_stream(t), lake))
-    return metrics.read_windows(
-        spark, lake, "revenue_per_minute", ["window_start"], ["window_end", "revenue_per_minute"]
-    )
+    _run_twice(lambda: metrics.revenue_per_minute_stream(t.stream("order_data"), lake))
+    return metrics.read_shop_sums(spark, lake, "revenue_per_minute", "revenue_per_minute", t("shop_data"))
 
 
-def _views_stream(t: Tables) -> DataFrame:
-    """Streaming events on catalogued products.  The metrics need no labels,
-    so each micro-batch only semi-joins the catalog's product ids."""
+def _catalogued(rows: DataFrame, t: Tables) -> DataFrame:
+    """Rows of products that are in the catalog now."""
     catalog = marts.catalog_mart(
         dimensions.current_products(t("product_data")), dimensions.current_shops(t("shop_data"))
     )
     products = catalog.select(F.col("product_id").alias("button_product_id"))
-    return staged_behavior_stream(t).join(products, "button_product_id", "left_semi")
+    return rows.join(products, "button_product_id", "left_semi")
 
 
 def unique_viewers_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep exact distinct viewers per product and minute window fresh."""
     lake = Lake.fresh(spark, "viewers_stream")
     t = Tables(spark, tables_dir)
-    _run_twice(lambda: metrics.unique_viewers_stream(_views_stream(t), lake))
-    found = metrics.read_windows(
-        spark, lake, "unique_viewers", ["button_product_id", "window_start"], ["window_end", "unique_users"]
-    )
-    return found.select("button_product_id", "window_start", "window_end", "unique_users")
+    _run_twice(lambda: metrics.unique_viewers_stream(staged_behavior_stream(t), lake))
+    return _catalogued(metrics.read_unique_viewers(spark, lake), t)
 
 
 def trending_products_stream(spark: SparkSession, tables_dir: str, slide: str = "5 minutes") -> DataFrame:
     """Keep clicks per product over sliding one-hour windows fresh."""
     lake = Lake.fresh(spark, "trending_stream")
     t = Tables(spark, tables_dir)
-    _run_twice(lambda: metrics.trending_stream(_views_stream(t), lake, slide))
-    return metrics.read_windows(
+    _run_twice(lambda: metrics.trending_stream(staged_behavior_stream(t), lake, slide))
+    windows = metrics.read_windows(
         spark,
         lake,
         "trending_products",
         ["window_start", "button_product_id"],
         ["window_end", "view_count"],
-    ).select("window_start", "window_end", "button_product_id", "view_count")
+    )
+    return _catalogued(windows, t).select("window_start", "window_end", "button_product_id", "view_count")
 
 
 # ---------------------------------------------------------------- rewards

@@ -4,7 +4,8 @@ Two patterns:
 
 * ``sales_mart_stream`` appends each micro-batch's orders of registered shops
   to the mart and parks the others, partitioned by shop; when a shop registers
-  later, the next batch moves that shop's parked orders into the mart.  Every
+  later, the next batch moves that shop's parked orders into the mart, and
+  readers see them at once.  Every
   output is written to a folder named by the batch id, so a replayed batch
   rewrites exactly its own output.
 * The views, order-stock and price-history marts are labelled with dimension
@@ -77,9 +78,18 @@ def sales_mart_stream(
     )
 
 
-def read_sales_mart(spark: SparkSession, lake: Lake) -> DataFrame:
+def read_sales_mart(spark: SparkSession, lake: Lake, shop_table: DataFrame) -> DataFrame | None:
+    """The mart, with parked orders of shops that registered since the last batch."""
     rows = read_or_none(spark, lake.processed("sales_mart"))
-    return rows.select(marts.SALES_COLUMNS) if rows is not None else None
+    if rows is None:
+        return None
+    seen = spark.read.parquet(lake.staging("sales_mart_shops")).select("shop_id")
+    late = marts.registered_shop_ids(shop_table).distinct().join(seen, "shop_id", "left_anti")
+    rows = rows.select(marts.SALES_COLUMNS)
+    waiting = read_or_none(spark, lake.staging("sales_mart_unmatched"))
+    if waiting is None:
+        return rows
+    return rows.unionByName(waiting.join(late, "shop_id", "left_semi").select(marts.SALES_COLUMNS))
 
 
 def fact_stream(facts: DataFrame, lake: Lake, name: str) -> DataStreamWriter:

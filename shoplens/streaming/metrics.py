@@ -2,10 +2,13 @@
 
 Tumbling one-minute windows (units, revenue, distinct viewers) and sliding
 one-hour windows (click counts).  No watermark is set by default, so an event
-is counted however late it arrives; the state holds one small row per open
-window (a set of user ids for distinct viewers), which grows with the number of
-minutes and products, not with the number of events.  Pass ``watermark`` to
-bound the state when events later than that may be dropped.
+is counted however late it arrives; the state holds one small row per window and shop or product, and one for each distinct viewer of a product's
+minute.  Pass ``watermark`` to bound the state of sums and counts when events
+later than that may be dropped.
+
+Shops and products may register after their orders and views.  The streams
+therefore measure all of them, and reading a metric keeps those registered by
+then.
 
 Updated windows are emitted in update mode and written by ``foreachBatch`` to
 a folder per batch id; reading the sink keeps the newest row of each window,
@@ -18,9 +21,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from shoplens.functions import minute_floor
 from shoplens.lake import Lake
+from shoplens.operators.marts import registered_shop_ids
 from shoplens.operators.sales import line_revenue
 from shoplens.operators.staging import clicks
+from shoplens.streaming.marts import fact_stream
 from shoplens.streaming.runner import latest_versions, overwrite_batch, read_or_none
 
 
@@ -48,33 +54,33 @@ def _windowed(rows: DataFrame, time_col: str, duration: str, slide: str | None,
     )
 
 
-def units_per_minute_stream(sales: DataFrame, lake: Lake, watermark: str | None = None) -> DataStreamWriter:
-    """``sales``: streaming sales-mart rows."""
-    rows = _windowed(sales, "purchase_date", "1 minute", None, [], F.sum("quantity"), "quantity", watermark)
+def units_per_minute_stream(orders: DataFrame, lake: Lake, watermark: str | None = None) -> DataStreamWriter:
+    """``orders``: streaming orders of any shop."""
+    rows = _windowed(orders, "purchase_date", "1 minute", None, ["shop_id"], F.sum("quantity"), "quantity", watermark)
     return _upsert_writer(rows, lake, "units_per_minute")
 
 
-def revenue_per_minute_stream(sales: DataFrame, lake: Lake, watermark: str | None = None) -> DataStreamWriter:
+def revenue_per_minute_stream(orders: DataFrame, lake: Lake, watermark: str | None = None) -> DataStreamWriter:
     rows = _windowed(
-        sales, "purchase_date", "1 minute", None, [], F.sum(line_revenue()), "revenue_per_minute", watermark
+        orders, "purchase_date", "1 minute", None, ["shop_id"], F.sum(line_revenue()), "revenue_per_minute", watermark
     )
     return _upsert_writer(rows, lake, "revenue_per_minute")
 
 
-def unique_viewers_stream(views: DataFrame, lake: Lake, watermark: str | None = None) -> DataStreamWriter:
-    """``views``: streaming views-mart rows; exact distinct users per window
-    (a set per window, since streams have no distinct aggregate)."""
-    users = F.size(F.collect_set("user_author_id")).cast("bigint")
-    rows = _windowed(clicks(views), "date", "1 minute", None, ["button_product_id"], users, "unique_users", watermark)
-    return _upsert_writer(rows, lake, "unique_viewers")
+def unique_viewers_stream(behavior: DataFrame, lake: Lake) -> DataStreamWriter:
+    """Store each viewer of a product's minute once; ``behavior``: streaming events."""
+    viewers = clicks(behavior).where(F.col("date").isNotNull()).select(
+        "button_product_id", minute_floor("date").alias("window_start"), "user_author_id"
+    )
+    return fact_stream(viewers.dropDuplicates(), lake, "minute_viewers")
 
 
 def trending_stream(
-    views: DataFrame, lake: Lake, slide: str = "5 minutes", watermark: str | None = None
+    behavior: DataFrame, lake: Lake, slide: str = "5 minutes", watermark: str | None = None
 ) -> DataStreamWriter:
     """Click counts per product over sliding one-hour windows."""
     rows = _windowed(
-        clicks(views), "date", "1 hour", slide, ["button_product_id"], F.count(F.lit(1)), "view_count", watermark
+        clicks(behavior), "date", "1 hour", slide, ["button_product_id"], F.count(F.lit(1)), "view_count", watermark
     )
     return _upsert_writer(rows, lake, "trending_products")
 
@@ -84,3 +90,19 @@ def read_windows(spark: SparkSession, lake: Lake, name: str, keys: list[str], va
     if updates is None:
         return None
     return latest_versions(updates, keys, values)
+
+
+def read_shop_sums(spark: SparkSession, lake: Lake, name: str, value: str, shops: DataFrame) -> DataFrame:
+    """window_start, window_end and ``value`` summed over the shops in the table ``shops``."""
+    windows = read_windows(spark, lake, name, ["shop_id", "window_start"], ["window_end", value])
+    known = windows.join(registered_shop_ids(shops).distinct(), "shop_id", "left_semi")
+    return known.groupBy("window_start", "window_end").agg(F.sum(value).alias(value))
+
+
+def read_unique_viewers(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Distinct known viewers per product and minute."""
+    schema = "button_product_id bigint, window_start timestamp, user_author_id bigint"
+    viewers = spark.read.schema(schema).parquet(lake.staging("minute_viewers"))
+    return viewers.groupBy("button_product_id", "window_start").agg(F.count("user_author_id").alias("unique_users")).select(
+        "button_product_id", "window_start", (F.col("window_start") + F.expr("INTERVAL 1 MINUTE")).alias("window_end"), "unique_users"
+    )

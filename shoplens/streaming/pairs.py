@@ -1,11 +1,13 @@
 """View-purchase pairs from two growing inputs.
 
-A stream-stream inner join on (user, product).  The time-range condition
-``view_date < purchase_date <= view_date + lookback`` lets Spark drop join
-state once the watermark of either side passes the look-back, so the state
-holds at most one look-back of views and orders.  A view and its purchase that
-arrive in different micro-batches still meet, because each side's rows wait in
-state for the other side's.
+Views and orders are read as one stream.  Each micro-batch stores its rows, then
+pairs its new views with all stored orders and its new orders with the views of
+earlier batches, so every pair is found exactly once, in the batch that brings
+its second half, however late that is.  The look-back limits only the time
+between a view and its purchase; it also bounds which stored rows a batch reads.
+
+Pairs are joined on user, product and a time bucket as long as the look-back, so
+a user who keeps viewing one product is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -14,69 +16,83 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from shoplens.functions import minute_floor
+from shoplens.functions import MICROS_PER_SECOND, minute_floor
 from shoplens.lake import Lake
 from shoplens.operators.marts import VIEW_PURCHASE_COLUMNS
 from shoplens.operators.staging import clicks
+from shoplens.streaming.runner import batch_folder, overwrite_batch
 
 
-def view_purchase_pairs(
-    behavior: DataFrame, orders: DataFrame, lookback_seconds: int = 86_400, lateness: str = "1 day"
-) -> DataFrame:
-    """Streaming pairs; ``lateness`` is how far behind its stream's newest event
-    a row may arrive and still pair."""
-    views = (
-        clicks(behavior)
-        .where(
-            F.col("user_author_id").isNotNull()
-            & F.col("button_product_id").isNotNull()
-            & F.col("date").isNotNull()
-        )
-        .select(
-            F.col("user_author_id").alias("v_user"),
-            F.col("button_product_id").alias("v_product"),
-            F.col("date").alias("view_date"),
-        )
-        .withWatermark("view_date", lateness)
+def _events(behavior: DataFrame, orders: DataFrame) -> DataFrame:
+    """Clicks and orders that can pair, in one layout (order_id is null for clicks)."""
+    none = F.lit(None).cast("bigint")
+    views = clicks(behavior).select(
+        F.lit(True).alias("is_view"),
+        F.col("user_author_id").alias("user"),
+        F.col("button_product_id").alias("product"),
+        F.unix_micros("date").alias("micros"),
+        none.alias("order_id"),
+        none.alias("shop_id"),
     )
-    buys = (
-        orders.where(
-            F.col("user_id").isNotNull()
-            & F.col("product_id").isNotNull()
-            & F.col("purchase_date").isNotNull()
-        )
+    buys = orders.select(
+        F.lit(False).alias("is_view"),
+        F.col("user_id").alias("user"),
+        F.col("product_id").alias("product"),
+        F.unix_micros("purchase_date").alias("micros"),
+        F.col("id").alias("order_id"),
+        "shop_id",
+    )
+    return views.unionByName(buys).dropna(subset=["user", "product", "micros"])
+
+
+def pairs_within(views: DataFrame, buys: DataFrame, lookback: int) -> DataFrame:
+    """Pairs of a view and a later-minute order at most ``lookback`` microseconds after it."""
+    bucket = F.floor(F.col("micros") / F.lit(max(lookback, 1)))
+    seen = views.select(
+        "user", "product", F.col("micros").alias("seen"), F.explode(F.array(bucket, bucket + 1)).alias("bucket")
+    )
+    bought = buys.select("user", "product", F.col("micros").alias("bought"), bucket.alias("bucket"), "order_id", "shop_id")
+    view_date, purchase_date = F.timestamp_micros("seen"), F.timestamp_micros("bought")
+    return (
+        seen.join(bought, ["user", "product", "bucket"])
+        .where((F.col("bought") - F.col("seen") <= lookback) & (minute_floor(view_date) < minute_floor(purchase_date)))
         .select(
-            F.col("user_id").alias("o_user"),
-            F.col("product_id").alias("o_product"),
-            F.col("id").alias("order_id"),
-            "purchase_date",
+            F.col("user").alias("user_author_id"),
+            F.col("product").alias("product_id"),
+            view_date.alias("view_date"),
+            "order_id",
+            purchase_date.alias("purchase_date"),
             "shop_id",
         )
-        .withWatermark("purchase_date", lateness)
-    )
-    window = F.expr(f"INTERVAL {int(lookback_seconds)} SECONDS")
-    joined = views.join(
-        buys,
-        (F.col("v_user") == F.col("o_user"))
-        & (F.col("v_product") == F.col("o_product"))
-        & (F.col("purchase_date") > F.col("view_date"))
-        & (F.col("purchase_date") <= F.col("view_date") + window)
-        & (minute_floor("view_date") < minute_floor("purchase_date")),
+        .select(VIEW_PURCHASE_COLUMNS)
     )
-    return joined.select(
-        F.col("v_user").alias("user_author_id"),
-        F.col("v_product").alias("product_id"),
-        "view_date",
-        "order_id",
-        "purchase_date",
-        "shop_id",
-    ).select(VIEW_PURCHASE_COLUMNS)
 
 
-def view_purchase_stream(pairs: DataFrame, lake: Lake) -> DataStreamWriter:
+def view_purchase_stream(
+    behavior: DataFrame, orders: DataFrame, lake: Lake, lookback_seconds: int = 86_400
+) -> DataStreamWriter:
+    """``behavior`` and ``orders``: streaming behaviour events and orders."""
+    events_root = lake.staging("view_purchase_events")
+    lookback = lookback_seconds * MICROS_PER_SECOND
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        overwrite_batch(batch, events_root, batch_id)
+        new = spark.read.parquet(batch_folder(events_root, batch_id))
+        low, high = new.agg(F.min("micros"), F.max("micros")).first()
+        if low is None:
+            return
+        near = F.col("micros").between(low - lookback, high + lookback)
+        stored = spark.read.parquet(events_root).where(near)
+        orders_so_far = stored.where(~F.col("is_view") & (F.col("batch") <= batch_id))
+        earlier_views = stored.where(F.col("is_view") & (F.col("batch") < batch_id))
+        found = pairs_within(new.where("is_view"), orders_so_far, lookback).unionByName(
+            pairs_within(earlier_views, new.where("not is_view"), lookback)
+        )
+        overwrite_batch(found, lake.processed("view_purchase_pairs"), batch_id)
+
     return (
-        pairs.writeStream.format("parquet")
-        .outputMode("append")
+        _events(behavior, orders)
+        .writeStream.foreachBatch(write)
         .option("checkpointLocation", lake.checkpoint("view_purchase_pairs"))
-        .option("path", lake.processed("view_purchase_pairs"))
     )

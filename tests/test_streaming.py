@@ -17,7 +17,7 @@ from shoplens.plans import intake
 from shoplens.sources import log_lines, purchase_queue, webhook
 from shoplens.sources.tables import TABLE_COLUMNS, Tables
 from shoplens.streaming import coupons as coupon_streams
-from shoplens.streaming import ingest, metrics, pairs
+from shoplens.streaming import ingest, jobs, metrics, pairs
 from shoplens.streaming import marts as mart_streams
 from shoplens.streaming.runner import run_available
 
@@ -83,12 +83,13 @@ def test_sales_mart_stream_repairs_late_shops(spark, tmp_path, lake):
         return mart_streams.sales_mart_stream(tb.stream("order_data", 1), lambda: tb("shop_data"), lake)
 
     run_available(writer())
-    assert collect(mart_streams.read_sales_mart(spark, lake), "id") == [(1,)]
+    assert collect(mart_streams.read_sales_mart(spark, lake, tb("shop_data")), "id") == [(1,)]
     land(tables, "shop_data", 2, [(2, 3, "Late shop")])
+    assert collect(mart_streams.read_sales_mart(spark, lake, tb("shop_data")), "id") == [(1,), (2,)]
     land(tables, "order_data", 2, [order_row(3, 2, 5, 1, t(2), None, 10), order_row(4, 2, 5, 1, t(0), 1, 10)])
     run_available(writer())
     run_available(writer())
-    got = collect(mart_streams.read_sales_mart(spark, lake), "id")
+    got = collect(mart_streams.read_sales_mart(spark, lake, tb("shop_data")), "id")
     want = collect(marts.sales_mart(tb("order_data"), tb("shop_data")), "id")
     assert got == want == [(1,), (2,), (4,)]
 
@@ -101,12 +102,14 @@ def test_units_stream_counts_late_orders(spark, tmp_path, lake):
     tb = Tables(spark, str(tables))
 
     def writer():
-        return metrics.units_per_minute_stream(marts.sales_mart(tb.stream("order_data", 1), tb("shop_data")), lake)
+        return metrics.units_per_minute_stream(tb.stream("order_data", 1), lake)
 
     run_available(writer())
-    land(tables, "order_data", 2, [order_row(3, 1, 5, 4, t(5, 30), 1, 10), order_row(4, 1, 5, 1, t(1), 1, 10)])
+    land(tables, "order_data", 2, [order_row(3, 1, 5, 4, t(5, 30), 1, 10), order_row(4, 1, 5, 1, t(1), 9, 10)])
     run_available(writer())
-    got = collect(metrics.read_windows(spark, lake, "units_per_minute", ["window_start"], ["quantity"]), "window_start", "quantity")
+    land(tables, "shop_data", 2, [(2, 9, "Registered after its order")])
+    units = metrics.read_shop_sums(spark, lake, "units_per_minute", "quantity", tb("shop_data"))
+    got = collect(units, "window_start", "quantity")
     want = collect(sales.units_per_minute(marts.sales_mart(tb("order_data"), tb("shop_data"))), "minute", "quantity")
     assert got == want == [(t(1), 1), (t(5), 6), (t(6), 3)]
 
@@ -124,10 +127,14 @@ def test_view_and_purchase_in_different_batches_pair(spark, tmp_path, lake):
 
     def writer():
         views = spark.readStream.schema(behavior.schema).parquet(str(tmp_path / "views"))
-        return pairs.view_purchase_stream(pairs.view_purchase_pairs(views, tb.stream("order_data", 1)), lake)
+        return pairs.view_purchase_stream(views, tb.stream("order_data", 1), lake)
 
     run_available(writer())
-    land(tables, "order_data", 2, [order_row(2, 7, 5, 1, t(2), 1, 10)])
+    land(tables, "order_data", 2, [order_row(2, 7, 5, 1, t(2), 1, 10), order_row(3, 9, 5, 1, t(0) - timedelta(days=30), 1, 10)])
+    run_available(writer())
+    # A view that arrives a month behind the newest rows still pairs.
+    late = t(0) - timedelta(days=30, minutes=5)
+    spark.createDataFrame([("file", 9, "click", 5, late)], behavior.schema).write.mode("append").parquet(str(tmp_path / "views"))
     run_available(writer())
     run_available(writer())
     got = collect(spark.read.parquet(lake.processed("view_purchase_pairs")), "order_id", "view_date")
@@ -135,6 +142,7 @@ def test_view_and_purchase_in_different_batches_pair(spark, tmp_path, lake):
         (1, t(0) - timedelta(minutes=3)),
         (2, t(0) - timedelta(minutes=3)),
         (2, t(0, 30)),
+        (3, late),
     ]
 
 
@@ -254,3 +262,37 @@ def test_late_purchases_are_placed_in_event_order(spark, tmp_path, lake):
     assert got == [(1, base + timedelta(seconds=600)), (2, base + timedelta(seconds=300))]
     changes = collect(spark.read.parquet(lake.processed("coupon_changes")), "user_id", "change")
     assert (2, -1) in changes
+
+
+def test_a_purchase_a_month_late_changes_only_its_own_coupons(spark, tmp_path, lake):
+    schema = "shop_id bigint, user_id bigint, price bigint, purchase_date timestamp"
+    source = str(tmp_path / "purchases")
+    batches = [
+        [(1, 1, 30_000, t(0)), (1, 1, 20_000, t(5)), (1, 1, 25_000, t(6)), (1, 1, 25_000, t(6))],
+        [(1, 1, 40_000, t(0) - timedelta(days=30))],
+        [(1, 1, 1, t(6, 30)), (1, 1, 25_000, t(7)), (1, 1, 10_000, t(1) - timedelta(days=30))],
+    ]
+
+    def writer():
+        return coupon_streams.coupon_stream(spark.readStream.schema(schema).parquet(source), lake)
+
+    for rows in batches:
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(source)
+        run_available(writer())
+    run_available(writer())
+    got = collect(coupon_streams.read_coupons(spark, lake), "coupon_time")
+    assert got == [(t(1) - timedelta(days=30),), (t(5),), (t(6),)]
+    changes = spark.read.parquet(lake.processed("coupon_changes"))
+    assert changes.where("change < 0").count() == 0
+
+
+def test_viewer_stream_counts_products_listed_later(spark, tmp_path):
+    land(tmp_path, "shop_data", 1, [(1, 1, "North")])
+    land(tmp_path, "product_data", 1, [(1, 5, "Lamp", None, 10, None, 1)])
+    lines = ["7,click,5,P,f,T,2024-03-20 10:00:00", "7,click,5,P,f,T,2024-03-20 10:00:09", "8,click,5,P,f,T,2024-03-20 10:00:10", "8,click,6,P,f,T,2024-03-20 10:00:11"]
+    land(tmp_path, "behavior_lines", 1, [("behavior/log_0.txt", i + 1, line) for i, line in enumerate(lines)])
+    land(tmp_path, "behavior_messages", 1, [])
+    viewers = jobs.unique_viewers_stream(spark, str(tmp_path))
+    assert collect(viewers, "button_product_id", "window_start", "unique_users") == [(5, t(0), 2)]
+    trending = jobs.trending_products_stream(spark, str(tmp_path), slide="1 hour")
+    assert collect(trending, "button_product_id", "window_start", "view_count") == [(5, t(0), 3)]
