@@ -42,6 +42,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions import MICROS_PER_SECOND
+from shoplens.sources.purchase_queue import INGEST_PURCHASE_QUEUE_SQL
 
 #: Default reward rules: name -> (threshold in currency units, interval in seconds).
 DEFAULT_RULES: dict[str, tuple[int, int]] = {"short": (50_000, 600), "long": (100_000, 21_600)}
@@ -326,3 +327,41 @@ SELECT user_id, shop_id AS store_id, CAST(floor(epoch_us(coupon_time) / 1000000)
          || CAST(floor(epoch_us(coupon_time) / 1000000) AS BIGINT) || '}}' AS message
 FROM ({COUPON_BACKFILL_SQL})
 """
+
+
+def coupons_by_price_sql(purchases: str) -> str:
+    """The same walk over the rows of a statement, purchases of one instant by price."""
+    return f"""
+WITH RECURSIVE p AS (
+  SELECT *, row_number() OVER (PARTITION BY shop_id, user_id ORDER BY purchase_date, price) AS rn
+  FROM ({purchases})
+), walk(shop_id, user_id, rn, last_reset, price, purchase_date) AS (
+  SELECT DISTINCT shop_id, user_id, 0::BIGINT, 0::BIGINT, NULL::BIGINT, NULL::TIMESTAMPTZ FROM p
+  UNION ALL
+  SELECT p.shop_id, p.user_id, p.rn,
+         CASE WHEN (
+           SELECT coalesce(sum(q.price) FILTER (q.purchase_date >= p.purchase_date - INTERVAL 600 SECONDS), 0) >= 50000
+               OR coalesce(sum(q.price) FILTER (q.purchase_date >= p.purchase_date - INTERVAL 21600 SECONDS), 0) >= 100000
+           FROM p AS q
+           WHERE q.shop_id = p.shop_id AND q.user_id = p.user_id
+             AND q.rn > w.last_reset AND q.rn <= p.rn
+         ) THEN p.rn ELSE w.last_reset END,
+         p.price, p.purchase_date
+  FROM walk AS w JOIN p ON p.shop_id = w.shop_id AND p.user_id = w.user_id AND p.rn = w.rn + 1
+)
+SELECT shop_id, user_id, purchase_date AS coupon_time, price FROM walk WHERE rn > 0 AND last_reset = rn
+"""
+
+
+_ELIGIBLE_ORDERS_SQL = """
+SELECT shop_id, user_id, purchase_date, price FROM order_data
+WHERE shop_id IS NOT NULL AND user_id IS NOT NULL AND purchase_date IS NOT NULL AND price IS NOT NULL
+"""
+
+COUPON_RECONCILIATION_SQL = f"""
+SELECT shop_id, user_id, coupon_time, sum(due)::BIGINT AS due, sum(given)::BIGINT AS given FROM (
+  SELECT shop_id, user_id, coupon_time, 1 AS due, 0 AS given FROM ({coupons_by_price_sql(_ELIGIBLE_ORDERS_SQL)})
+  UNION ALL
+  SELECT shop_id, user_id, coupon_time, 0, 1 FROM ({coupons_by_price_sql(INGEST_PURCHASE_QUEUE_SQL)}))
+GROUP BY 1, 2, 3
+"""

@@ -222,6 +222,7 @@ def _sql():
         VIEW_PURCHASE_MART_SQL,
         VIEWS_MART_SQL,
     )
+    from shoplens.operators.rewards import coupons_by_price_sql
     from shoplens.operators.sales import (
         REVENUE_PER_MINUTE_SQL,
         SALES_MART_SQL,
@@ -254,26 +255,6 @@ FROM (
   FROM ({VIEWS_MART_SQL}), range(0, 12) AS r(k)
   WHERE action = 'click' AND date IS NOT NULL)
 GROUP BY 1, 2, 3
-"""
-    coupons = f"""
-WITH RECURSIVE p AS (
-  SELECT *, row_number() OVER (PARTITION BY shop_id, user_id ORDER BY purchase_date, price) AS rn
-  FROM ({INGEST_PURCHASE_QUEUE_SQL})
-), walk(shop_id, user_id, rn, last_reset, price, purchase_date) AS (
-  SELECT DISTINCT shop_id, user_id, 0::BIGINT, 0::BIGINT, NULL::BIGINT, NULL::TIMESTAMPTZ FROM p
-  UNION ALL
-  SELECT p.shop_id, p.user_id, p.rn,
-         CASE WHEN (
-           SELECT coalesce(sum(q.price) FILTER (q.purchase_date >= p.purchase_date - INTERVAL 600 SECONDS), 0) >= 50000
-               OR coalesce(sum(q.price) FILTER (q.purchase_date >= p.purchase_date - INTERVAL 21600 SECONDS), 0) >= 100000
-           FROM p AS q
-           WHERE q.shop_id = p.shop_id AND q.user_id = p.user_id
-             AND q.rn > w.last_reset AND q.rn <= p.rn
-         ) THEN p.rn ELSE w.last_reset END,
-         p.price, p.purchase_date
-  FROM walk AS w JOIN p ON p.shop_id = w.shop_id AND p.user_id = w.user_id AND p.rn = w.rn + 1
-)
-SELECT shop_id, user_id, purchase_date AS coupon_time, price FROM walk WHERE rn > 0 AND last_reset = rn
 """
     return {
         "sales_mart": SALES_MART_SQL,
@@ -285,7 +266,7 @@ SELECT shop_id, user_id, purchase_date AS coupon_time, price FROM walk WHERE rn
         "revenue": revenue,
         "viewers": viewers,
         "trending": trending,
-        "coupons": coupons,
+        "coupons": coupons_by_price_sql(INGEST_PURCHASE_QUEUE_SQL),
     }
 
 
