@@ -1,12 +1,13 @@
 """Write pages as WARC archives, and merge their indexes into capture histories.
 
-Archives are written by many tasks.  Each is then read once for its index: a run
+Archives are gzip files written by many tasks.  Each is then read once for its index: a run
 of captures sorted by URL key and time.  The runs are merged range by range with
 a loser tree, which gives all captures of all archives in global order.
 """
 
 from __future__ import annotations
 
+import gzip
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -81,7 +82,8 @@ def write_archives(pages: DataFrame, folder: str) -> None:
     Every record ends with two line ends, which Spark's text writer appends.
     """
     records = page_records(pages).select(warc_record().alias("value"))
-    records.write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", ARCHIVE_RECORDS).text(folder)
+    writer = records.write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", ARCHIVE_RECORDS)
+    writer.text(folder, compression="gzip")
 
 
 def read_records(archive: memoryview) -> Iterator[tuple[dict[str, str], memoryview]]:
@@ -122,7 +124,7 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for content in batch.column("content"):
             run = []
-            for head, body in read_records(memoryview(content.as_py())):
+            for head, body in read_records(memoryview(gzip.decompress(content.as_py()))):
                 digest = head["WARC-Payload-Digest"].removeprefix("sha1:")
                 run.append((
                     url_key(head["WARC-Target-URI"]), head["WARC-Date"], _page(head["WARC-Record-ID"]),
