@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -70,6 +71,29 @@ class Lake:
         return self.path("checkpoints", name)
 
 
+def read_or_none(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None where nothing has been written."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
+def batch_folder(root: str, batch_id: int) -> str:
+    return f"{root}/batch={batch_id:012d}"
+
+
+def overwrite_batch(df: DataFrame, root: str, batch_id: int, partitions: tuple[str, ...] = ()) -> None:
+    """Idempotent per-batch write: a replay of ``batch_id`` replaces its folder."""
+    writer = df.write.mode("overwrite")
+    if partitions:
+        writer = writer.partitionBy(*partitions)
+    writer.parquet(batch_folder(root, batch_id))
+
+
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Overwrite ``path`` with ``df`` as Parquet and return the written table.
 

@@ -12,11 +12,9 @@ from shoplens.functions import minute_floor
 from shoplens.lake import Lake, materialize
 from shoplens.operators import conversion, dimensions, marts, pricing, sales, stock, viewing
 from shoplens.operators.staging import row_count
-from shoplens.plans import intake, jobs, replication
+from shoplens.plans import cycles, jobs, replication
 from shoplens.plans.jobs import DEFAULT_MONITOR_AS_OF, DEFAULT_VIEW_AS_OF
-from shoplens.sources.tables import OPERATIONAL_TABLES, Tables
-from shoplens.streaming import ingest
-from shoplens.streaming.runner import run_available
+from shoplens.sources.tables import Tables
 
 
 def shop_dashboard_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,6 +70,11 @@ def _as_rows(name: str, df: DataFrame) -> DataFrame:
     )
 
 
+def _parsed_once(t: Tables, lake: Lake) -> DataFrame:
+    """The behaviour events of the raw tables, stored for several reports."""
+    return materialize(jobs.staged_behavior(t), lake.staging("parsed_behavior"))
+
+
 def dashboard_refresh(
     spark: SparkSession,
     tables_dir: str,
@@ -81,6 +84,7 @@ def dashboard_refresh(
     months: int = 24,
     pct: float = 0,
     shop_name: str | None = None,
+    lake: Lake | None = None,
 ) -> DataFrame:
     """One page load: the six reports and the price monitor for one shop (or
     all shops), handed over as ``(report, row)`` with each result row as JSON.
@@ -88,12 +92,12 @@ def dashboard_refresh(
     The shop is chosen by id, or by name as the page's picker does
     (``shop_name``; 'All' means every shop).  A name is resolved through the
     shop lookup and applied as semi-joins on the marts, so nothing goes through
-    the driver.  Inputs are read once and shared: the sales, views and
-    order-stock marts feed several reports each.
+    the driver.  Behaviour events come from the staged table of ``lake``, or are
+    parsed once for all reports.
     """
     t = Tables(spark, tables_dir)
     sold = jobs.sales_rows(t)
-    behavior = jobs.staged_behavior(t)
+    behavior = jobs.staged_behavior(t, lake) if lake else _parsed_once(t, Lake.fresh(spark, "page"))
     catalog = jobs.catalog_rows(t)
     orders = t("order_data")
     order_stock = jobs.order_stock_rows(t)
@@ -123,53 +127,24 @@ def dashboard_refresh(
     return reduce(DataFrame.unionByName, [_as_rows(n, df) for n, df in results])
 
 
-MART_NAMES = (
-    "sales_mart",
-    "catalog_mart",
-    "views_mart",
-    "view_purchase_mart",
-    "order_stock_mart",
-    "price_history_mart",
-    "current_stock",
-)
-
-
-def build_marts(spark: SparkSession, lake: Lake) -> dict[str, DataFrame]:
-    """The processed tables, computed from the lake's staged tables."""
-    staged = {name: replication.read_staged(spark, lake, name) for name in OPERATIONAL_TABLES}
-    behavior = intake.staged_behavior_from_lake(spark, lake)
-    shops = dimensions.current_shops(staged["shop_data"])
-    products = dimensions.current_products(staged["product_data"])
-    stock_now = dimensions.current_stock(staged["stock_data"])
-    orders = staged["order_data"]
-    catalog = marts.catalog_mart(products, shops)
-    return {
-        "sales_mart": marts.sales_mart(orders, staged["shop_data"]),
-        "catalog_mart": catalog,
-        "views_mart": marts.views_mart(behavior, catalog),
-        "view_purchase_mart": marts.view_purchase_mart(behavior, orders),
-        "order_stock_mart": marts.order_stock_mart(orders, stock_now),
-        "price_history_mart": marts.price_history_mart(orders, shops, products),
-        "current_stock": stock_now,
-    }
-
-
 def refresh_all_marts(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
     """One refresh cycle: stage new operational rows and behaviour events, then
-    rewrite the seven processed tables from staging.  Returns mart, rows.
-
-    Run it again on the same ``lake`` for the next cycle: orders are staged by
-    id, and each file of lines or posts is loaded once."""
+    bring the processed tables up to date (:mod:`shoplens.plans.cycles`).  The
+    catalog and the stock levels, one row per product, are written anew.
+    Returns mart, rows.  Run it again on the same ``lake`` for the next cycle."""
     lake = lake or Lake.fresh(spark, "refresh")
-    t = Tables(spark, tables_dir)
-    for table in OPERATIONAL_TABLES:
-        replication.replicate(spark, t(table), table, lake)
-    run_available(ingest.behavior_file_intake_stream(t.stream("behavior_lines"), lake))
-    run_available(ingest.behavior_webhook_intake_stream(t.stream("behavior_messages"), lake))
-    parts = []
-    for name, rows in build_marts(spark, lake).items():
-        stored = materialize(rows, lake.processed(name))
-        parts.append(row_count(stored).select(F.lit(name).alias("mart"), F.col("row_count").alias("rows")))
+    cycles.refresh_marts(spark, Tables(spark, tables_dir), lake)
+    shops, products, stock_rows = (
+        replication.read_staged(spark, lake, name) for name in ("shop_data", "product_data", "stock_data")
+    )
+    catalog = marts.catalog_mart(dimensions.current_products(products), dimensions.current_shops(shops))
+    tables = {name: cycles.read_mart(spark, lake, name) for name in cycles.MARTS}
+    tables["catalog_mart"] = materialize(catalog, lake.processed("catalog_mart"))
+    tables["current_stock"] = materialize(dimensions.current_stock(stock_rows), lake.processed("current_stock"))
+    parts = [
+        row_count(stored).select(F.lit(name).alias("mart"), F.col("row_count").alias("rows"))
+        for name, stored in tables.items()
+    ]
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -185,7 +160,7 @@ def report_csv_export(spark: SparkSession, tables_dir: str, lake: Lake | None =
     lake = lake or Lake.fresh(spark, "report_export")
     t = Tables(spark, tables_dir)
     sold = jobs.sales_rows(t)
-    behavior = jobs.staged_behavior(t)
+    behavior = _parsed_once(t, lake)
     catalog = jobs.catalog_rows(t)
     current = dimensions.current_stock(t("stock_data"))
     bounded = {

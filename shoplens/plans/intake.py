@@ -4,16 +4,22 @@ Each intake writes one dataset partitioned by ``outcome`` (``parsed`` or
 ``rejected``): one scan of the raw input yields both the staged rows and the
 quarantine, and readers prune to the partition they need.  Parsed rows drop
 the raw text; rejected rows keep it with their ``reason``.
+
+The staged behaviour table holds the events of both sources, partitioned by source,
+batch, outcome and UTC day, so that reports read only the days they need.
 """
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.lake import Lake
-from shoplens.operators.staging import stage_behavior_log
+from shoplens.functions import as_utc, utc_date
+from shoplens.lake import Lake, overwrite_batch, read_or_none
+from shoplens.operators.staging import STAGED_BEHAVIOR_COLUMNS
 from shoplens.sources import log_lines, purchase_queue, webhook
 
 PARSED = "parsed"
@@ -92,13 +98,37 @@ def app_log_path(lake: Lake) -> str:
     return lake.staging("app_log_intake")
 
 
-def staged_behavior_from_lake(spark: SparkSession, lake: Lake) -> DataFrame:
-    """The staged behaviour table: parsed rows of both behaviour intakes."""
-    reader = spark.read.schema(
-        "user_author_id bigint, action string, button_product_id bigint, date timestamp, outcome string"
-    )
-    files, hooks = (
-        reader.parquet(path).where(F.col("outcome") == F.lit(PARSED))
-        for path in (behavior_file_path(lake), behavior_webhook_path(lake))
-    )
-    return stage_behavior_log(files, hooks)
+#: Where behaviour events come from.
+EVENT_SOURCES = ("file", "webhook")
+
+BEHAVIOR_LOG_SCHEMA = (
+    "user_author_id bigint, action string, button_product_id bigint, date timestamp, "
+    "source string, batch bigint, outcome string, day date"
+)
+
+
+def behavior_log_path(lake: Lake) -> str:
+    return lake.staging("behavior_log")
+
+
+def write_behavior_log(rows: DataFrame, source: str, lake: Lake, batch_id: int) -> None:
+    """Add one batch of an intake to the staged behaviour table, by UTC day;
+    the same ``batch_id`` again replaces the batch."""
+    root = f"{behavior_log_path(lake)}/source={source}"
+    overwrite_batch(rows.withColumn("day", utc_date("date")), root, batch_id, ("outcome", "day"))
+
+
+def read_behavior_log(
+    spark: SparkSession, lake: Lake, since: datetime | None = None, until: datetime | None = None
+) -> DataFrame:
+    """The staged behaviour table, with the ``batch`` that brought each event.
+    ``since`` and ``until`` limit the days that are read, not the rows."""
+    log = read_or_none(spark, behavior_log_path(lake), BEHAVIOR_LOG_SCHEMA)
+    if log is None:
+        return spark.createDataFrame([], BEHAVIOR_LOG_SCHEMA).select(*STAGED_BEHAVIOR_COLUMNS, "batch")
+    log = log.where(F.col("outcome") == PARSED)
+    if since is not None:
+        log = log.where(F.col("day") >= F.lit(as_utc(since).date()))
+    if until is not None:
+        log = log.where(F.col("day") <= F.lit(as_utc(until).date()))
+    return log.select(*STAGED_BEHAVIOR_COLUMNS, "batch")

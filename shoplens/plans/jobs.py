@@ -4,12 +4,13 @@
 Report jobs build the mart they need inline, so the report's filters reach the
 Parquet scans in one plan.  Jobs whose product is a stored table write it into
 a fresh :class:`~shoplens.lake.Lake` under the session's shared folder and
-return the stored rows.
+return the stored rows.  Reports over views can read the staged behaviour table of
+a ``lake`` instead of parsing the raw inputs.
 """
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,8 +41,13 @@ DEFAULT_CONSUMER_AS_OF = date(2024, 4, 1)
 # ---------------------------------------------------------------- building blocks
 
 
-def staged_behavior(t: Tables) -> DataFrame:
-    """File-borne and webhook-borne behaviour events, parsed from the raw tables."""
+def staged_behavior(
+    t: Tables, lake: Lake | None = None, since: datetime | None = None, until: datetime | None = None
+) -> DataFrame:
+    """File-borne and webhook-borne behaviour events: read from the staged table of
+    ``lake``, only the days from ``since`` to ``until``, or parsed from the raw tables."""
+    if lake is not None:
+        return intake.read_behavior_log(t.spark, lake, since, until).drop("batch")
     files = log_lines.parsed_behavior_lines(log_lines.classify_behavior_lines(t("behavior_lines")))
     hooks = webhook.parsed_behavior_messages(
         webhook.classify_behavior_messages(t("behavior_messages"))
@@ -199,25 +205,25 @@ def revenue_per_minute_by_shop(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def unique_viewers_per_minute(
-    spark: SparkSession, tables_dir: str, shop_id: int | None = None
+    spark: SparkSession, tables_dir: str, shop_id: int | None = None, lake: Lake | None = None
 ) -> DataFrame:
     """Distinct viewers per product and minute, optionally for one shop."""
     t = Tables(spark, tables_dir)
-    return viewing.unique_viewers_per_minute(staged_behavior(t), catalog_rows(t), shop_id)
+    return viewing.unique_viewers_per_minute(staged_behavior(t, lake), catalog_rows(t), shop_id)
 
 
 def unique_viewers_average(
-    spark: SparkSession, tables_dir: str, shop_id: int | None = None
+    spark: SparkSession, tables_dir: str, shop_id: int | None = None, lake: Lake | None = None
 ) -> DataFrame:
     """Mean distinct viewers over (product, minute) pairs with views."""
     t = Tables(spark, tables_dir)
-    return viewing.unique_viewers_average(staged_behavior(t), catalog_rows(t), shop_id)
+    return viewing.unique_viewers_average(staged_behavior(t, lake), catalog_rows(t), shop_id)
 
 
-def unique_viewers_by_shop(spark: SparkSession, tables_dir: str) -> DataFrame:
+def unique_viewers_by_shop(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
     """Distinct viewers per (shop, product, minute) for every shop."""
     t = Tables(spark, tables_dir)
-    return viewing.unique_viewers_by_shop(staged_behavior(t), catalog_rows(t))
+    return viewing.unique_viewers_by_shop(staged_behavior(t, lake), catalog_rows(t))
 
 
 def most_viewed_hour_of_day(
@@ -225,10 +231,11 @@ def most_viewed_hour_of_day(
     tables_dir: str,
     as_of: datetime = DEFAULT_VIEW_AS_OF,
     shop_id: int | None = None,
+    lake: Lake | None = None,
 ) -> DataFrame:
     """Products ranked by clicks in the clock hour of ``as_of`` on any date."""
     t = Tables(spark, tables_dir)
-    return viewing.most_viewed_hour_of_day(staged_behavior(t), catalog_rows(t), as_of, shop_id)
+    return viewing.most_viewed_hour_of_day(staged_behavior(t, lake), catalog_rows(t), as_of, shop_id)
 
 
 def most_viewed_trailing_hour(
@@ -236,69 +243,77 @@ def most_viewed_trailing_hour(
     tables_dir: str,
     as_of: datetime = DEFAULT_VIEW_AS_OF,
     shop_id: int | None = None,
+    lake: Lake | None = None,
 ) -> DataFrame:
     """Products ranked by clicks in the hour before ``as_of``."""
     t = Tables(spark, tables_dir)
-    return viewing.most_viewed_trailing_hour(staged_behavior(t), catalog_rows(t), as_of, shop_id)
+    behavior = staged_behavior(t, lake, as_of - timedelta(hours=1), as_of)
+    return viewing.most_viewed_trailing_hour(behavior, catalog_rows(t), as_of, shop_id)
 
 
 def most_viewed_by_shop(
-    spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_VIEW_AS_OF, k: int | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: datetime = DEFAULT_VIEW_AS_OF,
+    k: int | None = None,
+    lake: Lake | None = None,
 ) -> DataFrame:
     """Each shop's hour-of-day ranking, ranks 1..k without ties."""
     t = Tables(spark, tables_dir)
-    return viewing.most_viewed_by_shop(staged_behavior(t), catalog_rows(t), as_of, k)
+    return viewing.most_viewed_by_shop(staged_behavior(t, lake), catalog_rows(t), as_of, k)
 
 
-def most_viewed_all_time(spark: SparkSession, tables_dir: str, shop_id: int | None = None) -> DataFrame:
+def most_viewed_all_time(
+    spark: SparkSession, tables_dir: str, shop_id: int | None = None, lake: Lake | None = None
+) -> DataFrame:
     """Products ranked by all their clicks."""
     t = Tables(spark, tables_dir)
-    return viewing.most_viewed_all_time(staged_behavior(t), catalog_rows(t), shop_id)
+    return viewing.most_viewed_all_time(staged_behavior(t, lake), catalog_rows(t), shop_id)
 
 
-def view_count_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+def view_count_rollup(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
     """Clicks per (product, minute) and per product."""
     t = Tables(spark, tables_dir)
-    return viewing.view_count_rollup(staged_behavior(t), catalog_rows(t))
+    return viewing.view_count_rollup(staged_behavior(t, lake), catalog_rows(t))
 
 
 # ---------------------------------------------------------------- views before purchase
 
 
 def views_before_purchase_counts(
-    spark: SparkSession, tables_dir: str, shop_id: int | None = None
+    spark: SparkSession, tables_dir: str, shop_id: int | None = None, lake: Lake | None = None
 ) -> DataFrame:
     """Views before each purchase minute per user and product."""
     t = Tables(spark, tables_dir)
-    return conversion.views_before_purchase_counts(staged_behavior(t), t("order_data"), shop_id)
+    return conversion.views_before_purchase_counts(staged_behavior(t, lake), t("order_data"), shop_id)
 
 
 def median_views_before_purchase(
-    spark: SparkSession, tables_dir: str, shop_id: int | None = None
+    spark: SparkSession, tables_dir: str, shop_id: int | None = None, lake: Lake | None = None
 ) -> DataFrame:
     """Observed lower median of views before a purchase (0.0 if none)."""
     t = Tables(spark, tables_dir)
-    return conversion.median_views_before_purchase(staged_behavior(t), t("order_data"), shop_id)
+    return conversion.median_views_before_purchase(staged_behavior(t, lake), t("order_data"), shop_id)
 
 
 def approx_median_views_before_purchase(
-    spark: SparkSession, tables_dir: str, shop_id: int | None = None
+    spark: SparkSession, tables_dir: str, shop_id: int | None = None, lake: Lake | None = None
 ) -> DataFrame:
     """Median of views before a purchase within 1 % rank error."""
     t = Tables(spark, tables_dir)
-    return conversion.approx_median_views_before_purchase(staged_behavior(t), t("order_data"), shop_id)
+    return conversion.approx_median_views_before_purchase(staged_behavior(t, lake), t("order_data"), shop_id)
 
 
-def median_views_by_shop(spark: SparkSession, tables_dir: str) -> DataFrame:
+def median_views_by_shop(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
     """Lower median of views before a purchase per order shop."""
     t = Tables(spark, tables_dir)
-    return conversion.median_views_by_shop(staged_behavior(t), t("order_data"))
+    return conversion.median_views_by_shop(staged_behavior(t, lake), t("order_data"))
 
 
-def product_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+def product_conversion(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
     """Per product: distinct viewers, buyers, and viewers who later bought."""
     t = Tables(spark, tables_dir)
-    return conversion.product_conversion(staged_behavior(t), t("order_data"))
+    return conversion.product_conversion(staged_behavior(t, lake), t("order_data"))
 
 
 # ---------------------------------------------------------------- stock
@@ -482,11 +497,13 @@ def behavior_webhook_rejects(spark: SparkSession, tables_dir: str, lake: Lake |
 
 
 def stage_behavior_log_job(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Both behaviour intakes, read back as the one staged behaviour table."""
+    """All behaviour events of the input tables, written as the staged behaviour table.
+    A second run replaces the first; a lake that streams fill is theirs alone."""
     lake = lake or Lake.fresh(spark, "behavior_log")
-    _behavior_file_intake(spark, tables_dir, lake)
-    _behavior_webhook_intake(spark, tables_dir, lake)
-    return intake.staged_behavior_from_lake(spark, lake)
+    t = Tables(spark, tables_dir)
+    intake.write_behavior_log(intake.behavior_file_intake(t("behavior_lines")), "file", lake, 0)
+    intake.write_behavior_log(intake.behavior_webhook_intake(t("behavior_messages")), "webhook", lake, 0)
+    return intake.read_behavior_log(spark, lake).drop("batch")
 
 
 def _app_log_intake(spark: SparkSession, tables_dir: str, lake: Lake) -> str:

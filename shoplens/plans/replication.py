@@ -1,38 +1,45 @@
 """The extractor: copy new rows of the operational tables into staging.
 
-Each staged table is a Parquet dataset with one folder per load, named by the
-id range it holds (``load=<after>-<upto>``).  A run:
+Each staged table is a Parquet dataset with one folder per load, named by the id
+it starts after (``load=<after>``).  A run:
 
-1. takes its lower bound from the staged table's largest id (or the given
-   cursor when that is higher, or the table is new);
+1. takes its lower bound from the cursor stored by the last finished load (or
+   the given cursor when that is higher, or the table is new);
 2. fixes its upper bound, the source's largest id, *before* reading rows, so
    rows committed during the run wait for the next one;
-3. writes ``after < id <= upto`` to that range's folder.
+3. writes ``after < id <= upto`` to the load's folder, then stores ``upto`` as
+   the new cursor, in one file.
 
-A rerun over an unchanged source finds no new id and writes nothing.  A run
-that dies before its write commits leaves nothing visible, and the repeat
-writes the same rows once; a committed load moves the next lower bound past it.
+A rerun over an unchanged source finds no new id and writes nothing.  Readers
+skip ids above the cursor, so a load that died half-way stays unseen, and the
+repeat, which starts after the same id, overwrites its folder.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.lake import Lake
+from shoplens.lake import Lake, read_or_none
 from shoplens.operators.staging import STAGED_COLUMNS, high_water_mark, id_range, row_count
 from shoplens.sources.tables import OPERATIONAL_TABLES, TABLE_COLUMNS, Tables
 
 
-def read_staged(spark: SparkSession, lake: Lake, table: str) -> DataFrame | None:
-    """The staged copy of ``table``, or None when nothing was staged yet."""
-    try:
-        return spark.read.parquet(lake.staging(table)).select(STAGED_COLUMNS[table])
-    except AnalysisException:
-        return None
+def stored_cursor(spark: SparkSession, lake: Lake, table: str) -> int | None:
+    """The largest id staged by a finished load, or None before the first."""
+    cursors = read_or_none(spark, lake.path("cursors", table))
+    return None if cursors is None else cursors.agg(F.max("upto")).first()[0]
+
+
+def read_staged(spark: SparkSession, lake: Lake, table: str) -> DataFrame:
+    """The staged copy of ``table``; empty when nothing was staged yet."""
+    cursor = stored_cursor(spark, lake, table)
+    if cursor is None:
+        return _empty(spark, table)
+    rows = spark.read.parquet(lake.staging(table)).select(STAGED_COLUMNS[table])
+    return rows.where(F.col("id") <= F.lit(cursor))
 
 
 def _empty(spark: SparkSession, table: str) -> DataFrame:
@@ -48,17 +55,14 @@ def replicate(
 
     Returns the appended rows (read back from storage) and the next cursor.
     """
-    staged = read_staged(spark, lake, table)
-    after = cursor
-    if staged is not None:
-        staged_max = staged.agg(F.max("id")).first()[0]
-        if staged_max is not None:
-            after = max(after, staged_max)
+    stored = stored_cursor(spark, lake, table)
+    after = cursor if stored is None else max(cursor, stored)
     upto = source.where(F.col("id") > F.lit(after)).agg(F.max("id")).first()[0]
     if upto is None:
         return _empty(spark, table), after
-    folder = f"{lake.staging(table)}/load={after:020d}-{upto:020d}"
+    folder = f"{lake.staging(table)}/load={after:020d}"
     id_range(source, after, upto).select(STAGED_COLUMNS[table]).write.mode("overwrite").parquet(folder)
+    spark.range(1).select(F.lit(upto).alias("upto")).coalesce(1).write.mode("append").parquet(lake.path("cursors", table))
     return spark.read.parquet(folder), upto
 
 
@@ -71,29 +75,39 @@ def replicate_table(
     return appended
 
 
-def replicate_order_data(spark: SparkSession, tables_dir: str, cursor: int = 0) -> DataFrame:
+def replicate_order_data(
+    spark: SparkSession, tables_dir: str, cursor: int = 0, lake: Lake | None = None
+) -> DataFrame:
     """Stage order rows above the cursor (analytic columns only)."""
-    return replicate_table(spark, tables_dir, "order_data", cursor)
+    return replicate_table(spark, tables_dir, "order_data", cursor, lake)
 
 
-def replicate_product_data(spark: SparkSession, tables_dir: str, cursor: int = 0) -> DataFrame:
+def replicate_product_data(
+    spark: SparkSession, tables_dir: str, cursor: int = 0, lake: Lake | None = None
+) -> DataFrame:
     """Stage listing rows above the cursor (no image or description)."""
-    return replicate_table(spark, tables_dir, "product_data", cursor)
+    return replicate_table(spark, tables_dir, "product_data", cursor, lake)
 
 
-def replicate_stock_data(spark: SparkSession, tables_dir: str, cursor: int = 0) -> DataFrame:
+def replicate_stock_data(
+    spark: SparkSession, tables_dir: str, cursor: int = 0, lake: Lake | None = None
+) -> DataFrame:
     """Stage stock rows above the cursor."""
-    return replicate_table(spark, tables_dir, "stock_data", cursor)
+    return replicate_table(spark, tables_dir, "stock_data", cursor, lake)
 
 
-def replicate_shop_data(spark: SparkSession, tables_dir: str, cursor: int = 0) -> DataFrame:
+def replicate_shop_data(
+    spark: SparkSession, tables_dir: str, cursor: int = 0, lake: Lake | None = None
+) -> DataFrame:
     """Stage shop rows above the cursor."""
-    return replicate_table(spark, tables_dir, "shop_data", cursor)
+    return replicate_table(spark, tables_dir, "shop_data", cursor, lake)
 
 
-def replicate_consumer_data(spark: SparkSession, tables_dir: str, cursor: int = 0) -> DataFrame:
+def replicate_consumer_data(
+    spark: SparkSession, tables_dir: str, cursor: int = 0, lake: Lake | None = None
+) -> DataFrame:
     """Stage consumer keys above the cursor (no personal data)."""
-    return replicate_table(spark, tables_dir, "consumer_data", cursor)
+    return replicate_table(spark, tables_dir, "consumer_data", cursor, lake)
 
 
 def replicate_all_sources(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:

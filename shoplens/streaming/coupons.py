@@ -27,10 +27,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shoplens.functions import MICROS_PER_SECOND
-from shoplens.lake import Lake
+from shoplens.lake import Lake, batch_folder, overwrite_batch, read_or_none
 from shoplens.operators.feeds import coupon_messages
 from shoplens.operators.rewards import DEFAULT_RULES, KEY, coupons
-from shoplens.streaming.runner import batch_folder, overwrite_batch, read_or_none
 
 STREAM_COUPON_SCHEMA = "shop_id bigint, user_id bigint, coupon_time timestamp, price bigint"
 

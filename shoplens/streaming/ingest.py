@@ -47,6 +47,14 @@ def behavior_webhook_intake_stream(messages: DataFrame, lake: Lake) -> DataStrea
     )
 
 
+def behavior_log_stream(rows: DataFrame, source: str, lake: Lake) -> DataStreamWriter:
+    """Add the streaming intake ``rows`` of one source to the staged behaviour
+    table.  Each source has its own checkpoint and its own folders there."""
+    return rows.writeStream.foreachBatch(
+        lambda batch, batch_id: intake.write_behavior_log(batch, source, lake, batch_id)
+    ).option("checkpointLocation", lake.checkpoint(f"behavior_log_{source}"))
+
+
 def purchase_intake_stream(messages: DataFrame, lake: Lake) -> DataStreamWriter:
     """``messages``: streaming (queue, published_at, body) from every shop queue."""
     return _file_sink(

@@ -3,7 +3,8 @@
 Each job reads its inputs as streams (new Parquet files of a table become new
 micro-batches), processes everything available with an ``availableNow``
 trigger, restarts once from its checkpoint (which must add nothing), and
-returns the final content of what it wrote.
+returns the final content of what it wrote.  Given a ``lake``, a job goes on from
+where its last run there ended; without one it starts a new lake.
 """
 
 from __future__ import annotations
@@ -44,10 +45,10 @@ def staged_behavior_stream(t: Tables, max_files_per_trigger: int | None = None)
 
 
 def behavior_log_file_stream(
-    spark: SparkSession, tables_dir: str, max_files_per_trigger: int = 1
+    spark: SparkSession, tables_dir: str, max_files_per_trigger: int = 1, lake: Lake | None = None
 ) -> DataFrame:
     """Load UI-action log lines as they land, a bounded number of files per batch."""
-    lake = Lake.fresh(spark, "behavior_file_stream")
+    lake = lake or Lake.fresh(spark, "behavior_file_stream")
     t = Tables(spark, tables_dir)
     _run_twice(
         lambda: ingest.behavior_file_intake_stream(t.stream("behavior_lines", max_files_per_trigger), lake)
@@ -56,37 +57,40 @@ def behavior_log_file_stream(
     return rows.select(log_lines.BEHAVIOR_COLUMNS)
 
 
-def app_log_file_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def app_log_file_stream(
+    spark: SparkSession, tables_dir: str, max_files_per_trigger: int = 1, lake: Lake | None = None
+) -> DataFrame:
     """Loads the three application log kinds; returns kind, outcome, rows."""
-    lake = Lake.fresh(spark, "app_log_stream")
+    lake = lake or Lake.fresh(spark, "app_log_stream")
     t = Tables(spark, tables_dir)
     _run_twice(lambda: ingest.app_log_intake_stream(t.stream("app_log_lines", max_files_per_trigger), lake))
     loaded = spark.read.parquet(intake.app_log_path(lake))
     return loaded.groupBy("kind", "outcome").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def behavior_webhook_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def behavior_webhook_stream(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
     """Ingest webhook posts continuously into the staged behaviour table."""
-    lake = Lake.fresh(spark, "webhook_stream")
+    lake = lake or Lake.fresh(spark, "webhook_stream")
     t = Tables(spark, tables_dir)
     _run_twice(lambda: ingest.behavior_webhook_intake_stream(t.stream("behavior_messages"), lake))
     rows = intake.read_partition(spark, intake.behavior_webhook_path(lake), outcome=intake.PARSED)
     return rows.select(webhook.WEBHOOK_COLUMNS)
 
 
-def behavior_union_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def behavior_union_stream(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
     """Both behaviour sources into the staged behaviour table, one checkpoint each."""
-    lake = Lake.fresh(spark, "behavior_union_stream")
+    lake = lake or Lake.fresh(spark, "behavior_union_stream")
     t = Tables(spark, tables_dir)
     for _ in range(2):
-        run_available(ingest.behavior_file_intake_stream(t.stream("behavior_lines"), lake))
-        run_available(ingest.behavior_webhook_intake_stream(t.stream("behavior_messages"), lake))
-    return intake.staged_behavior_from_lake(spark, lake)
+        lines, posts = t.stream("behavior_lines"), t.stream("behavior_messages")
+        run_available(ingest.behavior_log_stream(intake.behavior_file_intake(lines), "file", lake))
+        run_available(ingest.behavior_log_stream(intake.behavior_webhook_intake(posts), "webhook", lake))
+    return intake.read_behavior_log(spark, lake).drop("batch")
 
 
-def purchase_queue_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def purchase_queue_stream(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
     """Decode the purchase queues continuously into typed purchases."""
-    lake = Lake.fresh(spark, "purchase_stream")
+    lake = lake or Lake.fresh(spark, "purchase_stream")
     t = Tables(spark, tables_dir)
     _run_twice(lambda: ingest.purchase_intake_stream(t.stream("purchase_messages"), lake))
     rows = intake.read_partition(spark, intake.purchase_path(lake), outcome=intake.PARSED)
@@ -96,17 +100,17 @@ def purchase_queue_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- marts
 
 
-def sales_mart_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sales_mart_stream(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
     """Keep the sales mart current as orders arrive, repairing late shops."""
-    lake = Lake.fresh(spark, "sales_mart_stream")
+    lake = lake or Lake.fresh(spark, "sales_mart_stream")
     t = Tables(spark, tables_dir)
     _run_twice(lambda: mart_streams.sales_mart_stream(t.stream("order_data"), lambda: t("shop_data"), lake))
     return mart_streams.read_sales_mart(spark, lake, t("shop_data"))
 
 
-def views_mart_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def views_mart_stream(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
     """Keep behaviour facts current; the mart joins current listings and shops."""
-    lake = Lake.fresh(spark, "views_mart_stream")
+    lake = lake or Lake.fresh(spark, "views_mart_stream")
     t = Tables(spark, tables_dir)
     _run_twice(lambda: mart_streams.behavior_facts_stream(staged_behavior_stream(t), lake))
     facts = spark.read.parquet(lake.staging("behavior_facts"))
@@ -114,9 +118,9 @@ def views_mart_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return materialize(current, lake.processed("views_mart"))
 
 
-def order_stock_mart_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def order_stock_mart_stream(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
     """Keep order facts current; the mart joins the current stock."""
-    lake = Lake.fresh(spark, "order_stock_mart_stream")
+    lake = lake or Lake.fresh(spark, "order_stock_mart_stream")
     t = Tables(spark, tables_dir)
     _run_twice(lambda: mart_streams.order_facts_stream(t.stream("order_data"), lake))
     facts = spark.read.parquet(lake.staging("order_facts"))
@@ -124,9 +128,9 @@ def order_stock_mart_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return materialize(current, lake.processed("order_stock_mart"))
 
 
-def price_history_mart_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def price_history_mart_stream(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
     """Keep order facts current; the mart joins current listings and shops."""
-    lake = Lake.fresh(spark, "price_history_mart_stream")
+    lake = lake or Lake.fresh(spark, "price_history_mart_stream")
     t = Tables(spark, tables_dir)
     _run_twice(lambda: mart_streams.order_facts_stream(t.stream("order_data"), lake))
     facts = spark.read.parquet(lake.staging("order_facts"))
@@ -134,9 +138,11 @@ def price_history_mart_stream(spark: SparkSession, tables_dir: str) -> DataFrame
     return materialize(current, lake.processed("price_history_mart"))
 
 
-def view_purchase_stream(spark: SparkSession, tables_dir: str, lookback_seconds: int = 86_400) -> DataFrame:
+def view_purchase_stream(
+    spark: SparkSession, tables_dir: str, lookback_seconds: int = 86_400, lake: Lake | None = None
+) -> DataFrame:
     """Keep view-purchase pairs current within a bounded look-back."""
-    lake = Lake.fresh(spark, "view_purchase_stream")
+    lake = lake or Lake.fresh(spark, "view_purchase_stream")
     t = Tables(spark, tables_dir)
     _run_twice(
         lambda: pairs.view_purchase_stream(staged_behavior_stream(t), t.stream("order_data"), lake, lookback_seconds)
@@ -147,17 +153,17 @@ def view_purchase_stream(spark: SparkSession, tables_dir: str, lookback_seconds:
 # ---------------------------------------------------------------- metrics
 
 
-def units_per_minute_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def units_per_minute_stream(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
     """Keep units per one-minute window fresh; late orders still count."""
-    lake = Lake.fresh(spark, "units_stream")
+    lake = lake or Lake.fresh(spark, "units_stream")
     t = Tables(spark, tables_dir)
     _run_twice(lambda: metrics.units_per_minute_stream(t.stream("order_data"), lake))
     return metrics.read_shop_sums(spark, lake, "units_per_minute", "quantity", t("shop_data"))
 
 
-def revenue_per_minute_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def revenue_per_minute_stream(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
     """Keep revenue per one-minute window fresh; late orders still count."""
-    lake = Lake.fresh(spark, "revenue_stream")
+    lake = lake or Lake.fresh(spark, "revenue_stream")
     t = Tables(spark, tables_dir)
     _run_twice(lambda: metrics.revenue_per_minute_stream(t.stream("order_data"), lake))
     return metrics.read_shop_sums(spark, lake, "revenue_per_minute", "revenue_per_minute", t("shop_data"))
@@ -172,17 +178,19 @@ def _catalogued(rows: DataFrame, t: Tables) -> DataFrame:
     return rows.join(products, "button_product_id", "left_semi")
 
 
-def unique_viewers_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def unique_viewers_stream(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
     """Keep exact distinct viewers per product and minute window fresh."""
-    lake = Lake.fresh(spark, "viewers_stream")
+    lake = lake or Lake.fresh(spark, "viewers_stream")
     t = Tables(spark, tables_dir)
     _run_twice(lambda: metrics.unique_viewers_stream(staged_behavior_stream(t), lake))
     return _catalogued(metrics.read_unique_viewers(spark, lake), t)
 
 
-def trending_products_stream(spark: SparkSession, tables_dir: str, slide: str = "5 minutes") -> DataFrame:
+def trending_products_stream(
+    spark: SparkSession, tables_dir: str, slide: str = "5 minutes", lake: Lake | None = None
+) -> DataFrame:
     """Keep clicks per product over sliding one-hour windows fresh."""
-    lake = Lake.fresh(spark, "trending_stream")
+    lake = lake or Lake.fresh(spark, "trending_stream")
     t = Tables(spark, tables_dir)
     _run_twice(lambda: metrics.trending_stream(staged_behavior_stream(t), lake, slide))
     windows = metrics.read_windows(
@@ -198,10 +206,10 @@ def trending_products_stream(spark: SparkSession, tables_dir: str, slide: str =
 # ---------------------------------------------------------------- rewards
 
 
-def coupon_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def coupon_stream(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
     """The reward service over the purchase queues: invalid messages go to the
     intake quarantine, coupons and their reward messages to the lake."""
-    lake = Lake.fresh(spark, "coupon_stream")
+    lake = lake or Lake.fresh(spark, "coupon_stream")
     t = Tables(spark, tables_dir)
 
     def purchases():

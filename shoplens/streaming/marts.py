@@ -24,10 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from shoplens.lake import Lake
+from shoplens.lake import Lake, batch_folder, overwrite_batch, read_or_none
 from shoplens.operators import dimensions, marts
 from shoplens.operators.staging import STAGED_BEHAVIOR_COLUMNS
-from shoplens.streaming.runner import batch_folder, overwrite_batch, read_or_none
 
 ORDER_FACT_COLUMNS = ["id", "user_id", "product_id", "quantity", "purchase_date", "shop_id", "price"]
 

@@ -22,12 +22,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shoplens.functions import minute_floor
-from shoplens.lake import Lake
+from shoplens.lake import Lake, overwrite_batch, read_or_none
 from shoplens.operators.marts import registered_shop_ids
 from shoplens.operators.sales import line_revenue
 from shoplens.operators.staging import clicks
 from shoplens.streaming.marts import fact_stream
-from shoplens.streaming.runner import latest_versions, overwrite_batch, read_or_none
+from shoplens.streaming.runner import latest_versions
 
 
 def _upsert_writer(rows: DataFrame, lake: Lake, name: str) -> DataStreamWriter:

@@ -17,10 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shoplens.functions import MICROS_PER_SECOND, minute_floor
-from shoplens.lake import Lake
+from shoplens.lake import Lake, batch_folder, overwrite_batch
 from shoplens.operators.marts import VIEW_PURCHASE_COLUMNS
 from shoplens.operators.staging import clicks
-from shoplens.streaming.runner import batch_folder, overwrite_batch
 
 
 def _events(behavior: DataFrame, orders: DataFrame) -> DataFrame:

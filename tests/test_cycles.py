@@ -5,11 +5,11 @@ All rows are made up for the tests.
 
 import pytest
 
-from shoplens.operators import conversion, rewards
-from shoplens.plans import dashboard
+from shoplens.operators import conversion, dimensions, marts, rewards
+from shoplens.plans import cycles, dashboard, intake, jobs, replication
 from shoplens.sources import log_lines, webhook
-from shoplens.sources.tables import table_schema
-from tests.builders import at, behavior, order, orders
+from shoplens.sources.tables import Tables, table_schema
+from tests.builders import at, behavior, order, orders, shops
 
 
 def test_a_second_refresh_of_unchanged_tables_changes_no_count(spark, data_root, lake):
@@ -59,3 +59,89 @@ def test_posts_with_text_behind_the_object_are_rejected(spark):
     rows = spark.createDataFrame([(at(10, i), body) for i, body in enumerate(bodies)], "received_at timestamp, body string")
     kept = webhook.parsed_behavior_messages(webhook.classify_behavior_messages(rows))
     assert sorted(r.received_at.minute for r in kept.collect()) == [0, 1]
+
+
+def _land(spark, folder, table, part, rows):
+    spark.createDataFrame(rows, table_schema(table)).write.parquet(f"{folder}/{table}_{part}.parquet")
+
+
+def _line(user, product, when):
+    return f"{user},click,{product},P,form,T,{when}"
+
+
+def test_cycles_equal_marts_built_once(spark, tmp_path, lake):
+    folder = str(tmp_path / "tables")
+    tables = Tables(spark, folder)
+
+    def rows(df):
+        return sorted(map(str, df.collect()))
+
+    def check():
+        orders, shops = tables("order_data"), dimensions.current_shops(tables("shop_data"))
+        products, behavior = dimensions.current_products(tables("product_data")), jobs.staged_behavior(tables)
+        once = {
+            "sales_mart": marts.sales_mart(orders, tables("shop_data")),
+            "views_mart": marts.views_mart(behavior, marts.catalog_mart(products, shops)),
+            "view_purchase_mart": marts.view_purchase_mart(behavior, orders),
+            "order_stock_mart": marts.order_stock_mart(orders, dimensions.current_stock(tables("stock_data"))),
+            "price_history_mart": marts.price_history_mart(orders, shops, products),
+        }
+        cycles.platform_cycle(spark, folder, lake)
+        for name, expected in once.items():
+            assert rows(cycles.read_mart(spark, lake, name)) == rows(expected), name
+        return {name: len(rows(expected)) for name, expected in once.items()}
+
+    _land(spark, folder, "shop_data", 1, [(1, 1, "North")])
+    _land(spark, folder, "product_data", 1, [(1, 5, "Lamp", None, 10, None, 1)])
+    _land(spark, folder, "stock_data", 1, [(1, 5, 3, 1)])
+    _land(spark, folder, "consumer_data", 1, [])
+    _land(spark, folder, "order_data", 1, [order(1, 7, 5, 1, at(10, 5), 1, 10), order(2, 7, 6, 1, at(10, 5), 2, 10)])
+    _land(spark, folder, "behavior_messages", 1, [])
+    _land(spark, folder, "app_log_lines", 1, [("debug/a.txt", 1, "cut short")])
+    _land(spark, folder, "behavior_lines", 1, [
+        ("behavior/a.txt", 1, _line(7, 5, "2024-03-10 10:00:00")), ("behavior/a.txt", 2, _line(7, 6, "2024-03-10 10:00:00")),
+        ("behavior/a.txt", 3, _line(7, 5, "2024-03-10 10:00:00")), ("behavior/a.txt", 4, "cut short"),
+    ])
+    assert check()["views_mart"] == 2
+
+    # A shop, a listing and a stock row arrive late; others replace older rows.
+    _land(spark, folder, "shop_data", 2, [(2, 2, "Late"), (3, 1, "Renamed")])
+    _land(spark, folder, "product_data", 2, [(2, 6, "Chair", None, 10, None, 2)])
+    _land(spark, folder, "stock_data", 2, [(2, 5, 9, 1), (3, 6, 1, 2)])
+    assert check()["views_mart"] == 3
+
+    # The lamp moves to a shop that is not registered; a view arrives after its order.
+    _land(spark, folder, "product_data", 3, [(3, 5, "Lamp", None, 10, None, 9)])
+    _land(spark, folder, "order_data", 3, [order(3, 8, 6, 1, at(11, 0), 2, 10)])
+    _land(spark, folder, "behavior_lines", 3, [("behavior/b.txt", 1, _line(8, 6, "2024-03-09 10:00:00"))])
+    third = check()
+    assert third["views_mart"] == 2 and third["view_purchase_mart"] == 4
+
+    counts = {r.table_name: r.row_count for r in cycles.stored_tables(spark, lake).collect()}
+    written = spark.read.parquet(lake.path("cycles")).count()
+    assert check() == third
+    assert counts == {r.table_name: r.row_count for r in cycles.stored_tables(spark, lake).collect()}
+    assert written == spark.read.parquet(lake.path("cycles")).count()
+    assert counts["user_behavior_log"] == 4 and counts["log_debug"] == 0 and counts["shop_data"] == 3
+
+
+def test_a_report_over_a_lake_reads_only_the_days_it_needs(spark, data_root, lake):
+    folder = f"{data_root}/sf0.001"
+    jobs.stage_behavior_log_job(spark, folder, lake)
+    staged, parsed = (jobs.most_viewed_all_time(spark, folder, lake=place).collect() for place in (lake, None))
+    assert staged == parsed and staged
+    day = intake.read_behavior_log(spark, lake).agg({"date": "max"}).first()[0]
+    near, whole = intake.read_behavior_log(spark, lake, day, day), intake.read_behavior_log(spark, lake)
+    assert 0 < len(near.inputFiles()) and near.count() < whole.count()
+    staged, parsed = (jobs.most_viewed_trailing_hour(spark, folder, day, lake=place).collect() for place in (lake, None))
+    assert staged == parsed and staged
+
+
+def test_a_load_that_died_is_unseen_and_replaced(spark, lake):
+    source = shops(spark, [(1, 1, "a"), (2, 2, "b"), (3, 3, "c")])
+    replication.replicate(spark, source.where("id = 1"), "shop_data", lake)
+    # What a load leaves that stopped after one of its files.
+    source.where("id = 3").write.parquet(f"{lake.staging('shop_data')}/load={1:020d}")
+    assert replication.read_staged(spark, lake, "shop_data").count() == 1
+    replication.replicate(spark, source, "shop_data", lake)
+    assert sorted(r.id for r in replication.read_staged(spark, lake, "shop_data").collect()) == [1, 2, 3]
