@@ -1,15 +1,16 @@
 """Score texts with a bigram model whose counts live in a Bloom filter.
 
-The filter holds no count as a number.  A bigram seen c times is entered once for
-each level up to the logarithm of c, and a reader probes level after level until
-one is missing.  Probabilities interpolate the bigram's share of its first word
-with the second word's own share; the weights depend on how common the first word
-is, and are fitted by leaving out the occurrence that is being scored.
-
-Three bounds keep memory fixed at any size of the corpus: the most common words'
-exact counts are sent to all tasks, at most COMMON_WORDS of them; exact counts of
-the others are joined; and the filter is sent in parts of at most FILTER_BYTES,
-each of which scores the bigrams that fall into it.
+The filter holds no count as a number.  A word or bigram seen c times is entered
+once for each level up to the logarithm of c, and a reader probes level after level
+until one is missing.  Probabilities interpolate the bigram's share of its first
+word with the second word's own share; the weights depend on how common the first
+word is, and are fitted by leaving out the occurrence that is being scored.
+
+Memory stays fixed at any size of the corpus, and the bounds don't change a score.
+The filter is sent in parts of at most FILTER_BYTES, and levels found in one part are
+kept with the texts until all parts are read.  At most COMMON_WORDS words are sent
+to all tasks, with their exact counts and the levels that the filter holds for them;
+exact counts of the others are joined.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +38,6 @@ LEVEL_BASE = 1.5
 #: Training documents the weights are fitted on.
 WEIGHT_DOCUMENTS = 2_000
 _GRID = np.linspace(0.02, 0.98, 25)
-_CLASSES = 64
 #: The token after each text's last word, which also stands before its first.
 _END = mix(np.array([0xE0D], np.uint64))
 _LOW = np.uint64((1 << 40) - 1)
@@ -65,13 +66,18 @@ def bigrams(token: np.ndarray) -> np.ndarray:
     return mix(mix(before(token) + np.uint64(1)) ^ token)
 
 
+def single(token: np.ndarray) -> np.ndarray:
+    """What a word itself is entered as, beside the bigrams."""
+    return mix(token)
+
+
 def levels(counts: np.ndarray) -> np.ndarray:
     """How many levels a count is entered at."""
     return 1 + np.floor(np.log(counts) / math.log(LEVEL_BASE) + 1e-9).astype(np.int64)
 
 
 def _walk(low: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where the probes for a bigram's level begin, and the step between them;
+    """Where the probes for an entry's level begin, and the step between them;
     both are taken modulo the size of the slice."""
     h = mix(low + (np.uint64(level) << np.uint64(40)))
     return h & np.uint64(0xFFFFFFFF), (h >> np.uint64(32)) | np.uint64(1)
@@ -86,12 +92,11 @@ class CountFilter:
     start: np.ndarray
     bits: np.ndarray
 
-    def counts(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Whether each bigram's slice is here, and its count, 0 if never seen."""
+    def levels(self, grams: np.ndarray) -> np.ndarray:
+        """The level of each word or bigram, 0 if never seen or not in these slices."""
         bucket = bucket_of(grams, len(self.start)).astype(np.int64)
-        here = self.start[bucket] >= 0
-        found = np.zeros(len(grams), np.int64)
-        left = np.flatnonzero(here & (self.bits[bucket] > 0))
+        found = np.zeros(len(grams), np.uint8)
+        left = np.flatnonzero((self.start[bucket] >= 0) & (self.bits[bucket] > 0))
         low, start, bits = grams & _LOW, self.start[bucket], self.bits[bucket].astype(np.uint64)
         level = 0
         while len(left):
@@ -103,9 +108,7 @@ class CountFilter:
                 held = np.flatnonzero((byte >> (place & np.uint64(7)).astype(np.uint8)) & np.uint8(1))
                 left, first, step = left[held], first[held], step[held]
             found[left] = level
-        # A level stands for the middle of its counts.
-        middle = np.where(found > 3, np.round((1 + LEVEL_BASE) / 2 * LEVEL_BASE ** (found - 1.0)), found)
-        return here, middle
+        return found
 
 
 @dataclass(frozen=True)
@@ -124,30 +127,50 @@ class WordCounts:
         upper = (self.words >> np.uint64(64 - bits)).astype(np.int64)
         object.__setattr__(self, "first", np.append(0, np.cumsum(np.bincount(upper, minlength=1 << bits))))
 
-    def of(self, token: np.ndarray) -> np.ndarray:
-        """Counts of common words, 0 for others."""
-        out = np.zeros(len(token), np.int64)
+    def places(self, token: np.ndarray) -> np.ndarray:
+        """Where the common words are in ``words``, -1 for others."""
+        out = np.full(len(token), -1, np.int64)
         upper = (token >> np.uint64(64 - (len(self.first) - 1).bit_length() + 1)).astype(np.int64)
         at, end = self.first[upper], self.first[upper + 1]
         left = np.flatnonzero(at < end)
         while len(left):  # few hashes share their upper bits
             here = at[left]
             same = self.words[here] == token[left]
-            out[left[same]] = self.counts[here[same]]
+            out[left[same]] = here[same]
             at[left] += 1
             left = left[~same & (here + 1 < end[left])]
         return out
 
-    def shares(self, counts: np.ndarray) -> np.ndarray:
-        """Each token's own probability; all words that aren't common, unknown
-        ones included, share what the common ones leave."""
-        all_words = self.total + self.distinct + 1
-        rest = all_words - int(self.counts.sum()) - len(self.counts)
-        return np.where(counts > 0, counts + 1, rest / (self.distinct - len(self.counts) + 1)) / all_words
 
-    def typical_rest(self) -> float:
-        """Mean count of a word that isn't common."""
-        return max(1.0, (self.total - int(self.counts.sum())) / max(1, self.distinct - len(self.counts)))
+@dataclass(frozen=True)
+class Levels:
+    """Probabilities by level: all that a score depends on are the levels of the
+    word before, of the bigram and of the word itself, numbered as one cell."""
+
+    #: Mean count of the words of each level, from level 0 (never seen).
+    means: np.ndarray
+    total: int
+    distinct: int
+
+    def cells(self, own: np.ndarray, pair: np.ndarray) -> np.ndarray:
+        """The cell of each token of whole texts."""
+        n = len(self.means)
+        own, pair = (np.minimum(x, n - 1).astype(np.int64) for x in (own, pair))
+        context = np.maximum(np.roll(own, 1), pair)  # the last token is an end, as before the first
+        return (context * n + pair) * n + own
+
+    def probabilities(self, weights: np.ndarray | float, left_out: int = 0) -> np.ndarray:
+        """The probability of each cell, with so many occurrences left out, by the
+        weight of a word's own probability for each level of the word before."""
+        n = len(self.means)
+        level = np.arange(n)
+        # A bigram's level stands for the middle of its counts.
+        pair = np.where(level > 3, np.round((1 + LEVEL_BASE) / 2 * LEVEL_BASE ** (level - 1.0)), level)
+        pair, context = np.maximum(pair - left_out, 0), np.maximum(self.means - left_out, 1)
+        other = np.minimum(pair[None, :] / context[:, None], 1)[:, :, None]
+        share = (self.means + 1) / (self.total + self.distinct + 1)
+        weight = np.broadcast_to(weights, n)[:, None, None]
+        return (weight * share + (1 - weight) * other).ravel()
 
 
 def count_words(documents: DataFrame) -> DataFrame:
@@ -199,21 +222,43 @@ def common_words(counted: DataFrame) -> tuple[WordCounts, int]:
     return WordCounts(word[order], n[order], *totals), 1 << 31 if least is None else least
 
 
-def build_filter(documents: DataFrame) -> DataFrame:
-    """The slices of the filter of all bigrams: ``bucket``, ``size`` and ``bits``."""
+def word_levels(counted: DataFrame, words: WordCounts) -> Levels:
+    """The mean count of the words of each level."""
+    level = F.floor(F.log("n") / math.log(LEVEL_BASE) + 1e-9).cast("int") + 1
+    found = {r["level"]: r["mean"] for r in counted.groupBy(level.alias("level")).agg(F.avg("n").alias("mean")).collect()}
+    means = [found.get(i, LEVEL_BASE ** (i - 1)) for i in range(1, max(found, default=0) + 1)]
+    return Levels(np.array([0.0, *means]), words.total, words.distinct)
+
+
+def build_filter(documents: DataFrame, counted: DataFrame) -> DataFrame:
+    """The slices of the filter of all words and bigrams: ``bucket``, ``size`` and ``bits``."""
     buckets = bucket_count(documents.sparkSession)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # 40 bits beside the bucket tell bigrams apart well enough for a filter.
+    def packed(chunks: Iterator[dict[str, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        # 40 bits beside the bucket tell entries apart well enough for a filter.
         chunks = (
             {
                 "gram": c["gram"], "low": (c["gram"] & np.uint64(0xFFFFFFFF)).astype(np.uint32),
                 "high": ((c["gram"] >> np.uint64(32)) & np.uint64(0xFF)).astype(np.uint8), "n": c["n"],
             }
-            for c in _merged(batches, tokens_only=False)
+            for c in chunks
         )
         yield from pack(chunks, buckets, keep_hash=False)
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from packed(_merged(batches, tokens_only=False))
+
+    def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def chunks() -> Iterator[dict[str, np.ndarray]]:
+            for b in batches:
+                gram = single(b.column("token").to_numpy().view(np.uint64))
+                # A count beyond 32 bits goes as several records.
+                full, rest = np.divmod(b.column("n").to_numpy(), 1 << 30)
+                n = np.concatenate([rest, np.full(full.sum(), 1 << 30)])
+                yield {"gram": np.concatenate([gram, np.repeat(gram, full)]), "n": n.astype(np.int32)}
+
+        yield from packed(chunks())
+
     def enter(bucket: int, records: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
         low = records["low"] | (records["high"].astype(np.uint64) << np.uint64(32))
         gram, which = np.unique(low, return_inverse=True)
@@ -228,76 +273,94 @@ def build_filter(documents: DataFrame) -> DataFrame:
             {"bucket": pa.array([bucket], pa.int32()), "size": pa.array([size], pa.int64()), "bits": [np.packbits(bits, bitorder="little").tobytes()]}
         )
 
-    packed = documents.select("text").mapInArrow(count, packed_schema(["low", "high", "n"]))
+    schema = packed_schema(["low", "high", "n"])
+    entries = documents.select("text").mapInArrow(count, schema).union(counted.select("token", "n").mapInArrow(take, schema))
     types = {"low": np.uint32, "high": np.uint8, "n": np.int32}
-    return saved(map_buckets(packed, types, enter, "bucket int, size long, bits binary"), "filter")
+    return saved(map_buckets(entries, types, enter, "bucket int, size long, bits binary"), "filter")
 
 
-def filter_parts(slices: DataFrame, buckets: int) -> Iterator[CountFilter]:
-    """The filter in parts of at most FILTER_BYTES (or one slice, if larger)."""
-    sizes = sorted((r["bucket"], r["size"]) for r in slices.select("bucket", "size").collect())
-    groups: list[list[int]] = [[]]
+def filter_parts(slices: DataFrame) -> list[dict[int, int]]:
+    """Buckets and sizes of the slices in each part of the filter, of at most
+    FILTER_BYTES (or one slice, if larger)."""
+    parts: list[dict[int, int]] = [{}]
     held = 0
-    for bucket, size in sizes:
+    for bucket, size in sorted((r["bucket"], r["size"]) for r in slices.select("bucket", "size").collect()):
         if held and held + size // 8 > FILTER_BYTES:
-            groups.append([])
+            parts.append({})
             held = 0
-        groups[-1].append(bucket)
+        parts[-1][bucket] = size
         held += size // 8
-    known = {b for b, _ in sizes}
-    for i, group in enumerate(groups):
-        start, bits = np.full(buckets, -1, np.int64), np.zeros(buckets, np.int64)
-        if not i:
-            start[[b for b in range(buckets) if b not in known]] = 0  # empty slices: nothing seen
-        inside = set(group)
-        data, at = np.zeros(max(1, sum(size // 8 for b, size in sizes if b in inside)), np.uint8), 0
-        if group:
-            for r in slices.where(F.col("bucket").between(group[0], group[-1])).toLocalIterator():
-                start[r["bucket"]], bits[r["bucket"]] = at, r["size"]
-                data[at : at + len(r["bits"])] = np.frombuffer(r["bits"], np.uint8)
-                at += len(r["bits"])
-        yield CountFilter(data, start, bits)
-
-
-def _class(context: np.ndarray) -> np.ndarray:
-    return np.minimum(2 * np.log2(np.maximum(context, 1)), _CLASSES - 1).astype(np.int64)
-
-
-def _parts(token: np.ndarray, words: WordCounts, part: CountFilter) -> tuple[np.ndarray, ...]:
-    """For each token: is its bigram's slice here, the bigram's count, the count
-    of the word before, and the token's own count and probability."""
-    own = words.of(token)
-    here, pair = part.counts(bigrams(token))
-    context = before(own)
-    context[0] = words.of(_END)[0]
-    context = np.maximum(np.where(context > 0, context, words.typical_rest()), pair)
-    return here, pair, context, own, words.shares(own)
-
-
-def fit_weights(training: DataFrame, words: WordCounts, part: CountFilter) -> np.ndarray:
-    """The weight of a word's own probability, for each class of the word before.
-
-    Fitted on the WEIGHT_DOCUMENTS training documents with the smallest hashes.
+    return parts
+
+
+def read_part(slices: DataFrame, part: dict[int, int], buckets: int) -> CountFilter:
+    start, bits = np.full(buckets, -1, np.int64), np.zeros(buckets, np.int64)
+    data, at = np.zeros(max(1, sum(size // 8 for size in part.values())), np.uint8), 0
+    if part:
+        for r in slices.where(F.col("bucket").between(min(part), max(part))).toLocalIterator():
+            start[r["bucket"]], bits[r["bucket"]] = at, r["size"]
+            data[at : at + len(r["bits"])] = np.frombuffer(r["bits"], np.uint8)
+            at += len(r["bits"])
+    return CountFilter(data, start, bits)
+
+
+@dataclass(frozen=True)
+class Reader:
+    """One part of the filter, and what it holds for the common words."""
+
+    words: WordCounts
+    part: CountFilter
+    common: np.ndarray
+
+    def levels(self, token: np.ndarray, place: np.ndarray, earlier: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Levels of the tokens and of their bigrams, in this part or an earlier one."""
+        own = np.append(self.common, np.uint8(0))[place]
+        rare = np.flatnonzero(place < 0)
+        own[rare] = self.part.levels(single(token[rare]))
+        pair = self.part.levels(bigrams(token))
+        if earlier.null_count:  # the first part
+            return own, pair
+        before_own, before_pair = (np.frombuffer(b"".join(x[k] for x in earlier.to_pylist()), np.uint8) for k in ("own", "pair"))
+        return np.maximum(own, before_own), np.maximum(pair, before_pair)
+
+
+_FOUND = "struct<own: binary, pair: binary>"
+
+
+def _look_up(rows: DataFrame, shared: Broadcast) -> DataFrame:
+    """Keep the levels that this part holds with the texts, in ``found``."""
+
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in pieces(batches):
+            token, first = tokens(b.column("text"))
+            levels = shared.value.levels(token, shared.value.words.places(token), b.column("found"))
+            kept = [pa.array([x[i:j].tobytes() for i, j in zip(first, first[1:])], pa.binary()) for x in levels]
+            found = pa.StructArray.from_arrays(kept, names=["own", "pair"])
+            yield b.set_column(b.schema.get_field_index("found"), "found", found)
+
+    return saved(rows.mapInArrow(look, rows.schema), "levels")
+
+
+def fit_weights(training: DataFrame, shared: Broadcast, by_level: Levels) -> np.ndarray:
+    """The weight of a word's own probability, for each level of the word before.
+
     Each token is scored as if its own occurrence had not been counted.
     """
-    spark = training.sparkSession
-    shared = spark.sparkContext.broadcast((words, part))
 
-    def grade(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((_CLASSES, len(_GRID)))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(len(by_level.means) ** 3, np.int64)
         for b in pieces(batches):
-            here, pair, context, _, share = _parts(tokens(b.column("text"))[0], *shared.value)
-            other = np.where(context > 1, np.maximum(pair - 1, 0) / np.maximum(context - 1, 1), 0)
-            for j, weight in enumerate(_GRID):
-                score = np.log(weight * share + (1 - weight) * other)
-                total[:, j] += np.bincount(_class(context)[here], score[here], _CLASSES)
-        yield pa.RecordBatch.from_pydict({"total": pa.array([total.ravel().tolist()], pa.list_(pa.float64()))})
+            token = tokens(b.column("text"))[0]
+            cell = by_level.cells(*shared.value.levels(token, shared.value.words.places(token), b.column("found")))
+            seen += np.bincount(cell, minlength=len(seen))
+        cell = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(seen[cell])], names=["cell", "n"])
 
-    chosen = training.select("text").orderBy(F.xxhash64("text")).limit(WEIGHT_DOCUMENTS)
-    rows = chosen.mapInArrow(grade, "total array<double>").collect()
-    total = sum((np.array(r["total"]) for r in rows), np.zeros(_CLASSES * len(_GRID)))
-    shared.unpersist()
-    return _GRID[np.argmax(total.reshape(_CLASSES, -1)[:, ::-1], axis=1) * -1 - 1]
+    n = len(by_level.means)
+    rows = training.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    cell, seen = (rows.column(c).to_numpy() for c in ("cell", "n"))
+    total = [np.bincount(cell // n**2, seen * np.log(by_level.probabilities(w, left_out=1)[cell]), n) for w in _GRID]
+    return _GRID[np.argmax(np.array(total)[::-1], axis=0) * -1 - 1]
 
 
 def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
@@ -311,29 +374,34 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
     spark = documents.sparkSession
     counted = count_words(training)
     words, least = common_words(counted)
-    slices = build_filter(training)
+    by_level = word_levels(counted, words)
+    slices = build_filter(training, counted)
     rows = documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
-    weights, out = None, None
-    for part in filter_parts(slices, bucket_count(spark)):
-        if weights is None:
-            weights = fit_weights(training, words, part)
-        scored = saved(_score(rows, words, part, weights), "scores")
-        if out is None:
-            out = scored
-        else:  # equal texts have equal scores
-            more = scored.groupBy("text_key").agg(F.first("score").alias("more"))
-            out = out.join(more, "text_key").withColumn("score", F.col("score") + F.col("more")).drop("more")
+    none = F.lit(None).cast(_FOUND).alias("found")
+    scored = rows.select("*", none)
+    taught = training.select("text", none).orderBy(F.xxhash64("text")).limit(WEIGHT_DOCUMENTS)
+    *others, last = filter_parts(slices)
+
+    def share(part: dict[int, int]) -> Broadcast:
+        held = read_part(slices, part, bucket_count(spark))
+        return spark.sparkContext.broadcast(Reader(words, held, held.levels(single(words.words))))
+
+    for part in others:
+        shared = share(part)
+        scored, taught = _look_up(scored, shared), _look_up(taught, shared)
+        shared.unpersist()
+    shared = share(last)
+    out = saved(_score(scored, shared, by_level, fit_weights(taught, shared, by_level)), "scores")
 
     # Words that aren't common: their exact counts are joined to their texts.
     def uncommon(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in pieces(batches):
             token, first = tokens(b.column("text"))
-            at = np.flatnonzero(shared.value.of(token) == 0)
+            at = np.flatnonzero(shared.value.words.places(token) < 0)
             row = np.searchsorted(first, at, side="right") - 1
             yield pa.RecordBatch.from_arrays([b.column("text_key").take(pa.array(row)), pa.array(signed(token[at]))], names=["text_key", "token"])
 
     if len(words.words) < words.distinct:
-        shared = spark.sparkContext.broadcast(words)
         distinct = rows.select("text_key", "text")
         rare = counted.where(F.floor(4 * F.log2("n")) < least)
         found = distinct.mapInArrow(uncommon, "text_key long, token long").join(rare, "token")
@@ -346,25 +414,24 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
     return out.select("doc_id", "text_key", "n_tokens", "n_known", F.lit(words.total).cast("long").alias("train_tokens"), "base_score", "score")
 
 
-def _score(rows: DataFrame, words: WordCounts, part: CountFilter, weights: np.ndarray) -> DataFrame:
-    """Scores of the bigrams in one part of the filter, and what common words
-    add to the other columns."""
-    shared = rows.sparkSession.sparkContext.broadcast((words, part))
-    floor = math.log10(words.total + words.distinct + 1)
+def _score(rows: DataFrame, shared: Broadcast, by_level: Levels, weights: np.ndarray) -> DataFrame:
+    """Scores of the texts, and what common words add to the other columns."""
+    floor = math.log10(by_level.total + by_level.distinct + 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        logs = np.log10(by_level.probabilities(weights))
+        counts = np.append(shared.value.words.counts, 0)
         for b in pieces(batches):
             token, first = tokens(b.column("text"))
-            here, pair, context, own, share = _parts(token, *shared.value)
-            weight = weights[_class(context)]
-            logs = np.where(here, np.log10(weight * share + (1 - weight) * pair / context), 0)
+            place = shared.value.words.places(token)
+            cell = by_level.cells(*shared.value.levels(token, place, b.column("found")))
             length = np.diff(first)
             yield pa.RecordBatch.from_arrays(
                 [
                     b.column("doc_id"), b.column("text_key"), pa.array(length),
-                    pa.array(np.add.reduceat((own > 0).astype(np.int64), first[:-1])),
-                    pa.array(np.add.reduceat(np.log10(own + 1), first[:-1]) - length * floor),
-                    pa.array(np.add.reduceat(logs, first[:-1])),
+                    pa.array(np.add.reduceat((place >= 0).astype(np.int64), first[:-1])),
+                    pa.array(np.add.reduceat(np.log10(counts[place] + 1), first[:-1]) - length * floor),
+                    pa.array(np.add.reduceat(logs[cell], first[:-1])),
                 ],
                 names=["doc_id", "text_key", "n_tokens", "n_known", "base_score", "score"],
             )

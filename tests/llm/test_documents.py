@@ -125,6 +125,18 @@ def test_language_model_base_scores_are_exact(corpus):
     assert ordered((*r[:3], round(r[3], 6)) for r in got) == ordered(want)
 
 
+def test_memory_bounds_do_not_change_scores(corpus, monkeypatch):
+    def scores():
+        rows = language_model.score_texts(corpus, corpus.where("doc_id < 300")).collect()
+        return ordered((r.doc_id, r.text_key, r.n_known, round(r.base_score, 6), round(r.score, 6)) for r in rows)
+
+    want = scores()
+    monkeypatch.setattr(language_model, "COMMON_WORDS", 20)
+    assert scores() == want
+    monkeypatch.setattr(language_model, "FILTER_BYTES", 12_000)
+    assert scores() == want
+
+
 def test_pieces_hold_the_tokenizer_ids_and_fill_sequences(corpus):
     from tokenizers import Tokenizer
 
