@@ -292,14 +292,9 @@ def _sets_of(documents: DataFrame, described: DataFrame, keys: DataFrame) -> Dat
     return saved(texts.mapInArrow(build, "key long, set binary").groupBy("key").agg(F.first("set").alias("set")), "sets")
 
 
-def similar_documents(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``text_key``, ``n_shingles`` and ``component_id``: the
-    smallest doc_id that links lead to, itself included.
-
-    A row for each row of ``documents``, whose other columns are not read.
-    Documents without words link with nothing.  A null doc_id takes part, but
-    is no smallest id unless a group has no other.
-    """
+def _linked_sets(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A row for each document (doc_id, text_key, n_shingles, set_key), and the
+    ``root`` of each set_key that links with another."""
     described, prefixes = _documents_and_prefixes(documents, shingle_frequencies(documents))
     described = saved(described, "shingle-counts")
     types = {"shingle": np.uint64, "set_key": np.int64, "size": np.int32, "matches": np.int8}
@@ -323,10 +318,20 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     dealt = dealt.select("lead", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "member")
     dealt = dealt.join(sets.withColumnRenamed("key", "member"), "member").repartition("lead", "i", "j")
     in_blocks = dealt.sortWithinPartitions("lead", "i", "j").mapInArrow(_compare_blocks, "a long, b long")
-    roots = connected_components(links.union(in_blocks))
+    return described, connected_components(links.union(in_blocks)).withColumnRenamed("node", "set_key")
+
 
+def similar_documents(documents: DataFrame) -> DataFrame:
+    """``doc_id``, ``text_key``, ``n_shingles`` and ``component_id``: the
+    smallest doc_id that links lead to, itself included.
+
+    A row for each row of ``documents``, whose other columns are not read.
+    Documents without words link with nothing.  A null doc_id takes part, but
+    is no smallest id unless a group has no other.
+    """
+    described, roots = _linked_sets(documents)
     smallest = described.groupBy("set_key").agg(F.min("doc_id").alias("least"))
-    smallest = smallest.join(roots.withColumnRenamed("node", "set_key"), "set_key", "left")
+    smallest = smallest.join(roots, "set_key", "left")
     smallest = smallest.withColumn("root", F.coalesce("root", "set_key"))
     of_root = smallest.groupBy("root").agg(F.min("least").alias("component_id"))
     component = smallest.join(of_root, "root").select("set_key", "component_id")
@@ -338,15 +343,20 @@ def similar_documents(documents: DataFrame) -> DataFrame:
 
 def drop_similar_documents(documents: DataFrame) -> DataFrame:
     """One document of each group of similar ones, that of the smallest id;
-    all columns are unchanged.  Of rows with equal id and text, one stays;
-    documents without words link with nothing and stay."""
-    groups = similar_documents(documents).where("n_shingles = 0 or doc_id <=> component_id")
-    kept = groups.groupBy("component_id").agg(F.min(F.struct("doc_id", "text_key")).alias("of")).select("of")
-    rows = documents.select(
+    all columns are unchanged.  Groups are told apart by their texts, as ids may
+    be null or repeated.  Documents without words link with nothing and all stay."""
+    described, roots = _linked_sets(documents)
+    id_order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
+    first = described.where("n_shingles > 0").groupBy("set_key").agg(F.min(id_order).alias("first"))
+    first = first.join(roots, "set_key", "left").groupBy(F.coalesce("root", "set_key").alias("root")).agg(F.min("first").alias("first"))
+    kept = first.select(F.struct("first.doc_id", "first.text_key").alias("of"))
+    has_words = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    rows = documents.where(has_words).select(
         F.struct("*").alias("row"),
         F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key")).alias("id"),
     )
-    return rows.join(kept, F.col("id").eqNullSafe(F.col("of"))).dropDuplicates(["of"]).select("row.*")
+    one = rows.join(kept, F.col("id").eqNullSafe(F.col("of"))).dropDuplicates(["of"]).select("row.*")
+    return one.union(documents.where(~has_words))
 
 
 def jaccard_join(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -70,6 +70,14 @@ def test_similar_documents_match_all_pairs(corpus):
     assert kept.where("doc_id between 200 and 399").count() == 1
 
 
+def test_different_texts_stay_whatever_their_ids(spark):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(30))
+    stay = [(None, text("a")), (None, text("b")), (7, text("c")), (7, text("d")), (None, ""), (None, ""), (8, None), (8, " \n")]
+    copies = [(None, text("a")), (9, text("c")), (None, text("d") + " more")]
+    kept = jaccard.drop_similar_documents(spark.createDataFrame(stay + copies, "doc_id long, text string"))
+    assert ordered(map(tuple, kept.collect())) == ordered(stay)
+
+
 def test_crowds_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(jaccard, "BLOCK", 8)
     base = [f"b{i}" for i in range(100)]
