@@ -35,8 +35,6 @@ BITS_PER_LEVEL = 12
 PROBES = 6
 #: Each level stands for counts so many times greater.
 LEVEL_BASE = 1.5
-#: Training documents the weights are fitted on.
-WEIGHT_DOCUMENTS = 2_000
 _GRID = np.linspace(0.02, 0.98, 25)
 #: The token after each text's last word, which also stands before its first.
 _END = mix(np.array([0xE0D], np.uint64))
@@ -344,7 +342,8 @@ def _look_up(rows: DataFrame, shared: Broadcast) -> DataFrame:
 def fit_weights(training: DataFrame, shared: Broadcast, by_level: Levels) -> np.ndarray:
     """The weight of a word's own probability, for each level of the word before.
 
-    Each token is scored as if its own occurrence had not been counted.
+    Fitted on all training texts, of which each task returns only how many tokens
+    fall into each cell.  Each token is scored as if its own occurrence had not been counted.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -379,7 +378,7 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
     rows = documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
     none = F.lit(None).cast(_FOUND).alias("found")
     scored = rows.select("*", none)
-    taught = training.select("text", none).orderBy(F.xxhash64("text")).limit(WEIGHT_DOCUMENTS)
+    taught = training.select("text", none)
     *others, last = filter_parts(slices)
 
     def share(part: dict[int, int]) -> Broadcast:

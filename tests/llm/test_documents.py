@@ -145,6 +145,13 @@ def test_memory_bounds_do_not_change_scores(corpus, monkeypatch):
     assert scores() == want
 
 
+def test_copies_of_one_text_do_not_set_the_weights_of_others(spark):
+    texts = ["red green blue"] * 3000 + ["one two three"] * 30
+    train = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    score = language_model.score_texts(train.where("doc_id = 3000"), train).first().score
+    assert score == pytest.approx(math.log10(30 / 3030), abs=0.3)  # only the first word is in doubt
+
+
 def test_pieces_hold_the_tokenizer_ids_and_fill_sequences(corpus):
     from tokenizers import Tokenizer
 
