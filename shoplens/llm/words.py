@@ -143,10 +143,10 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[at[0] : at[-1]], at - at[0]
 
 
-def split_words(texts: pa.Array) -> Words:
-    """Find the words of all texts."""
+def split_words(texts: pa.Array, gaps: np.ndarray = _SPACE) -> Words:
+    """Find the words of all texts; ``gaps`` tells for each byte whether it parts words."""
     data, offsets = text_bytes(texts)
-    inside = ~_SPACE[data]
+    inside = ~gaps[data]
     opens = inside.copy()
     opens[1:] &= ~inside[:-1]
     closes = inside.copy()
