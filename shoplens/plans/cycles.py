@@ -181,7 +181,7 @@ def stored_tables(spark: SparkSession, lake: Lake) -> DataFrame:
     tables |= {name: read_mart(spark, lake, name) for name in MARTS}
     counts = [df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count")) for name, df in tables.items()]
     kinds = spark.createDataFrame([(k,) for k in APP_LOG_KINDS], "kind string")
-    logs = read_or_none(spark, intake.app_log_path(lake))
+    logs = read_or_none(spark, intake.app_log_path(lake), "kind string, outcome string")
     parsed = kinds.withColumn("outcome", F.lit(None).cast("string")) if logs is None else kinds.join(
         logs.where(F.col("outcome") == intake.PARSED).select("kind", "outcome"), "kind", "left"
     )

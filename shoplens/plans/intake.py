@@ -5,16 +5,16 @@ Each intake writes one dataset partitioned by ``outcome`` (``parsed`` or
 quarantine, and readers prune to the partition they need.  Parsed rows drop
 the raw text; rejected rows keep it with their ``reason``.
 
-The staged behaviour table holds the events of both sources, partitioned by source,
-batch, outcome and UTC day, so that reports read only the days they need.
+The staged behaviour table takes the events of both sources.  Each batch is written in
+files of about FILE_ROWS rows that hold neighbouring UTC days, so their number follows
+the volume, and reports open only the files with the days they need.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions import as_utc, utc_date
@@ -48,10 +48,10 @@ def purchase_intake(messages: DataFrame) -> DataFrame:
     return classified.withColumn("body", keep_raw).withColumn("outcome", _outcome())
 
 
-def app_log_intake(lines: DataFrame) -> DataFrame:
-    """All three application log kinds in one dataset with a ``kind`` column."""
+def app_log_intake(lines: DataFrame, kinds: tuple[str, ...] = log_lines.APP_LOG_KINDS) -> DataFrame:
+    """The application logs of these kinds in one dataset with a ``kind`` column."""
     parts = []
-    for kind in log_lines.APP_LOG_KINDS:
+    for kind in kinds:
         classified = log_lines.classify_app_log_lines(lines, kind)
         parts.append(classified.withColumn("kind", F.lit(kind)))
     merged = parts[0]
@@ -62,34 +62,19 @@ def app_log_intake(lines: DataFrame) -> DataFrame:
 
 
 def write_intake(df: DataFrame, path: str, partitions: tuple[str, ...] = ("outcome",)) -> None:
-    """Append ``df``.  Where nothing has been written yet, an empty file keeps
-    the columns, so that an empty intake reads as an empty table."""
     df.write.mode("append").partitionBy(*partitions).parquet(path)
-    try:
-        df.sparkSession.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-        folder = "/".join([path, *(f"{p}=none" for p in partitions)])
-        df.drop(*partitions).limit(0).write.parquet(folder)
 
 
-def read_partition(spark: SparkSession, path: str, **partition: str) -> DataFrame:
-    df = spark.read.parquet(path)
+def read_partition(path: str, written: DataFrame, **partition: str) -> DataFrame:
+    """The stored rows of an intake.  ``written`` is what was stored there, for its
+    columns, as a folder without rows tells none."""
+    df = written.sparkSession.read.schema(written.schema).parquet(path)
     for key, value in partition.items():
         df = df.where(F.col(key) == F.lit(value))
     return df
 
 
 # Paths of the intake datasets inside a lake.
-def behavior_file_path(lake: Lake) -> str:
-    return lake.staging("behavior_file_intake")
-
-
-def behavior_webhook_path(lake: Lake) -> str:
-    return lake.staging("behavior_webhook_intake")
-
-
 def purchase_path(lake: Lake) -> str:
     return lake.staging("purchase_intake")
 
@@ -100,10 +85,12 @@ def app_log_path(lake: Lake) -> str:
 
 #: Where behaviour events come from.
 EVENT_SOURCES = ("file", "webhook")
+#: Rows in a file of the staged behaviour table, about 50 MB.
+FILE_ROWS = 4_000_000
 
 BEHAVIOR_LOG_SCHEMA = (
     "user_author_id bigint, action string, button_product_id bigint, date timestamp, "
-    "source string, batch bigint, outcome string, day date"
+    "source string, batch bigint, outcome string, first_day date, last_day date"
 )
 
 
@@ -111,24 +98,57 @@ def behavior_log_path(lake: Lake) -> str:
     return lake.staging("behavior_log")
 
 
-def write_behavior_log(rows: DataFrame, source: str, lake: Lake, batch_id: int) -> None:
-    """Add one batch of an intake to the staged behaviour table, by UTC day;
-    the same ``batch_id`` again replaces the batch."""
-    root = f"{behavior_log_path(lake)}/source={source}"
-    overwrite_batch(rows.withColumn("day", utc_date("date")), root, batch_id, ("outcome", "day"))
+def _behavior_source_path(lake: Lake, source: str) -> str:
+    return f"{behavior_log_path(lake)}/source={source}"
+
+
+def day_spans(rows: DataFrame, file_rows: int) -> DataFrame:
+    """``first_day`` and ``last_day`` of the span that each outcome and ``day`` of
+    ``rows`` belongs to, and in how many ``files`` the span goes.  Days share a span up
+    to ``file_rows``; a day with more has several files."""
+    days = rows.groupBy("outcome", "day").agg(F.count(F.lit(1)).alias("n"))
+    upto = F.sum("n").over(Window.partitionBy("outcome").orderBy("day"))
+    days = days.withColumn("span", F.floor((upto - 1) / file_rows))
+    span = Window.partitionBy("outcome", "span")
+    return days.select(
+        "outcome",
+        "day",
+        F.min("day").over(span).alias("first_day"),
+        F.max("day").over(span).alias("last_day"),
+        F.ceil(F.sum("n").over(span) / file_rows).alias("files"),
+    )
+
+
+def write_behavior_log(rows: DataFrame, source: str, lake: Lake, batch_id: int, file_rows: int = FILE_ROWS) -> None:
+    """Add one batch of an intake to the staged behaviour table; the same
+    ``batch_id`` again replaces the batch."""
+    day = F.when(F.col("outcome") == PARSED, utc_date("date"))
+    rows = rows.withColumn("day", day).persist()  # parsed once, for the counts and the files
+    # One row for each calendar day at most, so every task can hold them all.
+    spans = F.broadcast(day_spans(rows, file_rows).withColumnsRenamed({"outcome": "_outcome", "day": "_day"}))
+    placed = rows.join(spans, (F.col("outcome") == F.col("_outcome")) & F.col("day").eqNullSafe(F.col("_day")))
+    part = F.pmod(F.xxhash64(*rows.columns), F.col("files"))
+    placed = placed.repartition("outcome", "first_day", part).drop("day", "_day", "_outcome", "files")
+    overwrite_batch(placed, _behavior_source_path(lake, source), batch_id, ("outcome", "first_day", "last_day"))
+    rows.unpersist()
+
+
+def read_behavior_source(source: str, lake: Lake, written: DataFrame, outcome: str = PARSED) -> DataFrame:
+    """What one source brought to the staged behaviour table, with all columns of its intake."""
+    return read_partition(_behavior_source_path(lake, source), written, outcome=outcome)
 
 
 def read_behavior_log(
     spark: SparkSession, lake: Lake, since: datetime | None = None, until: datetime | None = None
 ) -> DataFrame:
     """The staged behaviour table, with the ``batch`` that brought each event.
-    ``since`` and ``until`` limit the days that are read, not the rows."""
+    ``since`` and ``until`` limit the files that are read, not the rows."""
     log = read_or_none(spark, behavior_log_path(lake), BEHAVIOR_LOG_SCHEMA)
     if log is None:
         return spark.createDataFrame([], BEHAVIOR_LOG_SCHEMA).select(*STAGED_BEHAVIOR_COLUMNS, "batch")
     log = log.where(F.col("outcome") == PARSED)
     if since is not None:
-        log = log.where(F.col("day") >= F.lit(as_utc(since).date()))
+        log = log.where(F.col("last_day") >= F.lit(as_utc(since).date()))
     if until is not None:
-        log = log.where(F.col("day") <= F.lit(as_utc(until).date()))
+        log = log.where(F.col("first_day") <= F.lit(as_utc(until).date()))
     return log.select(*STAGED_BEHAVIOR_COLUMNS, "batch")

@@ -453,47 +453,39 @@ def order_feed_export(spark: SparkSession, tables_dir: str, lake: Lake | None =
 # ---------------------------------------------------------------- intake
 
 
-def _behavior_file_intake(spark: SparkSession, tables_dir: str, lake: Lake) -> str:
-    path = intake.behavior_file_path(lake)
-    intake.write_intake(intake.behavior_file_intake(Tables(spark, tables_dir)("behavior_lines")), path)
-    return path
-
-
-def _behavior_webhook_intake(spark: SparkSession, tables_dir: str, lake: Lake) -> str:
-    path = intake.behavior_webhook_path(lake)
-    messages = Tables(spark, tables_dir)("behavior_messages")
-    intake.write_intake(intake.behavior_webhook_intake(messages), path)
-    return path
+def _stage_behavior_source(rows: DataFrame, source: str, lake: Lake, outcome: str) -> DataFrame:
+    """Load one source into the staged behaviour table, in place of an earlier load."""
+    intake.write_behavior_log(rows, source, lake, 0)
+    return intake.read_behavior_source(source, lake, rows, outcome)
 
 
 def ingest_behavior_log_files(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Typed UI-action rows; malformed lines land in the quarantine partition."""
+    """Typed UI-action rows, loaded into the staged behaviour table; malformed lines
+    land in its quarantine partition."""
+    rows = intake.behavior_file_intake(Tables(spark, tables_dir)("behavior_lines"))
     lake = lake or Lake.fresh(spark, "behavior_log_files")
-    path = _behavior_file_intake(spark, tables_dir, lake)
-    return intake.read_partition(spark, path, outcome=intake.PARSED).select(log_lines.BEHAVIOR_COLUMNS)
+    return _stage_behavior_source(rows, "file", lake, intake.PARSED).select(log_lines.BEHAVIOR_COLUMNS)
 
 
 def behavior_log_rejects(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
     """UI-action log lines that did not parse, with the reason."""
+    rows = intake.behavior_file_intake(Tables(spark, tables_dir)("behavior_lines"))
     lake = lake or Lake.fresh(spark, "behavior_log_files")
-    path = _behavior_file_intake(spark, tables_dir, lake)
-    return intake.read_partition(spark, path, outcome=intake.REJECTED).select(log_lines.REJECT_COLUMNS)
+    return _stage_behavior_source(rows, "file", lake, intake.REJECTED).select(log_lines.REJECT_COLUMNS)
 
 
 def ingest_behavior_webhook(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Typed behaviour rows from valid webhook posts."""
+    """Typed behaviour rows from valid webhook posts, loaded into the staged behaviour table."""
+    rows = intake.behavior_webhook_intake(Tables(spark, tables_dir)("behavior_messages"))
     lake = lake or Lake.fresh(spark, "behavior_webhook")
-    path = _behavior_webhook_intake(spark, tables_dir, lake)
-    return intake.read_partition(spark, path, outcome=intake.PARSED).select(webhook.WEBHOOK_COLUMNS)
+    return _stage_behavior_source(rows, "webhook", lake, intake.PARSED).select(webhook.WEBHOOK_COLUMNS)
 
 
 def behavior_webhook_rejects(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
     """Webhook posts that cannot become behaviour rows, with the reason."""
+    rows = intake.behavior_webhook_intake(Tables(spark, tables_dir)("behavior_messages"))
     lake = lake or Lake.fresh(spark, "behavior_webhook")
-    path = _behavior_webhook_intake(spark, tables_dir, lake)
-    return intake.read_partition(spark, path, outcome=intake.REJECTED).select(
-        webhook.WEBHOOK_REJECT_COLUMNS
-    )
+    return _stage_behavior_source(rows, "webhook", lake, intake.REJECTED).select(webhook.WEBHOOK_REJECT_COLUMNS)
 
 
 def stage_behavior_log_job(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
@@ -506,18 +498,18 @@ def stage_behavior_log_job(spark: SparkSession, tables_dir: str, lake: Lake | No
     return intake.read_behavior_log(spark, lake).drop("batch")
 
 
-def _app_log_intake(spark: SparkSession, tables_dir: str, lake: Lake) -> str:
-    path = intake.app_log_path(lake)
-    rows = intake.app_log_intake(Tables(spark, tables_dir)("app_log_lines"))
-    intake.write_intake(rows, path, ("kind", "outcome"))
-    return path
+def _load_app_logs(
+    spark: SparkSession, tables_dir: str, lake: Lake, outcome: str, kinds: tuple[str, ...] = log_lines.APP_LOG_KINDS
+) -> DataFrame:
+    rows = intake.app_log_intake(Tables(spark, tables_dir)("app_log_lines"), kinds)
+    intake.write_intake(rows, intake.app_log_path(lake), ("kind", "outcome"))
+    return intake.read_partition(intake.app_log_path(lake), rows, outcome=outcome)
 
 
 def _ingest_app_log(spark: SparkSession, tables_dir: str, kind: str, lake: Lake | None) -> DataFrame:
     lake = lake or Lake.fresh(spark, f"{kind}_log_files")
-    path = _app_log_intake(spark, tables_dir, lake)
-    rows = intake.read_partition(spark, path, kind=kind, outcome=intake.PARSED)
-    return rows.select(log_lines.APP_LOG_COLUMNS[kind])
+    rows = _load_app_logs(spark, tables_dir, lake, intake.PARSED, (kind,))
+    return rows.where(rows.kind == kind).select(log_lines.APP_LOG_COLUMNS[kind])
 
 
 def ingest_audit_log_files(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
@@ -541,34 +533,27 @@ def ingest_debug_log_files(spark: SparkSession, tables_dir: str, lake: Lake | No
     return _ingest_app_log(spark, tables_dir, "debug", lake)
 
 
-def _purchase_intake(spark: SparkSession, tables_dir: str, lake: Lake) -> str:
-    path = intake.purchase_path(lake)
-    intake.write_intake(intake.purchase_intake(Tables(spark, tables_dir)("purchase_messages")), path)
-    return path
+def _load_purchases(spark: SparkSession, tables_dir: str, lake: Lake, outcome: str) -> DataFrame:
+    rows = intake.purchase_intake(Tables(spark, tables_dir)("purchase_messages"))
+    intake.write_intake(rows, intake.purchase_path(lake))
+    return intake.read_partition(intake.purchase_path(lake), rows, outcome=outcome)
 
 
 def ingest_purchase_queue(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
     """Typed purchases from valid purchase-queue messages."""
     lake = lake or Lake.fresh(spark, "purchase_queue")
-    path = _purchase_intake(spark, tables_dir, lake)
-    return intake.read_partition(spark, path, outcome=intake.PARSED).select(
-        purchase_queue.PURCHASE_COLUMNS
-    )
+    return _load_purchases(spark, tables_dir, lake, intake.PARSED).select(purchase_queue.PURCHASE_COLUMNS)
 
 
 def purchase_queue_rejects(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
     """Purchase messages the reward rule cannot use, with the reason."""
     lake = lake or Lake.fresh(spark, "purchase_queue")
-    path = _purchase_intake(spark, tables_dir, lake)
-    return intake.read_partition(spark, path, outcome=intake.REJECTED).select(
-        purchase_queue.PURCHASE_REJECT_COLUMNS
-    )
+    return _load_purchases(spark, tables_dir, lake, intake.REJECTED).select(purchase_queue.PURCHASE_REJECT_COLUMNS)
 
 
 def app_log_rejects(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
     """Audit, failure and debug lines that did not parse: kind, file_name,
     line_no, the line as stored and the reason."""
     lake = lake or Lake.fresh(spark, "app_log_files")
-    path = _app_log_intake(spark, tables_dir, lake)
-    rows = intake.read_partition(spark, path, outcome=intake.REJECTED)
+    rows = _load_app_logs(spark, tables_dir, lake, intake.REJECTED)
     return rows.select("kind", "file_name", "line_no", "line", "reason")

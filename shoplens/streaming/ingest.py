@@ -1,10 +1,11 @@
 """Streaming intake: log files, webhook posts and purchase queues.
 
-Each stream classifies rows exactly as the batch intake does and appends them
-through Spark's file sink, partitioned by ``outcome`` (and ``kind`` for the
-application logs).  The sink's commit log makes every micro-batch land exactly
-once across restarts, and batch readers of the sink folder see only committed
-files.  File sources remember which files they have read, so a restarted
+Each stream classifies rows exactly as the batch intake does.  Behaviour events go
+to the staged behaviour table, in folders named by source and batch, which a
+replayed batch replaces.  The others are appended through Spark's file sink,
+partitioned by ``outcome`` (and ``kind`` for the application logs); its commit log
+makes every micro-batch land exactly once across restarts, and batch readers of the
+sink folder see only committed files.  File sources remember which files they have read, so a restarted
 stream skips loaded files and a file redelivered under a new name loads again.
 """
 
@@ -27,26 +28,6 @@ def _file_sink(rows: DataFrame, path: str, checkpoint: str, partitions: tuple[st
     )
 
 
-def behavior_file_intake_stream(lines: DataFrame, lake: Lake) -> DataStreamWriter:
-    """``lines``: streaming (file_name, line_no, line) rows of UI-action logs."""
-    return _file_sink(
-        intake.behavior_file_intake(lines),
-        intake.behavior_file_path(lake),
-        lake.checkpoint("behavior_file_intake"),
-        ("outcome",),
-    )
-
-
-def behavior_webhook_intake_stream(messages: DataFrame, lake: Lake) -> DataStreamWriter:
-    """``messages``: streaming (received_at, body) webhook posts."""
-    return _file_sink(
-        intake.behavior_webhook_intake(messages),
-        intake.behavior_webhook_path(lake),
-        lake.checkpoint("behavior_webhook_intake"),
-        ("outcome",),
-    )
-
-
 def behavior_log_stream(rows: DataFrame, source: str, lake: Lake) -> DataStreamWriter:
     """Add the streaming intake ``rows`` of one source to the staged behaviour
     table.  Each source has its own checkpoint and its own folders there."""

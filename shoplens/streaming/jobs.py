@@ -50,11 +50,12 @@ def behavior_log_file_stream(
     """Load UI-action log lines as they land, a bounded number of files per batch."""
     lake = lake or Lake.fresh(spark, "behavior_file_stream")
     t = Tables(spark, tables_dir)
-    _run_twice(
-        lambda: ingest.behavior_file_intake_stream(t.stream("behavior_lines", max_files_per_trigger), lake)
-    )
-    rows = intake.read_partition(spark, intake.behavior_file_path(lake), outcome=intake.PARSED)
-    return rows.select(log_lines.BEHAVIOR_COLUMNS)
+
+    def rows():
+        return intake.behavior_file_intake(t.stream("behavior_lines", max_files_per_trigger))
+
+    _run_twice(lambda: ingest.behavior_log_stream(rows(), "file", lake))
+    return intake.read_behavior_source("file", lake, rows()).select(log_lines.BEHAVIOR_COLUMNS)
 
 
 def app_log_file_stream(
@@ -64,7 +65,7 @@ def app_log_file_stream(
     lake = lake or Lake.fresh(spark, "app_log_stream")
     t = Tables(spark, tables_dir)
     _run_twice(lambda: ingest.app_log_intake_stream(t.stream("app_log_lines", max_files_per_trigger), lake))
-    loaded = spark.read.parquet(intake.app_log_path(lake))
+    loaded = spark.read.schema("kind string, outcome string").parquet(intake.app_log_path(lake))
     return loaded.groupBy("kind", "outcome").agg(F.count(F.lit(1)).alias("rows"))
 
 
@@ -72,9 +73,11 @@ def behavior_webhook_stream(spark: SparkSession, tables_dir: str, lake: Lake | N
     """Ingest webhook posts continuously into the staged behaviour table."""
     lake = lake or Lake.fresh(spark, "webhook_stream")
     t = Tables(spark, tables_dir)
-    _run_twice(lambda: ingest.behavior_webhook_intake_stream(t.stream("behavior_messages"), lake))
-    rows = intake.read_partition(spark, intake.behavior_webhook_path(lake), outcome=intake.PARSED)
-    return rows.select(webhook.WEBHOOK_COLUMNS)
+    _run_twice(
+        lambda: ingest.behavior_log_stream(intake.behavior_webhook_intake(t.stream("behavior_messages")), "webhook", lake)
+    )
+    written = intake.behavior_webhook_intake(t("behavior_messages"))
+    return intake.read_behavior_source("webhook", lake, written).select(webhook.WEBHOOK_COLUMNS)
 
 
 def behavior_union_stream(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
@@ -93,7 +96,8 @@ def purchase_queue_stream(spark: SparkSession, tables_dir: str, lake: Lake | Non
     lake = lake or Lake.fresh(spark, "purchase_stream")
     t = Tables(spark, tables_dir)
     _run_twice(lambda: ingest.purchase_intake_stream(t.stream("purchase_messages"), lake))
-    rows = intake.read_partition(spark, intake.purchase_path(lake), outcome=intake.PARSED)
+    written = intake.purchase_intake(t("purchase_messages"))
+    rows = intake.read_partition(intake.purchase_path(lake), written, outcome=intake.PARSED)
     return rows.select(purchase_queue.PURCHASE_COLUMNS)
 
 

@@ -78,9 +78,7 @@ def view_purchase_stream(
         spark = batch.sparkSession
         overwrite_batch(batch, events_root, batch_id)
         new = spark.read.parquet(batch_folder(events_root, batch_id))
-        low, high = new.agg(F.min("micros"), F.max("micros")).first()
-        if low is None:
-            return
+        low, high = new.agg(F.coalesce(F.min("micros"), F.lit(0)), F.coalesce(F.max("micros"), F.lit(0))).first()
         near = F.col("micros").between(low - lookback, high + lookback)
         stored = spark.read.parquet(events_root).where(near)
         orders_so_far = stored.where(~F.col("is_view") & (F.col("batch") <= batch_id))

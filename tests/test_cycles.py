@@ -3,8 +3,12 @@
 All rows are made up for the tests.
 """
 
+from datetime import datetime
+
 import pytest
+from pyspark.sql import functions as F
 
+from shoplens.functions import utc_date
 from shoplens.operators import conversion, dimensions, marts, rewards
 from shoplens.plans import cycles, dashboard, intake, jobs, replication
 from shoplens.sources import log_lines, webhook
@@ -130,13 +134,33 @@ def test_a_report_over_a_lake_reads_only_the_days_it_needs(spark, data_root, lak
     jobs.stage_behavior_log_job(spark, folder, lake)
     staged, parsed = (jobs.most_viewed_all_time(spark, folder, lake=place).collect() for place in (lake, None))
     assert staged == parsed and staged
+    lines = Tables(spark, folder)("behavior_lines")
+    intake.write_behavior_log(intake.behavior_file_intake(lines), "file", lake, 0, file_rows=200)
     day = intake.read_behavior_log(spark, lake).agg({"date": "max"}).first()[0]
     near, whole = intake.read_behavior_log(spark, lake, day, day), intake.read_behavior_log(spark, lake)
-    assert 0 < len(near.inputFiles()) and near.count() < whole.count()
+    assert 0 < near.where("source = 'file'").count() < whole.where("source = 'file'").count()
     staged, parsed = (jobs.most_viewed_trailing_hour(spark, folder, day, lake=place).collect() for place in (lake, None))
     assert staged == parsed and staged
 
 
+def test_staged_files_follow_the_volume_not_the_days(spark, lake):
+    # Ten quiet days, one with most of the rows, and rejected lines.
+    lines = [("b/1.txt", i, _line(i, 5, f"2024-03-{1 + i % 10:02d} 10:00:00")) for i in range(30)]
+    lines += [("b/1.txt", i, _line(i, 5, f"2024-03-15 10:00:{i % 60:02d}")) for i in range(30, 330)]
+    lines += [("b/1.txt", i, f"made-up broken line {i}") for i in range(330, 350)]
+    rows = intake.behavior_file_intake(spark.createDataFrame(lines, "file_name string, line_no bigint, line string"))
+    intake.write_behavior_log(rows.repartition(8), "file", lake, 0, file_rows=100)
+    files = lambda: intake.read_behavior_source("file", lake, rows).groupBy(F.input_file_name()).count().collect()
+    assert sorted(r[1] for r in files()) == [30, 300]
+    spans = intake.day_spans(rows.withColumn("day", utc_date("date")), 100).where("outcome = 'parsed'")
+    assert {(r.first_day.day, r.last_day.day, r.files) for r in spans.collect()} == {(1, 10, 1), (15, 15, 3)}
+    assert intake.read_behavior_source("file", lake, rows, intake.REJECTED).count() == 20
+    early = intake.read_behavior_log(spark, lake, until=datetime(2024, 3, 2))
+    assert early.count() == 30  # the file with the quiet days, and no other
+    intake.write_behavior_log(rows, "file", lake, 0)
+    assert [r[1] for r in files()] == [330]
+
+
 def test_a_load_that_died_is_unseen_and_replaced(spark, lake):
     source = shops(spark, [(1, 1, "a"), (2, 2, "b"), (3, 3, "c")])
     replication.replicate(spark, source.where("id = 1"), "shop_data", lake)

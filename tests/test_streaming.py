@@ -54,14 +54,14 @@ def test_log_file_stream_loads_each_file_once(spark, tmp_path, lake):
 
     def writer():
         lines = log_lines.read_log_files(spark, str(logs), stream=True, maxFilesPerTrigger=1)
-        return ingest.behavior_file_intake_stream(lines, lake)
+        return ingest.behavior_log_stream(intake.behavior_file_intake(lines), "file", lake)
 
     run_available(writer())
     (logs / "log_5.txt").write_text("9,click,2,P,form,T,2024-03-20 10:02:00\n")
     (logs / "log_6.txt").write_text("8,hover,0,P,form,T,2024-03-20 10:01:00\n")  # log_2 delivered again
     run_available(writer())
     run_available(writer())
-    stored = spark.read.parquet(intake.behavior_file_path(lake))
+    stored = spark.read.parquet(intake.behavior_log_path(lake))
     keys = collect(stored, "file_name", "line_no", "outcome")
     assert keys == [
         ("behavior/log_0.txt", 1, "parsed"),

@@ -19,8 +19,9 @@ def test_ids_with_a_line_end_and_dates_out_of_range_are_null(spark):
 def test_an_empty_intake_reads_as_an_empty_table(spark, tmp_path):
     lines = spark.createDataFrame([], table_schema("app_log_lines"))
     path = str(tmp_path / "intake")
-    intake.write_intake(intake.app_log_intake(lines), path)
-    assert intake.read_partition(spark, path, outcome=intake.PARSED).count() == 0
+    rows = intake.app_log_intake(lines)
+    intake.write_intake(rows, path)
+    assert intake.read_partition(path, rows, outcome=intake.PARSED).count() == 0
 
 
 def test_streams_read_single_files_and_folders(spark, tmp_path):
