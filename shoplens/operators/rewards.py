@@ -19,15 +19,12 @@ How it runs on Spark:
    spend meets a rule can yield a coupon.  Purchases that lie within the
    longest rule interval before such a candidate are the only ones that can
    matter; the time of the next candidate (same halo trick) marks them.
-3. Relevant rows of a key fall into segments separated by gaps longer than
-   the longest rule interval; no history crosses such a gap, so segments are
-   independent.  Segment starts are found with the same bucketed windows, and
-   the segment of each row from a running maximum within its bucket plus a
-   per-bucket carry, so a hot key's segments spread over many tasks.
-4. The sequential walk runs on those rows only: ``mapInPandas`` over
-   partitions hashed by (key, segment) and sorted by time, carrying at most one
-   rule interval of history across Arrow batches, so no key is ever gathered
-   whole in memory.
+3. A coupon depends on the one before it, so a key is a chain.  It is cut into blocks
+   of time that know the purchases one rule interval before them.  Every block works
+   out, for each purchase that its history could start with, where the history then
+   starts in the next block.  These few numbers are followed from block to block.
+4. With its real start known, each block lists its coupons.  A key that never pauses
+   is thus walked by as many tasks as it has blocks, and a task holds one at a time.
 
 Prices must be zero or more: step 2 relies on a reset never raising the spend.
 """
@@ -161,81 +158,128 @@ def _relevant_rows(
     return flagged.where(~F.col("_ctx") & (F.col("_next") - F.col("_t") <= horizon)).select(*KEY, "id", "price", "_t", "_cand")
 
 
-def _segments(relevant: DataFrame, horizon: int, bucket: int) -> DataFrame:
-    """Adds ``_seg``: the start time of the row's independent segment."""
-    halo = _with_halo(relevant, horizon, bucket, forward=False)
-    previous = F.lag("_t").over(Window.partitionBy(*KEY, "_bucket").orderBy("_t"))
-    starts = (
-        halo.select("*", previous.alias("_before"))
-        .where(~F.col("_ctx"))
-        .withColumn("_start", F.when(F.col("_before").isNull() | (F.col("_t") - F.col("_before") > horizon), F.col("_t")))
-        .drop("_before", "_ctx")
-    )
-    so_far = Window.partitionBy(*KEY, "_bucket").orderBy("_t").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    local = starts.withColumn("_local", F.max("_start").over(so_far))
-    per_bucket = local.groupBy(*KEY, "_bucket").agg(F.max("_start").alias("_latest"))
-    before = Window.partitionBy(*KEY).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_bucket.select(*KEY, "_bucket", F.max("_latest").over(before).alias("_carry"))
-    return local.join(carried, [*KEY, "_bucket"]).select(
-        *KEY, "id", "price", "_t", "_cand", F.coalesce("_local", "_carry").alias("_seg")
-    )
-
-
-def _walker(rules: Mapping[str, tuple[int, int]]):
-    thresholds = np.array([t for t, _ in rules.values()], dtype=np.int64)
-    windows = np.array([s * MICROS_PER_SECOND for _, s in rules.values()], dtype=np.int64)
-    horizon = int(windows.max())
-
-    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carry = None
-        for batch in batches:
-            if batch.empty:
-                continue
-            batch = batch.assign(_done=False)
-            if carry is not None and len(carry):
-                batch = pd.concat([carry, batch], ignore_index=True)
-            shop = batch["shop_id"].to_numpy(np.int64)
-            user = batch["user_id"].to_numpy(np.int64)
-            t = batch["_t"].to_numpy(np.int64)
-            price = batch["price"].to_numpy(np.int64)
-            cand = batch["_cand"].to_numpy(np.int64).astype(bool) & ~batch["_done"].to_numpy(bool)
-            n = len(batch)
-            starts = np.flatnonzero(np.r_[True, (shop[1:] != shop[:-1]) | (user[1:] != user[:-1])])
-            ends = np.r_[starts[1:], n]
-            fired: list[int] = []
-            reset = 0
-            for a, b in zip(starts, ends):
-                reset = 0
-                seg_t = t[a:b]
-                idx = np.flatnonzero(cand[a:b])
-                if len(idx):
-                    prefix = np.concatenate(([0], np.cumsum(price[a:b])))
-                    lows = [np.searchsorted(seg_t, seg_t[idx] - w, side="left") for w in windows]
-                    for pos, j in enumerate(idx):
-                        top = prefix[j + 1]
-                        for rule in range(len(windows)):
-                            lo = max(int(lows[rule][pos]), reset)
-                            if top - prefix[lo] >= thresholds[rule]:
-                                fired.append(a + j)
-                                reset = j + 1
-                                break
-            a, b = starts[-1], ends[-1]
-            seg_t = t[a:b]
-            keep_from = max(reset, int(np.searchsorted(seg_t, seg_t[-1] - horizon, side="left")))
-            carry = batch.iloc[a + keep_from : b].assign(_done=True)
-            if fired:
-                hits = batch.iloc[fired]
-                yield pd.DataFrame(
-                    {
-                        "shop_id": hits["shop_id"].to_numpy(np.int64),
-                        "user_id": hits["user_id"].to_numpy(np.int64),
-                        "order_id": hits["id"].to_numpy(np.int64),
-                        "coupon_time": pd.to_datetime(hits["_t"].to_numpy(np.int64), unit="us", utc=True),
-                        "price": hits["price"].to_numpy(np.int64),
-                    }
-                )
-
-    return walk
+def _whole_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
+    """The rows of sorted ``batches``, cut only between groups of equal ``keys``."""
+    held: list[pd.DataFrame] = []
+    for batch in batches:
+        if batch.empty:
+            continue
+        of_row = batch[keys].to_numpy()
+        cut = int(np.flatnonzero((of_row == of_row[-1]).all(axis=1))[0])
+        if held and (cut or (held[-1][keys].to_numpy()[-1] != of_row[0]).any()):
+            yield pd.concat([*held, batch.iloc[:cut]], ignore_index=True)
+            held = []
+        elif cut:
+            yield batch.iloc[:cut].reset_index(drop=True)
+        held.append(batch.iloc[cut:])
+    if held:
+        yield pd.concat(held, ignore_index=True)
+
+
+class _Blocks:
+    """Purchases of several blocks, each sorted by time, and where coupons fall."""
+
+    def __init__(self, rows: pd.DataFrame, rules: Mapping[str, tuple[int, int]]):
+        of_row = rows[[*KEY, "_bucket"]].to_numpy()
+        self.first = np.flatnonzero(np.append(True, (of_row[1:] != of_row[:-1]).any(axis=1)))
+        self.end = np.append(self.first[1:], len(rows))
+        self.size = self.end - self.first
+        self.t = rows["_t"].to_numpy(np.int64)
+        self.context = rows["_ctx"].to_numpy(bool)
+        self.next = self._next_coupons(rows["price"].to_numpy(np.int64), rules)
+        # After a coupon the history starts at the next purchase.
+        last = np.zeros(len(rows), bool)
+        last[self.end - 1] = True
+        self.following = np.where(last, len(rows), np.append(self.next[1:], len(rows)))
+
+    def _next_coupons(self, price: np.ndarray, rules: Mapping[str, tuple[int, int]]) -> np.ndarray:
+        """For a history that starts with each purchase, the one that first meets a
+        rule; the number of rows if none in the block does."""
+        n, here = len(price), np.arange(len(price))
+        # All blocks on one line of time, further apart than any interval.
+        passed = self.t - np.repeat(self.t[self.first], self.size)
+        apart = passed.max() + max(seconds for _, seconds in rules.values()) * MICROS_PER_SECOND + 1
+        line = passed + np.repeat(np.arange(len(self.first)) * apart, self.size)
+        total = np.append(0, np.cumsum(price))
+        found = np.full(n, n)
+        for threshold, seconds in rules.values():
+            low = np.searchsorted(line, line - seconds * MICROS_PER_SECOND)
+            meets = total[1:] - total[low] >= threshold
+            upcoming = np.append(np.minimum.accumulate(np.where(meets, here, n)[::-1])[::-1], n)
+            # The whole history adds up from here on.  If it reaches back further than
+            # the interval by then, its start no longer matters.
+            reached = np.maximum(np.searchsorted(total, total[:-1] + threshold) - 1, here)
+            found = np.minimum(found, np.where(np.append(low, n)[reached] <= here, reached, upcoming[reached]))
+        return np.where(found < np.repeat(self.end, self.size), found, n)
+
+
+def _steps(rules: Mapping[str, tuple[int, int]], horizon: int, bucket: int):
+    """For every block, where the history starts in the next one, by where it starts here.
+
+    Both are counted in purchases of the ``horizon`` before the block's own time, which
+    two neighbours share.  A later start never leads to an earlier one, so few rows,
+    those at which the next start changes, tell the whole relation."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in _whole_groups(batches, [*KEY, "_bucket"]):
+            blocks = _Blocks(rows, rules)
+            n = len(rows)
+            last = np.append(np.where(blocks.following < n, blocks.following, np.arange(n)), n)
+            while (last[last] != last).any():
+                last = last[last]
+            own = np.flatnonzero(~blocks.context & np.append(True, blocks.context[:-1]))
+            own = np.union1d(own, blocks.first[~blocks.context[blocks.first]])
+            start = np.union1d(np.flatnonzero(blocks.context), own)
+            block = np.searchsorted(blocks.first, start, side="right") - 1
+            shared = (rows["_bucket"].to_numpy(np.int64)[blocks.first] + 1) * bucket - horizon
+            before = np.add.reduceat(blocks.t < np.repeat(shared, blocks.size), blocks.first)
+            coupon = last[blocks.next[start]]
+            after = np.where(coupon < n, np.maximum(coupon + 1 - (blocks.first + before)[block], 0), 0)
+            changes = after != np.where(np.append(True, block[1:] != block[:-1]), 0, np.append(0, after[:-1]))
+            at = rows.iloc[start[changes]]
+            yield at[KEY].assign(
+                _bucket=at["_bucket"], _start=(start - blocks.first[block])[changes], _next=after[changes]
+            )
+
+    return run
+
+
+def _chain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Follow each key's steps from block to block: where the history really starts."""
+    now, start, following = None, 0, 0
+    for batch in batches:
+        found = []
+        for shop, user, bucket, begin, after in batch[[*KEY, "_bucket", "_start", "_next"]].itertuples(index=False):
+            if (shop, user, bucket) != now:
+                if now and following:
+                    found.append((*now[:2], now[2] + 1, following))
+                start = following if now and (shop, user, bucket - 1) == now else 0
+                now, following = (shop, user, bucket), 0
+            if begin <= start:
+                following = after
+        yield pd.DataFrame(found, columns=[*KEY, "_bucket", "_start"], dtype="int64")
+    if now and following:
+        yield pd.DataFrame([(*now[:2], now[2] + 1, following)], columns=[*KEY, "_bucket", "_start"])
+
+
+def _walk(rules: Mapping[str, tuple[int, int]]):
+    """The coupons of every block, whose history starts ``_start`` purchases in."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in _whole_groups(batches, [*KEY, "_bucket"]):
+            blocks = _Blocks(rows, rules)
+            following, earned = blocks.following.tolist(), []
+            start = blocks.first + rows["_start"].to_numpy(np.int64)[blocks.first]
+            for coupon in blocks.next[start[start < blocks.end]].tolist():
+                while coupon < len(rows):
+                    earned.append(coupon)
+                    coupon = following[coupon]
+            hits = rows.iloc[earned]
+            yield hits[~hits["_ctx"]].assign(coupon_time=lambda r: pd.to_datetime(r["_t"], unit="us", utc=True)).rename(
+                columns={"id": "order_id"}
+            )[[*KEY, "order_id", "coupon_time", "price"]]
+
+    return run
 
 
 def coupons(
@@ -250,9 +294,14 @@ def coupons(
     horizon = max(seconds for _, seconds in rules.values()) * MICROS_PER_SECOND
     bucket = _bucket_micros(horizon, bucket_seconds)
     spend = trailing_spend(orders, rules, bucket_seconds)
-    relevant = _segments(_relevant_rows(spend, horizon, bucket), horizon, bucket)
-    ordered = relevant.repartition(*KEY, "_seg").sortWithinPartitions(*KEY, "_seg", "_t", *ties)
-    return ordered.mapInPandas(_walker(rules), COUPON_SCHEMA)
+    blocks = _with_halo(_relevant_rows(spend, horizon, bucket), horizon, bucket, forward=False)
+    blocks = blocks.drop("_cand").repartition(*KEY, "_bucket")
+    order = [*KEY, "_bucket", "_t", *ties]
+    where = "shop_id bigint, user_id bigint, _bucket bigint, _start bigint"
+    steps = blocks.sortWithinPartitions(*order).mapInPandas(_steps(rules, horizon, bucket), f"{where}, _next bigint")
+    steps = steps.repartition(*KEY).sortWithinPartitions(*KEY, "_bucket", "_start")
+    started = blocks.join(steps.mapInPandas(_chain, where), [*KEY, "_bucket"], "left").fillna(0, ["_start"])
+    return started.sortWithinPartitions(*order).mapInPandas(_walk(rules), COUPON_SCHEMA)
 
 
 def trailing_spend_report(

@@ -105,6 +105,21 @@ def test_walk_matches_sequential_loop(spark, seed):
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
 
 
+def test_a_key_without_pauses_is_walked_by_many_tasks(spark):
+    rules = {"short": (200, 600), "long": (400, 7_200)}
+    draw, when, rows = random.Random(9), 0, []
+    for i in range(1500):
+        when += draw.choice([0, 1, 60, 300, 1500])  # never as long as a rule's interval
+        rows.append(order(i, 1, 5, 1, sec(when), 1, draw.choice([0, 10, 30, 90, 250])))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = rewards.coupons(orders(spark, rows), rules).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert sorted(r.order_id for r in found) == brute_force(rows, rules)
+    assert len({r.task for r in found}) == 4  # all tasks of the test session
+
+
 @pytest.mark.parametrize("seed", [4, 5])
 def test_trailing_spend_matches_direct_sums(spark, seed):
     rules = {"short": (200, 600), "long": (400, 7_200)}
