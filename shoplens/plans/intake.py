@@ -5,22 +5,22 @@ Each intake writes one dataset partitioned by ``outcome`` (``parsed`` or
 quarantine, and readers prune to the partition they need.  Parsed rows drop
 the raw text; rejected rows keep it with their ``reason``.
 
-The staged behaviour table takes the events of both sources.  Each batch is written in
-files of about FILE_ROWS rows that hold neighbouring UTC days, so their number follows
-the volume, and reports open only the files with the days they need.
+The staged behaviour table takes the events of both sources.  It is stored by UTC day
+(see :mod:`shoplens.spans`), so reports open only the files with the days they need.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions import as_utc, utc_date
-from shoplens.lake import Lake, overwrite_batch, read_or_none
+from shoplens.lake import Lake, read_or_none
 from shoplens.operators.staging import STAGED_BEHAVIOR_COLUMNS
 from shoplens.sources import log_lines, purchase_queue, webhook
+from shoplens.spans import FILE_ROWS, write_in_spans
 
 PARSED = "parsed"
 REJECTED = "rejected"
@@ -85,12 +85,10 @@ def app_log_path(lake: Lake) -> str:
 
 #: Where behaviour events come from.
 EVENT_SOURCES = ("file", "webhook")
-#: Rows in a file of the staged behaviour table, about 50 MB.
-FILE_ROWS = 4_000_000
 
 BEHAVIOR_LOG_SCHEMA = (
     "user_author_id bigint, action string, button_product_id bigint, date timestamp, "
-    "source string, batch bigint, outcome string, first_day date, last_day date"
+    "source string, batch bigint, outcome string, first_slot date, last_slot date"
 )
 
 
@@ -102,35 +100,11 @@ def _behavior_source_path(lake: Lake, source: str) -> str:
     return f"{behavior_log_path(lake)}/source={source}"
 
 
-def day_spans(rows: DataFrame, file_rows: int) -> DataFrame:
-    """``first_day`` and ``last_day`` of the span that each outcome and ``day`` of
-    ``rows`` belongs to, and in how many ``files`` the span goes.  Days share a span up
-    to ``file_rows``; a day with more has several files."""
-    days = rows.groupBy("outcome", "day").agg(F.count(F.lit(1)).alias("n"))
-    upto = F.sum("n").over(Window.partitionBy("outcome").orderBy("day"))
-    days = days.withColumn("span", F.floor((upto - 1) / file_rows))
-    span = Window.partitionBy("outcome", "span")
-    return days.select(
-        "outcome",
-        "day",
-        F.min("day").over(span).alias("first_day"),
-        F.max("day").over(span).alias("last_day"),
-        F.ceil(F.sum("n").over(span) / file_rows).alias("files"),
-    )
-
-
 def write_behavior_log(rows: DataFrame, source: str, lake: Lake, batch_id: int, file_rows: int = FILE_ROWS) -> None:
     """Add one batch of an intake to the staged behaviour table; the same
     ``batch_id`` again replaces the batch."""
     day = F.when(F.col("outcome") == PARSED, utc_date("date"))
-    rows = rows.withColumn("day", day).persist()  # parsed once, for the counts and the files
-    # One row for each calendar day at most, so every task can hold them all.
-    spans = F.broadcast(day_spans(rows, file_rows).withColumnsRenamed({"outcome": "_outcome", "day": "_day"}))
-    placed = rows.join(spans, (F.col("outcome") == F.col("_outcome")) & F.col("day").eqNullSafe(F.col("_day")))
-    part = F.pmod(F.xxhash64(*rows.columns), F.col("files"))
-    placed = placed.repartition("outcome", "first_day", part).drop("day", "_day", "_outcome", "files")
-    overwrite_batch(placed, _behavior_source_path(lake, source), batch_id, ("outcome", "first_day", "last_day"))
-    rows.unpersist()
+    write_in_spans(rows, day, _behavior_source_path(lake, source), batch_id, ("outcome",), file_rows)
 
 
 def read_behavior_source(source: str, lake: Lake, written: DataFrame, outcome: str = PARSED) -> DataFrame:
@@ -148,7 +122,7 @@ def read_behavior_log(
         return spark.createDataFrame([], BEHAVIOR_LOG_SCHEMA).select(*STAGED_BEHAVIOR_COLUMNS, "batch")
     log = log.where(F.col("outcome") == PARSED)
     if since is not None:
-        log = log.where(F.col("last_day") >= F.lit(as_utc(since).date()))
+        log = log.where(F.col("last_slot") >= F.lit(as_utc(since).date()))
     if until is not None:
-        log = log.where(F.col("first_day") <= F.lit(as_utc(until).date()))
+        log = log.where(F.col("first_slot") <= F.lit(as_utc(until).date()))
     return log.select(*STAGED_BEHAVIOR_COLUMNS, "batch")

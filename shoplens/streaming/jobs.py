@@ -197,13 +197,7 @@ def trending_products_stream(
     lake = lake or Lake.fresh(spark, "trending_stream")
     t = Tables(spark, tables_dir)
     _run_twice(lambda: metrics.trending_stream(staged_behavior_stream(t), lake, slide))
-    windows = metrics.read_windows(
-        spark,
-        lake,
-        "trending_products",
-        ["window_start", "button_product_id"],
-        ["window_end", "view_count"],
-    )
+    windows = metrics.read_trending(spark, lake, slide)
     return _catalogued(windows, t).select("window_start", "window_end", "button_product_id", "view_count")
 
 

@@ -1,18 +1,20 @@
 """Fresh per-window metrics over streams.
 
-Tumbling one-minute windows (units, revenue, distinct viewers) and sliding
-one-hour windows (click counts).  No watermark is set by default, so an event
-is counted however late it arrives; the state holds one small row per window and shop or product, and one for each distinct viewer of a product's
-minute.  Pass ``watermark`` to bound the state of sums and counts when events
-later than that may be dropped.
+One-minute windows (units, revenue, distinct viewers) and sliding one-hour windows
+(click counts).  No watermark is set by default, so an event is counted however late
+it arrives; the state holds one small row per window and shop or product.  Pass
+``watermark`` to bound it when events later than that may be dropped.
+
+Sliding windows are counted in panes as long as the slide: a click updates one pane,
+and readers add up the panes of each hour.  Viewers need no state: each batch stores
+its distinct ones, and repeats between batches go when batches are merged or read.
 
 Shops and products may register after their orders and views.  The streams
 therefore measure all of them, and reading a metric keeps those registered by
 then.
 
-Updated windows are emitted in update mode and written by ``foreachBatch`` to
-a folder per batch id; reading the sink keeps the newest row of each window,
-so a replayed batch rewrites its own folder and never double counts.
+Updates go to a :class:`~shoplens.streaming.merged_log.MergedLog`, in which a replayed
+batch replaces its own folder, so nothing is counted twice.
 """
 
 from __future__ import annotations
@@ -22,87 +24,96 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shoplens.functions import minute_floor
-from shoplens.lake import Lake, overwrite_batch, read_or_none
+from shoplens.lake import Lake
 from shoplens.operators.marts import registered_shop_ids
 from shoplens.operators.sales import line_revenue
 from shoplens.operators.staging import clicks
-from shoplens.streaming.marts import fact_stream
-from shoplens.streaming.runner import latest_versions
+from shoplens.streaming.merged_log import MergedLog, distinct, newest
 
 
-def _upsert_writer(rows: DataFrame, lake: Lake, name: str) -> DataStreamWriter:
-    root = lake.processed(name)
+def _window_log(lake: Lake, name: str, key: str, value: str) -> MergedLog:
+    """Sums by window and ``key``; each update replaces the one before."""
+    schema = f"window_start timestamp, {key} bigint, {value} bigint"
+    return MergedLog(lake.processed(name), schema, newest(["window_start", key]))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        overwrite_batch(batch, root, batch_id)
 
-    return (
-        rows.writeStream.outputMode("update")
-        .foreachBatch(write)
-        .option("checkpointLocation", lake.checkpoint(name))
-    )
+def _writer(rows: DataFrame, log: MergedLog, lake: Lake, name: str) -> DataStreamWriter:
+    return rows.writeStream.foreachBatch(log.write).option("checkpointLocation", lake.checkpoint(name))
 
 
-def _windowed(rows: DataFrame, time_col: str, duration: str, slide: str | None, keys: list[str],
-              agg: Column, out: str, watermark: str | None) -> DataFrame:
+def _sums(
+    rows: DataFrame, time_col: str, length: str, key: str, agg: Column, out: str, watermark: str | None
+) -> DataFrame:
     dated = rows.where(F.col(time_col).isNotNull())
     if watermark:
         dated = dated.withWatermark(time_col, watermark)
-    window = F.window(time_col, duration, slide) if slide else F.window(time_col, duration)
-    return dated.groupBy(window.alias("w"), *keys).agg(agg.alias(out)).select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *keys, out
+    return dated.groupBy(F.window(time_col, length).alias("w"), key).agg(agg.alias(out)).select(
+        F.col("w.start").alias("window_start"), key, out
     )
 
 
 def units_per_minute_stream(orders: DataFrame, lake: Lake, watermark: str | None = None) -> DataStreamWriter:
     """``orders``: streaming orders of any shop."""
-    rows = _windowed(orders, "purchase_date", "1 minute", None, ["shop_id"], F.sum("quantity"), "quantity", watermark)
-    return _upsert_writer(rows, lake, "units_per_minute")
+    return _shop_sums(orders, lake, "units_per_minute", F.sum("quantity"), "quantity", watermark)
 
 
 def revenue_per_minute_stream(orders: DataFrame, lake: Lake, watermark: str | None = None) -> DataStreamWriter:
-    rows = _windowed(
-        orders, "purchase_date", "1 minute", None, ["shop_id"], F.sum(line_revenue()), "revenue_per_minute", watermark
-    )
-    return _upsert_writer(rows, lake, "revenue_per_minute")
+    return _shop_sums(orders, lake, "revenue_per_minute", F.sum(line_revenue()), "revenue_per_minute", watermark)
 
 
-def unique_viewers_stream(behavior: DataFrame, lake: Lake) -> DataStreamWriter:
-    """Store each viewer of a product's minute once; ``behavior``: streaming events."""
-    viewers = clicks(behavior).where(F.col("date").isNotNull()).select(
-        "button_product_id", minute_floor("date").alias("window_start"), "user_author_id"
-    )
-    return fact_stream(viewers.dropDuplicates(), lake, "minute_viewers")
+def _shop_sums(orders: DataFrame, lake: Lake, name: str, agg: Column, value: str, watermark: str | None) -> DataStreamWriter:
+    rows = _sums(orders, "purchase_date", "1 minute", "shop_id", agg, value, watermark)
+    return _writer(rows, _window_log(lake, name, "shop_id", value), lake, name).outputMode("update")
 
 
-def trending_stream(
-    behavior: DataFrame, lake: Lake, slide: str = "5 minutes", watermark: str | None = None
-) -> DataStreamWriter:
-    """Click counts per product over sliding one-hour windows."""
-    rows = _windowed(
-        clicks(behavior), "date", "1 hour", slide, ["button_product_id"], F.count(F.lit(1)), "view_count", watermark
-    )
-    return _upsert_writer(rows, lake, "trending_products")
+def read_shop_sums(spark: SparkSession, lake: Lake, name: str, value: str, shops: DataFrame) -> DataFrame:
+    """window_start, window_end and ``value`` summed over the shops in the table ``shops``."""
+    windows = _window_log(lake, name, "shop_id", value).read(spark)
+    known = windows.join(registered_shop_ids(shops).distinct(), "shop_id", "left_semi")
+    end = (F.col("window_start") + F.expr("INTERVAL 1 MINUTE")).alias("window_end")
+    return known.groupBy("window_start").agg(F.sum(value).alias(value)).select("window_start", end, value)
 
 
-def read_windows(spark: SparkSession, lake: Lake, name: str, keys: list[str], values: list[str]) -> DataFrame | None:
-    updates = read_or_none(spark, lake.processed(name))
-    if updates is None:
-        return None
-    return latest_versions(updates, keys, values)
+def _viewer_log(lake: Lake) -> MergedLog:
+    schema = "button_product_id bigint, window_start timestamp, user_author_id bigint"
+    return MergedLog(lake.processed("minute_viewers"), schema, distinct)
 
 
-def read_shop_sums(spark: SparkSession, lake: Lake, name: str, value: str, shops: DataFrame) -> DataFrame:
-    """window_start, window_end and ``value`` summed over the shops in the table ``shops``."""
-    windows = read_windows(spark, lake, name, ["shop_id", "window_start"], ["window_end", value])
-    known = windows.join(registered_shop_ids(shops).distinct(), "shop_id", "left_semi")
-    return known.groupBy("window_start", "window_end").agg(F.sum(value).alias(value))
+def unique_viewers_stream(behavior: DataFrame, lake: Lake) -> DataStreamWriter:
+    """Store the viewers of each product's minute; ``behavior``: streaming events."""
+    viewers = clicks(behavior).where(F.col("date").isNotNull()).select(
+        "button_product_id", minute_floor("date").alias("window_start"), "user_author_id"
+    )
+    log = _viewer_log(lake)
+    return viewers.writeStream.foreachBatch(lambda batch, batch_id: log.write(batch.distinct(), batch_id)).option(
+        "checkpointLocation", lake.checkpoint("minute_viewers")
+    )
 
 
 def read_unique_viewers(spark: SparkSession, lake: Lake) -> DataFrame:
     """Distinct known viewers per product and minute."""
-    schema = "button_product_id bigint, window_start timestamp, user_author_id bigint"
-    viewers = spark.read.schema(schema).parquet(lake.staging("minute_viewers"))
+    viewers = _viewer_log(lake).read(spark)
     return viewers.groupBy("button_product_id", "window_start").agg(F.count("user_author_id").alias("unique_users")).select(
         "button_product_id", "window_start", (F.col("window_start") + F.expr("INTERVAL 1 MINUTE")).alias("window_end"), "unique_users"
     )
+
+
+def trending_stream(
+    behavior: DataFrame, lake: Lake, slide: str = "5 minutes", watermark: str | None = None
+) -> DataStreamWriter:
+    """Click counts per product and pane, the time that one-hour windows slide by."""
+    rows = _sums(clicks(behavior), "date", slide, "button_product_id", F.count(F.lit(1)), "view_count", watermark)
+    log = _window_log(lake, "trending_panes", "button_product_id", "view_count")
+    return _writer(rows, log, lake, "trending_panes").outputMode("update")
+
+
+def read_trending(spark: SparkSession, lake: Lake, slide: str = "5 minutes") -> DataFrame:
+    """Click counts per product over one-hour windows that start every ``slide``, which
+    must divide the hour."""
+    panes = _window_log(lake, "trending_panes", "button_product_id", "view_count").read(spark)
+    hour, step = F.expr("INTERVAL 1 HOUR"), F.expr(f"INTERVAL {slide}")
+    starts = F.sequence(F.col("window_start") - hour + step, F.col("window_start"), step)
+    windows = panes.withColumn("window_start", F.explode(starts))
+    return windows.groupBy("window_start", "button_product_id").agg(F.sum("view_count").alias("view_count")).select(
+        "window_start", (F.col("window_start") + hour).alias("window_end"), "button_product_id", "view_count"
+    )

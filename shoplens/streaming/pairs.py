@@ -4,7 +4,8 @@ Views and orders are read as one stream.  Each micro-batch stores its rows, then
 pairs its new views with all stored orders and its new orders with the views of
 earlier batches, so every pair is found exactly once, in the batch that brings
 its second half, however late that is.  The look-back limits only the time
-between a view and its purchase; it also bounds which stored rows a batch reads.
+between a view and its purchase.  Rows are stored by time, in slots as long as the
+look-back, and a batch reads only the slots of its own rows and their neighbours.
 
 Pairs are joined on user, product and a time bucket as long as the look-back, so
 a user who keeps viewing one product is spread over many tasks.
@@ -17,9 +18,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shoplens.functions import MICROS_PER_SECOND, minute_floor
-from shoplens.lake import Lake, batch_folder, overwrite_batch
+from shoplens.lake import Lake, overwrite_batch
 from shoplens.operators.marts import VIEW_PURCHASE_COLUMNS
 from shoplens.operators.staging import clicks
+from shoplens.spans import busy_ranges, in_ranges, write_in_spans
+
+EVENTS = (
+    "is_view boolean, user bigint, product bigint, micros bigint, order_id bigint, shop_id bigint, "
+    "batch bigint, first_slot bigint, last_slot bigint"
+)
 
 
 def _events(behavior: DataFrame, orders: DataFrame) -> DataFrame:
@@ -73,14 +80,15 @@ def view_purchase_stream(
     """``behavior`` and ``orders``: streaming behaviour events and orders."""
     events_root = lake.staging("view_purchase_events")
     lookback = lookback_seconds * MICROS_PER_SECOND
+    slot = F.floor(F.col("micros") / F.lit(max(lookback, 1)))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        overwrite_batch(batch, events_root, batch_id)
-        new = spark.read.parquet(batch_folder(events_root, batch_id))
-        low, high = new.agg(F.coalesce(F.min("micros"), F.lit(0)), F.coalesce(F.max("micros"), F.lit(0))).first()
-        near = F.col("micros").between(low - lookback, high + lookback)
-        stored = spark.read.parquet(events_root).where(near)
+        write_in_spans(batch, slot, events_root, batch_id)
+        events = spark.read.schema(EVENTS).parquet(events_root)
+        new = events.where(F.col("batch") == batch_id)
+        near = in_ranges(slot, [(low - 1, high + 1) for low, high in busy_ranges(new, slot)])
+        stored = events.where(near)
         orders_so_far = stored.where(~F.col("is_view") & (F.col("batch") <= batch_id))
         earlier_views = stored.where(F.col("is_view") & (F.col("batch") < batch_id))
         found = pairs_within(new.where("is_view"), orders_so_far, lookback).unionByName(

@@ -1,11 +1,7 @@
-"""Running streaming queries to completion and reading their sinks."""
+"""Running streaming queries to completion."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
@@ -16,14 +12,3 @@ def run_available(writer: DataStreamWriter, timeout_seconds: float | None = None
     if query.exception():
         raise query.exception()
     return query
-
-
-def latest_versions(updates: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    """Collapse an upsert log (one folder per batch) to the newest row per key."""
-    newest = F.max_by(F.struct(*[F.col(v) for v in values]), F.col("batch"))
-    return updates.groupBy(*keys).agg(newest.alias("_v")).select(
-        *keys, *[F.col(f"_v.{v}").alias(v) for v in values]
-    )
-
-
-ForeachBatch = Callable[[DataFrame, int], None]

@@ -8,6 +8,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from shoplens import spans
 from shoplens.functions import utc_date
 from shoplens.operators import conversion, dimensions, marts, rewards
 from shoplens.plans import cycles, dashboard, intake, jobs, replication
@@ -152,8 +153,8 @@ def test_staged_files_follow_the_volume_not_the_days(spark, lake):
     intake.write_behavior_log(rows.repartition(8), "file", lake, 0, file_rows=100)
     files = lambda: intake.read_behavior_source("file", lake, rows).groupBy(F.input_file_name()).count().collect()
     assert sorted(r[1] for r in files()) == [30, 300]
-    spans = intake.day_spans(rows.withColumn("day", utc_date("date")), 100).where("outcome = 'parsed'")
-    assert {(r.first_day.day, r.last_day.day, r.files) for r in spans.collect()} == {(1, 10, 1), (15, 15, 3)}
+    planned = spans.plan_spans(rows.withColumn("slot", utc_date("date")), ("outcome",), 100).where("outcome = 'parsed'")
+    assert {(r.first_slot.day, r.last_slot.day, r.files) for r in planned.collect()} == {(1, 10, 1), (15, 15, 3)}
     assert intake.read_behavior_source("file", lake, rows, intake.REJECTED).count() == 20
     early = intake.read_behavior_log(spark, lake, until=datetime(2024, 3, 2))
     assert early.count() == 30  # the file with the quiet days, and no other
