@@ -5,9 +5,8 @@ date without rebuilding them:
 
 * rows of new orders and events are added;
 * where the current row of a shop, listing or stock level differs from the last
-  cycle's, the earlier orders and events it labels are written again, and the
-  key is noted beside the mart.  Readers leave out rows that are older than the
-  last change of one of their keys.
+  cycle's, the earlier orders and events it labels are written again (see
+  :mod:`shoplens.relabelling`).
 
 A cycle writes only folders named by its number and ends by storing how far it
 read, in one file.  One that dies half-way stays unseen, and the next run writes
@@ -22,9 +21,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.lake import Lake, batch_folder, overwrite_batch, read_or_none
+from shoplens.lake import Lake, overwrite_batch, read_or_none
 from shoplens.operators import dimensions, marts
 from shoplens.plans import intake, replication
+from shoplens.relabelling import differing, standing_rows, write_batch
 from shoplens.sources.log_lines import APP_LOG_KINDS
 from shoplens.sources.tables import OPERATIONAL_TABLES, Tables
 from shoplens.streaming import ingest
@@ -46,10 +46,6 @@ def mart_path(lake: Lake, name: str) -> str:
     return lake.path("marts", name)
 
 
-def _changes_path(lake: Lake, name: str, key: str) -> str:
-    return lake.path("marts", f"{name}_changed_{key}")
-
-
 def _finished(spark: SparkSession, lake: Lake) -> tuple[int, dict[str, int]]:
     """Number of the last finished cycle (-1 before the first), and how far it
     read: the largest id of each table, the last batch of each event source."""
@@ -72,11 +68,6 @@ def _stage(spark: SparkSession, t: Tables, lake: Lake) -> tuple[DataFrame, dict[
     return events, marks | {row.source: row.batch for row in batches.collect()}
 
 
-def _differing(now: DataFrame, before: DataFrame, key: str) -> DataFrame:
-    """Keys with a row in one table that the other lacks."""
-    return now.subtract(before).unionByName(before.subtract(now)).select(key).distinct()
-
-
 def refresh_marts(spark: SparkSession, t: Tables, lake: Lake) -> None:
     """One cycle over the input tables ``t``."""
     last, seen = _finished(spark, lake)
@@ -93,14 +84,7 @@ def refresh_marts(spark: SparkSession, t: Tables, lake: Lake) -> None:
     def update(
         name: str, new: DataFrame, earlier: DataFrame, changed: dict[str, DataFrame], build: Callable[[DataFrame], DataFrame]
     ) -> None:
-        if last >= 0:
-            for key, keys in changed.items():
-                path = _changes_path(lake, name, key)
-                overwrite_batch(keys, path, cycle)
-                keys = spark.read.parquet(batch_folder(path, cycle))
-                new = new.unionByName(earlier.join(keys, key, "left_semi"))
-                earlier = earlier.join(keys, key, "left_anti")
-        overwrite_batch(build(new), mart_path(lake, name), cycle)
+        write_batch(new, earlier, changed if last >= 0 else {}, build, mart_path(lake, name), cycle)
 
     orders, old_orders, new_orders = split("order_data")
     shop_rows, old_shop_rows, _ = split("shop_data")
@@ -119,11 +103,11 @@ def refresh_marts(spark: SparkSession, t: Tables, lake: Lake) -> None:
     )
     catalog = marts.catalog_mart(products, shops)
     old_catalog = marts.catalog_mart(old_products, old_shops)
-    relabelled = _differing(catalog.drop("price"), old_catalog.drop("price"), "product_id")
+    relabelled = differing(catalog.drop("price"), old_catalog.drop("price"), "product_id")
 
     update(
         "sales_mart", new_orders, old_orders,
-        {"shop_id": _differing(shops.select("shop_id"), old_shops.select("shop_id"), "shop_id")},
+        {"shop_id": differing(shops.select("shop_id"), old_shops.select("shop_id"), "shop_id")},
         lambda rows: marts.sales_mart(rows, shop_rows),
     )
     update(
@@ -139,13 +123,13 @@ def refresh_marts(spark: SparkSession, t: Tables, lake: Lake) -> None:
     )
     update(
         "order_stock_mart", new_orders, old_orders,
-        {"product_id": _differing(stock, old_stock, "product_id")},
+        {"product_id": differing(stock, old_stock, "product_id")},
         lambda rows: marts.order_stock_mart(rows, stock),
     )
     names, old_names = (p.select("product_id", "name") for p in (products, old_products))
     update(
         "price_history_mart", new_orders, old_orders,
-        {"product_id": _differing(names, old_names, "product_id"), "shop_id": _differing(shops, old_shops, "shop_id")},
+        {"product_id": differing(names, old_names, "product_id"), "shop_id": differing(shops, old_shops, "shop_id")},
         lambda rows: marts.price_history_mart(rows, shops, products),
     )
     marks = spark.createDataFrame(list(reached.items()), "name string, upto bigint")
@@ -156,15 +140,7 @@ def read_mart(spark: SparkSession, lake: Lake, name: str) -> DataFrame:
     """A mart as of the last finished cycle."""
     columns, keys = MARTS[name]
     last, _ = _finished(spark, lake)
-    rows = spark.read.parquet(mart_path(lake, name)).where(F.col("batch") <= last)
-    for key in keys:
-        changes = read_or_none(spark, _changes_path(lake, name, key))
-        if changes is not None:
-            finished = changes.where(F.col("batch") <= last)
-            changed = finished.groupBy(F.col(key).alias("_key")).agg(F.max("batch").alias("_changed"))
-            outdated = (F.col(key) == F.col("_key")) & (F.col("batch") < F.col("_changed"))
-            rows = rows.join(changed, outdated, "left_anti")
-    return rows.select(columns)
+    return standing_rows(spark, mart_path(lake, name), keys, last).select(columns)
 
 
 def platform_cycle(spark: SparkSession, tables_dir: str, lake: Lake) -> None:

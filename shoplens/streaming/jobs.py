@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.lake import Lake, materialize
+from shoplens.lake import Lake
 from shoplens.operators import dimensions, marts
 from shoplens.operators.staging import stage_behavior_log
 from shoplens.plans import intake
@@ -113,33 +113,30 @@ def sales_mart_stream(spark: SparkSession, tables_dir: str, lake: Lake | None =
 
 
 def views_mart_stream(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Keep behaviour facts current; the mart joins current listings and shops."""
+    """Append behaviour events with their product's listing and shop, and repair those
+    whose listing or shop comes or changes later."""
     lake = lake or Lake.fresh(spark, "views_mart_stream")
     t = Tables(spark, tables_dir)
-    _run_twice(lambda: mart_streams.behavior_facts_stream(staged_behavior_stream(t), lake))
-    facts = spark.read.parquet(lake.staging("behavior_facts"))
-    current = mart_streams.views_mart_current(facts, t("product_data"), t("shop_data"))
-    return materialize(current, lake.processed("views_mart"))
+    return _labelled_mart(t, lambda: staged_behavior_stream(t), mart_streams.VIEWS_MART, lake)
 
 
 def order_stock_mart_stream(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Keep order facts current; the mart joins the current stock."""
+    """Append orders with their product's stock, and repair those whose stock changes."""
     lake = lake or Lake.fresh(spark, "order_stock_mart_stream")
     t = Tables(spark, tables_dir)
-    _run_twice(lambda: mart_streams.order_facts_stream(t.stream("order_data"), lake))
-    facts = spark.read.parquet(lake.staging("order_facts"))
-    current = mart_streams.order_stock_mart_current(facts, t("stock_data"))
-    return materialize(current, lake.processed("order_stock_mart"))
+    return _labelled_mart(t, lambda: t.stream("order_data"), mart_streams.ORDER_STOCK_MART, lake)
 
 
 def price_history_mart_stream(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Keep order facts current; the mart joins current listings and shops."""
+    """Append orders with the names of their listing and shop, and repair those whose names change."""
     lake = lake or Lake.fresh(spark, "price_history_mart_stream")
     t = Tables(spark, tables_dir)
-    _run_twice(lambda: mart_streams.order_facts_stream(t.stream("order_data"), lake))
-    facts = spark.read.parquet(lake.staging("order_facts"))
-    current = mart_streams.price_history_mart_current(facts, t("shop_data"), t("product_data"))
-    return materialize(current, lake.processed("price_history_mart"))
+    return _labelled_mart(t, lambda: t.stream("order_data"), mart_streams.PRICE_HISTORY_MART, lake)
+
+
+def _labelled_mart(t: Tables, facts, mart: mart_streams.LabelledMart, lake: Lake) -> DataFrame:
+    _run_twice(lambda: mart_streams.labelled_mart_stream(facts(), mart, t, lake))
+    return mart_streams.read_labelled_mart(t.spark, mart, t, lake)
 
 
 def view_purchase_stream(

@@ -10,15 +10,15 @@ Two patterns:
   rewrites exactly its own output.
 * The views, order-stock and price-history marts are labelled with dimension
   values that may change after the fact (a product listed again, stock
-  recounted).  Their streams append the fact side only, exactly once through
-  the file sink; the mart is that fact table joined with the current
-  dimensions whenever it is refreshed, so late or changed dimension rows are
-  always reflected and nothing is written twice.
+  recounted).  ``labelled_mart_stream`` appends each micro-batch's labelled rows, and
+  writes earlier ones again where their labels changed meanwhile (see
+  :mod:`shoplens.relabelling`); readers see later changes at once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +27,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from shoplens.lake import Lake, batch_folder, overwrite_batch, read_or_none
 from shoplens.operators import dimensions, marts
 from shoplens.operators.staging import STAGED_BEHAVIOR_COLUMNS
+from shoplens.relabelling import differing, standing_rows, with_changed_key, write_batch
 
 ORDER_FACT_COLUMNS = ["id", "user_id", "product_id", "quantity", "purchase_date", "shop_id", "price"]
 
@@ -91,34 +92,90 @@ def read_sales_mart(spark: SparkSession, lake: Lake, shop_table: DataFrame) -> D
     return rows.unionByName(waiting.join(late, "shop_id", "left_semi").select(marts.SALES_COLUMNS))
 
 
-def fact_stream(facts: DataFrame, lake: Lake, name: str) -> DataStreamWriter:
-    """Append a streaming fact table to ``staging/<name>`` exactly once."""
-    return (
-        facts.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", lake.checkpoint(name))
-        .option("path", lake.staging(name))
-    )
+@dataclass(frozen=True)
+class LabelledMart:
+    """A mart of facts with labels.  ``labels`` makes the current label tables, by the
+    fact column that refers to each, from the input tables; ``build`` joins them."""
+
+    name: str
+    fact_columns: list[str]
+    columns: list[str]
+    labels: Callable[[Callable[[str], DataFrame]], dict[str, DataFrame]]
+    build: Callable[[DataFrame, dict[str, DataFrame]], DataFrame]
 
 
-def order_facts_stream(orders: DataFrame, lake: Lake, name: str = "order_facts") -> DataStreamWriter:
-    return fact_stream(orders.select(ORDER_FACT_COLUMNS), lake, name)
+def _catalog_labels(table: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
+    products, shops = dimensions.current_products(table("product_data")), dimensions.current_shops(table("shop_data"))
+    catalog = marts.catalog_mart(products, shops).drop("price")
+    return {"button_product_id": catalog.withColumnRenamed("product_id", "button_product_id")}
 
 
-def behavior_facts_stream(behavior: DataFrame, lake: Lake, name: str = "behavior_facts") -> DataStreamWriter:
-    return fact_stream(behavior.select(STAGED_BEHAVIOR_COLUMNS), lake, name)
+def _stock_labels(table: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
+    return {"product_id": dimensions.current_stock(table("stock_data")).select("product_id", "quantity")}
 
 
-def views_mart_current(behavior_facts: DataFrame, products: DataFrame, shops: DataFrame) -> DataFrame:
-    catalog = marts.catalog_mart(dimensions.current_products(products), dimensions.current_shops(shops))
-    return marts.views_mart(behavior_facts, catalog)
+def _name_labels(table: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
+    return {
+        "product_id": dimensions.current_products(table("product_data")).select("product_id", "name"),
+        "shop_id": dimensions.current_shops(table("shop_data")).select("shop_id", "shop_name"),
+    }
 
 
-def order_stock_mart_current(order_facts: DataFrame, stock_rows: DataFrame) -> DataFrame:
-    return marts.order_stock_mart(order_facts, dimensions.current_stock(stock_rows))
+VIEWS_MART = LabelledMart(
+    "views_mart", STAGED_BEHAVIOR_COLUMNS, marts.VIEWS_COLUMNS, _catalog_labels,
+    lambda rows, of: marts.views_mart(rows, of["button_product_id"].withColumnRenamed("button_product_id", "product_id")),
+)
+ORDER_STOCK_MART = LabelledMart(
+    "order_stock_mart", ORDER_FACT_COLUMNS, marts.ORDER_STOCK_COLUMNS, _stock_labels,
+    lambda rows, of: marts.order_stock_mart(rows, of["product_id"]),
+)
+PRICE_HISTORY_MART = LabelledMart(
+    "price_history_mart", ORDER_FACT_COLUMNS, marts.PRICE_HISTORY_COLUMNS, _name_labels,
+    lambda rows, of: marts.price_history_mart(rows, of["shop_id"], of["product_id"]),
+)
 
 
-def price_history_mart_current(order_facts: DataFrame, shops: DataFrame, products: DataFrame) -> DataFrame:
-    return marts.price_history_mart(
-        order_facts, dimensions.current_shops(shops), dimensions.current_products(products)
+def _labels_path(lake: Lake, mart: LabelledMart, key: str) -> str:
+    return lake.staging(f"{mart.name}_labels_{key}")
+
+
+def labelled_mart_stream(
+    facts: DataFrame, mart: LabelledMart, table: Callable[[str], DataFrame], lake: Lake
+) -> DataStreamWriter:
+    """``facts``: streaming events or orders; ``table`` reads an input table as it is
+    at the time of each micro-batch."""
+    facts_root = lake.staging(f"{mart.name}_facts")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        overwrite_batch(batch, facts_root, batch_id)
+        stored = spark.read.parquet(facts_root)
+        now, changed = {}, {}
+        for key, labels in mart.labels(table).items():
+            path = _labels_path(lake, mart, key)
+            overwrite_batch(labels, path, batch_id)
+            now[key] = spark.read.parquet(batch_folder(path, batch_id))
+            if batch_id:
+                changed[key] = differing(now[key], spark.read.parquet(batch_folder(path, batch_id - 1)), key)
+        new, earlier = stored.where(F.col("batch") == batch_id), stored.where(F.col("batch") < batch_id)
+        write_batch(new, earlier, changed, lambda rows: mart.build(rows, now), lake.processed(mart.name), batch_id)
+
+    return facts.select(mart.fact_columns).writeStream.foreachBatch(write).option(
+        "checkpointLocation", lake.checkpoint(mart.name)
     )
+
+
+def read_labelled_mart(
+    spark: SparkSession, mart: LabelledMart, table: Callable[[str], DataFrame], lake: Lake
+) -> DataFrame:
+    """The mart with the labels of now, also where they changed since the last batch."""
+    now, changed = mart.labels(table), {}
+    for key, labels in now.items():
+        seen = spark.read.parquet(_labels_path(lake, mart, key))
+        seen = seen.where(F.col("batch") == seen.agg(F.max("batch")).first()[0])
+        changed[key] = differing(labels, seen.drop("batch"), key)
+    rows = standing_rows(spark, lake.processed(mart.name), now)
+    for key, keys in changed.items():
+        rows = rows.join(keys, key, "left_anti")
+    again = with_changed_key(spark.read.parquet(lake.staging(f"{mart.name}_facts")), changed)
+    return rows.select(mart.columns).unionByName(mart.build(again, now))

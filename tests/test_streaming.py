@@ -200,18 +200,21 @@ def test_views_mart_stream_reflects_late_and_changed_listings(spark, tmp_path, l
         hooks = webhook.parsed_behavior_messages(webhook.classify_behavior_messages(tb.stream("behavior_messages", 1)))
         return stage_behavior_log(files, hooks)
 
-    run_available(mart_streams.behavior_facts_stream(behavior(), lake))
+    def written():
+        run_available(mart_streams.labelled_mart_stream(behavior(), mart_streams.VIEWS_MART, tb, lake))
+        mart = mart_streams.read_labelled_mart(spark, mart_streams.VIEWS_MART, tb, lake)
+        return collect(mart, "button_product_id", "name", "shop_name")
+
+    assert written() == [(5, "Lamp", "North")]
     land(tables, "behavior_lines", 2, [("behavior/log_1.txt", 1, "8,click,6,P,form,T,2024-03-20 10:01:00")])
-    run_available(mart_streams.behavior_facts_stream(behavior(), lake))
+    assert written() == [(5, "Lamp", "North")]
     # Product 6 is listed only now, and product 5 moves to shop 2 under a new name.
     land(tables, "product_data", 2, [(2, 6, "Desk", None, 20, None, 1), (3, 5, "Lamp XL", None, 12, None, 2)])
-    run_available(mart_streams.behavior_facts_stream(behavior(), lake))
-    facts = spark.read.parquet(lake.staging("behavior_facts"))
-    got = collect(
-        mart_streams.views_mart_current(facts, tb("product_data"), tb("shop_data")),
-        "button_product_id", "name", "shop_name",
-    )
-    assert got == [(5, "Lamp XL", "South"), (6, "Desk", "North")]
+    assert written() == [(5, "Lamp XL", "South"), (6, "Desk", "North")]  # no new event: readers see it
+    land(tables, "behavior_lines", 3, [("behavior/log_2.txt", 1, "9,click,6,P,form,T,2024-03-20 10:02:00")])
+    assert written() == [(5, "Lamp XL", "South"), (6, "Desk", "North"), (6, "Desk", "North")]
+    stored = spark.read.parquet(lake.processed("views_mart")).where("batch = 2")
+    assert stored.count() == 3  # the new event, and the earlier ones with their new labels
 
 
 def test_coupon_service_reads_the_feed_folders_as_one_stream(spark, tmp_path, lake):
