@@ -5,7 +5,8 @@ user.  The counts are computed without materialising pairs: clicks and orders
 are first counted per (user, product, minute); a running sum of clicks over
 strictly earlier minutes, times the minute's order count, is the number of
 pairs of each purchase minute.  Rows per key are bounded by distinct minutes,
-so a hot user or product never puts its raw events in one window frame.
+so a hot user or product never puts its raw events in one window frame.  Most
+viewers of a product never buy it; their clicks go before anything is counted.
 """
 
 from __future__ import annotations
@@ -20,13 +21,16 @@ from shoplens.operators.staging import STAGE_BEHAVIOR_LOG_SQL, clicks
 
 
 def _minute_counts(behavior: DataFrame, orders: DataFrame, by_shop: bool) -> DataFrame:
+    buys = orders.where(
+        F.col("user_id").isNotNull()
+        & F.col("product_id").isNotNull()
+        & F.col("purchase_date").isNotNull()
+    )
+    pairs = buys.select(F.col("user_id").alias("user_author_id"), F.col("product_id").alias("button_product_id"))
     views = (
         clicks(behavior)
-        .where(
-            F.col("user_author_id").isNotNull()
-            & F.col("button_product_id").isNotNull()
-            & F.col("date").isNotNull()
-        )
+        .where(F.col("date").isNotNull())
+        .join(pairs.distinct(), ["user_author_id", "button_product_id"], "left_semi")
         .groupBy(
             F.col("user_author_id").alias("user"),
             F.col("button_product_id").alias("product"),
@@ -36,11 +40,6 @@ def _minute_counts(behavior: DataFrame, orders: DataFrame, by_shop: bool) -> Dat
         .select("user", "product", "minute", "n_views", F.lit(0).cast("bigint").alias("n_orders"),
                 F.lit(None).cast("bigint").alias("shop_id"))
     )
-    buys = orders.where(
-        F.col("user_id").isNotNull()
-        & F.col("product_id").isNotNull()
-        & F.col("purchase_date").isNotNull()
-    )
     keys = [
         F.col("user_id").alias("user"),
         F.col("product_id").alias("product"),

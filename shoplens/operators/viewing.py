@@ -6,7 +6,7 @@ clicks first and joins the catalog afterwards: an event matches at most one
 catalog row, so the result equals aggregating the views mart, but only the
 per-product (or per product and minute) aggregates meet the catalog.  When the
 catalog is too large to broadcast, the shuffle then moves those aggregates
-instead of every click.
+instead of every click.  Clicks on other shops' products go before that.
 """
 
 from __future__ import annotations
@@ -29,6 +29,12 @@ def _catalog(catalog: DataFrame, shop_id: int | None) -> DataFrame:
     return for_shop(labels, shop_id)
 
 
+def _of_shop(rows: DataFrame, catalog: DataFrame, shop_id: int | None) -> DataFrame:
+    if shop_id is None:
+        return rows
+    return rows.join(_catalog(catalog, shop_id).select("button_product_id"), "button_product_id", "left_semi")
+
+
 def dated_clicks(behavior: DataFrame) -> DataFrame:
     return clicks(behavior).where(F.col("date").isNotNull())
 
@@ -37,7 +43,7 @@ def unique_viewers_per_minute(
     behavior: DataFrame, catalog: DataFrame, shop_id: int | None = None
 ) -> DataFrame:
     """button_product_id, minute, unique_users: exact distinct viewers."""
-    per_minute = dated_clicks(behavior).groupBy(
+    per_minute = _of_shop(dated_clicks(behavior), catalog, shop_id).groupBy(
         "button_product_id", minute_floor("date").alias("minute")
     ).agg(F.count_distinct("user_author_id").alias("unique_users"))
     products = _catalog(catalog, shop_id).select("button_product_id")
@@ -62,7 +68,7 @@ def unique_viewers_average(behavior: DataFrame, catalog: DataFrame, shop_id: int
 
 
 def _ranking(click_rows: DataFrame, catalog: DataFrame, shop_id: int | None) -> DataFrame:
-    counted = click_rows.groupBy("button_product_id").agg(F.count(F.lit(1)).alias("view_count"))
+    counted = _of_shop(click_rows, catalog, shop_id).groupBy("button_product_id").agg(F.count(F.lit(1)).alias("view_count"))
     labelled = counted.join(_catalog(catalog, shop_id), "button_product_id")
     return labelled.select(F.col("button_product_id").alias("product_id"), *RANKING_COLUMNS[1:])
 
