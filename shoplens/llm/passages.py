@@ -6,10 +6,13 @@ prefix into groups that fit in memory, and a suffix tree is built of each:
 1. Of each run of neighbouring suffixes one is the sample, chosen by the hash of
    its first PREFIX_WORDS words, so that equal passages have equal samples.  Most
    samples' prefixes occur in one text only, and their suffixes are done with.
-2. The others are grouped by their sample's prefix.  A group's tree is built by
-   prefix doubling; its nodes at a depth of REPEAT_WORDS are the repeats.
-3. A prefix that more than GROUP_TEXTS texts share is lengthened to the full
-   depth, where a group is a single node and its smallest id is a plain minimum.
+2. The others are grouped by their sample's first SHORT_PREFIX words.  Where more than
+   GROUP_TEXTS texts meet, the prefix is lengthened to PREFIX_WORDS.  A group's suffix
+   tree is built in memory.  Its internal nodes at a depth of REPEAT_WORDS or more are
+   the repeats, and the deepest one that a suffix shares with an earlier document tells
+   how far its longest, maximal repeat goes.
+3. Where even such a prefix is crowded, it is lengthened to the full depth, where a
+   group is a single node and its smallest id is a plain minimum.
 
 Every text is read as words split at ASCII white space; letter case counts.
 """
@@ -27,10 +30,11 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.buckets import bucket_count, map_buckets, pack, packed_schema
 from shoplens.llm.storage import corpus_table, saved
-from shoplens.llm.words import PIECE_BYTES, Words, pieces, signed, split_words
+from shoplens.llm.words import PIECE_BYTES, Words, pieces, run_ids, signed, split_words
 
 REPEAT_WORDS = 50
 PREFIX_WORDS = 25
+SHORT_PREFIX = 13
 GROUP_TEXTS = 500
 #: A document without an id comes after all others.
 _NO_ID = (1 << 63) - 1
@@ -58,22 +62,56 @@ def samples(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return start, _sliding(dense, REPEAT_WORDS - PREFIX_WORDS + 1, np.minimum)[start]
 
 
-def tree_nodes(hashes: np.ndarray, depth: int) -> np.ndarray:
-    """Number the suffix tree's nodes at ``depth`` words: two suffixes have the
-    same number where they agree in so many words.
+def _suffix_order(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The leaves of the suffix tree from left to right, and how many symbols each has
+    in common with the one before: the depth of the node where the two part.
 
-    Nodes at twice a depth are pairs of nodes, so few steps reach any depth.
-    ``hashes`` are the words; the last depth - 1 suffixes are too short, and
-    have no node.
+    Ranks by twice as many symbols come from pairs of ranks.  The last symbol must
+    occur nowhere else.
     """
-    node = np.unique(hashes, return_inverse=True)[1].astype(np.int64)
-    width = 1
-    while width < depth:
-        step = min(width, depth - width)
-        pair = node[:-step] * (node.max() + 1) + node[step:]
-        node = np.unique(pair, return_inverse=True)[1].astype(np.int64)
-        width += step
-    return node
+    n, levels = len(symbols), []
+    rank = np.unique(symbols, return_inverse=True)[1].astype(np.int64)
+    while True:
+        levels.append(rank)
+        if rank.max() + 1 == n:
+            break
+        step = 1 << (len(levels) - 1)
+        behind = np.append(rank[step:] + 1, np.zeros(min(step, n), np.int64))
+        rank = np.unique(rank * (n + 1) + behind, return_inverse=True)[1].astype(np.int64)
+    order = np.argsort(rank)
+    left, right, common = order[:-1], order[1:], np.zeros(n - 1, np.int64)
+    for k in reversed(range(len(levels))):
+        a, b = np.minimum(left + common, n - 1), np.minimum(right + common, n - 1)
+        common += (levels[k][a] == levels[k][b]).astype(np.int64) << k
+    return order, np.append(0, common)
+
+
+def _deepest_shared(docs: list[int], common: list[int]) -> list[int]:
+    """For each leaf, the depth of the deepest node that it shares with a leaf further
+    left of a smaller document; 0 if that is above REPEAT_WORDS."""
+    out, path = [], []
+    for doc, depth in zip(docs, common):
+        if depth < REPEAT_WORDS:
+            path, depth = [], 0
+        while path and path[-1][0] >= doc:
+            depth = min(depth, path.pop()[1])
+        out.append(depth if path else 0)
+        path.append((doc, depth))
+    return out
+
+
+def longest_repeats(symbols: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """How many symbols from each place on a smaller document holds as well; 0 if fewer
+    than REPEAT_WORDS."""
+    order, common = _suffix_order(symbols)
+    after = np.append(common[1:], 0)
+    deep = np.flatnonzero(np.maximum(common, after) >= REPEAT_WORDS)
+    leaf = docs[order[deep]].tolist()
+    left = _deepest_shared(leaf, common[deep].tolist())
+    right = _deepest_shared(leaf[::-1], after[deep][::-1].tolist())[::-1]
+    out = np.zeros(len(symbols), np.int64)
+    out[order[deep]] = np.maximum(left, right)
+    return out
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,48 +127,67 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _shared_prefixes(documents: DataFrame) -> DataFrame:
-    """``text_key``, ``prefix`` and ``crowded``, for the samples' prefixes that
-    at least two different texts have."""
+    """``text_key``, ``prefix``, ``tree`` and ``crowded``, for the samples' prefixes that
+    at least two different texts have.  ``tree`` is the shortest prefix whose group is
+    small enough; where there is none, the prefix is ``crowded``."""
     buckets = bucket_count(documents.sparkSession)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def chunks() -> Iterator[dict[str, np.ndarray]]:
             for b in pieces(batches):
                 words = split_words(b.column("text"))
-                start, prefix = samples(words, words.hashes())
+                hashes = words.hashes()
+                start, prefix = samples(words, hashes)
                 key = np.array(b.column("text_key"))[words.text_of_word()[start]]
                 new = np.ones(len(start), bool)
                 new[1:] = (prefix[1:] != prefix[:-1]) | (key[1:] != key[:-1])
-                yield {"prefix": prefix[new], "text_key": key[new]}
+                prefix, key = prefix[new], key[new]
+                # Equal prefixes begin alike, so any place that has one tells its short prefix.
+                at, whole = words.windows(hashes, PREFIX_WORDS)
+                short_at, short = words.windows(hashes, SHORT_PREFIX)
+                order = np.argsort(whole)
+                place = at[order[np.searchsorted(whole, prefix, sorter=order)]] if len(prefix) else at[:0]
+                yield {"short": short[np.searchsorted(short_at, place)], "prefix": prefix, "text_key": key}
 
         yield from pack(chunks(), buckets)
 
     def meet(_: int, records: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
-        order = np.lexsort((records["text_key"], records["prefix"]))
-        prefix, key = records["prefix"][order], records["text_key"][order]
+        order = np.lexsort((records["text_key"], records["prefix"], records["short"]))
+        short, prefix, key = (records[c][order] for c in ("short", "prefix", "text_key"))
         new = np.ones(len(order), bool)
         new[1:] = (prefix[1:] != prefix[:-1]) | (key[1:] != key[:-1])
-        prefix, key = prefix[new], key[new]
-        count = np.diff(np.append(np.flatnonzero(np.append(True, prefix[1:] != prefix[:-1])), len(prefix)))
-        count = np.repeat(count, count)
+        short, prefix, key = short[new], prefix[new], key[new]
+        shared = _group_sizes(prefix) > 1
+        short, prefix, key = short[shared], prefix[shared], key[shared]
+        tree = np.where(_group_sizes(short) <= GROUP_TEXTS, short, prefix)
+        crowded = (_group_sizes(short) > GROUP_TEXTS) & (_group_sizes(prefix) > GROUP_TEXTS)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(key[count > 1]), pa.array(signed(prefix[count > 1])), pa.array(count[count > 1] > GROUP_TEXTS)],
-            names=["text_key", "prefix", "crowded"],
+            [pa.array(key), pa.array(signed(prefix)), pa.array(signed(tree)), pa.array(crowded)],
+            names=["text_key", "prefix", "tree", "crowded"],
         )
 
     packed = documents.select(F.xxhash64("text").alias("text_key"), "text")
-    packed = packed.mapInArrow(send, packed_schema(["prefix", "text_key"]))
-    types = {"prefix": np.uint64, "text_key": np.int64}
-    return map_buckets(packed, types, meet, "text_key long, prefix long, crowded boolean")
+    packed = packed.mapInArrow(send, packed_schema(["short", "prefix", "text_key"]))
+    types = {"short": np.uint64, "prefix": np.uint64, "text_key": np.int64}
+    return map_buckets(packed, types, meet, "text_key long, prefix long, tree long, crowded boolean")
 
 
-def _runs(flags: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First and last place of each run of set flags within one group."""
-    on = np.concatenate([[False], flags, [False]])
-    change = np.concatenate([[True], groups[1:] != groups[:-1], [True]])
-    opens = on[1:] & (~on[:-1] | change)
-    closes = on[:-1] & (~on[1:] | change)
-    return np.flatnonzero(opens[:-1]), np.flatnonzero(closes[1:])
+def _group_sizes(keys: np.ndarray) -> np.ndarray:
+    """For each key, how many are equal; equal ones are neighbours."""
+    run = run_ids(keys)
+    return np.bincount(run)[run]
+
+
+def _listed(b: pa.RecordBatch, column: str) -> np.ndarray:
+    """The prefixes in a list column, each with the text that lists it, as one number."""
+    lists = b.column(column)
+    prefixes = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
+    return _of_text(prefixes, pa.compute.list_parent_indices(lists).to_numpy())
+
+
+def _of_text(prefix: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """One number for a prefix in a text."""
+    return prefix ^ (text.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 
 def _suspect_windows(b: pa.RecordBatch, column: str) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -139,11 +196,7 @@ def _suspect_windows(b: pa.RecordBatch, column: str) -> tuple[Words, np.ndarray,
     hashes = words.hashes()
     start, prefix = samples(words, hashes)
     text = words.text_of_word()[start] if len(start) else start
-    lists = b.column(column)
-    listed = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
-    owner = np.repeat(np.arange(b.num_rows), np.array(pa.compute.list_value_length(lists)))
-    mark = np.uint64(0x9E3779B97F4A7C15)  # a prefix counts only for the text that lists it
-    inside = np.isin(prefix ^ (text.astype(np.uint64) * mark), listed ^ (owner.astype(np.uint64) * mark))
+    inside = np.isin(_of_text(prefix, text), _listed(b, column))
     return words, hashes, start[inside], prefix[inside], text[inside]
 
 
@@ -157,38 +210,44 @@ def _fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         new[1:] = (start[1:] != start[:-1] + 1) | (prefix[1:] != prefix[:-1]) | (text[1:] != text[:-1])
         first = np.flatnonzero(new)
         last = np.append(first[1:], len(start)) - 1
+        listed = _listed(b, "prefixes")
+        order = np.argsort(listed)
+        tree = b.column("trees").flatten().take(pa.array(order[np.searchsorted(listed, _of_text(prefix, text)[first], sorter=order)]))
         cut = zip(words.start[start[first]], words.end[start[last] + REPEAT_WORDS - 1])
         row = pa.array(text[first])
         yield pa.RecordBatch.from_arrays(
             [
-                pa.array(signed(prefix[first])), b.column("doc_id").take(row), b.column("text_key").take(row),
+                tree, b.column("doc_id").take(row), b.column("text_key").take(row),
                 pa.array(start[first] - words.first[text[first]]),
                 pa.array([words.data[i:j].tobytes() for i, j in cut], pa.binary()).cast(pa.string()),
             ],
-            names=["prefix", "doc_id", "text_key", "start", "text"],
+            names=["tree", "doc_id", "text_key", "start", "text"],
         )
 
 
 def _build_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Passages of each fragment that a smaller document's fragment of the same
-    group holds.  Fragments are sorted by prefix; whole groups are taken at a
+    group holds.  Fragments are sorted by tree; whole groups are taken at a
     time, several small ones together."""
 
     def repeats(table: pa.Table) -> pa.RecordBatch:
         b = table.combine_chunks().to_batches()[0]
         words = split_words(b.column("text"))
-        hashes = words.hashes()
-        node = tree_nodes(hashes, REPEAT_WORDS)
-        start, _ = words.windows(hashes, REPEAT_WORDS)
-        text = words.text_of_word()[start]
-        doc = np.array(b.column("doc_id"))[text]
-        smallest = np.full(node.max() + 1, _NO_ID)
-        np.minimum.at(smallest, node[start], doc)
-        first, last = _runs(smallest[node[start]] < doc, text)
-        row = text[first]
-        begin = np.array(b.column("start"))[row] - words.first[row]
+        of_word, known = words.text_of_word(), np.unique(words.hashes(), return_inverse=True)[1]
+        # Each fragment ends with a symbol of its own, so no repeat goes on in the next.
+        ends = words.first[1:] + np.arange(b.num_rows)
+        symbols = np.empty(len(known) + b.num_rows, np.int64)
+        symbols[np.arange(len(known)) + of_word] = known
+        symbols[ends] = len(known) + np.arange(b.num_rows)
+        fragment = np.repeat(np.arange(b.num_rows), words.counts + 1)
+        length = longest_repeats(symbols, np.array(b.column("doc_id"))[fragment])
+        start = np.flatnonzero(length)
+        stop = start + length[start]
+        new = stop > np.append(0, np.maximum.accumulate(stop)[:-1])[: len(stop)]  # the others lie within
+        start, stop, row = start[new], stop[new], fragment[start[new]]
+        shift = np.array(b.column("start"))[row] - words.first[row] - row
         return pa.RecordBatch.from_arrays(
-            [b.column("text_key").take(pa.array(row)), pa.array(begin + start[first]), pa.array(begin + start[last] + REPEAT_WORDS)],
+            [b.column("text_key").take(pa.array(row)), pa.array(start + shift), pa.array(stop + shift)],
             names=["text_key", "start", "stop"],
         )
 
@@ -198,8 +257,8 @@ def _build_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if sum(h.nbytes for h in held) < PIECE_BYTES:
             continue
         table = pa.Table.from_batches(held).combine_chunks()
-        prefix = table.column("prefix").to_numpy()
-        cut = int(np.searchsorted(prefix, prefix[-1]))  # the last group may go on
+        tree = table.column("tree").to_numpy()
+        cut = int(np.searchsorted(tree, tree[-1]))  # the last group may go on
         if cut:
             yield repeats(table.slice(0, cut))
         held = table.slice(cut).to_batches()
@@ -257,18 +316,21 @@ def cut_repeats(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     described = described.join(first, "text_key")
 
     shared = _shared_prefixes(documents).groupBy("text_key").agg(
-        F.collect_list(F.when(~F.col("crowded"), F.col("prefix"))).alias("prefixes"),
+        F.collect_list(F.when(~F.col("crowded"), F.struct("prefix", "tree"))).alias("small"),
         F.collect_list(F.when(F.col("crowded"), F.col("prefix"))).alias("crowded"),
     )
     # One document of each text is enough.
-    holders = shared.join(first, "text_key").select(F.struct(F.col("first_id").alias("doc_id"), "text_key").alias("of"), "prefixes", "crowded")
+    holders = shared.join(first, "text_key").select(F.struct(F.col("first_id").alias("doc_id"), "text_key").alias("of"), "small", "crowded")
     suspects = rows.withColumn("id", F.struct("doc_id", "text_key")).join(holders, F.col("id") == F.col("of"))
-    suspects = saved(suspects.select("doc_id", "text_key", "text", "prefixes", "crowded"), "suspects")
+    suspects = suspects.select(
+        "doc_id", "text_key", "text", F.col("small.prefix").alias("prefixes"), F.col("small.tree").alias("trees"), "crowded"
+    )
+    suspects = saved(suspects, "suspects")
 
     fragments = suspects.where("size(prefixes) > 0").mapInArrow(
-        _fragments, "prefix long, doc_id long, text_key long, start long, text string"
+        _fragments, "tree long, doc_id long, text_key long, start long, text string"
     )
-    grouped = fragments.repartition("prefix").sortWithinPartitions(F.col("prefix"))
+    grouped = fragments.repartition("tree").sortWithinPartitions("tree")
     spans = grouped.mapInArrow(_build_trees, "text_key long, start long, stop long")
 
     windows = saved(

@@ -24,7 +24,9 @@ def ordered(rows):
     return sorted(rows, key=repr)
 
 
-def test_passages_go_where_a_smaller_id_holds_them(corpus):
+@pytest.mark.parametrize("group_texts", [500, 6, 2])
+def test_passages_go_where_a_smaller_id_holds_them(corpus, monkeypatch, group_texts):
+    monkeypatch.setattr(passages, "GROUP_TEXTS", group_texts)
     described, cut = passages.cut_repeats(corpus)
     removed = {r.text_key: r for r in cut.collect()}
     got = []
@@ -46,6 +48,25 @@ def test_passages_go_where_a_smaller_id_holds_them(corpus):
     assert ordered(got) == ordered(want) and any(x[1] for x in want)
 
 
+def test_longest_repeats_match_every_pair_of_places():
+    draw, doc, words = np.random.default_rng(4), np.repeat([3, 1, 2, 3], 300), []
+    base = draw.integers(0, 3, 200)
+    for i in range(4):
+        words += [*base[20 * i :], *([7] * (99 + 20 * i)), 100 + i]  # shared, then one word over and over
+    words = np.array(words)
+    got = passages.longest_repeats(words, doc)
+
+    def common(a, b):
+        n = 0
+        while max(a, b) + n < len(words) and words[a + n] == words[b + n]:
+            n += 1
+        return n
+
+    for a in range(0, len(words), 7):
+        want = max((common(a, b) for b in range(len(words)) if doc[b] < doc[a]), default=0)
+        assert got[a] == (want if want >= 50 else 0)
+
+
 def test_similar_documents_match_all_pairs(corpus):
     found = jaccard.similar_documents(corpus).select("doc_id", "n_shingles", "component_id").collect()
     sets = []
