@@ -3,7 +3,10 @@
 Each slot of the filter holds one bit for each language.  An n-gram sets its
 language's bit in several slots; the bits that all its slots share are the
 languages that contain it.  A text's n-grams are counted for each language, less
-the share that the filter would return by chance, and the highest count wins.
+the share that the filter would return by chance, and the highest count wins; of
+equal ones, the first language in order.  A text of which the filter knows no n-gram,
+such as single letters, gets the language learned from most n-grams, with score 0.
+Null texts and texts without a letter have no language.
 """
 
 from __future__ import annotations
@@ -37,8 +40,9 @@ _FOLD[ord("A") : ord("Z") + 1] = np.arange(ord("a"), ord("z") + 1)
 
 def grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams of all texts as numbers, and the text of each.  They cover
-    GRAM_BYTES bytes of UTF-8; those with more than one separator are left out."""
-    data, offsets = text_bytes(texts)
+    GRAM_BYTES bytes of UTF-8, with a separator before and after each text; those with
+    more than one separator are left out."""
+    data, offsets = text_bytes(pc.binary_join_element_wise(" ", pc.fill_null(texts.cast(pa.string()), ""), " ", ""))
     n = len(data) - GRAM_BYTES + 1
     if n <= 0:
         return np.zeros(0, np.uint32), np.zeros(0, np.int64)
@@ -62,11 +66,13 @@ def _slots(codes: np.ndarray, slots: int) -> Iterator[np.ndarray]:
 @dataclass(frozen=True)
 class LanguageFilter:
     """``bits[w]`` holds languages 64 w to 64 w + 63; ``chance`` is how often
-    the filter returns each language for an n-gram that it doesn't hold."""
+    the filter returns each language for an n-gram that it doesn't hold, and
+    ``usual`` the place of the language with most n-grams."""
 
     languages: list[str]
     bits: np.ndarray
     chance: np.ndarray
+    usual: int = 0
 
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
         """Language and score (0 to 1) of each text; UNKNOWN and 0 without a
@@ -84,8 +90,9 @@ class LanguageFilter:
             held = (masks[i // 64] >> np.uint64(i % 64)) & np.uint64(1)
             share = np.bincount(text, held, minlength=len(texts)) / total
             shares.append((share - chance) / (1 - chance))
-        best = np.argmax(shares, axis=0)
-        score = np.clip(np.max(shares, axis=0), 0, 1)
+        known = np.bincount(text, masks.any(axis=0), minlength=len(texts)) > 0
+        best = np.where(known, np.argmax(shares, axis=0), self.usual)
+        score = np.where(known, np.clip(np.max(shares, axis=0), 0, 1), 0.0)
         return (
             [self.languages[b] if x else UNKNOWN for b, x in zip(best, lettered)],
             np.where(lettered, score, 0.0),
@@ -114,7 +121,7 @@ def fit_languages(documents: DataFrame) -> LanguageFilter:
     # Of each language, one packed row of at most ONE_IN n-grams comes back.
     total = counts.groupBy("lang").agg(F.sum("n").alias("total"))
     common = counts.join(F.broadcast(total), "lang").where(F.col("n") * ONE_IN >= F.col("total"))
-    found = common.groupBy("lang").agg(F.collect_list("gram").alias("grams")).orderBy("lang").collect()
+    found = common.groupBy("lang").agg(F.collect_list("gram").alias("grams"), F.max("total").alias("total")).orderBy("lang").collect()
     held = [np.array(r["grams"], np.uint32) for r in found]
     slots = 1 << max(10, (SLOTS_PER_GRAM * max(map(len, held), default=1) - 1).bit_length())
     bits = np.zeros((-(-len(found) // 64) or 1, slots), np.uint64)
@@ -122,7 +129,8 @@ def fit_languages(documents: DataFrame) -> LanguageFilter:
         for slot in _slots(codes, slots):
             bits[i // 64, slot] |= np.uint64(1 << (i % 64))
     filled = [((bits[i // 64] >> np.uint64(i % 64)) & np.uint64(1)).mean() for i in range(len(found))]
-    return LanguageFilter([r["lang"] for r in found], bits, np.array(filled) ** PROBES)
+    usual = int(np.argmax([r["total"] for r in found])) if found else 0
+    return LanguageFilter([r["lang"] for r in found], bits, np.array(filled) ** PROBES, usual)
 
 
 def predict_languages(documents: DataFrame, model: LanguageFilter) -> DataFrame:

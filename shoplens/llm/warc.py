@@ -8,6 +8,7 @@ a loser tree, which gives all captures of all archives in global order.
 from __future__ import annotations
 
 import gzip
+import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -126,6 +127,10 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             run = []
             for head, body in read_records(memoryview(gzip.decompress(content.as_py()))):
                 digest = head["WARC-Payload-Digest"].removeprefix("sha1:")
+                if head["WARC-Type"] == "response":
+                    payload = bytes(body).split(b"\r\n\r\n", 1)[1]
+                    if (len(payload), hashlib.sha1(payload).hexdigest()) != (int(head["X-Payload-Length"]), digest):
+                        raise ValueError(f"damaged payload in record {head['WARC-Record-ID']}")
                 run.append((
                     url_key(head["WARC-Target-URI"]), head["WARC-Date"], _page(head["WARC-Record-ID"]),
                     int(head["X-Payload-Length"]), digest, head["WARC-Type"], _page(head.get("WARC-Refers-To")),

@@ -198,6 +198,11 @@ def test_language_of_held_out_texts(spark):
     got = language.predict_languages(test, language.fit_languages(train)).orderBy("doc_id").collect()
     assert [r.lang_pred for r in got] == ["de", "en", "und", "und"]
     assert language.predict_languages(test, language.fit_languages(train.limit(0))).count() == 4
+    # Texts shorter than an n-gram still count, and the usual language decides where nothing is known.
+    more = train.union(spark.createDataFrame([("wir gehen nach haus und lesen dann noch ein buch",  "de")], train.schema))
+    short = spark.createDataFrame([(1, "the"), (2, "der"), (3, "a b c"), (4, "日"), (5, "")], "doc_id long, text string")
+    got = language.predict_languages(short, language.fit_languages(more)).orderBy("doc_id").collect()
+    assert [(r.lang_pred, r.score > 0) for r in got] == [("en", True), ("de", True), ("de", False), ("de", False), ("und", False)]
 
 
 def test_empty_tables(corpus):

@@ -1,9 +1,11 @@
 """Web archives and embeddings against plain Python over small tables."""
 
+import gzip
 import hashlib
 import random
 
 import numpy as np
+import pytest
 
 from shoplens.lake import Lake
 from shoplens.llm import embeddings, warc
@@ -21,6 +23,16 @@ def test_archives_round_trip(spark):
     assert keys == sorted(keys)
 
 
+def test_a_damaged_payload_is_noticed(spark, tmp_path):
+    warc.write_archives(spark.createDataFrame([(1, "http://a.example/", "all is well")], "page_id long, url string, html string").coalesce(1), str(tmp_path / "warc"))
+    (archive,) = (tmp_path / "warc").glob("part-*.gz")
+    damaged = tmp_path / "damaged"
+    damaged.mkdir()
+    (damaged / "one.gz").write_bytes(gzip.compress(gzip.decompress(archive.read_bytes()).replace(b"all is well", b"all is ill!")))
+    with pytest.raises(Exception, match="damaged payload"):
+        warc.capture_histories(spark, str(damaged)).collect()
+
+
 def test_loser_tree_merges_any_runs():
     draw = random.Random(3)
     for k in range(9):
