@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from shoplens.functions import MICROS_PER_HOUR, as_utc, instant, minute_floor, utc_hour
 from shoplens.operators.ranking import rank_within
 from shoplens.operators.sales import for_shop
-from shoplens.operators.staging import clicks
+from shoplens.operators.staging import STAGE_BEHAVIOR_LOG_SQL, clicks
 
 RANKING_COLUMNS = ["product_id", "name", "shop_id", "shop_name", "view_count"]
 
@@ -67,8 +67,23 @@ def unique_viewers_average(behavior: DataFrame, catalog: DataFrame, shop_id: int
     return per_minute.agg(F.avg("unique_users").cast("double").alias("unique_users"))
 
 
+def hourly_views(behavior: DataFrame) -> DataFrame:
+    """button_product_id, date (the start of a UTC hour), view_count: clicks of any
+    product, catalogued or not."""
+    micros = F.unix_micros("date")
+    hour = F.timestamp_micros(micros - F.pmod(micros, F.lit(MICROS_PER_HOUR)))
+    return dated_clicks(behavior).groupBy("button_product_id", hour.alias("date")).agg(F.count(F.lit(1)).alias("view_count"))
+
+
+def counted_clicks(hourly: DataFrame) -> DataFrame:
+    """Hourly counts in place of the events behind them, for the rankings by hour of
+    day, by shop and of all time."""
+    return hourly.withColumn("action", F.lit("click"))
+
+
 def _ranking(click_rows: DataFrame, catalog: DataFrame, shop_id: int | None) -> DataFrame:
-    counted = _of_shop(click_rows, catalog, shop_id).groupBy("button_product_id").agg(F.count(F.lit(1)).alias("view_count"))
+    views = F.sum("view_count") if "view_count" in click_rows.columns else F.count(F.lit(1))
+    counted = _of_shop(click_rows, catalog, shop_id).groupBy("button_product_id").agg(views.alias("view_count"))
     labelled = counted.join(_catalog(catalog, shop_id), "button_product_id")
     return labelled.select(F.col("button_product_id").alias("product_id"), *RANKING_COLUMNS[1:])
 
@@ -168,7 +183,11 @@ FROM ({dated}) GROUP BY 1, 2
 UNION ALL
 SELECT button_product_id, NULL AS minute, count(*) FROM ({dated}) GROUP BY 1
 """
-    return per_minute, average, by_shop, hour, trailing, ranked, all_time, rollup
+    hourly = f"""
+SELECT button_product_id, date_trunc('hour', date) AS date, count(*) AS view_count
+FROM ({STAGE_BEHAVIOR_LOG_SQL}) WHERE action = 'click' GROUP BY 1, 2
+"""
+    return per_minute, average, by_shop, hour, trailing, ranked, all_time, rollup, hourly
 
 
 (
@@ -180,4 +199,5 @@ SELECT button_product_id, NULL AS minute, count(*) FROM ({dated}) GROUP BY 1
     MOST_VIEWED_BY_SHOP_SQL,
     MOST_VIEWED_ALL_TIME_SQL,
     VIEW_COUNT_ROLLUP_SQL,
+    HOURLY_VIEW_COUNTS_SQL,
 ) = _sql()

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from shoplens.lake import Lake, overwrite_batch, read_or_none
 from shoplens.operators import dimensions, marts
-from shoplens.plans import intake, replication
+from shoplens.plans import intake, replication, view_counts
 from shoplens.relabelling import differing, standing_rows, write_batch
 from shoplens.sources.log_lines import APP_LOG_KINDS
 from shoplens.sources.tables import OPERATIONAL_TABLES, Tables
@@ -90,10 +90,7 @@ def refresh_marts(spark: SparkSession, t: Tables, lake: Lake) -> None:
     shop_rows, old_shop_rows, _ = split("shop_data")
     product_rows, old_product_rows, _ = split("product_data")
     stock_rows, old_stock_rows, _ = split("stock_data")
-    is_new = reduce(
-        lambda a, b: a | b,
-        [(F.col("source") == s) & (F.col("batch") > F.lit(seen.get(s, START))) for s in intake.EVENT_SOURCES],
-    )
+    is_new = intake.arrived_after(seen)
     old_events, new_events = events.where(~is_new), events.where(is_new)
 
     shops, old_shops = (dimensions.current_shops(r).select("shop_id", "shop_name") for r in (shop_rows, old_shop_rows))
@@ -144,9 +141,10 @@ def read_mart(spark: SparkSession, lake: Lake, name: str) -> DataFrame:
 
 
 def platform_cycle(spark: SparkSession, tables_dir: str, lake: Lake) -> None:
-    """One scheduled run: the marts' refresh, and new application log lines."""
+    """One scheduled run: the marts and click counts, and new application log lines."""
     t = Tables(spark, tables_dir)
     refresh_marts(spark, t, lake)
+    view_counts.count_new_views(spark, lake)
     run_available(ingest.app_log_intake_stream(t.stream("app_log_lines"), lake))
 
 

@@ -12,8 +12,9 @@ The staged behaviour table takes the events of both sources.  It is stored by UT
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions import as_utc, utc_date
@@ -85,6 +86,8 @@ def app_log_path(lake: Lake) -> str:
 
 #: Where behaviour events come from.
 EVENT_SOURCES = ("file", "webhook")
+#: Below every batch number.
+BEFORE_ALL = -1
 
 BEHAVIOR_LOG_SCHEMA = (
     "user_author_id bigint, action string, button_product_id bigint, date timestamp, "
@@ -100,6 +103,12 @@ def _behavior_source_path(lake: Lake, source: str) -> str:
     return f"{behavior_log_path(lake)}/source={source}"
 
 
+def arrived_after(seen: dict[str, int]) -> Column:
+    """Whether a staged event came in a later batch than the last one ``seen`` of its source."""
+    later = [(F.col("source") == s) & (F.col("batch") > F.lit(seen.get(s, BEFORE_ALL))) for s in EVENT_SOURCES]
+    return reduce(Column.__or__, later)
+
+
 def write_behavior_log(rows: DataFrame, source: str, lake: Lake, batch_id: int, file_rows: int = FILE_ROWS) -> None:
     """Add one batch of an intake to the staged behaviour table; the same
     ``batch_id`` again replaces the batch."""

@@ -28,7 +28,7 @@ from shoplens.operators import (
     viewing,
 )
 from shoplens.operators.staging import stage_behavior_log
-from shoplens.plans import intake
+from shoplens.plans import intake, view_counts
 from shoplens.sources import log_lines, purchase_queue, webhook
 from shoplens.sources.tables import Tables
 
@@ -55,6 +55,13 @@ def staged_behavior(
     return stage_behavior_log(files, hooks)
 
 
+def click_rows(t: Tables, lake: Lake | None) -> DataFrame:
+    """Clicks to rank products by: the counts of ``lake``, or events parsed from the raw tables."""
+    if lake is not None:
+        return viewing.counted_clicks(view_counts.hourly_views(t.spark, lake))
+    return staged_behavior(t)
+
+
 def sales_rows(t: Tables) -> DataFrame:
     """The sales mart as a plan: orders of registered shops."""
     return marts.sales_mart(t("order_data"), t("shop_data"))
@@ -235,7 +242,7 @@ def most_viewed_hour_of_day(
 ) -> DataFrame:
     """Products ranked by clicks in the clock hour of ``as_of`` on any date."""
     t = Tables(spark, tables_dir)
-    return viewing.most_viewed_hour_of_day(staged_behavior(t, lake), catalog_rows(t), as_of, shop_id)
+    return viewing.most_viewed_hour_of_day(click_rows(t, lake), catalog_rows(t), as_of, shop_id)
 
 
 def most_viewed_trailing_hour(
@@ -260,7 +267,7 @@ def most_viewed_by_shop(
 ) -> DataFrame:
     """Each shop's hour-of-day ranking, ranks 1..k without ties."""
     t = Tables(spark, tables_dir)
-    return viewing.most_viewed_by_shop(staged_behavior(t, lake), catalog_rows(t), as_of, k)
+    return viewing.most_viewed_by_shop(click_rows(t, lake), catalog_rows(t), as_of, k)
 
 
 def most_viewed_all_time(
@@ -268,7 +275,7 @@ def most_viewed_all_time(
 ) -> DataFrame:
     """Products ranked by all their clicks."""
     t = Tables(spark, tables_dir)
-    return viewing.most_viewed_all_time(staged_behavior(t, lake), catalog_rows(t), shop_id)
+    return viewing.most_viewed_all_time(click_rows(t, lake), catalog_rows(t), shop_id)
 
 
 def view_count_rollup(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
@@ -277,6 +284,14 @@ def view_count_rollup(spark: SparkSession, tables_dir: str, lake: Lake | None =
     return viewing.view_count_rollup(staged_behavior(t, lake), catalog_rows(t))
 
 
+def hourly_view_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clicks per product and UTC hour, stored in a new lake as scheduled runs keep them."""
+    lake = Lake.fresh(spark, "hourly_views")
+    stage_behavior_log_job(spark, tables_dir, lake)
+    view_counts.count_new_views(spark, lake)
+    return view_counts.hourly_views(spark, lake)
+
+
 # ---------------------------------------------------------------- views before purchase
 
 

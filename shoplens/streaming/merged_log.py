@@ -64,13 +64,13 @@ class MergedLog:
             level += 1
         rows.write.mode("overwrite").parquet(self._path(0, batch_id))
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """What stands of all batches so far."""
+    def read(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+        """What stands of all batches so far, or of those up to ``upto``."""
         stored = read_or_none(spark, f"{self.root}/level=0", self.schema)
         batches = [] if stored is None else re.findall(r"/level=0/run=(\d+)/", "\n".join(stored.inputFiles()))
         if not batches:
             return spark.createDataFrame([], self.schema)
-        last = max(map(int, batches))
+        last = max(map(int, batches)) if upto is None else upto
         runs, level, end = [(0, last)], 0, last
         while end:
             runs += [(level, run) for run in range(end - end % RUNS, end)]

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from shoplens import spans
 from shoplens.functions import utc_date
-from shoplens.operators import conversion, dimensions, marts, rewards
-from shoplens.plans import cycles, dashboard, intake, jobs, replication
+from shoplens.operators import conversion, dimensions, marts, rewards, viewing
+from shoplens.plans import cycles, dashboard, intake, jobs, replication, view_counts
 from shoplens.sources import log_lines, webhook
 from shoplens.sources.tables import Tables, table_schema
+from shoplens.streaming import merged_log
 from tests.builders import at, behavior, order, orders, shops
 
 
@@ -92,6 +93,7 @@ def test_cycles_equal_marts_built_once(spark, tmp_path, lake):
             "price_history_mart": marts.price_history_mart(orders, shops, products),
         }
         cycles.platform_cycle(spark, folder, lake)
+        assert rows(view_counts.hourly_views(spark, lake)) == rows(viewing.hourly_views(behavior))
         for name, expected in once.items():
             assert rows(cycles.read_mart(spark, lake, name)) == rows(expected), name
         return {name: len(rows(expected)) for name, expected in once.items()}
@@ -170,3 +172,29 @@ def test_a_load_that_died_is_unseen_and_replaced(spark, lake):
     assert replication.read_staged(spark, lake, "shop_data").count() == 1
     replication.replicate(spark, source, "shop_data", lake)
     assert sorted(r.id for r in replication.read_staged(spark, lake, "shop_data").collect()) == [1, 2, 3]
+
+
+def test_rankings_read_counts_and_only_the_newest_events(spark, data_root, lake, monkeypatch):
+    monkeypatch.setattr(merged_log, "RUNS", 2)
+    folder = f"{data_root}/sf0.001"
+    part = F.pmod(F.xxhash64("line_no"), F.lit(5))
+    lines = Tables(spark, folder)("behavior_lines")
+    stage = lambda i: intake.write_behavior_log(intake.behavior_file_intake(lines.where(part == i)), "file", lake, i)
+    whole = Tables(spark, folder)
+    posts = intake.behavior_webhook_intake(whole("behavior_messages"))
+    intake.write_behavior_log(posts, "webhook", lake, 0)
+    for i in range(4):
+        stage(i)
+        view_counts.count_new_views(spark, lake)
+    # A refresh that died after writing its counts, then events that none has seen.
+    view_counts._counts(lake).write(viewing.hourly_views(jobs.staged_behavior(whole)), 4)
+    stage(4)
+    newest = intake.read_behavior_log(spark, lake).where(intake.arrived_after({"file": 3, "webhook": 0}))
+    opened = {r[0] for r in newest.select(F.input_file_name()).distinct().collect()}
+    assert opened and all("source=file/batch=000000000004" in name for name in opened)
+    for _ in range(2):
+        for job in (jobs.most_viewed_all_time, jobs.most_viewed_hour_of_day, jobs.most_viewed_by_shop):
+            for options in ({}, {"shop_id": 1}) if job is not jobs.most_viewed_by_shop else ({},):
+                counted, parsed = (list(map(str, job(spark, folder, lake=place, **options).collect())) for place in (lake, None))
+                assert sorted(counted) == sorted(parsed) and counted
+        view_counts.count_new_views(spark, lake)
