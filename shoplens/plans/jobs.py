@@ -22,10 +22,12 @@ from shoplens.operators import (
     feeds,
     marts,
     pricing,
+    restocking,
     rewards,
     sales,
     stock,
     viewing,
+    visits,
 )
 from shoplens.operators.staging import stage_behavior_log
 from shoplens.plans import intake, view_counts
@@ -34,6 +36,7 @@ from shoplens.sources.tables import Tables
 
 #: Default instants of the dashboard when no clock is passed in.
 DEFAULT_VIEW_AS_OF = datetime(2024, 3, 31, 23, 59, 59)
+DEFAULT_FORECAST_AS_OF = datetime(2024, 3, 25)
 DEFAULT_MONITOR_AS_OF = date(2024, 4, 1)
 DEFAULT_CONSUMER_AS_OF = date(2024, 4, 1)
 
@@ -292,6 +295,15 @@ def hourly_view_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return view_counts.hourly_views(spark, lake)
 
 
+def user_sessions(
+    spark: SparkSession, tables_dir: str, gap: timedelta = visits.VISIT_GAP, lake: Lake | None = None
+) -> DataFrame:
+    """Each user's visits: when, how many actions and products, and the order lines that came of them."""
+    t = Tables(spark, tables_dir)
+    stored = Lake.fresh(spark, "visits").processed("activity")
+    return visits.visits(materialize(visits.activity(staged_behavior(t, lake), gap), stored), t("order_data"), gap)
+
+
 # ---------------------------------------------------------------- views before purchase
 
 
@@ -355,6 +367,14 @@ def oversold_cumulative(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stock.oversold_cumulative(t("order_data"), dimensions.current_stock(t("stock_data")))
 
 
+def restock_forecast(
+    spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_FORECAST_AS_OF
+) -> DataFrame:
+    """Units each product should sell in the week from ``as_of``, and how many of them its stock lacks."""
+    t = Tables(spark, tables_dir)
+    return restocking.restock_forecast(t("order_data"), dimensions.current_stock(t("stock_data")), as_of)
+
+
 def units_per_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Units sold per product over all orders."""
     return stock.units_per_product(Tables(spark, tables_dir)("order_data"))
