@@ -1,14 +1,17 @@
 """Write pages as WARC archives, and merge their indexes into capture histories.
 
-Archives are gzip files written by many tasks.  Each is then read once for its index: a run
-of captures sorted by URL key and time.  The runs are merged range by range with
-a loser tree, which gives all captures of all archives in global order.
+Many tasks write the archives, in which every record is compressed by itself.  Each is
+then read once for its index: a run of captures sorted by URL key and time, with the
+place of every record, so that one can be fetched without reading the rest.  The runs
+are merged range by range with a loser tree, which gives all captures of all archives
+in global order.
 """
 
 from __future__ import annotations
 
 import gzip
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -25,7 +28,9 @@ ARCHIVE_RECORDS = 5000
 #: Time of the capture with page_id 0; the others follow in seconds.
 CRAWL_START = 1704067200
 
-CAPTURE = "url_key string, captured_at string, page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
+CAPTURE = "url_key string, captured_at string, page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, archive string, offset long, length long"
+#: Spark ends every row that it writes; here with a gzip member that holds nothing.
+EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 
 
 def page_records(pages: DataFrame) -> DataFrame:
@@ -77,29 +82,51 @@ def warc_record(http: str = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset
     return F.concat(F.concat_ws("\r\n", F.lit("WARC/1.1"), *lines), F.lit("\r\n\r\n" + http), body)
 
 
-def write_archives(pages: DataFrame, folder: str) -> None:
-    """Write a record for each page into archive files in ``folder``.
+def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each record, with the two line ends after it, as a gzip member."""
+    for batch in batches:
+        for record in batch.column("value"):
+            member = gzip.compress(record.as_buffer().to_pybytes() + b"\r\n\r\n", 6, mtime=0)
+            yield pa.RecordBatch.from_pydict({"value": pa.array([member], pa.binary())})
 
-    Every record ends with two line ends, which Spark's text writer appends.
-    """
+
+def write_archives(pages: DataFrame, folder: str) -> None:
+    """Write a record for each page into archive files in ``folder``."""
     records = page_records(pages).select(warc_record().alias("value"))
-    writer = records.write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", ARCHIVE_RECORDS)
-    writer.text(folder, compression="gzip")
+    members = records.mapInArrow(_compress, "value binary").select(F.col("value").cast("string"))
+    writer = members.write.option("encoding", "ISO-8859-1").option("lineSep", EMPTY_MEMBER.decode("latin-1"))
+    writer.option("maxRecordsPerFile", ARCHIVE_RECORDS).text(folder)
 
 
-def read_records(archive: memoryview) -> Iterator[tuple[dict[str, str], memoryview]]:
-    """Header fields and content of each record of an archive."""
+def read_members(archive: memoryview, chunk: int = 1 << 16) -> Iterator[tuple[int, int, bytes]]:
+    """Offset, length and unpacked content of each gzip member that holds something."""
     at = 0
-    raw = archive.obj if isinstance(archive.obj, bytes) else bytes(archive)
-    while at < len(raw):
-        end = raw.index(b"\r\n\r\n", at)
-        version, *lines = raw[at:end].decode().split("\r\n")
+    while at < len(archive):
+        unpack, end, parts = zlib.decompressobj(wbits=31), at, []
+        while not unpack.eof:
+            if end >= len(archive):
+                raise ValueError(f"archive ends within the member at byte {at}")
+            parts.append(unpack.decompress(archive[end : end + chunk]))
+            end += chunk
+        end = min(end, len(archive)) - len(unpack.unused_data)
+        content = b"".join(parts)
+        if content:
+            yield at, end - at, content
+        at = end
+
+
+def read_records(content: bytes) -> Iterator[tuple[dict[str, str], memoryview]]:
+    """Header fields and block of each record in the content of a member."""
+    at = 0
+    while at < len(content):
+        end = content.index(b"\r\n\r\n", at)
+        version, *lines = content[at:end].decode().split("\r\n")
         if not version.startswith("WARC/"):
             raise ValueError(f"no WARC record at byte {at}")
         head = dict(x.split(": ", 1) for x in lines)
         start = end + 4
         at = start + int(head["Content-Length"])
-        yield head, archive[start:at]
+        yield head, memoryview(content)[start:at]
         at += 4
 
 
@@ -119,28 +146,36 @@ def _sort_key(capture: tuple) -> tuple:
     return capture[0], capture[1], capture[2] is not None, capture[2] or 0
 
 
+def _capture(head: dict[str, str], block: memoryview) -> tuple:
+    """A record's row in the index.  The payload of a response must be as its header says."""
+    digest = head["WARC-Payload-Digest"].removeprefix("sha1:")
+    if head["WARC-Type"] == "response":
+        payload = bytes(block).split(b"\r\n\r\n", 1)[1]
+        if (len(payload), hashlib.sha1(payload).hexdigest()) != (int(head["X-Payload-Length"]), digest):
+            raise ValueError(f"damaged payload in record {head['WARC-Record-ID']}")
+    return (
+        url_key(head["WARC-Target-URI"]), head["WARC-Date"], _page(head["WARC-Record-ID"]),
+        int(head["X-Payload-Length"]), digest, head["WARC-Type"], _page(head.get("WARC-Refers-To")),
+    )
+
+
 def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One sorted run of captures for each archive."""
     names = [c.split()[0] for c in CAPTURE.split(", ")]
     for batch in batches:
-        for content in batch.column("content"):
-            run = []
-            for head, body in read_records(memoryview(gzip.decompress(content.as_py()))):
-                digest = head["WARC-Payload-Digest"].removeprefix("sha1:")
-                if head["WARC-Type"] == "response":
-                    payload = bytes(body).split(b"\r\n\r\n", 1)[1]
-                    if (len(payload), hashlib.sha1(payload).hexdigest()) != (int(head["X-Payload-Length"]), digest):
-                        raise ValueError(f"damaged payload in record {head['WARC-Record-ID']}")
-                run.append((
-                    url_key(head["WARC-Target-URI"]), head["WARC-Date"], _page(head["WARC-Record-ID"]),
-                    int(head["X-Payload-Length"]), digest, head["WARC-Type"], _page(head.get("WARC-Refers-To")),
-                ))
+        for path, archive in zip(batch.column("path"), batch.column("content")):
+            name = path.as_py().rsplit("/", 1)[-1]
+            run = [
+                (*_capture(head, block), name, offset, length)
+                for offset, length, content in read_members(memoryview(archive.as_buffer()))
+                for head, block in read_records(content)
+            ]
             run.sort(key=_sort_key)
             yield _batch(run, names)
 
 
 def _batch(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
-    types = {"page_id": pa.int64(), "payload_bytes": pa.int64(), "refers_to": pa.int64()}
+    types = dict.fromkeys(["page_id", "payload_bytes", "refers_to", "offset", "length"], pa.int64())
     columns = zip(*rows) if rows else [[]] * len(names)
     return pa.RecordBatch.from_arrays([pa.array(c, types.get(n, pa.string())) for n, c in zip(names, columns)], names=names)
 
@@ -203,9 +238,10 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def capture_histories(spark: SparkSession, folder: str) -> DataFrame:
-    """All captures of the archives in ``folder``, ordered by URL key, time and
-    page id over all partitions."""
-    archives = spark.read.format("binaryFile").load(folder).select("content")
+    """All captures of the archives in ``folder``, ordered by URL key, time and page id
+    over all partitions.  A record is the gzip member of ``length`` bytes at ``offset``
+    of the file ``archive``."""
+    archives = spark.read.format("binaryFile").load(folder).select("path", "content")
     runs = saved(archives.mapInArrow(_index, CAPTURE), "runs")
     return runs.repartitionByRange("url_key", "captured_at", "page_id").mapInArrow(_merge, CAPTURE)
 
@@ -214,5 +250,5 @@ def warc_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive all pages, and return what the archives hold of each."""
     folder = Lake.fresh(spark, "corpus").path("warc")
     write_archives(corpus_table(spark, tables_dir, "pages"), folder)
-    columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at"]
+    columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at", "archive", "offset", "length"]
     return capture_histories(spark, folder).select(columns)

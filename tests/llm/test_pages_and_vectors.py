@@ -3,6 +3,7 @@
 import gzip
 import hashlib
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -21,11 +22,15 @@ def test_archives_round_trip(spark):
     assert {(r.page_id, r.payload_bytes, r.payload_digest, r.refers_to) for r in rows} == want
     keys = [(r.url_key, r.captured_at) for r in rows]
     assert keys == sorted(keys)
+    for row in rows:  # each record can be fetched by itself, and common tools read the whole file
+        archive = Path(folder.removeprefix("file:"), row.archive).read_bytes()
+        record = gzip.decompress(archive[row.offset : row.offset + row.length])
+        assert f"<urn:page:{row.page_id}>" in record.decode() and record in gzip.decompress(archive)
 
 
 def test_a_damaged_payload_is_noticed(spark, tmp_path):
     warc.write_archives(spark.createDataFrame([(1, "http://a.example/", "all is well")], "page_id long, url string, html string").coalesce(1), str(tmp_path / "warc"))
-    (archive,) = (tmp_path / "warc").glob("part-*.gz")
+    (archive,) = (tmp_path / "warc").glob("part-*")
     damaged = tmp_path / "damaged"
     damaged.mkdir()
     (damaged / "one.gz").write_bytes(gzip.compress(gzip.decompress(archive.read_bytes()).replace(b"all is well", b"all is ill!")))
@@ -33,6 +38,17 @@ def test_a_damaged_payload_is_noticed(spark, tmp_path):
         warc.capture_histories(spark, str(damaged)).collect()
 
 
+def test_members_of_any_length_are_found():
+    parts = [b"", b"a", random.Random(2).randbytes(5000), b"", b"b" * 9000]
+    archive = b"".join(gzip.compress(p) for p in parts)
+    for chunk in (1, 7, 1 << 16):
+        found = list(warc.read_members(memoryview(archive), chunk))
+        assert [content for _, _, content in found] == [p for p in parts if p]
+        assert all(gzip.decompress(archive[at : at + length]) == content for at, length, content in found)
+    with pytest.raises(ValueError, match="ends within"):
+        list(warc.read_members(memoryview(archive[:-3])))
+
+
 def test_loser_tree_merges_any_runs():
     draw = random.Random(3)
     for k in range(9):
