@@ -22,6 +22,7 @@ from shoplens.operators import (
     feeds,
     marts,
     pricing,
+    recovery,
     restocking,
     rewards,
     sales,
@@ -523,6 +524,18 @@ def behavior_webhook_rejects(spark: SparkSession, tables_dir: str, lake: Lake |
     return _stage_behavior_source(rows, "webhook", lake, intake.REJECTED).select(webhook.WEBHOOK_REJECT_COLUMNS)
 
 
+def recover_rejected_actions(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Actions mended from rejected lines and posts, written as a table of their own.  The
+    rejects stay in quarantine, and a second run replaces the table of the first."""
+    lake = lake or Lake.fresh(spark, "recovered_actions")
+    t = Tables(spark, tables_dir)
+    lines = _stage_behavior_source(intake.behavior_file_intake(t("behavior_lines")), "file", lake, intake.REJECTED)
+    posts = _stage_behavior_source(
+        intake.behavior_webhook_intake(t("behavior_messages")), "webhook", lake, intake.REJECTED
+    )
+    return materialize(recovery.recovered_actions(lines, posts), lake.staging("recovered_actions"))
+
+
 def stage_behavior_log_job(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
     """All behaviour events of the input tables, written as the staged behaviour table.
     A second run replaces the first; a lake that streams fill is theirs alone."""

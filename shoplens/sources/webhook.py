@@ -21,6 +21,7 @@ from shoplens.functions import (
     is_json_number,
     json_fields,
     json_type,
+    parse_log_timestamp,
 )
 from shoplens.sources.log_lines import first_failure, one_pass
 
@@ -39,14 +40,19 @@ def _flexible_id(key: str) -> tuple[Column, Column]:
     return value, is_json_null(key) | value.isNotNull()
 
 
-def classify_behavior_messages(messages: DataFrame) -> DataFrame:
+def classify_behavior_messages(messages: DataFrame, text_dates: bool = False) -> DataFrame:
     """received_at, body, the typed behaviour fields and ``reason`` (null when
-    valid).  Each body is parsed once and each field extracted once."""
+    valid).  Each body is parsed once and each field extracted once.  ``text_dates``
+    also accepts a date written as text, in the format of the log files."""
     keep = ["received_at", "body"]
     fields = json_fields(messages, "body", REQUIRED_KEYS, keep)
     uid, uid_ok = _flexible_id("user_author_id")
     pid, pid_ok = _flexible_id("button_product_id")
     date = epoch_decimal_to_timestamp(as_type("date", "decimal(38,9)"))
+    has_date = is_json_number("date")
+    if text_dates:
+        written = F.when(json_type("date") == "STRING", parse_log_timestamp(as_type("date", "string")))
+        date, has_date = F.when(has_date, date).otherwise(written), has_date | written.isNotNull()
     missing = None
     for key in REQUIRED_KEYS:
         gap = ~has_json_key(key)
@@ -55,7 +61,7 @@ def classify_behavior_messages(messages: DataFrame) -> DataFrame:
         [
             (F.col("_doc").isNull(), "not JSON"),
             (missing, "not an object with the required keys"),
-            (~is_json_number("date"), "date is not a number"),
+            (~has_date, "date is not a number"),
             (date.isNull(), "date out of range"),
             (~uid_ok, "user_author_id is not an integer"),
             (~pid_ok, "button_product_id is not an integer"),
