@@ -3,6 +3,7 @@
 import hashlib
 import math
 import os
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -127,6 +128,20 @@ def test_line_windows_keep_the_first(corpus):
     assert kept.columns == corpus.columns and kept.count() == corpus.count()
 
 
+def test_repeated_lines_match_every_window(spark):
+    draw = random.Random(4)
+    texts = {i: "\n".join(draw.choice(["a b", "c", "d e", "f", "", " g"]) for _ in range(draw.randrange(12))) for i in range(60)}
+    windows = defaultdict(list)  # three lines with a word, whatever lies between them
+    for i, text in texts.items():
+        lines = [(n, tuple(WORD.findall(x))) for n, x in enumerate(text.split("\n")) if WORD.findall(x)]
+        for k in range(len(lines) - 2):
+            windows[tuple(w for _, w in lines[k : k + 3])].append((i, lines[k][0], lines[k + 2][0]))
+    gone = {(i, n) for places in windows.values() for i, start, stop in sorted(places)[1:] for n in range(start, stop + 1)}
+    want = {i: "\n".join(x for n, x in enumerate(text.split("\n")) if (i, n) not in gone) for i, text in texts.items()}
+    rows = line_dedup.remove_repeated_lines(spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5))
+    assert {r.doc_id: r.text for r in rows.select("row.doc_id", "result.text").collect()} == want and gone
+
+
 def test_quality_counts(corpus):
     labels = corpus.selectExpr("doc_id", "int(doc_id < 600) as quality")
     model = quality.fit_quality_model(corpus, labels)
