@@ -21,6 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.llm.known import KnownIds
 from shoplens.llm.storage import corpus_table, saved
 from shoplens.llm.words import pieces, split_words
 
@@ -41,8 +42,7 @@ class WordTokenizer:
     """Token ids of whole texts, found word by word.
 
     For tokenizers that never join characters across white space: each distinct
-    word is then encoded once.  Known words are kept as sorted hashes, with the
-    place and number of their ids in one array.
+    word is then encoded once.
     """
 
     def __init__(self, definition: str):
@@ -50,39 +50,24 @@ class WordTokenizer:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
-        self._forget()
-
-    def _forget(self) -> None:
-        self._known = np.zeros(0, np.uint64)
-        self._begin, self._size = np.zeros(0, np.int64), np.zeros(0, np.int32)
-        self._ids = np.zeros(0, np.uint32)
-
-    def _learn(self, words: list[str], hashes: np.ndarray) -> None:
-        """Encode new words; ``hashes`` are sorted."""
-        found = [e.ids for e in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        size = np.array([len(x) for x in found], np.int32)
-        begin = len(self._ids) + np.cumsum(size, dtype=np.int64) - size
-        at = np.searchsorted(self._known, hashes)
-        self._known = np.insert(self._known, at, hashes)
-        self._begin, self._size = np.insert(self._begin, at, begin), np.insert(self._size, at, size)
-        self._ids = np.concatenate([self._ids, np.fromiter((i for x in found for i in x), np.uint32, int(size.sum()))])
+        self._known = KnownIds(CACHED_WORDS, np.uint32)
+
+    def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, and how many each has."""
+        found = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        return np.array(found.ids, np.uint32), np.bincount(np.array(found.word_ids, np.int64), minlength=len(words))
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and where each text's begin; a null text has none."""
         words = split_words(texts)
         distinct, one, which = np.unique(words.hashes(), return_index=True, return_inverse=True)
-        if len(self._known) > CACHED_WORDS:
-            self._forget()
-        new = ~np.isin(distinct, self._known, assume_unique=True)
+        new = self._known.unknown(distinct)
         if new.any():
-            cut = zip(words.start[one[new]], words.end[one[new]])
-            self._learn([words.data[a:b].tobytes().decode() for a, b in cut], distinct[new])
-        at = np.searchsorted(self._known, distinct)[which]
-        # A word's ids are ids[begin:][:size]; lay them out in the texts' order.
-        size, begin = self._size[at], self._begin[at]
-        end = np.cumsum(size, dtype=np.int64)
-        take = np.arange(end[-1] if len(end) else 0) + np.repeat(begin - end + size, size)
-        return self._ids[take], np.append(0, end)[words.first]
+            cut = zip(words.start[one[new]].tolist(), words.end[one[new]].tolist())
+            data = words.data.tobytes()
+            self._known.add(distinct[new], *self._encode([data[a:b].decode() for a, b in cut]))
+        ids, first = self._known.ids(distinct, which)
+        return ids, first[words.first]
 
 
 @lru_cache(maxsize=1)

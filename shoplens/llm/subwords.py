@@ -24,6 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.llm.known import KnownIds
 from shoplens.llm.storage import corpus_table
 from shoplens.llm.words import Words, pieces, text_bytes
 
@@ -95,10 +96,8 @@ class MergeVocabulary:
         self._forget()
 
     def _forget(self) -> None:
-        """Start with no known parts: their hashes, sorted, and where their ids are."""
-        self._known = np.zeros(0, np.uint64)
-        self._begin, self._length = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        self._ids = np.zeros(0, np.int32)
+        """Start with no known parts."""
+        self._known = KnownIds(KNOWN_PARTS, np.int32)
 
     def parts(self, texts: pa.Array) -> Words:
         """The parts of all texts, which hold a blank before each text that isn't empty."""
@@ -200,30 +199,18 @@ class MergeVocabulary:
         out[np.repeat(ids >= self.size, times)] = self._id_of_byte[np.frombuffer(b"".join(raw), np.uint8)]
         return out, np.bincount(np.repeat(owner, times), minlength=parts)
 
-    def _learn(self, parts: list[bytes], hashes: np.ndarray) -> None:
-        """Merge new parts; ``hashes`` are sorted."""
-        ids, size = self._encode_parts(parts)
-        self._compare_parts(parts, ids, size)
-        at = np.searchsorted(self._known, hashes)
-        self._known = np.insert(self._known, at, hashes)
-        self._begin = np.insert(self._begin, at, len(self._ids) + np.cumsum(size) - size)
-        self._length = np.insert(self._length, at, size)
-        self._ids = np.concatenate([self._ids, ids.astype(np.int32)])
-
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and where each text's begin; null and empty texts have none."""
         parts = self.parts(texts)
         distinct, one, which = np.unique(parts.hashes(), return_index=True, return_inverse=True)
-        if len(self._known) > KNOWN_PARTS:
-            self._forget()
-        new = ~np.isin(distinct, self._known, assume_unique=True)
+        new = self._known.unknown(distinct)
         if new.any():
-            cut = zip(parts.start[one[new]], parts.end[one[new]])
-            self._learn([parts.data[a:b].tobytes() for a, b in cut], distinct[new])
-        at = np.searchsorted(self._known, distinct)[which]
-        size, end = self._length[at], np.cumsum(self._length[at], dtype=np.int64)
-        take = np.arange(end[-1] if len(end) else 0) + np.repeat(self._begin[at] - end + size, size)
-        return self._ids[take], np.append(0, end)[parts.first]
+            cut = [parts.data[a:b].tobytes() for a, b in zip(parts.start[one[new]], parts.end[one[new]])]
+            ids, size = self._encode_parts(cut)
+            self._compare_parts(cut, ids, size)
+            self._known.add(distinct[new], ids, size)
+        ids, first = self._known.ids(distinct, which)
+        return ids, first[parts.first]
 
     def _compare_parts(self, parts: list[bytes], ids: np.ndarray, size: np.ndarray) -> None:
         """The library encodes all parts in one text, divided by a character that never merges."""
