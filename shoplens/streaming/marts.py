@@ -168,13 +168,22 @@ def labelled_mart_stream(
 def read_labelled_mart(
     spark: SparkSession, mart: LabelledMart, table: Callable[[str], DataFrame], lake: Lake
 ) -> DataFrame:
-    """The mart with the labels of now, also where they changed since the last batch."""
+    """The mart with the labels of now, also where they changed since the last batch.
+
+    Which labels changed is found first: few have as a rule, so the mart's rows are
+    neither moved nor sorted to look for them."""
     now, changed = mart.labels(table), {}
     for key, labels in now.items():
         seen = spark.read.parquet(_labels_path(lake, mart, key))
         seen = seen.where(F.col("batch") == seen.agg(F.max("batch")).first()[0])
-        changed[key] = differing(labels, seen.drop("batch"), key)
+        keys = differing(labels, seen.drop("batch"), key).persist()
+        if keys.count():
+            changed[key] = keys
+        else:
+            keys.unpersist()
     rows = standing_rows(spark, lake.processed(mart.name), now)
+    if not changed:
+        return rows.select(mart.columns)
     for key, keys in changed.items():
         rows = rows.join(keys, key, "left_anti")
     again = with_changed_key(spark.read.parquet(lake.staging(f"{mart.name}_facts")), changed)

@@ -299,3 +299,19 @@ def test_viewer_stream_counts_products_listed_later(spark, tmp_path):
     assert collect(viewers, "button_product_id", "window_start", "unique_users") == [(5, t(0), 2)]
     trending = jobs.trending_products_stream(spark, str(tmp_path), slide="1 hour")
     assert collect(trending, "button_product_id", "window_start", "view_count") == [(5, t(0), 3)]
+
+
+def test_unchanged_labels_leave_the_mart_as_stored(spark, tmp_path, lake, capsys):
+    land(tmp_path, "shop_data", 1, [(1, 1, "North")])
+    land(tmp_path, "product_data", 1, [(1, 5, "Lamp", None, 10, None, 1)])
+    land(tmp_path, "behavior_lines", 1, [("behavior/log_0.txt", 1, "7,click,5,P,f,T,2024-03-20 10:00:00")])
+    land(tmp_path, "behavior_messages", 1, [])
+    mart = jobs.views_mart_stream(spark, str(tmp_path), lake=lake)
+    assert collect(mart, "button_product_id", "name") == [(5, "Lamp")]
+    capsys.readouterr()
+    mart.explain()
+    plan = capsys.readouterr().out
+    assert "Scan" in plan and "Join" not in plan and "Exchange" not in plan
+    land(tmp_path, "product_data", 2, [(2, 5, "Lantern", None, 10, None, 1)])
+    again = mart_streams.read_labelled_mart(spark, mart_streams.VIEWS_MART, Tables(spark, str(tmp_path)), lake)
+    assert collect(again, "button_product_id", "name") == [(5, "Lantern")]
