@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from shoplens.lake import read_or_none
 
 RUNS = 16
+#: Stored rows that one task merges, where a reader has them dealt by a key.
+TASK_ROWS = 50_000
 
 
 def newest(keys: list[str]) -> Callable[[DataFrame], DataFrame]:
@@ -32,6 +34,16 @@ def newest(keys: list[str]) -> Callable[[DataFrame], DataFrame]:
     return merge
 
 
+def added(keys: list[str]) -> Callable[[DataFrame], DataFrame]:
+    """Merge numbers of rows with these keys: they add up."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        values = [c for c in rows.columns if c not in (*keys, "version")]
+        return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in values])
+
+    return merge
+
+
 def distinct(rows: DataFrame) -> DataFrame:
     """Merge rows that are stored once however often they come."""
     return rows.drop("version").distinct()
@@ -47,9 +59,11 @@ class MergedLog:
     def _path(self, level: int, run: int) -> str:
         return f"{self.root}/level={level}/run={run:012d}"
 
-    def _merged(self, spark: SparkSession, runs: list[tuple[int, int]]) -> DataFrame:
+    def _merged(self, spark: SparkSession, runs: list[tuple[int, int]], by: str | None = None) -> DataFrame:
         reader = spark.read.schema(f"{self.schema}, level int, run bigint").option("basePath", self.root)
         rows = reader.parquet(*[self._path(*r) for r in runs])
+        if by is not None:
+            rows = rows.repartition(max(1, -(-rows.count() // TASK_ROWS)), by)
         upto = (F.col("run") + 1) * F.pow(F.lit(RUNS), F.col("level"))
         merged = self.merge(rows.withColumn("version", upto.cast("long")).drop("level", "run"))
         return merged.select(spark.createDataFrame([], self.schema).columns)
@@ -64,8 +78,10 @@ class MergedLog:
             level += 1
         rows.write.mode("overwrite").parquet(self._path(0, batch_id))
 
-    def read(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
-        """What stands of all batches so far, or of those up to ``upto``."""
+    def read(self, spark: SparkSession, upto: int | None = None, by: str | None = None) -> DataFrame:
+        """What stands of all batches so far, or of those up to ``upto``.  With ``by``, a
+        merge key, rows are dealt by it to as many tasks as their number needs, for a
+        reader that makes many rows of each."""
         stored = read_or_none(spark, f"{self.root}/level=0", self.schema)
         batches = [] if stored is None else re.findall(r"/level=0/run=(\d+)/", "\n".join(stored.inputFiles()))
         if not batches:
@@ -75,4 +91,4 @@ class MergedLog:
         while end:
             runs += [(level, run) for run in range(end - end % RUNS, end)]
             level, end = level + 1, end // RUNS
-        return self._merged(spark, runs)
+        return self._merged(spark, runs, by)

@@ -2,11 +2,12 @@
 
 One-minute windows (units, revenue, distinct viewers) and sliding one-hour windows
 (click counts).  No watermark is set by default, so an event is counted however late
-it arrives; the state holds one small row per window and shop or product.  Pass
-``watermark`` to bound it when events later than that may be dropped.
+it arrives; the state of units and revenue holds one small row per window and shop.
+Pass ``watermark`` to bound it when orders later than that may be dropped.
 
-Sliding windows are counted in panes as long as the slide: a click updates one pane,
-and readers add up the panes of each hour.  Viewers need no state: each batch stores
+Sliding windows are counted in panes as long as the slide.  They need no state: each
+batch stores its own counts, which are added up when batches are merged or read, and
+readers add up the panes of each hour.  Viewers need none either: each batch stores
 its distinct ones, and repeats between batches go when batches are merged or read.
 
 Shops and products may register after their orders and views.  The streams
@@ -28,7 +29,7 @@ from shoplens.lake import Lake
 from shoplens.operators.marts import registered_shop_ids
 from shoplens.operators.sales import line_revenue
 from shoplens.operators.staging import clicks
-from shoplens.streaming.merged_log import MergedLog, distinct, newest
+from shoplens.streaming.merged_log import MergedLog, added, distinct, newest
 
 
 def _window_log(lake: Lake, name: str, key: str, value: str) -> MergedLog:
@@ -98,19 +99,25 @@ def read_unique_viewers(spark: SparkSession, lake: Lake) -> DataFrame:
     )
 
 
-def trending_stream(
-    behavior: DataFrame, lake: Lake, slide: str = "5 minutes", watermark: str | None = None
-) -> DataStreamWriter:
-    """Click counts per product and pane, the time that one-hour windows slide by."""
-    rows = _sums(clicks(behavior), "date", slide, "button_product_id", F.count(F.lit(1)), "view_count", watermark)
-    log = _window_log(lake, "trending_panes", "button_product_id", "view_count")
-    return _writer(rows, log, lake, "trending_panes").outputMode("update")
+def _trending_log(lake: Lake) -> MergedLog:
+    schema = "window_start timestamp, button_product_id bigint, view_count bigint"
+    return MergedLog(lake.processed("trending_clicks"), schema, added(["window_start", "button_product_id"]))
+
+
+def trending_stream(behavior: DataFrame, lake: Lake, slide: str = "5 minutes") -> DataStreamWriter:
+    """Store click counts per product and pane, the time that one-hour windows slide by."""
+    log = _trending_log(lake)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        log.write(_sums(batch, "date", slide, "button_product_id", F.count(F.lit(1)), "view_count", None), batch_id)
+
+    return clicks(behavior).writeStream.foreachBatch(write).option("checkpointLocation", lake.checkpoint("trending_clicks"))
 
 
 def read_trending(spark: SparkSession, lake: Lake, slide: str = "5 minutes") -> DataFrame:
     """Click counts per product over one-hour windows that start every ``slide``, which
     must divide the hour."""
-    panes = _window_log(lake, "trending_panes", "button_product_id", "view_count").read(spark)
+    panes = _trending_log(lake).read(spark, by="button_product_id")  # all windows of a product are added up in one task
     hour, step = F.expr("INTERVAL 1 HOUR"), F.expr(f"INTERVAL {slide}")
     starts = F.sequence(F.col("window_start") - hour + step, F.col("window_start"), step)
     windows = panes.withColumn("window_start", F.explode(starts))

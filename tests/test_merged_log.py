@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from shoplens.streaming.merged_log import RUNS, MergedLog, distinct, newest
+from shoplens.streaming.merged_log import RUNS, MergedLog, added, distinct, newest
 
 
 def rows(spark, *pairs):
@@ -32,3 +32,13 @@ def test_many_batches_leave_few_folders_to_read(spark, tmp_path, monkeypatch):
     assert sorted(r.key for r in got.collect()) == list(range(30))
     folders = {f.rpartition("/")[0] for f in got.inputFiles()}
     assert len(folders) == 3  # batches 0 to 26, 27 and 28
+
+
+def test_counts_add_up_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("shoplens.streaming.merged_log.TASK_ROWS", 10)
+    log = MergedLog(str(tmp_path / "log"), "key bigint, value bigint", added(["key"]))
+    for batch in (0, 1, 1):  # the last is replayed
+        log.write(spark.range(40).select(F.col("id").alias("key"), F.lit(batch + 1).cast("long").alias("value")), batch)
+    got = log.read(spark, by="key")
+    assert got.rdd.getNumPartitions() == 8
+    assert {r.key: r.value for r in got.collect()} == dict.fromkeys(range(40), 3)
