@@ -7,8 +7,8 @@ word with the second word's own share; the weights depend on how common the firs
 word is, and are fitted by leaving out the occurrence that is being scored.
 
 Memory stays fixed at any size of the corpus, and the bounds don't change a score.
-The filter is sent in parts of at most FILTER_BYTES, and levels found in one part are
-kept with the texts until all parts are read.  At most COMMON_WORDS words are sent
+The filter is sent in parts of at most FILTER_BYTES.  With several, the levels that each
+holds for a text are stored, without the text, and put together at the end.  At most COMMON_WORDS words are sent
 to all tasks, with their exact counts and the levels that the filter holds for them;
 exact counts of the others are joined.
 """
@@ -16,8 +16,10 @@ exact counts of the others are joined.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +33,8 @@ from shoplens.llm.words import mix, pieces, signed, split_words
 
 COMMON_WORDS = 1 << 20
 FILTER_BYTES = 128 << 20
+#: Tokens of texts whose stored levels are read together; a longer text is read alone.
+GROUP_TOKENS = 100_000
 BITS_PER_LEVEL = 12
 PROBES = 6
 #: Each level stands for counts so many times greater.
@@ -310,36 +314,78 @@ class Reader:
     part: CountFilter
     common: np.ndarray
 
-    def levels(self, token: np.ndarray, place: np.ndarray, earlier: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Levels of the tokens and of their bigrams, in this part or an earlier one."""
+    def levels(self, token: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Levels of the tokens and of their bigrams, 0 for those in other parts."""
         own = np.append(self.common, np.uint8(0))[place]
         rare = np.flatnonzero(place < 0)
         own[rare] = self.part.levels(single(token[rare]))
-        pair = self.part.levels(bigrams(token))
-        if earlier.null_count:  # the first part
-            return own, pair
-        before_own, before_pair = (np.frombuffer(b"".join(x[k] for x in earlier.to_pylist()), np.uint8) for k in ("own", "pair"))
-        return np.maximum(own, before_own), np.maximum(pair, before_pair)
+        return own, self.part.levels(bigrams(token))
 
 
-_FOUND = "struct<own: binary, pair: binary>"
+#: What is known of a text beside its levels; the last two are what common words add.
+_TEXT = "doc_id long, text_key long, copies long, n_tokens long, n_known long, base_score double"
+#: Reads groups of whole texts: their _TEXT rows, and the levels of all their tokens and bigrams.
+_Read = Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]]
 
 
-def _look_up(rows: DataFrame, shared: Broadcast) -> DataFrame:
-    """Keep the levels that this part holds with the texts, in ``found``."""
+def _read_texts(shared: Broadcast) -> _Read:
+    """Look the texts up in one part of the filter."""
 
-    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+        words = shared.value.words
+        floor = math.log10(words.total + words.distinct + 1)
+        logs = np.append(np.log10(words.counts + 1), 0.0)
         for b in pieces(batches):
             token, first = tokens(b.column("text"))
-            levels = shared.value.levels(token, shared.value.words.places(token), b.column("found"))
-            kept = [pa.array([x[i:j].tobytes() for i, j in zip(first, first[1:])], pa.binary()) for x in levels]
-            found = pa.StructArray.from_arrays(kept, names=["own", "pair"])
-            yield b.set_column(b.schema.get_field_index("found"), "found", found)
+            place = words.places(token)
+            length = np.diff(first)
+            text = pa.RecordBatch.from_arrays(
+                [
+                    b.column("doc_id"), b.column("text_key"), pa.array(np.ones_like(length)), pa.array(length),
+                    pa.array(np.add.reduceat((place >= 0).astype(np.int64), first[:-1])),
+                    pa.array(np.add.reduceat(logs[place], first[:-1]) - length * floor),
+                ],
+                names=["doc_id", "text_key", "copies", "n_tokens", "n_known", "base_score"],
+            )
+            yield text, *shared.value.levels(token, place)
+
+    return read
+
+
+def _store_levels(rows: DataFrame, shared: Broadcast) -> DataFrame:
+    """The levels that one part of the filter holds for each text, without the text."""
+
+    def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for text, own, pair in _read_texts(shared)(batches):
+            end = np.cumsum(text.column("n_tokens").to_numpy())
+            packed = [zlib.compress(own[i:j].tobytes() + pair[i:j].tobytes(), 1) for i, j in zip([0, *end], end)]
+            yield text.append_column("levels", pa.array(packed, pa.binary()))
+
+    return saved(rows.mapInArrow(store, f"{_TEXT}, levels binary"), "levels")
+
 
-    return saved(rows.mapInArrow(look, rows.schema), "levels")
+def _join_levels(parts: list[DataFrame]) -> DataFrame:
+    """One row for each text and id, with the levels from all parts."""
+    first = [F.first(c).alias(c) for c in ("n_tokens", "n_known", "base_score")]
+    copies = F.expr(f"count(1) div {len(parts)}").alias("copies")
+    # Copies of a row have equal levels, of which a set holds one.
+    return reduce(DataFrame.union, parts).groupBy("doc_id", "text_key").agg(copies, *first, F.collect_set("levels").alias("levels"))
 
 
-def fit_weights(training: DataFrame, shared: Broadcast, by_level: Levels) -> np.ndarray:
+def _read_levels(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Read what _join_levels returns."""
+    for batch in batches:
+        group = np.cumsum(batch.column("n_tokens").to_numpy()) // GROUP_TOKENS
+        cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
+        for b in (batch.slice(i, j - i) for i, j in zip(cuts, cuts[1:]) if j > i):
+            both = [
+                np.maximum.reduce([np.frombuffer(zlib.decompress(x), np.uint8) for x in row]).reshape(2, -1)
+                for row in b.column("levels").to_pylist()
+            ]
+            yield b.drop_columns(["levels"]), *np.concatenate(both, axis=1)
+
+
+def fit_weights(training: DataFrame, read: _Read, by_level: Levels) -> np.ndarray:
     """The weight of a word's own probability, for each level of the word before.
 
     Fitted on all training texts, of which each task returns only how many tokens
@@ -348,10 +394,9 @@ def fit_weights(training: DataFrame, shared: Broadcast, by_level: Levels) -> np.
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(len(by_level.means) ** 3, np.int64)
-        for b in pieces(batches):
-            token = tokens(b.column("text"))[0]
-            cell = by_level.cells(*shared.value.levels(token, shared.value.words.places(token), b.column("found")))
-            seen += np.bincount(cell, minlength=len(seen))
+        for text, own, pair in read(batches):
+            copies = np.repeat(text.column("copies").to_numpy(), text.column("n_tokens").to_numpy())
+            seen += np.bincount(by_level.cells(own, pair), copies, len(seen)).astype(np.int64)
         cell = np.flatnonzero(seen)
         yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(seen[cell])], names=["cell", "n"])
 
@@ -375,22 +420,27 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
     words, least = common_words(counted)
     by_level = word_levels(counted, words)
     slices = build_filter(training, counted)
-    rows = documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
-    none = F.lit(None).cast(_FOUND).alias("found")
-    scored = rows.select("*", none)
-    taught = training.select("text", none)
-    *others, last = filter_parts(slices)
+    rows, taught = (
+        d.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text") for d in (documents, training)
+    )
 
     def share(part: dict[int, int]) -> Broadcast:
         held = read_part(slices, part, bucket_count(spark))
         return spark.sparkContext.broadcast(Reader(words, held, held.levels(single(words.words))))
 
-    for part in others:
-        shared = share(part)
-        scored, taught = _look_up(scored, shared), _look_up(taught, shared)
-        shared.unpersist()
-    shared = share(last)
-    out = saved(_score(scored, shared, by_level, fit_weights(taught, shared, by_level)), "scores")
+    parts = filter_parts(slices)
+    if len(parts) == 1:
+        shared = share(parts[0])
+        read, to_score, to_fit = _read_texts(shared), rows, taught
+    else:
+        found = []
+        for part in parts:
+            shared = share(part)
+            found.append((_store_levels(rows, shared), _store_levels(taught, shared)))
+            if part is not parts[-1]:
+                shared.unpersist()
+        read, (to_score, to_fit) = _read_levels, (_join_levels(list(x)) for x in zip(*found))
+    out = saved(_score(to_score, read, by_level, fit_weights(to_fit, read, by_level)), "scores")
 
     # Words that aren't common: their exact counts are joined to their texts.
     def uncommon(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -413,27 +463,16 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
     return out.select("doc_id", "text_key", "n_tokens", "n_known", F.lit(words.total).cast("long").alias("train_tokens"), "base_score", "score")
 
 
-def _score(rows: DataFrame, shared: Broadcast, by_level: Levels, weights: np.ndarray) -> DataFrame:
+def _score(rows: DataFrame, read: _Read, by_level: Levels, weights: np.ndarray) -> DataFrame:
     """Scores of the texts, and what common words add to the other columns."""
-    floor = math.log10(by_level.total + by_level.distinct + 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         logs = np.log10(by_level.probabilities(weights))
-        counts = np.append(shared.value.words.counts, 0)
-        for b in pieces(batches):
-            token, first = tokens(b.column("text"))
-            place = shared.value.words.places(token)
-            cell = by_level.cells(*shared.value.levels(token, place, b.column("found")))
-            length = np.diff(first)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    b.column("doc_id"), b.column("text_key"), pa.array(length),
-                    pa.array(np.add.reduceat((place >= 0).astype(np.int64), first[:-1])),
-                    pa.array(np.add.reduceat(np.log10(counts[place] + 1), first[:-1]) - length * floor),
-                    pa.array(np.add.reduceat(logs[cell], first[:-1])),
-                ],
-                names=["doc_id", "text_key", "n_tokens", "n_known", "base_score", "score"],
-            )
+        for text, own, pair in read(batches):
+            length, copies = (text.column(c).to_numpy() for c in ("n_tokens", "copies"))
+            total = np.add.reduceat(logs[by_level.cells(own, pair)], np.cumsum(length) - length)
+            scored = text.drop_columns(["copies"]).append_column("score", pa.array(total))
+            yield scored.take(pa.array(np.repeat(np.arange(len(copies)), copies))) if copies.max() > 1 else scored
 
     return rows.mapInArrow(score, "doc_id long, text_key long, n_tokens long, n_known long, base_score double, score double")
 

@@ -181,6 +181,20 @@ def test_memory_bounds_do_not_change_scores(corpus, monkeypatch):
     assert scores() == want
 
 
+def test_a_filter_in_parts_stores_no_texts(corpus, monkeypatch):
+    stored, saved = [], language_model.saved
+
+    def save(rows, name):
+        stored.append(saved(rows, name))
+        return stored[-1]
+
+    monkeypatch.setattr(language_model, "saved", save)
+    monkeypatch.setattr(language_model, "FILTER_BYTES", 12_000)
+    assert language_model.score_texts(corpus, corpus).count() == corpus.count()
+    levels = [t for t in stored if "levels" in t.columns]
+    assert len(levels) > 4 and not any("text" in t.columns for t in stored)
+
+
 def test_copies_of_one_text_do_not_set_the_weights_of_others(spark):
     texts = ["red green blue"] * 3000 + ["one two three"] * 30
     train = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
