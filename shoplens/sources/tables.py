@@ -90,11 +90,14 @@ def read_table_stream(
 ) -> DataFrame:
     """Streaming read of one input table: every new Parquet file of the table
     that lands in ``tables_dir``, or in a table's folder of part files there,
-    becomes part of a micro-batch."""
+    becomes part of a micro-batch.  A file is read by few tasks, so the rows of
+    batches with a bounded number of files are dealt to all cores."""
     reader = spark.readStream.schema(table_schema(name))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return conform(reader.parquet(table_path(tables_dir, name)), name)
+    if not max_files_per_trigger:
+        return conform(reader.parquet(table_path(tables_dir, name)), name)
+    reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    rows = conform(reader.parquet(table_path(tables_dir, name)), name)
+    return rows.repartition(spark.sparkContext.defaultParallelism, *rows.columns)
 
 
 class Tables:

@@ -315,3 +315,14 @@ def test_unchanged_labels_leave_the_mart_as_stored(spark, tmp_path, lake, capsys
     land(tmp_path, "product_data", 2, [(2, 5, "Lantern", None, 10, None, 1)])
     again = mart_streams.read_labelled_mart(spark, mart_streams.VIEWS_MART, Tables(spark, str(tmp_path)), lake)
     assert collect(again, "button_product_id", "name") == [(5, "Lantern")]
+
+
+def test_the_lines_of_one_file_are_parsed_by_all_cores(spark, tmp_path):
+    lines = spark.range(400).selectExpr("'a.log' AS file_name", "id AS line_no", "'a line' AS line")
+    lines.coalesce(1).write.parquet(str(tmp_path / "behavior_lines.parquet"))
+    tasks = []
+    writer = Tables(spark, str(tmp_path)).stream("behavior_lines", 1).writeStream.foreachBatch(
+        lambda batch, _: tasks.append(batch.select(F.spark_partition_id()).distinct().count())
+    )
+    run_available(writer.option("checkpointLocation", str(tmp_path / "checkpoint")))
+    assert tasks == [spark.sparkContext.defaultParallelism]
