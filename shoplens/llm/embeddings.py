Compare small groups of vectors together (op4_embedding_dedup)

Symptom: Grouping near-duplicate vectors took 3620 task seconds and 2562 Python CPU seconds per input GB (51,282 vectors).
Evidence: 57 s of task time went into comparing vectors with the same address: most groups hold under 20 vectors, and each paid for some thirty array operations of its own.
Fix: Neighbouring small groups, up to 128 rows, go through one matrix product, and links between different groups are dropped. Larger groups are compared alone, as before.
Effect: at 0.6 GB of input CPU 336 -> 235 s, shuffle 0.48 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 13 -> 4 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 1853 -> 849 s, shuffle 12.86 -> 12.86 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.94 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 175 -> 175 MB; with hot keys, at 0.6 GB of input CPU 304 -> 268 s, shuffle 0.43 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -15,6 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +28,8 @@ SIMILAR = 0.98
 MISSED = 1e-5
 #: Vectors compared at once.
 BLOCK = 1024
+#: Rows of small blocks that are compared in one go.
+SMALL = 128
 
 
 def table_shape(vectors: int) -> tuple[int, int]:
@@ -68,49 +71,75 @@ def _deal(tables: int, planes: int):
     return deal
 
 
+def _together(ends: list[int]) -> Iterator[tuple[int, int]]:
+    """Runs of neighbouring blocks with SMALL rows at most, or of one larger block,
+    by where the blocks end."""
+    start = last = 0
+    for end in ends:
+        if end - start > SMALL and last > start:
+            yield start, last
+            start = last
+        last = end
+    if last > start:
+        yield start, last
+
+
+def compare_blocks(rows: pa.RecordBatch, block: np.ndarray) -> pa.RecordBatch:
+    """Links of each vector within its block, each link in one table only; ``block``
+    numbers the blocks of the rows, whose vectors have one length."""
+    x = _matrix(rows.column("vector"), rows.column("size")[0].as_py())
+    key, copies, own, table, i, j = (np.array(rows.column(c)) for c in ("key", "copies", "own", "table", "i", "j"))
+    x /= np.abs(x).max(axis=1, keepdims=True)  # squares neither vanish nor overflow
+    norm = np.sqrt((x * x).sum(axis=1))
+    a, b = np.nonzero(np.triu(x @ x.T >= SIMILAR * norm[:, None] * norm[None, :], 1))
+    # Those of one part meet in a block of their own.
+    new = (block[a] == block[b]) & ((i[a] == j[a]) | (own[a] != own[b]))
+    a, b = a[new], b[new]
+    at = np.frombuffer(b"".join(rows.column("all").to_pylist()), np.int32).reshape(len(x), -1)
+    new = np.ones(len(a), bool)
+    for t in range(table.max()):
+        new &= (at[a, t] != at[b, t]) | (t >= table[a])
+    a, b = a[new], b[new]
+    total = np.bincount(a, copies[b], len(x)) + np.bincount(b, copies[a], len(x))
+    has = np.flatnonzero(total)
+    a, b = np.searchsorted(has, a), np.searchsorted(has, b)
+    linked = np.zeros((len(has), len(has)), bool)
+    linked[a, b] = linked[b, a] = True
+    root = has[local_roots(linked)]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(key[has]), pa.array(key[root]), pa.array(total[has].astype(np.int64))], names=["key", "root", "links"]
+    )
+
+
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links of each vector within its block, each link in one table only; rows
-    are sorted by block."""
-
-    def links(rows: pa.Table, table: int, across: bool) -> pa.RecordBatch:
-        rows = rows.combine_chunks()
-        x = _matrix(rows.column("vector").combine_chunks(), rows.column("size")[0].as_py())
-        key, copies, own = (np.array(rows.column(c)) for c in ("key", "copies", "own"))
-        x /= np.abs(x).max(axis=1, keepdims=True)  # squares neither vanish nor overflow
-        norm = np.sqrt((x * x).sum(axis=1))
-        linked = np.triu(x @ x.T >= SIMILAR * norm[:, None] * norm[None, :], 1)
-        a, b = np.nonzero(linked)
-        at = np.frombuffer(b"".join(rows.column("all").to_pylist()), np.int32).reshape(len(x), -1)[:, :table]
-        new = np.ones(len(a), bool)
-        for t in range(table):
-            new &= at[a, t] != at[b, t]
-        if across:
-            new &= own[a] != own[b]  # those of one part meet in a block of their own
-        a, b = a[new], b[new]
-        total = np.bincount(a, copies[b], len(x)) + np.bincount(b, copies[a], len(x))
-        linked = np.zeros_like(linked)
-        linked[a, b] = linked[b, a] = True
-        root = local_roots(linked)
-        has = total > 0
-        return pa.RecordBatch.from_arrays(
-            [pa.array(key[has]), pa.array(key[root[has]]), pa.array(total[has].astype(np.int64))], names=["key", "root", "links"]
-        )
-
-    now, held = None, []
+    """Links within all blocks; rows are sorted by block."""
+
+    def whole(rows: pa.RecordBatch, starts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        sizes = np.diff(np.append(starts, rows.num_rows))
+        block = np.repeat(np.arange(len(sizes)), sizes)
+        shared = np.repeat(sizes > 1, sizes)
+        rows, block = rows.filter(pa.array(shared)), block[shared]
+        length = np.array(rows.column("size"))
+        for part in np.split(np.arange(len(block)), np.flatnonzero(np.diff(length)) + 1):
+            ends = (np.flatnonzero(np.diff(block[part], append=-1)) + 1).tolist()
+            for a, b in _together(ends):
+                yield compare_blocks(rows.slice(part[0] + a, b - a), block[part[0] + a : part[0] + b])
+
+    rest = None
     for batch in batches:
-        names = ("label", "size", "table", "address", "i", "j")
-        blocks = list(zip(*(batch.column(c).to_pylist() for c in names)))
-        cuts = [0, *(k for k in range(1, len(blocks)) if blocks[k] != blocks[k - 1]), len(blocks)]
-        for a, b in zip(cuts, cuts[1:]):
-            if a == b:
-                continue
-            if blocks[a] != now and sum(h.num_rows for h in held) > 1:
-                yield links(pa.Table.from_batches(held), now[2], now[4] != now[5])
-            if blocks[a] != now:
-                now, held = blocks[a], []
-            held.append(batch.slice(a, b - a))
-    if sum(h.num_rows for h in held) > 1:
-        yield links(pa.Table.from_batches(held), now[2], now[4] != now[5])
+        if not batch.num_rows:
+            continue
+        rows = batch if rest is None else pa.concat_batches([rest, batch])
+        opens = np.ones(rows.num_rows, bool)
+        opens[1:] = False
+        for c in ("label", "size", "table", "address", "i", "j"):
+            column = rows.column(c)
+            opens[1:] |= pc.not_equal(column[1:], column[:-1]).to_numpy(zero_copy_only=False)
+        starts = np.flatnonzero(opens)
+        yield from whole(rows.slice(0, starts[-1]), starts[:-1])
+        rest = rows.slice(starts[-1])
+    if rest is not None:
+        yield from whole(rest, np.zeros(1, np.int64))
 
 
 def near_vectors(embeddings: DataFrame) -> DataFrame:

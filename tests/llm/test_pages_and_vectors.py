@@ -6,6 +6,7 @@ import random
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shoplens.lake import Lake
@@ -68,3 +69,25 @@ def test_links_match_all_pairs(spark):
         close = sum(v @ w >= 0.98 * np.linalg.norm(v) * np.linalg.norm(w) for j, w, d in usable if d == c and j != i)
         assert got[i] == close
     assert all(got[i] == 0 for i in (301, 302, 303, 304, 305))
+
+
+def test_small_blocks_are_compared_in_one_go(monkeypatch):
+    """Blocks of 1 to 300 rows, with vectors of two lengths, over several batches."""
+    draw = np.random.Generator(np.random.PCG64(3))
+    rows, links = [], {}
+    for address, n in enumerate([1, 300, *[2, 3, 5, 1] * 40, 150]):
+        size = 8 if address % 50 else 6
+        base = draw.standard_normal((3, size))
+        vectors = base[draw.integers(0, 3, n)] + 0.05 * draw.standard_normal((n, size))
+        x = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        keys = range(len(rows), len(rows) + n)
+        links |= {k: c for k, c in zip(keys, ((x @ x.T >= 0.98).sum(axis=1) - 1).tolist()) if c}
+        rows += [
+            {"key": k, "copies": 1, "label": "a", "vector": v, "size": size, "table": 0, "address": address, "all": bytes(4), "own": 0, "i": 0, "j": 0}
+            for k, v in zip(keys, vectors.tolist())
+        ]
+    calls, compare = [], embeddings.compare_blocks
+    monkeypatch.setattr(embeddings, "compare_blocks", lambda *x: calls.append(1) or compare(*x))
+    got = [r for b in embeddings._compare(iter(pa.Table.from_pylist(rows).to_batches(100))) for r in b.to_pylist()]
+    assert {r["key"]: r["links"] for r in got} == links
+    assert len(calls) < 15
