@@ -95,22 +95,29 @@ class CountFilter:
     bits: np.ndarray
 
     def levels(self, grams: np.ndarray) -> np.ndarray:
-        """The level of each word or bigram, 0 if never seen or not in these slices."""
-        bucket = bucket_of(grams, len(self.start)).astype(np.int64)
-        found = np.zeros(len(grams), np.uint8)
+        """The level of each word or bigram, 0 if never seen or not in these slices.
+        Common ones have most levels to probe and repeat most, so each is looked up once."""
+        gram, which = np.unique(grams, return_inverse=True)
+        bucket = bucket_of(gram, len(self.start)).astype(np.int64)
+        found = np.zeros(len(gram), np.uint8)
         left = np.flatnonzero((self.start[bucket] >= 0) & (self.bits[bucket] > 0))
-        low, start, bits = grams & _LOW, self.start[bucket], self.bits[bucket].astype(np.uint64)
+        bucket = bucket[left]
+        low, start, bits = gram[left] & _LOW, self.start[bucket], self.bits[bucket].astype(np.uint64)
         level = 0
         while len(left):
             level += 1
-            first, step = _walk(low[left], level)
-            for i in range(PROBES):  # most of what isn't held is gone after a probe or two
-                place = (first + np.uint64(i) * step) % bits[left]
-                byte = self.data[start[left] + (place >> np.uint64(3)).astype(np.int64)]
-                held = np.flatnonzero((byte >> (place & np.uint64(7)).astype(np.uint8)) & np.uint8(1))
-                left, first, step = left[held], first[held], step[held]
+            place, step = (x % bits for x in _walk(low, level))
+            held = np.ones(len(left), np.uint8)
+            for i in range(PROBES):
+                if i:
+                    place += step
+                    np.minimum(place, place - bits, out=place)  # below 0, the difference wraps to a huge number
+                byte = self.data[start + (place >> np.uint64(3)).view(np.int64)]
+                held &= byte >> (place & np.uint64(7)).astype(np.uint8)
+            on = np.flatnonzero(held & np.uint8(1))
+            left, low, start, bits = left[on], low[on], start[on], bits[on]
             found[left] = level
-        return found
+        return found[which]
 
 
 @dataclass(frozen=True)
@@ -426,7 +433,8 @@ def score_texts(documents: DataFrame, training: DataFrame) -> DataFrame:
 
     def share(part: dict[int, int]) -> Broadcast:
         held = read_part(slices, part, bucket_count(spark))
-        return spark.sparkContext.broadcast(Reader(words, held, held.levels(single(words.words))))
+        some = np.array_split(words.words, 1 + len(words.words) // GROUP_TOKENS)  # keeps the lookup's arrays small
+        return spark.sparkContext.broadcast(Reader(words, held, np.concatenate([held.levels(single(w)) for w in some])))
 
     parts = filter_parts(slices)
     if len(parts) == 1:

@@ -158,6 +158,32 @@ def test_quality_counts(corpus):
     assert quality.keep_good_documents(corpus, model).columns == corpus.columns
 
 
+def test_filter_looks_repeated_bigrams_up_once(monkeypatch):
+    """Against plain probing, with a slice that is elsewhere and an empty one."""
+    draw = np.random.Generator(np.random.PCG64(8))
+    start, bits = np.array([0, -1, 40, 40, 100]), np.array([320, 0, 0, 480, 800])
+    data = np.packbits(draw.random(1600) < 0.85)
+    grams = draw.integers(0, 2**64, 300, np.uint64).repeat(4)
+    draw.shuffle(grams)
+
+    def level(gram: int) -> int:
+        place, found = (gram >> 32) * 5 >> 32, 0
+        while start[place] >= 0 and bits[place]:
+            first, step = (int(x[0]) for x in walk(np.array([gram % 2**40], np.uint64), found + 1))
+            at = [(first + i * step) % int(bits[place]) for i in range(language_model.PROBES)]
+            if not all(data[start[place] + a // 8] >> a % 8 & 1 for a in at):
+                break
+            found += 1
+        return found
+
+    walk, walked = language_model._walk, []
+    monkeypatch.setattr(language_model, "_walk", lambda low, at: walked.append(len(low)) or walk(low, at))
+    got = language_model.CountFilter(data, start, bits).levels(grams)
+    assert got.tolist() == [level(g) for g in grams.tolist()] and got.max() > 1
+    assert walked[0] <= 300
+    assert len(language_model.CountFilter(data, start, bits).levels(grams[:0])) == 0
+
+
 def test_language_model_base_scores_are_exact(corpus):
     got = language_model.score_texts(corpus, corpus.where("doc_id < 300")).select("doc_id", "n_tokens", "n_known", "base_score").collect()
     count = Counter(w for i, t in pairs(corpus) if i is not None and i < 300 for w in [*WORD.findall(t.translate(FOLD)), None])
