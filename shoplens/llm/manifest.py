@@ -42,8 +42,13 @@ def digest(text: str) -> str:
 
 def row_digest(fields: Iterable[Column]) -> Column:
     """The digest of a row: of each field its bytes' number, a colon and the value; of a null ``-``."""
-    parts = [F.coalesce(F.concat(F.octet_length(c.cast("string")).cast("string"), F.lit(":"), c.cast("string")), F.lit("-")) for c in fields]
-    return F.sha2(F.concat(*parts), 256)
+
+    def part(value: Column) -> Column:
+        return F.coalesce(F.concat(F.octet_length(value).cast("string"), F.lit(":"), value), F.lit("-"))
+
+    # A part needs its value twice; within transform, Spark works it out once.
+    values = F.array(*[c.cast("string") for c in fields])
+    return F.sha2(F.concat_ws("", F.transform(values, part)), 256)
 
 
 @lru_cache(maxsize=None)

@@ -4,6 +4,7 @@ import zlib
 from hashlib import sha256
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoplens.llm import manifest
 
@@ -70,3 +71,11 @@ def test_digests_of_documents(spark, tmp_path):
         assert got[r[0]].leaf == leaf(r) and got[r[0]].verified is not bool(changed)
     docs.limit(0).write.parquet(f"{tmp_path}/none/documents.parquet")
     assert manifest.manifest_proofs(spark, f"{tmp_path}/none").count() == 0
+
+
+def test_row_digests_work_each_field_out_once(spark):
+    rows = spark.createDataFrame([(1, "É\n"), (2, ""), (None, None)], "id long, text string")
+    found = rows.select("id", manifest.row_digest([F.col("id"), F.lower("text")]).alias("digest"))
+    want = {1: "1:13:é\n", 2: "1:20:", None: "--"}
+    assert {r.id: r.digest for r in found.collect()} == {i: manifest.digest(x) for i, x in want.items()}
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("lower(") == 1
